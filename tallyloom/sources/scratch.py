@@ -1,0 +1,51 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tallyloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def unique_name(label: str) -> str:
+    """`label` with a suffix that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that does not exist yet."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage. Partitions and row order are kept."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `df` once into a new Parquet table, by default in the shared folder, and read it back.
+
+    Unlike a checkpoint, the result has a measured size for choosing joins and supports column pruning
+    and filter pushdown, so it suits results that several queries read in different ways.
+    """
+    path = path or fresh_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

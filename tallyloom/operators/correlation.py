@@ -64,12 +64,17 @@ def correlate_pairwise(df: DataFrame, columns: Sequence[str] | None = None) -> D
     columns = list(columns or numeric_columns(df))
     values = map_columns(_by_position(df, columns), finite, FLOATING_TYPES)
     ranked = shift(_with_pairwise_ranks(values), first_complete_row(values))
-    points = ", ".join(
-        f"{a}, {b}, false, _{a}, _{b}, {a}, {b}, true, _ranks_{a}[{b}], _ranks_{b}[{a}]"
+    cells = ", ".join(
+        f"struct({a} AS a, {b} AS b, {of_ranks} AS of_ranks)"
         for a, b in combinations_with_replacement(range(len(columns)), 2)
+        for of_ranks in (False, True)
+    )
+    stacked = ranked.selectExpr(
+        f"array({', '.join(values.columns)}) AS value",
+        f"array({', '.join(f'_ranks{name}' for name in values.columns)}) AS rank",
+    ).selectExpr("*", f"inline(array({cells}))").selectExpr(
+        "a", "b", "of_ranks", "if(of_ranks, rank[a][b], value[a]) AS x", "if(of_ranks, rank[b][a], value[b]) AS y"
     )
-    n_points = len(columns) * (len(columns) + 1)
-    stacked = ranked.selectExpr(f"stack({n_points}, {points}) AS (a, b, of_ranks, x, y)")
     triangle = pair_moments(stacked, "x", "y", by=["a", "b", "of_ranks"]).selectExpr(
         "a",
         "b",

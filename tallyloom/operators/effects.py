@@ -9,48 +9,78 @@ DataFrames; only their dot products are collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.operators.joins import attach
 from tallyloom.sources.scratch import store
 
+# A vector of up to this many entries, about 150 MB, is broadcast; a longer one is joined by shuffling.
+BROADCAST_ENTRIES = 3_000_000
+
 _MAX_PASSES = 500
 
 
 def rater_effects(
     df: DataFrame, rater: str, subject: str, score: str, penalty: float = 5.0, tolerance: float = 0.004
 ) -> DataFrame:
-    """Per rater: `n` scores, their `mean_score`, and an `effect` proven to be within `tolerance` of exact."""
+    """Per rater: `n` scores, their `mean_score`, and an `effect` proven to be within `tolerance` of exact.
+
+    Three columns of `df` are scanned twice per pass, so store it first if it is costly to compute.
+    """
     if penalty <= 0:
         raise ValueError("The effects are only unique with a positive penalty")
-    scores = drop_incomplete(df, [rater, subject, score])
-    links = store(
-        scores.groupBy(F.col(rater).alias("rater"), F.col(subject).alias("subject")).agg(
-            F.count("*").alias("weight"), F.sum(F.col(score).cast("double")).alias("total")
-        )
+    scores = drop_incomplete(df, [rater, subject, score]).selectExpr(
+        f"{quoted(rater)} AS rater", f"{quoted(subject)} AS subject", f"double({quoted(score)}) AS score"
     )
-    solved = _solve(links, store(_normal_equations(links, penalty)), penalty, tolerance)
-    return solved.selectExpr("rater", "n", "total / n AS mean_score", "effect").withColumnRenamed("rater", rater)
+    solved = _conjugate_gradients(_RaterSystem(scores, penalty), tolerance)
+    return solved.selectExpr(f"rater AS {quoted(rater)}", "n", "total / n AS mean_score", "effect")
 
 
-def _normal_equations(links: DataFrame, penalty: float) -> DataFrame:
-    """Per rater: the system's `diagonal` and `row_sum`, and its right side `target` before centring."""
-    subjects = links.groupBy("subject").agg(
-        F.expr(f"sum(weight) + {penalty}d AS subject_weight"), F.expr("sum(total) AS subject_total")
-    )
-    equations = [
-        "sum(weight) AS n",
-        "sum(total) AS total",
-        f"{penalty}d + sum(weight * (1 - weight / subject_weight)) AS diagonal",
-        f"{penalty}d * (1 + sum(weight / subject_weight)) AS row_sum",
-        "sum(total - weight / subject_weight * subject_total) AS target",
-    ]
-    return attach(links, subjects, ["subject"]).groupBy("rater").agg(*map(F.expr, equations))
+class _RaterSystem:
+    """The linear system. `equations` holds each rater's `diagonal`, `row_sum` and right side `target`."""
+
+    def __init__(self, scores: DataFrame, penalty: float):
+        self._scores = scores
+        self._penalty = f"{float(penalty)!r}d"
+        subjects = store(
+            scores.groupBy("subject").agg(
+                F.expr(f"1 / (count(*) + {self._penalty}) AS share"), F.expr("sum(score) AS subject_total")
+            )
+        )
+        self._entries = {"subject": subjects.count()}
+        per_rater = [
+            "count(*) AS n",
+            "sum(score) AS total",
+            "sum(share) AS shares",
+            "sum(score - share * subject_total) AS excess",
+        ]
+        raters = store(self._spread(subjects, "subject").groupBy("rater").agg(*map(F.expr, per_rater)))
+        self._entries["rater"], mean = raters.selectExpr("count(*)", "coalesce(sum(total) / sum(n), 0)").first()
+        self.equations = raters.selectExpr(
+            "rater",
+            "n",
+            "total",
+            f"{self._penalty} + n - shares AS diagonal",
+            f"{self._penalty} * (1 + shares) AS row_sum",
+            f"excess - {mean!r}d * {self._penalty} * shares AS target",
+        )
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Add `image`, the system's matrix times `direction`, by passing that to the subjects and back."""
+        absorbed = F.expr(f"sum(direction) / (count(*) + {self._penalty}) AS absorbed")
+        subjects = self._spread(state.select("rater", "direction"), "rater").groupBy("subject").agg(absorbed)
+        echoes = self._spread(subjects, "subject").groupBy("rater").agg(F.sum("absorbed").alias("echo"))
+        image = F.expr(f"(n + {self._penalty}) * direction - echo")
+        return echoes.join(state, "rater").withColumn("image", image).drop("echo")
+
+    def _spread(self, vector: DataFrame, key: str) -> DataFrame:
+        if self._entries[key] <= BROADCAST_ENTRIES:
+            return self._scores.join(F.broadcast(vector), key)
+        return attach(self._scores, vector, [key])
 
 
-def _solve(links: DataFrame, equations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    mean = equations.selectExpr("sum(total) / sum(n)").scalar()
-    residual = F.col("target") - mean * (F.col("row_sum") - penalty)
-    state = equations.withColumns({"effect": F.lit(0.0), "residual": residual, "direction": F.lit(0.0)})
+def _conjugate_gradients(system: _RaterSystem, tolerance: float) -> DataFrame:
+    state = system.equations.selectExpr("* EXCEPT (target)", "0d AS effect", "target AS residual", "0d AS direction")
     previous_norm = float("inf")
     for _ in range(_MAX_PASSES):
         # The system's inverse has no negative entry, so no effect is off by more than this bound.
@@ -60,21 +90,9 @@ def _solve(links: DataFrame, equations: DataFrame, penalty: float, tolerance: fl
         if error_bound <= tolerance:
             return state
         direction = F.expr(f"residual / diagonal + {norm / previous_norm!r}d * direction")
-        state = store(_with_image(links, state.withColumn("direction", direction), penalty))
+        state = store(system.with_image(state.withColumn("direction", direction)))
         step = norm / state.selectExpr("sum(direction * image)").first()[0]
         moves = {"effect": f"effect + {step!r}d * direction", "residual": f"residual - {step!r}d * image"}
         state = state.withColumns({name: F.expr(move) for name, move in moves.items()}).drop("image")
         previous_norm = norm
     raise RuntimeError(f"The effects did not come within {tolerance} in {_MAX_PASSES} passes")
-
-
-def _with_image(links: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Add `image`, the system's matrix times `direction`, by passing it to the subjects and back."""
-    subjects = (
-        attach(links, state.select("rater", "direction"), ["rater"])
-        .groupBy("subject")
-        .agg(F.expr(f"sum(weight * direction) / (sum(weight) + {penalty}d) AS absorbed"))
-    )
-    echoes = attach(links, subjects, ["subject"]).groupBy("rater").agg(F.expr("sum(weight * absorbed) AS echo"))
-    image = F.expr(f"(n + {penalty}d) * direction - echo")
-    return echoes.join(state, "rater").withColumn("image", image).drop("echo")

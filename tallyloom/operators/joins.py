@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 
+MAX_CROWDED = 2000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -37,6 +39,18 @@ def match(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame
     return attach(rows.where(has_key), summary.where(has_key), keys, "inner")
 
 
+def crowded_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> str | None:
+    """A SQL condition for the rows of keys that occur more than `min_rows` times, or None if none does.
+
+    It names only the `MAX_CROWDED` largest, which leaves no other key with more than that fraction of the
+    rows. Callers use it to choose between two exact methods, so it never changes a result.
+    """
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    sizes = df.groupBy(F.expr(key_hash)).count().where(f"count > {min_rows}")
+    hashes = [f"{value}L" for value, _ in sizes.orderBy(F.desc("count")).take(MAX_CROWDED)]
+    return f"{key_hash} IN ({', '.join(hashes)})" if hashes else None
+
+
 def key_census(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key found in any table, null included, with a count column named after each table.
 

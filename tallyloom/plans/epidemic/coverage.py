@@ -1,8 +1,4 @@
-"""Vaccination coverage: running totals over the days that both feeds report.
-
-A country's report pairs up with every vaccination row of exactly the same location and timestamp. Repeats
-therefore multiply, and all pairs of one timestamp share one running total.
-"""
+"""Vaccination coverage: running totals as a share of the population, and the tables that store them."""
 
 from datetime import date
 
@@ -10,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_number, wall_clock
-from tallyloom.functions.numbers import WHOLE_NUMBER, percent, whole_text
+from tallyloom.functions.numbers import percent
 from tallyloom.operators.joins import attach, stack
 from tallyloom.operators.ordering import add_present
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
-from tallyloom.sources.catalog import insert_select, publish_view, recreate_table
+from tallyloom.plans.epidemic.running import running_vaccinations
+from tallyloom.sources.catalog import insert_select, recreate_table
 from tallyloom.sources.partitioned import PartitionedTable
 from tallyloom.sources.scratch import store
 
@@ -27,67 +24,12 @@ COVERAGE_SCHEMA = (
     "new_vaccinations bigint, running_vaccinations bigint, vaccinated_pct double"
 )
 
-# A catalog view needs SQL text, so this one definition serves the view and the tables alike.
-#
-# The totals are worked out on `steps`, one row per location and timestamp, before any pairs exist, so the
-# pairs are never shuffled or sorted. They are summed within weeks first and over weeks second, so no
-# window holds a whole location.
-_RUNNING_VACCINATIONS = f"""
-WITH reports AS (
-  SELECT continent, location_name, report_date,
-         IF(abs(population) < double('inf'), population, NULL) AS population
-  FROM {{deaths}}
-  WHERE continent IS NOT NULL AND location_name IS NOT NULL AND report_date IS NOT NULL
-), doses AS (
-  SELECT location_name, report_date,
-         IF(new_vaccinations RLIKE r'{whole_text(WHOLE_NUMBER, padded=True)}',
-            try_cast(new_vaccinations AS bigint), NULL) AS new_vaccinations
-  FROM {{vaccinations}}
-  WHERE location_name IS NOT NULL AND report_date IS NOT NULL
-), steps AS (
-  SELECT location_name, report_date, trunc(date(report_date), 'week') AS week,
-         count_if(is_report) * sum(CAST(new_vaccinations AS decimal(28, 0))) AS added
-  FROM (SELECT location_name, report_date, true AS is_report, NULL AS new_vaccinations FROM reports
-        UNION ALL
-        SELECT location_name, report_date, false, new_vaccinations FROM doses)
-  GROUP BY location_name, report_date
-  HAVING count_if(is_report) > 0
-), weeks AS (
-  SELECT location_name, week,
-         sum(sum(added)) OVER (PARTITION BY location_name ORDER BY week
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_week
-  FROM steps
-  GROUP BY location_name, week
-), totals AS (
-  SELECT location_name AS place, report_date AS moment, before_week,
-         sum(added) OVER (PARTITION BY location_name, week ORDER BY report_date) AS within_week
-  FROM steps JOIN weeks USING (location_name, week)
-), running AS (
-  -- The null-safe condition gives this join shuffles of its own, which lets a hot key be split.
-  SELECT doses.*,
-         try_cast(coalesce(before_week + within_week, before_week, within_week) AS bigint) AS running_vaccinations
-  FROM doses JOIN totals ON location_name <=> place AND report_date <=> moment
-)
-SELECT continent, location_name, report_date, population, new_vaccinations, running_vaccinations
-FROM running JOIN reports USING (location_name, report_date)
-"""
-
-
-def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Every pair of a report and a vaccination row, with the location's doses up to that date."""
-    return deaths.sparkSession.sql(_RUNNING_VACCINATIONS, deaths=deaths, vaccinations=vaccinations)
-
 
 def with_percentage(running: DataFrame) -> DataFrame:
     """Add `vaccinated_pct`. It counts doses rather than people, so it can pass 100."""
     return running.withColumn("vaccinated_pct", percent("running_vaccinations", "population"))
 
 
-def publish_coverage_view(spark: SparkSession, view: str, deaths: str, vaccinations: str) -> DataFrame:
-    """Publish `running_vaccinations` as a view that always shows the two catalog tables as they are."""
-    return publish_view(spark, view, _RUNNING_VACCINATIONS.format(deaths=deaths, vaccinations=vaccinations))
-
-
 def stage_coverage(running: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Recreate the typed catalog table, fill it with `running`, and read it back with the percentage."""
     spark = running.sparkSession

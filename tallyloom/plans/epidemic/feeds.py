@@ -54,7 +54,8 @@ def _findings(feed: str) -> Column:
         "unmatched_key": F.least(*TEXT_COUNTS) == 0,
         "bad_count": F.array_max(F.array(*unreadable)),
     }
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in FINDINGS))).alias("findings")
+    labels = F.array(*(F.when(conditions[name], name).otherwise("") for name in FINDINGS))
+    return F.array_remove(labels, "").alias("findings")
 
 
 def latest_revisions(reports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import stack
 from tallyloom.plans.epidemic import coverage, reports
+from tallyloom.plans.epidemic.running import publish_running_view
 from tallyloom.sources.catalog import scan_table
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.scratch import unique_name
@@ -32,7 +33,7 @@ def run_reporting(
     """
     feed_names = [f"{database}.{feed}" for feed in FEEDS]
     deaths = scan_table(spark, feed_names[0])
-    running = coverage.publish_coverage_view(spark, f"{database}.{COVERAGE_VIEW}", *feed_names)
+    running = publish_running_view(spark, f"{database}.{COVERAGE_VIEW}", *feed_names)
     with OutputFolder(spark, output_dir).replacing() as draft:
         stored = draft.write_all(
             {

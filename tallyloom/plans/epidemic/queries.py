@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import wall_clock
-from tallyloom.plans.epidemic import coverage, feeds, job, reports
+from tallyloom.plans.epidemic import coverage, feeds, job, reports, running
 from tallyloom.sources.catalog import attach_folder
 from tallyloom.sources.scratch import fresh_folder
 from tallyloom.sources.tables import read_table
@@ -55,25 +55,25 @@ def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's running vaccination total, in location and date order."""
-    return coverage.running_vaccinations(*_feeds(spark, data_dir)).orderBy(*reports.PLACE_AND_DATE)
+    return running.running_vaccinations(*_feeds(spark, data_dir)).orderBy(*reports.PLACE_AND_DATE)
 
 
 def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's running vaccination total and its percentage of the population."""
-    return coverage.with_percentage(coverage.running_vaccinations(*_feeds(spark, data_dir)))
+    return coverage.with_percentage(running.running_vaccinations(*_feeds(spark, data_dir)))
 
 
 def coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccination coverage, staged in a catalog table with declared types and read back."""
     table = f"{attach_folder(spark, data_dir, [])}.{job.COVERAGE_TABLE}"
-    return coverage.stage_coverage(coverage.running_vaccinations(*_feeds(spark, data_dir)), table)
+    return coverage.stage_coverage(running.running_vaccinations(*_feeds(spark, data_dir)), table)
 
 
 def coverage_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running vaccination totals, read through a view over the feeds' catalog tables."""
     database = attach_folder(spark, data_dir, job.FEEDS)
     names = (f"{database}.{name}" for name in (job.COVERAGE_VIEW, *job.FEEDS))
-    return coverage.publish_coverage_view(spark, *names)
+    return running.publish_running_view(spark, *names)
 
 
 def coverage_refresh(spark: SparkSession, data_dir: str, built_on: date = date(2021, 4, 1)) -> DataFrame:

@@ -68,7 +68,9 @@ def split_records(lines: DataFrame, names: Sequence[str], missing: Sequence[str]
     Headers and blank lines are skipped. Absent fields and those spelled as in `missing` are null, and
     extra fields are ignored. A broken line has null in all of the new columns.
     """
-    records = lines.where("line_no != 1 AND trim(line_text) != ''").withColumn("_fields", raw_fields("line_text"))
+    # Passing the fields through a generator keeps later filters from each cutting the line up again.
+    fields = F.explode(F.array(raw_fields("line_text")))
+    records = lines.where("line_no != 1 AND trim(line_text) != ''").withColumn("_fields", fields)
     raw = records.selectExpr(
         "* EXCEPT (_fields)",
         "array_size(_fields) AS n_fields",

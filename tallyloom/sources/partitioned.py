@@ -63,9 +63,14 @@ class PartitionedTable:
             raise ValueError(f"Rows fall into partitions {sorted(strays)}, which are not being replaced")
         self._output.publish(Release(before.number + 1, kept | written))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Add `rows` and let `combine` reduce them together with the stored rows of their partitions."""
-        touched = self.partitions_of(rows)
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
+    ) -> None:
+        """Add `rows` and let `combine` reduce them together with the stored rows of their partitions.
+
+        Naming `partitions` that cover the rows saves the pass that finds them.
+        """
+        touched = self.partitions_of(rows) if partitions is None else partitions
         self.replace(combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), touched)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

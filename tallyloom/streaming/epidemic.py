@@ -59,12 +59,21 @@ class LatestCoverage:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         tally_schema = (
             "location_name string, report_date timestamp_ntz, n_reports bigint, population double, "
-            f"n_dose_rows bigint, doses {_WIDE}"
+            f"n_dose_rows bigint, doses {_WIDE}, paired_doses {_WIDE}, gain {_WIDE}"
         )
+        paired_doses = F.col("n_reports") * F.col("doses")
         self._tallies = FoldedTable(
             PartitionedTable(spark, f"{path}/tallies", tally_schema, month_number("report_date")),
             keys=PLACE_AND_DATE,
-            aggregates={"n_reports": "sum", "population": "max", "n_dose_rows": "sum", "doses": "sum"},
+            aggregates={
+                "n_reports": "sum",
+                "population": "max",
+                "n_dose_rows": "sum",
+                "doses": "sum",
+                "paired_doses": "sum",
+            },
+            # Only the stored row brings `paired_doses`, so `gain` is what the latest batch added to them.
+            derived={"paired_doses": paired_doses, "gain": paired_doses - F.zeroifnull("paired_doses")},
         )
         schema = (
             "location_name string, last_date timestamp_ntz, population double, total_vaccinations bigint, "
@@ -98,22 +107,8 @@ class LatestCoverage:
         return self._locations.table.read().drop("latest", "doses")
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
-        # The gains are measured against the tallies before this batch, so those must be updated last.
-        self._locations.fold(self._gains(batch), batch_id)
-        self._tallies.fold(batch, batch_id)
-
-    def _gains(self, batch: DataFrame) -> DataFrame:
-        """For each timestamp that the batch touches and that has pairs: by how much their doses grew."""
-        tallies = self._tallies.table
-        before = tallies.read(tallies.partitions_of(batch)).selectExpr("*", "n_reports * doses AS counted")
-        paired = (
-            stack([before, batch.withColumn("touched", F.lit(True))])
-            .groupBy(*PLACE_AND_DATE)
-            .agg(
-                F.expr("sum(n_reports) * sum(doses) - coalesce(sum(counted), 0) AS doses"),
-                F.expr("max(population) AS population"),
-                F.expr("bool_or(touched) AND sum(n_reports) > 0 AND sum(n_dose_rows) > 0 AS gained"),
-            )
-            .where("gained")
-        )
-        return paired.selectExpr("location_name", "struct(report_date, population) AS latest", "doses")
+        months = self._tallies.table.partitions_of(batch)
+        self._tallies.fold(batch, batch_id, months)
+        paired = self._tallies.table.read(months).where("n_reports > 0 AND n_dose_rows > 0")
+        gains = paired.selectExpr("location_name", "struct(report_date, population) AS latest", "gain AS doses")
+        self._locations.fold(gains, batch_id)

@@ -55,14 +55,14 @@ class FoldedTable:
         writer = rows.writeStream.option("checkpointLocation", f"{self.table.root}/_progress")
         return writer.foreachBatch(fold or self.fold)
 
-    def fold(self, batch: DataFrame, batch_id: int) -> None:
+    def fold(self, batch: DataFrame, batch_id: int, partitions: Sequence[int] | None = None) -> None:
         """Merge a batch in, unless that happened just before a stop and Spark is now repeating it.
 
         Each batch makes exactly one atomic change, so the number of changes is the id of the batch due next.
         """
         due = self.table.changes()
         if batch_id == due:
-            self.table.merge(batch, self._combine)
+            self.table.merge(batch, self._combine, partitions)
         elif batch_id != due - 1:
             raise RuntimeError(f"{self.table.root} expects batch {due}, but its stream is at batch {batch_id}")
 

@@ -28,7 +28,8 @@ class StudentGpas:
         # Joining inside the batch, not the stream, lets adaptive execution split a hot course.
         def fold(batch: DataFrame, batch_id: int) -> None:
             terms = ["sid", "n_entries AS n_grades", "units", "units * points AS earned"]
-            self._students.fold(weighted_grades(batch, weights).selectExpr(*terms), batch_id)
+            buckets = self._students.table.partitions_of(batch)
+            self._students.fold(weighted_grades(batch, weights).selectExpr(*terms), batch_id, buckets)
 
         return self._students.follow(grades.where("sid IS NOT NULL").select("sid", "course", "grade"), fold)
 

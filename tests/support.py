@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyloom.sources.tables import SCHEMAS, table_path
 
@@ -23,6 +26,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that needs no Python worker to be read."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
@@ -41,11 +54,17 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as `sql` gives on the tables in `data_dir`."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert df.columns == expected.columns
-        assert [_DUCKDB_TYPES.get(name, name.upper()) for _, name in df.dtypes] == list(map(str, expected.types))
+        columns = [(name, _DUCKDB_TYPES.get(data_type, data_type.upper())) for name, data_type in df.dtypes]
+        expected_columns = list(zip(expected.columns, map(str, expected.types), strict=True))
+        assert columns == expected_columns, f"{columns} instead of {expected_columns}"
         assert_same_rows(df, expected.fetchall())
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
@@ -64,7 +83,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in a float cannot change the order."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{value:.8g}") for value in row if isinstance(value, float)]
 
 

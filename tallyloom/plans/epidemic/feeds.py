@@ -33,8 +33,9 @@ def validate_feeds(deaths: DataFrame, vaccinations: DataFrame, output_dir: str)
     `<feed>_valid`.
     """
     feeds = {"epi_deaths": deaths, "epi_vaccinations": vaccinations}
+    census = key_census(feeds, PLACE_AND_DATE).where(_HAS_KEY)
     # Most keys occur once in each feed and need not be joined back.
-    doubtful = store(key_census(feeds, PLACE_AND_DATE).where(_HAS_KEY).where("epi_deaths != 1 OR epi_vaccinations != 1"))
+    doubtful = store(census.where("epi_deaths != 1 OR epi_vaccinations != 1"))
     counts = []
     with OutputFolder(deaths.sparkSession, output_dir).replacing() as draft:
         for name, feed in feeds.items():

@@ -73,7 +73,8 @@ def pearson(x: str, y: str) -> str:
 
 def mean_rank(value: str, group: str) -> str:
     """The rank of `value` within `group`, ties sharing their mean."""
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + (count(*) OVER (PARTITION BY {group}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {group}, {value})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 def line_fit(x: str, y: str) -> str:
@@ -159,18 +160,21 @@ CORR_PAIRWISE = matrix(
 )
 
 
-def code(name: str, order: str) -> str:
+def _code(name: str, order: str) -> str:
     place = f"dense_rank() OVER (ORDER BY {name} IS NULL, {order})"
     return f"CASE WHEN {name} IS NULL THEN -1 ELSE {place} - 1 END AS {name}"
 
 
 def sorted_codes(films: str, columns: list[str]) -> str:
-    return f"SELECT * REPLACE ({', '.join(code(name, name) for name in columns if name not in NUMBERS)}) FROM ({films})"
+    """The query `films` with the text among `columns` coded in sorted order."""
+    codes = ", ".join(_code(name, name) for name in columns if name not in NUMBERS)
+    return f"SELECT * REPLACE ({codes}) FROM ({films})"
 
 
 def first_seen_codes(films: str, columns: list[str]) -> str:
+    """`row_id` and the `columns` of the query `films`, coded in order of first appearance."""
     firsts = ", ".join(f"min(row_id) OVER (PARTITION BY {name}) AS first_{name}" for name in columns)
-    codes = ", ".join(code(name, f"first_{name}") for name in columns)
+    codes = ", ".join(_code(name, f"first_{name}") for name in columns)
     return f"SELECT row_id, {codes} FROM (SELECT *, {firsts} FROM ({films}))"
 
 

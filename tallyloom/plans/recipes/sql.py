@@ -86,7 +86,9 @@ FROM housing QUALIFY place <= 10
 
 # Joins
 
-GRADES_WITH_INSTRUCTORS = "SELECT fid, term_id, course, sid, grade, last_name, dept FROM grades JOIN faculty USING (fid)"
+GRADES_WITH_INSTRUCTORS = """
+SELECT fid, term_id, course, sid, grade, last_name, dept FROM grades JOIN faculty USING (fid)
+"""
 
 DEATHS_BESIDE_DOSES = """
 SELECT location_name, report_date, new_deaths, new_vaccinations
@@ -250,7 +252,8 @@ _CATEGORIES = ["parcel_id", "sold_as_vacant", "tax_district"]
 SALES_CODED_BY_VALUE = sorted_codes(f"SELECT unique_id, {', '.join(_CATEGORIES)} FROM housing", _CATEGORIES)
 
 SALES_CODED_BY_ENTRY = f"""
-SELECT * RENAME (row_id AS unique_id) FROM ({first_seen_codes("SELECT *, unique_id AS row_id FROM housing", _CATEGORIES)})
+SELECT * RENAME (row_id AS unique_id)
+FROM ({first_seen_codes("SELECT *, unique_id AS row_id FROM housing", _CATEGORIES)})
 """
 
 HEAT_MAP_CELLS = matrix(CLEAN, ["budget", "gross", "votes"], f"{pearson('x', 'y')} AS corr")
@@ -262,7 +265,8 @@ SELECT genre, count(*) AS n, q1, median, q3, min(votes) FILTER (inside) AS whisk
        max(votes) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS n_outliers
 FROM (
   SELECT genre, votes, quantile_cont(votes, 0.25) OVER kind AS q1, quantile_cont(votes, 0.5) OVER kind AS median,
-         quantile_cont(votes, 0.75) OVER kind AS q3, votes BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+         quantile_cont(votes, 0.75) OVER kind AS q3,
+         votes BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
   FROM movies WHERE votes IS NOT NULL WINDOW kind AS (PARTITION BY genre)
 )
 GROUP BY genre, q1, median, q3

@@ -24,11 +24,12 @@ MOMENTS = [
     None,
 ]
 LOADS = [datetime(2020, 12, 31, 5), datetime(2021, 2, 1), datetime(2021, 3, 31, 23), datetime(2021, 4, 1)]
-COUNTS = ["9", "10", "+7", "-3", " 12 ", "007", "5000000000", "", "N/A", "12.0", "1,204", "\t4", "4\n", "٣", "9" * 19, None]
+STRAYS = ["", "N/A", "12.0", "1,204", "\t4", "4\n", "٣", "9" * 19]
+COUNTS = ["9", "10", "+7", "-3", " 12 ", "007", "5000000000", *STRAYS, None]
 FIGURES = [0.0, 1.0, 2.5, 40.0, 977.0, -3.0, 1e6, nan, inf, -inf, None]
 
 ADDRESSES = ["1 ELM ST, TOWN", "1 Elm St,  TOWN  ", "2 OAK, UNIT 2, CITY", "NO COMMA", ",", "", "～ A, B", "😀 A, B"]
-OWNERS = ["1 ELM, TOWN, ZV", "1 ST. ORVA RD, TOWN, ZV", "1 N. ST. X, TOWN, ZV", "TOWN, ZV", "9 ELM,,ZV", " , ,", "", None]
+OWNERS = ["1 ELM, TOWN, ZV", "1 ST. ORVA RD, TOWN, ZV", "1 N. ST. X, TOWN, ZV", "TOWN, ZV", "9 ELM,,ZV", " , ,", ""]
 SALE_DATES = [datetime(2018, 11, 4), datetime(2018, 11, 4, 23, 45), datetime(2019, 1, 1), None]
 
 NAMES = ["Ana", "ana", " Ana", "O'Neil, Jr.", 'The "Kid"', "two\nlines", "back\\slash", "é", "é", "～", "😀", "", None]
@@ -68,7 +69,7 @@ def odd_tables(seed: int = 7) -> Tables:
                 [0, 100, 100, 100, 250, 5_000_000_000, None],
                 ["D1", "D1", None],
                 ["Y", "N", "Yes", "No", "y", "N ", "", None],
-                OWNERS,
+                [*OWNERS, None],
                 ["INNER", "OUTER", None],
             )
         ),

@@ -143,7 +143,7 @@ def test_gross_model_predicts_held_out_films_as_least_squares_does(spark, data_d
 
 
 def test_least_squares_with_constant_and_collinear_inputs(spark):
-    table = spark.range(30).selectExpr("id AS a", "id * 2 AS twice", "7 AS flat", "id % 4 AS b", "3 * id - id % 4 + 5 AS y")
+    table = spark.range(30).selectExpr("id AS a", "a * 2 AS twice", "7 AS flat", "id % 4 AS b", "3 * a - b + 5 AS y")
     inputs = ["a", "twice", "flat", "b"]
     model = fit_least_squares(table, inputs, "y")
     assert_same_rows(table.select("a", model.predict()), table.selectExpr("a", "double(y)"))
@@ -178,7 +178,8 @@ def test_leniency_equals_the_dense_ridge_solution(spark, data_dir, monkeypatch,
     monkeypatch.setattr(effects, "BROADCAST_ENTRIES", broadcast_entries)
     used = f"FROM (SELECT fid, sid, {POINTS} AS points FROM grades) WHERE COLUMNS(*) IS NOT NULL"
     result = university.instructor_leniency(spark, data_dir)
-    assert_same_rows(result.drop("leniency"), sql_rows(f"SELECT fid, count(*), avg(points) {used} GROUP BY fid", data_dir))
+    plain_figures = sql_rows(f"SELECT fid, count(*), avg(points) {used} GROUP BY fid", data_dir)
+    assert_same_rows(result.drop("leniency"), plain_figures)
     exact = brute_force.rater_effects(*columns(used, data_dir), penalty=5)
     assert dict(result.select("fid", "leniency").collect()) == pytest.approx(exact, abs=0.004)
 

@@ -44,7 +44,8 @@ def test_truncation_goes_toward_zero_and_stays_in_range(spark):
 
 def test_parse_truncated_keeps_digits_that_a_double_would_lose(spark):
     cases = {"-7.9": -7, "1.5e+07": 15_000_000, "9007199254740993.9": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
-    check(spark, "string", numbers.parse_truncated("v"), cases | {str(2**63): None, "1e999999999": None, "1e-999999999": 0})
+    extremes = {str(2**63): None, "1e999999999": None, "1e-999999999": 0}
+    check(spark, "string", numbers.parse_truncated("v"), cases | extremes)
 
 
 def test_finite_and_nan_to_null(spark):
@@ -54,7 +55,8 @@ def test_finite_and_nan_to_null(spark):
 
 def test_whole_sum_survives_an_overflow_on_the_way(spark):
     largest = 2**63 - 1
-    values = frame(spark, [("a", largest), ("a", largest), ("a", -largest), ("b", largest), ("b", 1)], "k string, v long")
+    rows = [("a", largest), ("a", largest), ("a", -largest), ("b", largest), ("b", 1)]
+    values = frame(spark, rows, "k string, v bigint")
     assert dict(values.groupBy("k").agg(numbers.whole_sum("v")).collect()) == {"a": largest, "b": None}
 
 

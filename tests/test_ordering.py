@@ -26,7 +26,8 @@ def events(spark):
 
 def test_running_sum_shares_totals_among_ties_and_starts_null(spark):
     days = frame(spark, [(0, None), (1, 1), (1, 2), (2, None)], "day int, v int")
-    assert_same_rows(running_sum(days, "v", [], ["day"], "total"), [(0, None, None), (1, 1, 3), (1, 2, 3), (2, None, 3)])
+    expected = [(0, None, None), (1, 1, 3), (1, 2, 3), (2, None, 3)]
+    assert_same_rows(running_sum(days, "v", [], ["day"], "total"), expected)
 
 
 @pytest.mark.parametrize("groups", [[], ["kind"]])

@@ -89,7 +89,9 @@ def test_true_and_legacy_gpa_ranges(spark):
     assert rows_of(gpas.select("v", gpa.gpa_range("v"), gpa.gpa_range("v", legacy=True))) == expected
 
 
-@pytest.mark.parametrize(("for_a", "for_b", "expected"), [("199", "1", 4.0), ("0.7", "0.1", 3.88), ("0.1", "0.7", 3.13)])
+@pytest.mark.parametrize(
+    ("for_a", "for_b", "expected"), [("199", "1", 4.0), ("0.7", "0.1", 3.88), ("0.1", "0.7", 3.13)]
+)
 def test_a_gpa_exactly_halfway_is_rounded_up(spark, for_a, for_b, expected):
     courses = frame(spark, [(None, "A", None, for_a), (None, "B", None, for_b)], SCHEMAS["courses"])
     grades = frame(spark, [("2021A", letter, 1, None, letter) for letter in "AB"], SCHEMAS["grades"])

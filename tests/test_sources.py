@@ -76,7 +76,8 @@ def test_lossless_round_trip(spark, tmp_path, schema, rows):
 
 def test_one_stray_value_decides_a_type(spark):
     names = ["whole", "too_big", "decimal", "stray", "empty"]
-    texts = frame(spark, [("1", "1", "1", "1", None), ("-2", "9" * 19, "1e3", "1 ", None)], " string, ".join(names) + " string")
+    rows = [("1", "1", "1", "1", None), ("-2", "9" * 19, "1e3", "1 ", None)]
+    texts = frame(spark, rows, ", ".join(f"{name} string" for name in names))
     types = [data_type.simpleString() for data_type in infer_types(texts, names).values()]
     assert types == ["bigint", "double", "double", "string", "string"]
 
@@ -108,8 +109,9 @@ def test_a_failed_run_leaves_the_previous_outputs_visible(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with output.replacing() as draft:
         draft.write_all({"a": lambda: spark.range(1), "old": lambda: spark.range(1)})
+    failing = spark.range(1).where(F.raise_error("stop").isNull())
     with pytest.raises(SparkRuntimeException), output.replacing() as draft:
-        draft.write_all({"a": lambda: spark.range(2), "b": lambda: spark.range(1).where(F.raise_error("stop").isNull())})
+        draft.write_all({"a": lambda: spark.range(2), "b": lambda: failing})
     assert output.read("a").count() == 1
     with output.replacing() as draft:
         draft.write("a", spark.range(3))

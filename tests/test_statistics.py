@@ -68,7 +68,8 @@ def test_pairwise_correlations_rank_each_pair_on_its_own_rows(spark, many_partit
     expected = []
     for a, b in product(holed, repeat=2):
         both = holed[holed[a].notna() & holed[b].notna()]
-        expected.append((a, b, len(both), brute_force.pearson(both[a], both[b]), brute_force.spearman(both[a], both[b])))
+        x, y = both[a], both[b]
+        expected.append((a, b, len(both), brute_force.pearson(x, y), brute_force.spearman(x, y)))
     assert_same_rows(correlate_pairwise(spark.createDataFrame(holed)), expected)
 
 
@@ -145,7 +146,7 @@ def test_linear_fit_leaves_undefined_figures_null(spark):
     assert_same_rows(linear_fit(points, "x", "y", by=["g"]), expected)
 
 
-def test_reachable_finds_the_shortest_way_round_a_long_cycle(spark):
+def test_reachable_finds_the_shortest_way_along_a_long_cycle(spark):
     size = 21
     ring = [(node, (node + 1) % size) for node in range(size)]
     links = frame(spark, [*ring, *ring, (30, 30), (31, None), (40, 41), (41, 42), (40, 42)], "a int, b int")

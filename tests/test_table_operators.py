@@ -19,7 +19,8 @@ def parcels(spark):
 
 def test_column_changes_keep_types_and_reject_wrong_names(spark):
     sales = frame(spark, [(datetime(2019, 5, 1, 13), " a ")], "sold timestamp_ntz, note string")
-    assert rows_of(cleaning.update_columns(sales, {"sold": F.col("sold").cast("date")})) == [(datetime(2019, 5, 1), " a ")]
+    at_midnight = cleaning.update_columns(sales, {"sold": F.col("sold").cast("date")})
+    assert rows_of(at_midnight) == [(datetime(2019, 5, 1), " a ")]
     assert cleaning.add_columns(sales, {"day": "date"}).dtypes[-1] == ("day", "date")
     assert cleaning.map_columns(sales, F.trim, StringType).first().note == "a"
     with pytest.raises(ValueError, match="nite"):
@@ -97,7 +98,8 @@ def test_value_counts_gives_null_a_count_of_zero(parcels):
 
 def test_shares(spark, parcels):
     grades = frame(spark, zip("AABW"), "grade string")
-    assert rows_of(summaries.category_shares(grades, "grade", {"a": "A", "b": "B", "c": "C"}, [])) == [(4, 0.5, 0.25, 0.0)]
+    letters = summaries.category_shares(grades, "grade", {"a": "A", "b": "B", "c": "C"}, by=[])
+    assert rows_of(letters) == [(4, 0.5, 0.25, 0.0)]
     sizes = grades.where("grade != 'W'").groupBy("grade").count()
     assert_same_rows(summaries.share_of_total(sizes, "count"), [("A", 2, 0.6667), ("B", 1, 0.3333)])
     assert_same_rows(summaries.share_of_total(sizes, "count", population=grades), [("A", 2, 0.5), ("B", 1, 0.25)])

@@ -48,6 +48,8 @@ def register_scale(spark: SparkSession, name: str, scale: Scale, returns: str =
     A mapping becomes a SQL function, which Spark inlines into the generated code. Any other rule runs as
     an Arrow-batched Python function and is also handed nulls, as None.
     """
+    if not callable(scale) and returns.endswith("int") and any(score % 1 for score in scale.values()):
+        raise ValueError(f"The scale has fractions, which a {returns} would lose")
     spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {quoted(name)}")
     if callable(scale):
         spark.udf.register(name, F.udf(scale, returns, useArrow=True))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.moments import pair_moments
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.scratch import checkpoint
 
 GROUPS = 4096
 

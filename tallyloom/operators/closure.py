@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.sources.scratch import store
+from tallyloom.scratch import store
 
 
 def reachable(df: DataFrame, source: str, target: str) -> DataFrame:

@@ -52,9 +52,9 @@ def correlate_codes(codes: DataFrame) -> DataFrame:
     moments = cells.selectExpr(
         "col_a",
         "col_b",
-        "if(varies[low], scatter[low][low], 0) AS sxx",
-        "if(varies[high], scatter[high][high], 0) AS syy",
-        "scatter[high][low] AS sxy",
+        "if(get(varies, low), scatter[low][low], 0) AS sxx",
+        "if(get(varies, high), scatter[high][high], 0) AS syy",
+        "get(scatter, high)[low] AS sxy",
     )
     return moments.selectExpr("col_a", "col_b", f"{CORRELATION} AS corr")
 
@@ -69,10 +69,10 @@ def correlate_pairwise(df: DataFrame, columns: Sequence[str] | None = None) -> D
         for a, b in combinations_with_replacement(range(len(columns)), 2)
         for of_ranks in (False, True)
     )
-    stacked = ranked.selectExpr(
-        f"array({', '.join(values.columns)}) AS value",
-        f"array({', '.join(f'_ranks{name}' for name in values.columns)}) AS rank",
-    ).selectExpr("*", f"inline(array({cells}))").selectExpr(
+    arrays = ranked.select(
+        F.array(*values.columns).alias("value"), F.array(*(f"_ranks{name}" for name in values.columns)).alias("rank")
+    )
+    stacked = arrays.selectExpr("*", f"inline(array({cells}))").selectExpr(
         "a", "b", "of_ranks", "if(of_ranks, rank[a][b], value[a]) AS x", "if(of_ranks, rank[b][a], value[b]) AS y"
     )
     triangle = pair_moments(stacked, "x", "y", by=["a", "b", "of_ranks"]).selectExpr(
@@ -92,6 +92,8 @@ def estimate_rank_correlations(df: DataFrame, columns: Sequence[str] | None = No
     is shuffled. The error is of the order of `2 / bins` at worst.
     """
     columns = list(columns or numeric_columns(df))
+    if len(columns) < 2:
+        raise ValueError(f"There is no pair of columns in {columns}")
     complete = drop_incomplete(_by_position(df, columns))
     square = _square(binned_rank_triangle(complete, bins), columns)
     return square.where("col_a < col_b").fillna(0, ["n"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.ordering import row_number
+from tallyloom.scratch import checkpoint
 
 
 def first_entries(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -31,5 +32,6 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFram
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Every row but the first of each key, with `row_num`, its position among the key's rows."""
-    later = df.join(first_entries(df, keys, row_id).select(row_id), row_id, "left_anti")
+    # Usually few rows are left. The checkpoint spares the join a rerun when their ranges are chosen.
+    later = checkpoint(df.join(first_entries(df, keys, row_id).select(row_id), row_id, "left_anti"))
     return row_number(later, keys, [row_id]).withColumn("row_num", F.col("row_num") + 1)

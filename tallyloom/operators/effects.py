@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.operators.joins import attach
-from tallyloom.sources.scratch import store
+from tallyloom.scratch import store
 
 # A vector of up to this many entries, about 150 MB, is broadcast; a longer one is joined by shuffling.
 BROADCAST_ENTRIES = 3_000_000

@@ -22,7 +22,8 @@ from tallyloom.operators.concordance import STRIP_SCHEMA, TABLE_SCHEMA, correlat
 from tallyloom.operators.encoding import rank_dictionary, substitute
 from tallyloom.operators.joins import stack
 from tallyloom.operators.moments import shift
-from tallyloom.sources.scratch import store
+from tallyloom.operators.profile import MAX_SKETCHES
+from tallyloom.scratch import store
 
 # Strips hold at most three times this many rows; beyond 270 million rows they grow with the square root.
 STRIP_ROWS = 2**16
@@ -49,10 +50,9 @@ def kendall_triangle(df: DataFrame, strip_rows: int = STRIP_ROWS) -> DataFrame:
 def binned_rank_triangle(df: DataFrame, bins: int) -> DataFrame:
     """`n`, `spearman` and `kendall` of every pair of different columns, after binning by quantiles."""
     pairs = list(combinations(range(len(df.columns)), 2))
-    cells = ", ".join(f"{a}, {b}, short_{a}, short_{b}" for a, b in pairs)
+    cells = ", ".join(f"{a}, {b}, int(bin_{a}), int(bin_{b})" for a, b in pairs)
     return (
-        _quantile_bins(df, bins)
-        .selectExpr(*(f"smallint(bin_{axis}) AS short_{axis}" for axis in range(len(df.columns))))
+        _quantile_bins(df.coalesce(MAX_SKETCHES), bins)
         .selectExpr(f"stack({len(pairs)}, {cells}) AS (a, b, x, y)")
         .groupBy("a", "b", "x", "y")
         .agg(F.count("*").alias("weight"))

@@ -1,6 +1,6 @@
 """Means and sums of squared deviations, from which correlations and least-squares fits follow."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,23 +37,28 @@ def pair_moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataF
 
 
 def scatter_matrix(df: DataFrame) -> DataFrame:
-    """One row that sums up a numeric table without nulls, with arrays in column order.
+    """One row that sums up a numeric table without nulls, in arrays that follow the order of its columns.
 
-    It holds `n`, `means`, `varies` (whether a column has two different values) and `scatter`, the lower
-    triangle of the sums of deviation products. Plain sums make this several times cheaper than a
-    `covar_pop` per pair, but need values that lie around zero; see `shift`.
+    It holds `n`, `means`, `varies` (whether a column has two different values) and `scatter`, the matrix of
+    the sums of deviation products. The arrays are empty if the table is. Plain sums make this much cheaper
+    than a `covar_pop` per pair, but need values that lie around zero; see `shift`.
     """
     names = [f"_{position}" for position in range(len(df.columns))]
     numbers = df.toDF(*names).selectExpr(*(f"double({name}) AS {name}" for name in names))
-    triangle = (
-        _array(f"sum({a} * {b}) - sum({a}) * try_divide(sum({b}), count(*))" for b in names[: position + 1])
-        for position, a in enumerate(names)
-    )
-    return numbers.selectExpr(
+    sums = [
         "count(*) AS n",
-        f"{_array(f'try_divide(sum({name}), count(*))' for name in names)} AS means",
-        f"{_array(f'min({name}) < max({name})' for name in names)} AS varies",
-        f"{_array(triangle)} AS scatter",
+        "sum(value) AS total",
+        "min(value) < max(value) AS varies",
+        f"array({', '.join(f'sum(value * {name})' for name in names)}) AS products",
+    ]
+    # A group per column keeps the generated code small, where one aggregate per pair would not be compiled.
+    cells = numbers.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (position, value)")
+    per_column = cells.groupBy("position").agg(*map(F.expr, sums))
+    return per_column.selectExpr("sort_array(collect_list(struct(*))) AS sums").selectExpr(
+        "coalesce(get(sums.n, 0), 0) AS n",
+        "transform(sums, a -> a.total / a.n) AS means",
+        "sums.varies AS varies",
+        "transform(sums, a -> transform(sums, b -> a.products[b.position] - a.total * b.total / a.n)) AS scatter",
     )
 
 
@@ -74,7 +79,3 @@ def shift(df: DataFrame, origin: Mapping[str, float]) -> DataFrame:
         column, literal = quoted(name), f"CAST('{offset}' AS {df.schema[name].dataType.simpleString()})"
         shifted[name] = F.expr(f"coalesce(try_subtract({column}, {literal}), double({column}) - {literal})")
     return df.withColumns(shifted)
-
-
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"

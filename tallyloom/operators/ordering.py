@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column, quoted
 from tallyloom.operators.joins import attach
-from tallyloom.sources.scratch import checkpoint, store
+from tallyloom.scratch import checkpoint, store
 
 # `monotonically_increasing_id` puts the partition number above a row counter of this many bits.
 _ROW_BITS = 33
@@ -91,6 +91,8 @@ def _carries(partial: DataFrame, terms: Sequence[str], partition_by: Sequence[st
 
     Groups are contiguous in the order, so there is at most one row per range, whatever the input's size.
     """
+    if partial.where("_range > 0").isEmpty():
+        return None
     earlier = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = partial.groupBy("_range", *partition_by).agg(*(F.sum(term).alias(term) for term in terms))
     carried = subtotals.withColumns({term: F.sum(term).over(earlier) for term in terms})

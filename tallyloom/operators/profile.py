@@ -9,6 +9,9 @@ from tallyloom.functions.columns import quoted
 from tallyloom.functions.numbers import finite, nan_to_null, whole_percent
 from tallyloom.operators.cleaning import FLOATING_TYPES, map_columns
 
+# Every task leaves a sketch and one task merges them all, so the scan is packed into at most this many.
+MAX_SKETCHES = 4096
+
 
 def missing_report(df: DataFrame) -> DataFrame:
     """Per column: its `data_type`, `n_missing` (null or NaN) and `missing_pct`, a whole percentage."""
@@ -35,7 +38,7 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int =
         f"approx_percentile({name}, array(0.25, 0.5, 0.75), {accuracy}) AS q)"
         for name in map(quoted, columns)
     )
-    per_column = values.selectExpr(f"array({summaries}) AS all").selectExpr("posexplode(all) AS (position, s)")
+    per_column = values.coalesce(MAX_SKETCHES).selectExpr(f"posexplode(array({summaries})) AS (position, s)")
     return per_column.withColumn("column_name", F.get(F.lit(list(columns)), "position")).selectExpr(
         "column_name",
         "s.n",

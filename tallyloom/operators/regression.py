@@ -63,8 +63,7 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str, min_row
     summary = scatter_matrix(shift(complete, origin)).first()
     if summary.n < max(min_rows, 1):
         return None
-    size = len(origin)
-    scatter = np.array([[summary.scatter[max(a, b)][min(a, b)] for b in range(size)] for a in range(size)])
+    scatter = np.array(summary.scatter)
     means = np.array(summary.means) + np.array(list(origin.values()), dtype=float)
     # Solving in units of each input's spread keeps inputs of very different size from being cut off.
     spread = np.where(summary.varies, np.sqrt(np.abs(np.diag(scatter))), np.inf)[:-1]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import drop_incomplete
-from tallyloom.sources.scratch import store
+from tallyloom.scratch import store
 
 # Each line tried takes one bit of a cell's key.
 _MAX_PASSES = 60

@@ -11,9 +11,9 @@ from tallyloom.operators.joins import attach, stack
 from tallyloom.operators.ordering import add_present
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
 from tallyloom.plans.epidemic.running import running_vaccinations
+from tallyloom.scratch import store
 from tallyloom.sources.catalog import insert_select, recreate_table
 from tallyloom.sources.partitioned import PartitionedTable
-from tallyloom.sources.scratch import store
 
 STAGING_SCHEMA = (
     "continent string, location_name string, report_date timestamp_ntz, population decimal(18,0), "

@@ -9,9 +9,9 @@ from tallyloom.operators.cleaning import FLOATING_TYPES, map_columns
 from tallyloom.operators.joins import attach, key_census, stack
 from tallyloom.operators.summaries import count_conditions
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE
+from tallyloom.scratch import store
 from tallyloom.sources.partitioned import PartitionedTable
 from tallyloom.sources.releases import OutputFolder
-from tallyloom.sources.scratch import store
 from tallyloom.sources.tables import SCHEMAS
 
 FINDINGS = ("missing_key", "repeated_key", "unmatched_key", "bad_count")

@@ -8,7 +8,6 @@ from tallyloom.plans.epidemic import coverage, reports
 from tallyloom.plans.epidemic.running import publish_running_view
 from tallyloom.sources.catalog import scan_table
 from tallyloom.sources.releases import OutputFolder
-from tallyloom.sources.scratch import unique_name
 
 FEEDS = ("epi_deaths", "epi_vaccinations")
 COVERAGE_TABLE = "vaccination_coverage"
@@ -50,7 +49,7 @@ def run_reporting(
         coverage.stage_coverage(
             stored["vaccination_coverage"].drop("vaccinated_pct"),
             f"{database}.{COVERAGE_TABLE}",
-            f"{output_dir}/{unique_name(COVERAGE_TABLE)}",
+            draft.reserve("typed_coverage"),
         )
     overview = stack(
         stored[report].withColumnsRenamed(names).withColumn("report", F.lit(report))

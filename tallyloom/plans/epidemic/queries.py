@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import wall_clock
 from tallyloom.plans.epidemic import coverage, feeds, job, reports, running
+from tallyloom.scratch import fresh_folder
 from tallyloom.sources.catalog import attach_folder
-from tallyloom.sources.scratch import fresh_folder
 from tallyloom.sources.tables import read_table
 
 

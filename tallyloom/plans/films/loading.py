@@ -7,10 +7,10 @@ from pyspark.sql.types import LongType, StringType
 from tallyloom.functions.numbers import parse_truncated
 from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.plans.films.cleaning import AMOUNTS, ROW_ID, with_whole_amounts
+from tallyloom.scratch import store
 from tallyloom.sources.delimited import split_records
 from tallyloom.sources.inference import MISSING_TOKENS, apply_types, infer_types
 from tallyloom.sources.releases import OutputFolder
-from tallyloom.sources.scratch import store
 
 # The fields of a film line, in order.
 FIELDS = [

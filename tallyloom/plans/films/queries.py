@@ -13,8 +13,8 @@ from tallyloom.operators.quantiles import box_stats
 from tallyloom.operators.robust import least_absolute_fit
 from tallyloom.plans.films import cleaning, forecast, job, loading, reports
 from tallyloom.plans.films.cleaning import ROW_ID
+from tallyloom.scratch import fresh_folder
 from tallyloom.sources.releases import OutputFolder
-from tallyloom.sources.scratch import fresh_folder
 from tallyloom.sources.tables import read_delivered_lines, read_table
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.duplicates import mark_duplicates
 from tallyloom.operators.joins import attach, stack
 from tallyloom.plans.housing.cleaning import SALE_KEY, fill_addresses, recode_vacancy, with_sale_day
+from tallyloom.scratch import store
 from tallyloom.sources.partitioned import PartitionedTable
-from tallyloom.sources.scratch import store
 
 DEFAULT_BUCKETS = 8
 

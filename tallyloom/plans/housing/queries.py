@@ -9,8 +9,8 @@ from tallyloom.functions.dates import wall_clock
 from tallyloom.functions.text import position_of, visible_length
 from tallyloom.plans.housing import cleaning, job, reports
 from tallyloom.plans.housing.incremental import CleanedSales
+from tallyloom.scratch import fresh_folder
 from tallyloom.sources.catalog import attach_folder
-from tallyloom.sources.scratch import fresh_folder
 from tallyloom.sources.tables import read_table
 
 

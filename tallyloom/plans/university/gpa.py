@@ -15,7 +15,7 @@ from tallyloom.operators.regression import fit_logistic
 from tallyloom.operators.summaries import histogram
 from tallyloom.plans.university.records import Records
 from tallyloom.plans.university.students import graduation_rates
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.scratch import checkpoint
 
 # Letter grades and the points they earn.
 LETTER_POINTS = {"A": 4, "B": 3, "C": 2, "D": 1, "F": 0}
@@ -31,13 +31,17 @@ _UNIT_DIGITS = 6
 
 
 def grade_points(
-    grades: DataFrame, courses: DataFrame, scale: Scale = LETTER_POINTS, function: str = "letter_points"
+    grades: DataFrame,
+    courses: DataFrame,
+    scale: Scale = LETTER_POINTS,
+    function: str = "letter_points",
+    points_type: str = "bigint",
 ) -> DataFrame:
     """Each grade with each catalogue entry of its course, scored by `scale` and weighted by the credits.
 
     The scale stays callable in the session's SQL under the name `function`.
     """
-    register_scale(grades.sparkSession, function, scale)
+    register_scale(grades.sparkSession, function, scale, points_type)
     pairs = grades.join(courses.select("course", parse_quantity("credits").alias("credits")), "course")
     points = F.call_function(function, F.col("grade")).alias("points")
     scored = pairs.select("term_id", "course", "sid", "grade", points, "credits")

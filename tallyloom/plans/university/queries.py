@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.university import gpa, records, students, teaching
 from tallyloom.plans.university.records import Records
-from tallyloom.sources.scratch import fresh_folder
+from tallyloom.scratch import fresh_folder
 from tallyloom.sources.tables import read_delivered_lines, read_table
 
 

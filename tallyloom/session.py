@@ -1,14 +1,23 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""Starting a Spark session that suits these jobs, and keeping it busy. No result depends on its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 8
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every Column operation triples the time it takes to build a plan.
+    # By default a task that sketches more than 128 groups falls back to sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording a Python call site for every Column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -17,3 +26,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or reuse a session; `settings` add to and override the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Call `work` for each name concurrently, so that each Spark job fills the cores the others leave idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Wrapping once per call gives each thread its own copy of the caller's job group and tags.
+        futures = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: future.result() for name, future in futures.items()}

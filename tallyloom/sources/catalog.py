@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
-from tallyloom.sources.scratch import fresh_folder, unique_name
+from tallyloom.scratch import fresh_folder, unique_name
 from tallyloom.sources.tables import table_path
 
 

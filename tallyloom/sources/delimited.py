@@ -16,7 +16,7 @@ from tallyloom.functions.columns import ColumnOrName, as_column, quoted
 from tallyloom.functions.numbers import parse_decimal, parse_whole
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_totals
-from tallyloom.sources.scratch import store
+from tallyloom.scratch import store
 
 # Possessive quantifiers keep matching linear in time and flat in stack depth on lines of any length.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'

@@ -1,12 +1,12 @@
-"""Small text files on whatever file system Spark is configured for."""
+"""Listing folders and keeping small text files, on whatever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
-from tallyloom.sources.scratch import unique_name
+from tallyloom.scratch import unique_name
 
 
-class TextFolder:
-    """A folder of small text files that are written once and appear whole."""
+class Folder:
+    """A folder in which text files are written once and appear whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -14,12 +14,16 @@ class TextFolder:
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        """The names of the finished files, in ascending order."""
+        """The names of the files and folders inside, without hidden ones."""
         if not self._files.exists(self._folder):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith("."))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder `name` lies inside."""
+        return self._files.exists(self._as_path(self._folder, name))
+
     def read(self, name: str) -> str:
         """The content of file `name`."""
         stream = self._files.open(self._as_path(self._folder, name))
@@ -37,5 +41,5 @@ class TextFolder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run in the meantime")

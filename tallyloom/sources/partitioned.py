@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.files import TextFolder
+from tallyloom.scratch import unique_name
+from tallyloom.sources.files import Folder
 from tallyloom.sources.releases import OutputFolder, Release
-from tallyloom.sources.scratch import unique_name
 
 _PARTITION = "part"
 
@@ -80,5 +80,5 @@ class PartitionedTable:
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
-        names = [name for name in TextFolder(self._spark, path).names() if name.startswith(prefix)]
+        names = [name for name in Folder(self._spark, path).names() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}

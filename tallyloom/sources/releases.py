@@ -7,18 +7,15 @@ that file appears, readers see the previous release. Nothing is ever deleted.
 
 import json
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.files import TextFolder
-from tallyloom.sources.scratch import store, unique_name
-
-CONCURRENT_WRITES = 8
+from tallyloom.scratch import store, unique_name
+from tallyloom.session import side_by_side
+from tallyloom.sources.files import Folder
 
 
 class Release(NamedTuple):
@@ -37,17 +34,21 @@ class Draft:
         self._folder = unique_name("run")
         self.parts: dict[str, str] = {}
 
+    def reserve(self, name: str) -> str:
+        """Make output `name` part of the release, and return the path at which to write it."""
+        self.parts[name] = f"{self._folder}/{name}"
+        return f"{self._root}/{self.parts[name]}"
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write an output and return it as stored, so that later steps need not compute it again."""
-        self.parts[name] = f"{self._folder}/{name}"
-        return store(df, f"{self._root}/{self.parts[name]}")
+        return store(df, self.reserve(name))
 
     def write_split(self, df: DataFrame, condition: Column, matching: str, others: str) -> dict[str, DataFrame]:
         """Divide `df` between two outputs in a single pass, so that each row is in exactly one of them."""
         folder = f"{self._folder}/{matching}+{others}"
         labelled = df.withColumn("output", F.when(condition, matching).otherwise(others))
         labelled.write.partitionBy("output").parquet(f"{self._root}/{folder}")
-        filled = TextFolder(self._spark, f"{self._root}/{folder}").names()
+        filled = Folder(self._spark, f"{self._root}/{folder}").names()
         stored = {}
         for name in (matching, others):
             if f"output={name}" in filled:
@@ -58,14 +59,8 @@ class Draft:
         return stored
 
     def write_all(self, outputs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and write independent outputs side by side; each fills the cores the others leave idle."""
-
-        @inheritable_thread_target(self._spark)
-        def build_and_write(name: str) -> DataFrame:
-            return self.write(name, outputs[name]())
-
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            return dict(zip(outputs, pool.map(build_and_write, outputs), strict=True))
+        """Build and write independent outputs side by side."""
+        return side_by_side(self._spark, lambda name: self.write(name, outputs[name]()), outputs)
 
 
 class OutputFolder:
@@ -74,18 +69,21 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._listings = TextFolder(spark, f"{self.root}/_releases")
+        self._listings = Folder(spark, f"{self.root}/_releases")
+        self._seen = 0
 
     def latest(self) -> Release:
         """The release that readers see now; number 0, without parts, before the first."""
-        names = self._listings.names()
-        if not names:
-            return Release(0, {})
-        return Release(int(names[-1].removesuffix(".json")), json.loads(self._listings.read(names[-1])))
+        number = self._seen or max((int(name.removesuffix(".json")) for name in self._listings.names()), default=0)
+        # A stream leaves a release per batch, so after the first look only the next numbers are tried.
+        while self._listings.has(_listing(number + 1)):
+            number += 1
+        self._seen = number
+        return Release(number, json.loads(self._listings.read(_listing(number))) if number else {})
 
     def publish(self, release: Release) -> None:
         """Make `release` visible. Fails if another run has taken its number."""
-        self._listings.create(f"{release.number:012d}.json", json.dumps(release.parts, indent=1))
+        self._listings.create(_listing(release.number), json.dumps(release.parts, indent=1))
 
     def read(self, name: str) -> DataFrame:
         """Output `name` of the latest release."""
@@ -101,3 +99,7 @@ class OutputFolder:
         draft = Draft(self.spark, self.root)
         yield draft
         self.publish(Release(number, draft.parts))
+
+
+def _listing(number: int) -> str:
+    return f"{number:012d}.json"

@@ -1,23 +1,27 @@
 """A register of property sales that stays current as entries arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.plans.housing.cleaning import SALE_KEY, with_sale_day
-from tallyloom.sources.partitioned import PartitionedTable, hash_bucket
-from tallyloom.streaming.folding import DEFAULT_BUCKETS, FoldedTable
+from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.streaming.folding import FoldedTable
 
 
 class SalesRegister:
-    """One row per sale, with its lowest `unique_id` and its number of entries. Addresses are not filled."""
+    """One row per sale, with its lowest `unique_id` and its number of entries. Addresses are not filled.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    The register is partitioned by year of sale, so a batch of recent sales leaves the earlier years alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         schema = (
             "unique_id bigint, parcel_id string, property_address string, sale_price bigint, "
             "sale_date_converted date, legal_reference string, n_entries bigint"
         )
         self._sales = FoldedTable(
-            PartitionedTable(spark, path, schema, hash_bucket(SALE_KEY, buckets)),
+            PartitionedTable(spark, path, schema, F.zeroifnull(F.year("sale_date_converted"))),
             keys=SALE_KEY,
             aggregates={"unique_id": "min", "n_entries": "sum"},
         )

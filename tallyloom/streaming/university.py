@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.plans.university.gpa import as_credits, course_weights, gpa, weighted_grades
+from tallyloom.scratch import store
 from tallyloom.sources.partitioned import PartitionedTable, hash_bucket
-from tallyloom.sources.scratch import store
 from tallyloom.streaming.folding import DEFAULT_BUCKETS, FoldedTable
 
 

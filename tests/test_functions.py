@@ -132,3 +132,5 @@ def test_a_scale_is_callable_in_sql_and_can_be_replaced(spark):
     assert rows_of(spark.sql(query)) == [(0.5,), (2.0,), (-1.0,)]
     mapping.register_scale(spark, "marks", {"A": 3.7}, returns="double")
     assert rows_of(spark.sql(query)) == [(3.7,), (None,), (None,)]
+    with pytest.raises(ValueError, match="fractions"):
+        mapping.register_scale(spark, "marks", {"A": 3.7})

@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyloom.sources import catalog, scratch
+from tallyloom import scratch
+from tallyloom.sources import catalog
 from tallyloom.sources.delimited import LOSSLESS, parse_records, read_csv, read_lines, split_records, write_csv
 from tallyloom.sources.inference import infer_types
 from tallyloom.sources.partitioned import PartitionedTable

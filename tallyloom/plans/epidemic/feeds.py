@@ -10,8 +10,9 @@ from tallyloom.operators.joins import attach, key_census, stack
 from tallyloom.operators.summaries import count_conditions
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE
 from tallyloom.scratch import store
+from tallyloom.session import side_by_side
 from tallyloom.sources.partitioned import PartitionedTable
-from tallyloom.sources.releases import OutputFolder
+from tallyloom.sources.releases import Draft, OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 
 FINDINGS = ("missing_key", "repeated_key", "unmatched_key", "bad_count")
@@ -36,15 +37,18 @@ def validate_feeds(deaths: DataFrame, vaccinations: DataFrame, output_dir: str)
     census = key_census(feeds, PLACE_AND_DATE).where(_HAS_KEY)
     # Most keys occur once in each feed and need not be joined back.
     doubtful = store(census.where("epi_deaths != 1 OR epi_vaccinations != 1"))
-    counts = []
-    with OutputFolder(deaths.sparkSession, output_dir).replacing() as draft:
-        for name, feed in feeds.items():
-            judged = attach(feed, doubtful, PLACE_AND_DATE).select(*feed.columns, _findings(name))
-            stored = draft.write_split(judged, F.size("findings") > 0, f"{name}_quarantine", f"{name}_valid")
-            found = {finding: F.array_contains("findings", finding) for finding in FINDINGS}
-            tally = count_conditions(stored[f"{name}_quarantine"], found, "finding", "n_rows")
-            counts.append(tally.select(F.lit(name).alias("table_name"), "*"))
-    return stack(counts)
+    spark = deaths.sparkSession
+    with OutputFolder(spark, output_dir).replacing() as draft:
+        counts = side_by_side(spark, lambda name: _quarantine(name, feeds[name], doubtful, draft), feeds)
+    return stack(counts.values())
+
+
+def _quarantine(name: str, feed: DataFrame, doubtful: DataFrame, draft: Draft) -> DataFrame:
+    judged = attach(feed, doubtful, PLACE_AND_DATE).select(*feed.columns, _findings(name))
+    stored = draft.write_split(judged, F.size("findings") > 0, f"{name}_quarantine", f"{name}_valid")
+    found = {finding: F.array_contains("findings", finding) for finding in FINDINGS}
+    counts = count_conditions(stored[f"{name}_quarantine"], found, "finding", "n_rows")
+    return counts.select(F.lit(name).alias("table_name"), "*")
 
 
 def _findings(feed: str) -> Column:

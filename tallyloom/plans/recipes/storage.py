@@ -7,7 +7,7 @@ from tallyloom.functions.dates import day_of
 from tallyloom.operators.cleaning import add_columns, drop_columns, fill_from_peers, update_columns
 from tallyloom.plans.epidemic.reports import deaths_by_country, deaths_by_region
 from tallyloom.plans.films.loading import FilmDelivery
-from tallyloom.plans.university.records import typed_rows
+from tallyloom.plans.university.loading import typed_rows
 from tallyloom.sources.catalog import attach_folder, insert_select, publish_view, recreate_table, scan_table
 from tallyloom.sources.tables import read_delivered_lines, read_table
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.university import gpa, records, students, teaching
+from tallyloom.plans.university import gpa, loading, records, students, teaching
 from tallyloom.plans.university.records import Records
 from tallyloom.scratch import fresh_folder
 from tallyloom.sources.tables import read_delivered_lines, read_table
@@ -10,12 +10,12 @@ from tallyloom.sources.tables import read_delivered_lines, read_table
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered university files into typed tables, and account for their lines."""
-    return records.load_deliveries(read_table(spark, data_dir, "csv_lines"), fresh_folder(spark, "university"))
+    return loading.load_deliveries(read_table(spark, data_dir, "csv_lines"), fresh_folder(spark, "university"))
 
 
 def grades_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered grade files as typed rows, with damaged lines flagged."""
-    return records.typed_rows(read_delivered_lines(spark, data_dir, "grades"), "grades")
+    return loading.typed_rows(read_delivered_lines(spark, data_dir, "grades"), "grades")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,14 @@
-"""The seven university tables: reading them, loading raw deliveries, and checking that they fit together."""
+"""The seven university tables: reading them, and checking that they fit together."""
 
 from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.functions.numbers import parse_quantity
 from tallyloom.operators.joins import key_census, stack
 from tallyloom.operators.summaries import count_conditions, count_rows, melt_counts
-from tallyloom.sources.delimited import parse_records
-from tallyloom.sources.releases import OutputFolder
-from tallyloom.sources.tables import SCHEMAS, read_table
+from tallyloom.sources.tables import read_table
 
 TABLES = ("accepted", "alumni", "courses", "expelled", "faculty", "grades", "unretained")
 EXIT_LISTS = ("alumni", "unretained", "expelled")
@@ -44,50 +40,27 @@ def table_counts(records: Records) -> DataFrame:
 
 def integrity_report(records: Records) -> DataFrame:
     """How many records the reports would silently lose, multiply or misclassify, per finding."""
-
-    def references(subject: str, table: str, key: str, *also: str, **findings: str) -> DataFrame:
-        census = key_census({name: records[name] for name in ("grades", table, *also)}, [key])
-        by_key = {f"repeated_{subject}": f"{table} > 1", **findings}
-        counts = census.selectExpr(
-            f"coalesce(sum(grades) FILTER (WHERE {key} IS NULL OR {table} = 0), 0) AS unknown_{subject}",
-            *(f"count({key}) FILTER (WHERE {condition}) AS {name}" for name, condition in by_key.items()),
-        )
-        return melt_counts(counts, "finding")
-
     n_lists = " + ".join(f"int({name} > 0)" for name in EXIT_LISTS)
     exits = {"several_exits": f"{n_lists} > 1", "exit_without_grades": f"{n_lists} > 0 AND grades = 0"}
     return stack(
         [
-            references("student", "accepted", "sid", *EXIT_LISTS, **exits),
-            references("course", "courses", "course"),
-            references("instructor", "faculty", "fid"),
+            _key_findings(records, "student", "accepted", "sid", *EXIT_LISTS, **exits),
+            _key_findings(records, "course", "courses", "course"),
+            _key_findings(records, "instructor", "faculty", "fid"),
             count_conditions(records["courses"], {"bad_credits": parse_quantity("credits").isNull()}, "finding"),
         ]
     )
 
 
-def typed_rows(lines: DataFrame, table: str) -> DataFrame:
-    """Raw lines of one kind of file as that table's columns, with `is_malformed`."""
-    return parse_records(lines, SCHEMAS[table]).select(*StructType.fromDDL(SCHEMAS[table]).names, "is_malformed")
-
+def _key_findings(records: Records, subject: str, table: str, key: str, *others: str, **findings: str) -> DataFrame:
+    """Count the grades whose `key` is unknown to `table`, and the keys that `table` repeats.
 
-def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Store raw lines, labelled by `dataset`, as one typed output per table and the output `malformed`.
-
-    Returns per dataset the rows loaded, how many of them were malformed, and their null cells.
+    `findings` are further conditions on a key, over its row counts in those two tables and in `others`.
     """
-    parsed = {name: parse_records(lines.where(F.col("dataset") == name), SCHEMAS[name]) for name in TABLES}
-    bookkeeping = [*lines.columns, "n_fields", "is_malformed"]
-    outputs = {name: partial(rows.drop, *bookkeeping) for name, rows in parsed.items()}
-    malformed = stack(rows.where("is_malformed").select(*lines.columns) for rows in parsed.values())
-    with OutputFolder(lines.sparkSession, output_dir).replacing() as draft:
-        stored = draft.write_all({"malformed": lambda: malformed, **outputs})
-    tallies = [stored["malformed"].selectExpr("dataset", "0 AS n_rows", "1 AS n_malformed", "0 AS n_null_values")]
-    for name in TABLES:
-        nulls = " + ".join(f"count_if({column} IS NULL)" for column in stored[name].columns)
-        tallies.append(
-            stored[name].selectExpr(
-                f"'{name}' AS dataset", "count(*) AS n_rows", "0 AS n_malformed", f"{nulls} AS n_null_values"
-            )
-        )
-    return stack(tallies).groupBy("dataset").sum().toDF(*tallies[0].columns)
+    census = key_census({name: records[name] for name in ("grades", table, *others)}, [key])
+    by_key = {f"repeated_{subject}": f"{table} > 1", **findings}
+    counts = census.selectExpr(
+        f"coalesce(sum(grades) FILTER (WHERE {key} IS NULL OR {table} = 0), 0) AS unknown_{subject}",
+        *(f"count({key}) FILTER (WHERE {condition}) AS {name}" for name, condition in by_key.items()),
+    )
+    return melt_counts(counts, "finding")

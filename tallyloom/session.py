@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # By default a task that sketches more than 128 groups falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs, streams and iterative fits generate more code than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds artifacts of its own, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

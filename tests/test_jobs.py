@@ -18,7 +18,8 @@ from tallyloom.plans.housing.job import remove_duplicates, run_cleaning
 from tallyloom.plans.sql_parts import records
 from tallyloom.plans.university import sql as university_sql
 from tallyloom.plans.university.job import run_outcomes
-from tallyloom.plans.university.records import TABLES, load_deliveries
+from tallyloom.plans.university.loading import load_deliveries
+from tallyloom.plans.university.records import TABLES
 from tallyloom.sources.catalog import attach_folder
 from tallyloom.sources.delimited import LOSSLESS, write_csv
 from tallyloom.sources.releases import OutputFolder

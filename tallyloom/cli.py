@@ -1,74 +1,50 @@
-"""Run one of the batch jobs, or show one of its outputs."""
+"""Run one of the jobs, or show one of its outputs."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyloom.plans.epidemic.job import FEEDS, run_reporting
-from tallyloom.plans.epidemic.reports import DEFAULT_NAME_PART
-from tallyloom.plans.films.job import run_exploration
-from tallyloom.plans.housing.job import run_cleaning
-from tallyloom.plans.university.job import run_outcomes
-from tallyloom.plans.university.teaching import DEFAULT_TERM
+from tallyloom.commands import COMMANDS
 from tallyloom.session import build_session
-from tallyloom.sources.catalog import attach_folder
-from tallyloom.sources.delimited import read_lines
-from tallyloom.sources.releases import OutputFolder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command and print the first rows of its closing report."""
-    options = _parser().parse_args(arguments)
-    options.run(build_session(f"tallyloom {options.command}"), options).show(truncate=40)
-
-
-def _parser() -> argparse.ArgumentParser:
+    """Run a command and print the first rows of its result."""
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    parsers = {}
-    for run in (epidemic, housing, films, university, show):
-        parsers[run] = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        parsers[run].add_argument("--output", required=True, help="the job's output folder")
-        parsers[run].set_defaults(run=run)
-    for run, (flag, meaning) in {
-        epidemic: ("--database", f"the catalog database that holds {' and '.join(FEEDS)}"),
-        housing: ("--table", "the catalog table of sales"),
-    }.items():
-        source = parsers[run].add_mutually_exclusive_group(required=True)
-        source.add_argument(flag, help=meaning)
-        source.add_argument("--data", help="a data folder of Parquet tables to use instead")
-    parsers[epidemic].add_argument("--name-part", default=DEFAULT_NAME_PART, help="selects countries for daily rates")
-    parsers[housing].add_argument("--deduplicate", action="store_true", help="leave repeated entries out")
-    parsers[films].add_argument("--files", required=True, help="a film file, a folder of them or a glob")
-    parsers[university].add_argument("--files", required=True, help="the folder with the seven <table>.csv")
-    parsers[university].add_argument("--term", default=DEFAULT_TERM, help="the term of the enrolment report")
-    parsers[show].add_argument("name", help="the output to show")
-    return parser
-
-
-def epidemic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Build the epidemic dashboard's tables and view."""
-    database = options.database or attach_folder(spark, options.data, FEEDS)
-    return run_reporting(spark, database, options.output, options.name_part)
-
-
-def housing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Clean the property sales."""
-    table = options.table or f"{attach_folder(spark, options.data, ['housing'])}.housing"
-    return run_cleaning(spark, table, options.output, options.deduplicate)
-
-
-def films(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Study comma-separated film files."""
-    return run_exploration(read_lines(spark, options.files), options.output)
-
-
-def university(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Study student outcomes from the seven comma-separated university files."""
-    return run_outcomes(spark, options.files, options.output, options.term)
-
-
-def show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show an output of a job's latest run."""
-    return OutputFolder(spark, options.output).read(options.name)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    for command in COMMANDS:
+        summary = command.__doc__.splitlines()[0]
+        _add_options(commands.add_parser(_dashed(command.__name__), help=summary, description=command.__doc__), command)
+    options = vars(parser.parse_args(arguments))
+    command, settings = options.pop("command"), dict(options.pop("conf"))
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
+    command(build_session(f"tallyloom {command.__name__}", settings), **options).show(truncate=40)
+
+
+def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        flag = f"--{_dashed(parameter.name)}"
+        if parameter.annotation is bool:
+            parser.add_argument(flag, action="store_true")
+        elif parameter.default is parameter.empty:
+            parser.add_argument(flag, type=parameter.annotation, required=True)
+        else:
+            hint = "default: %(default)s" if parameter.default else None
+            parser.add_argument(flag, type=parameter.annotation, default=parameter.default, help=hint)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.set_defaults(command=command)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")

@@ -14,8 +14,8 @@ from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.operators.joins import attach
 from tallyloom.scratch import store
 
-# A vector of up to this many entries, about 150 MB, is broadcast; a longer one is joined by shuffling.
-BROADCAST_ENTRIES = 3_000_000
+# A vector of up to this many entries, about 100 MB, is broadcast; a longer one is joined by shuffling.
+BROADCAST_ENTRIES = 2_000_000
 
 _MAX_PASSES = 500
 

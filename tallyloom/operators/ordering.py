@@ -14,6 +14,11 @@ from tallyloom.scratch import checkpoint, store
 _ROW_BITS = 33
 
 
+def sort_rows(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows of which very many may tie. A plain sort would hand all rows of one value to one task."""
+    return df.orderBy(*order_by, F.spark_partition_id())
+
+
 def top_k(df: DataFrame, k: int, order_by: Sequence[ColumnOrName], place: str = "place") -> DataFrame:
     """The first `k` rows in the given order, numbered from 1. Each task passes on only its own best `k`."""
     best = df.orderBy(*order_by).limit(k)

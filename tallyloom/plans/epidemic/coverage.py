@@ -13,7 +13,7 @@ from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
 from tallyloom.plans.epidemic.running import running_vaccinations
 from tallyloom.scratch import store
 from tallyloom.sources.catalog import insert_select, recreate_table
-from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.sources.partitioned import PartitionedTable, by_month
 
 STAGING_SCHEMA = (
     "continent string, location_name string, report_date timestamp_ntz, population decimal(18,0), "
@@ -40,7 +40,7 @@ def stage_coverage(running: DataFrame, table: str, location: str | None = None)
 
 def coverage_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table that `refresh_coverage` maintains, partitioned by month of report."""
-    return PartitionedTable(spark, path, COVERAGE_SCHEMA, month_number("report_date"))
+    return PartitionedTable(spark, path, COVERAGE_SCHEMA, by_month("report_date"))
 
 
 def build_coverage(table: PartitionedTable, deaths: DataFrame, vaccinations: DataFrame, until: date) -> None:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import month_number
 from tallyloom.functions.numbers import finite, parse_whole
 from tallyloom.operators.cleaning import FLOATING_TYPES, map_columns
 from tallyloom.operators.joins import attach, key_census, stack
@@ -11,7 +10,7 @@ from tallyloom.operators.summaries import count_conditions
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE
 from tallyloom.scratch import store
 from tallyloom.session import side_by_side
-from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.sources.partitioned import PartitionedTable, by_month
 from tallyloom.sources.releases import Draft, OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 
@@ -71,7 +70,7 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
 
 def reports_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """The table that `merge_load` maintains, partitioned by month of report."""
-    return PartitionedTable(spark, f"{output_dir}/reports", SCHEMAS["epi_deaths"], month_number("report_date"))
+    return PartitionedTable(spark, f"{output_dir}/reports", SCHEMAS["epi_deaths"], by_month("report_date"))
 
 
 def keyless_rows(spark: SparkSession, output_dir: str, load_name: str) -> OutputFolder:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import wall_clock
+from tallyloom.operators.ordering import sort_rows
 from tallyloom.plans.epidemic import coverage, feeds, job, reports, running
 from tallyloom.scratch import fresh_folder
 from tallyloom.sources.catalog import attach_folder
@@ -55,7 +56,7 @@ def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's running vaccination total, in location and date order."""
-    return running.running_vaccinations(*_feeds(spark, data_dir)).orderBy(*reports.PLACE_AND_DATE)
+    return sort_rows(running.running_vaccinations(*_feeds(spark, data_dir)), reports.PLACE_AND_DATE)
 
 
 def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

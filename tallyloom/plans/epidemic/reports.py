@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import day_of
 from tallyloom.functions.numbers import finite, parse_whole, percent, whole_sum
 from tallyloom.functions.text import contains_any_case
+from tallyloom.operators.ordering import sort_rows
 
 PLACE_AND_DATE = ["location_name", "report_date"]
 DEFAULT_NAME_PART = "states"
@@ -25,7 +26,7 @@ def daily_series(deaths: DataFrame) -> DataFrame:
     series = countries(deaths).select(
         *PLACE_AND_DATE, _finite("total_cases"), _finite("new_cases"), "total_deaths", _finite("population")
     )
-    return series.orderBy(*PLACE_AND_DATE)
+    return sort_rows(series, PLACE_AND_DATE)
 
 
 def fatality_rate(deaths: DataFrame, name_part: str = DEFAULT_NAME_PART) -> DataFrame:
@@ -33,13 +34,13 @@ def fatality_rate(deaths: DataFrame, name_part: str = DEFAULT_NAME_PART) -> Data
     figures = _named(deaths, name_part).select(
         *PLACE_AND_DATE, parse_whole("total_deaths").alias("total_deaths"), _finite("total_cases")
     )
-    return figures.withColumn("death_pct", percent("total_deaths", "total_cases")).orderBy(*PLACE_AND_DATE)
+    return sort_rows(figures.withColumn("death_pct", percent("total_deaths", "total_cases")), PLACE_AND_DATE)
 
 
 def infection_rate(deaths: DataFrame, name_part: str = DEFAULT_NAME_PART) -> DataFrame:
     """Day by day, the percentage of people infected so far, for countries whose name holds `name_part`."""
     figures = _named(deaths, name_part).select(*PLACE_AND_DATE, _finite("total_cases"), _finite("population"))
-    return figures.withColumn("infected_pct", percent("total_cases", "population")).orderBy(*PLACE_AND_DATE)
+    return sort_rows(figures.withColumn("infected_pct", percent("total_cases", "population")), PLACE_AND_DATE)
 
 
 def peak_infection(deaths: DataFrame) -> DataFrame:

@@ -11,9 +11,7 @@ from tallyloom.operators.duplicates import mark_duplicates
 from tallyloom.operators.joins import attach, stack
 from tallyloom.plans.housing.cleaning import SALE_KEY, fill_addresses, recode_vacancy, with_sale_day
 from tallyloom.scratch import store
-from tallyloom.sources.partitioned import PartitionedTable
-
-DEFAULT_BUCKETS = 8
+from tallyloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
 
 # `had_address` tells a recorded address from a borrowed one, which a later sale may still replace.
 _SCHEMA = (
@@ -27,7 +25,7 @@ class CleanedSales:
     """The stored table. `buckets` is fixed for its lifetime; more of them make a small merge cheaper."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = PartitionedTable(spark, path, _SCHEMA, F.pmod(_circle(), F.lit(buckets)))
+        self._table = PartitionedTable(spark, path, _SCHEMA, by_hash(_circle(), buckets))
 
     def read(self) -> DataFrame:
         """One row per entry, with its filled address, day, spelt-out flag and `is_duplicate`."""
@@ -38,7 +36,10 @@ class CleanedSales:
         self._table.replace(_cleaned(_entries(sales)))
 
     def merge(self, sales: DataFrame) -> None:
-        """Insert newly recorded `sales` and revise the rows they affect. Merging them again changes nothing."""
+        """Insert newly recorded `sales` and revise the rows they affect.
+
+        Merging the same sales again changes nothing. An id must not come back with different content.
+        """
         arrivals = _entries(sales)
         buckets = self._table.partitions_of(arrivals)
         circles = arrivals.select(_circle().alias("circle"), F.lit(True).alias("affected")).distinct()

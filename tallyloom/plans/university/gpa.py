@@ -11,6 +11,7 @@ from tallyloom.functions.columns import ColumnOrName, as_column
 from tallyloom.functions.mapping import Scale, label_bins, look_up, register_scale
 from tallyloom.functions.numbers import parse_quantity, rounded_ratio
 from tallyloom.operators.joins import match, stack
+from tallyloom.operators.ordering import sort_rows
 from tallyloom.operators.regression import fit_logistic
 from tallyloom.operators.summaries import histogram
 from tallyloom.plans.university.records import Records
@@ -78,7 +79,7 @@ def current_gpa(records: Records) -> DataFrame:
     """Each admission of a student with grades in listed courses who is on no exit list, with the `gpa`."""
     students = _student_gpas(weighted_grades(records["grades"], course_weights(records["courses"])), records)
     current = match(records["accepted"], students.where("graduated IS NULL"), ["sid"])
-    return current.select("sid", "first_name", "last_name", "major", "gpa").orderBy("gpa", "sid")
+    return sort_rows(current.select("sid", "first_name", "last_name", "major", "gpa"), ["gpa", "sid"])
 
 
 def perfect_gpa_count(current: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 
 
+def with_dataset(lines: DataFrame) -> DataFrame:
+    """Label raw lines with the letters that their file's name begins with, such as 'grades' for grades_007.csv."""
+    return lines.withColumn("dataset", F.regexp_extract(F.substring_index("file_name", "/", -1), "^[a-z]*", 0))
+
+
 def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     """Raw lines of one kind of file as that table's columns, with `is_malformed`."""
     return parse_records(lines, SCHEMAS[table]).select(*_columns(table), "is_malformed")

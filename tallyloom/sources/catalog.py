@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 from tallyloom.scratch import fresh_folder, unique_name
+from tallyloom.sources.files import Folder
 from tallyloom.sources.tables import table_path
 
 
@@ -36,8 +37,8 @@ def recreate_table(spark: SparkSession, name: str, schema: str, location: str |
     of that name never show through.
     """
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    empty = spark.createDataFrame([], schema).limit(0)
-    empty.write.saveAsTable(name, format="parquet", path=location or fresh_folder(spark, "table"))
+    url = Folder(spark, location or fresh_folder(spark, "table")).url()
+    spark.createDataFrame([], schema).limit(0).write.saveAsTable(name, format="parquet", path=url)
 
 
 def insert_select(rows: DataFrame, name: str) -> None:

@@ -30,9 +30,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 LOSSLESS = {"nullValue": r"\N", "multiLine": True, "lineSep": "\n"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, **options: str | bool) -> DataFrame:
-    """Read files with a header under a declared schema, whose columns bind by position."""
-    return spark.read.options(**_DIALECT | options).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str | bool) -> DataFrame:
+    """Read files with a header. The columns of `schema` bind by position; without it, all are text."""
+    return spark.read.options(**_DIALECT | options).csv(path, schema)
 
 
 def write_csv(df: DataFrame, path: str, **options: str | bool) -> None:
@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     up, so the lines themselves are not sorted.
     """
     lines = store(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS slot",

@@ -13,6 +13,10 @@ class Folder:
         self._folder = self._as_path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The folder's absolute path, with its scheme."""
+        return self._files.makeQualified(self._folder).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders inside, without hidden ones."""
         if not self._files.exists(self._folder):

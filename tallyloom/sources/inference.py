@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from tallyloom.functions.columns import quoted
 from tallyloom.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, whole_text
+from tallyloom.sources.delimited import read_csv
 
 # Spellings that stand for a missing value in files without a declared schema.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -16,6 +17,12 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 _TYPES = (LongType(), DoubleType(), StringType())
 
 
+def read_csv_inferred(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Read trusted files without a declared schema, taking the column names from their header."""
+    texts = read_csv(spark, path).replace(list(missing), None)
+    return apply_types(texts, infer_types(texts, texts.columns))
+
+
 def infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
     """The narrowest of bigint, double and string that fits all values of each text column, in one pass.
 

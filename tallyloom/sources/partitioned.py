@@ -1,67 +1,82 @@
 """A Parquet table that is kept up to date by rewriting only the partitions that change."""
 
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.columns import ColumnOrName
+from tallyloom.functions.dates import month_number
 from tallyloom.scratch import unique_name
 from tallyloom.sources.files import Folder
-from tallyloom.sources.releases import OutputFolder, Release
+from tallyloom.sources.releases import RUN, OutputFolder, Release
 
-_PARTITION = "part"
+# Choose more buckets for a large table; a small change then rewrites less of it.
+DEFAULT_BUCKETS = 8
 
 
-def hash_bucket(keys: Collection[str], buckets: int) -> Column:
-    """A partition number for tables without a natural one. `buckets` is fixed for a table's lifetime."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+class Partitioning(NamedTuple):
+    """A name for the partition folders, and each row's partition: a non-null number from a small range."""
 
+    name: str
+    number: Column
 
-class PartitionedTable:
-    """A table in an `OutputFolder`, with one part per partition; every change is one release.
 
-    `partition` maps a row to a non-null whole number out of a small range, such as a month or a hash
-    bucket. It must be the same whenever the table is opened.
-    """
+def by_month(moment: str) -> Partitioning:
+    """A partition per calendar month, and partition 0 for null."""
+    return Partitioning("month", F.zeroifnull(month_number(moment)))
+
+
+def by_year(moment: str) -> Partitioning:
+    """A partition per calendar year, and partition 0 for null."""
+    return Partitioning("year", F.zeroifnull(F.year(moment)))
+
+
+def by_hash(key: ColumnOrName, buckets: int) -> Partitioning:
+    """Evenly filled partitions, for a table without natural ones."""
+    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+
+
+class PartitionedTable:
+    """A table in an `OutputFolder`, with one part per partition; every change is one release."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column):
-        self.root = root.rstrip("/")
-        self._partition = partition
+    def __init__(self, spark: SparkSession, root: str, schema: str, partitioning: Partitioning):
+        self.output = OutputFolder(spark, root)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._output = OutputFolder(spark, root)
+        self._partitioning = partitioning
 
     def changes(self) -> int:
         """How many changes the table has received."""
-        return self._output.latest().number
+        return self.output.latest().number
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
-        return sorted(map(int, self._output.latest().parts))
+        return sorted(map(self._number, self.output.latest().parts))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong to."""
-        return [number for (number,) in rows.select(self._partition).distinct().collect()]
+        return [number for (number,) in rows.select(self._partitioning.number).distinct().collect()]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Later changes do not affect the result."""
-        parts = self._output.latest().parts
-        wanted = parts if partitions is None else parts.keys() & map(str, partitions)
-        paths = [f"{self.root}/{parts[number]}" for number in wanted]
+        parts = self.output.latest().parts
+        paths = [f"{self.output.root}/{parts[name]}" for name in self._among(parts, partitions)]
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make `rows` the content of the given partitions, or of the whole table."""
-        before = self._output.latest()
-        replaced = before.parts.keys() if partitions is None else set(map(str, partitions))
-        kept = {number: folder for number, folder in before.parts.items() if number not in replaced}
+        before = self.output.latest()
+        replaced = self._among(before.parts, partitions)
+        kept = {name: folder for name, folder in before.parts.items() if name not in replaced}
         written = self._write(rows)
         if strays := written.keys() & kept.keys():
             raise ValueError(f"Rows fall into partitions {sorted(strays)}, which are not being replaced")
-        self._output.publish(Release(before.number + 1, kept | written))
+        self.output.publish(Release(before.number + 1, kept | written))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
@@ -74,11 +89,22 @@ class PartitionedTable:
         self.replace(combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), touched)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = unique_name("run")
-        path = f"{self.root}/{folder}"
-        placed = rows.select(*self._schema.names).to(self._schema).withColumn(_PARTITION, self._partition)
+        column, number = self._partitioning
+        run = unique_name(RUN)
+        path = f"{self.output.root}/{run}"
+        placed = rows.select(*self._schema.names).to(self._schema).withColumn(column, number)
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-        prefix = f"{_PARTITION}="
-        names = [name for name in Folder(self._spark, path).names() if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+        placed.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        return {name: f"{run}/{name}" for name in Folder(self._spark, path).names() if name.startswith(f"{column}=")}
+
+    def _among(self, parts: Collection[str], partitions: Collection[int] | None) -> set[str]:
+        if partitions is None:
+            return set(parts)
+        wanted = set(partitions)
+        return {name for name in parts if self._number(name) in wanted}
+
+    def _number(self, part: str) -> int:
+        name, _, number = part.partition("=")
+        if name != self._partitioning.name:
+            raise ValueError(f"{self.output.root} is partitioned by {name}, not by {self._partitioning.name}")
+        return int(number)

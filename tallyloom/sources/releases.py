@@ -6,6 +6,7 @@ that file appears, readers see the previous release. Nothing is ever deleted.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -17,6 +18,11 @@ from tallyloom.scratch import store, unique_name
 from tallyloom.session import side_by_side
 from tallyloom.sources.files import Folder
 
+# How the folder of each run is named.
+RUN = "run"
+
+_log = logging.getLogger(__name__)
+
 
 class Release(NamedTuple):
     """A release's number, counted from 1, and the folder of each of its parts below the output folder."""
@@ -31,7 +37,7 @@ class Draft:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._folder = unique_name("run")
+        self._folder = unique_name(RUN)
         self.parts: dict[str, str] = {}
 
     def reserve(self, name: str) -> str:
@@ -41,7 +47,9 @@ class Draft:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write an output and return it as stored, so that later steps need not compute it again."""
-        return store(df, self.reserve(name))
+        stored = store(df, self.reserve(name))
+        _log.info("Wrote %s", name)
+        return stored
 
     def write_split(self, df: DataFrame, condition: Column, matching: str, others: str) -> dict[str, DataFrame]:
         """Divide `df` between two outputs in a single pass, so that each row is in exactly one of them."""
@@ -84,6 +92,7 @@ class OutputFolder:
     def publish(self, release: Release) -> None:
         """Make `release` visible. Fails if another run has taken its number."""
         self._listings.create(_listing(release.number), json.dumps(release.parts, indent=1))
+        _log.info("Published release %d of %s", release.number, self.root)
 
     def read(self, name: str) -> DataFrame:
         """Output `name` of the latest release."""
@@ -92,6 +101,12 @@ class OutputFolder:
             raise KeyError(f"{self.root} has no output {name!r}; it has {sorted(parts)}")
         return self.spark.read.parquet(f"{self.root}/{parts[name]}")
 
+    def unused_folders(self) -> list[str]:
+        """The run folders that the latest release does not need. Ask while no run is under way."""
+        in_use = {folder.split("/")[0] for folder in self.latest().parts.values()}
+        runs = (name for name in Folder(self.spark, self.root).names() if name.startswith(f"{RUN}_"))
+        return [f"{self.root}/{name}" for name in runs if name not in in_use]
+
     @contextmanager
     def replacing(self) -> Iterator[Draft]:
         """Collect a run's outputs; they replace the earlier ones only if the block ends without error."""

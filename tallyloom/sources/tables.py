@@ -38,9 +38,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read rows of table `name`. The declared schema spares Spark a job to inspect the files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table. The declared schema spares Spark a job to inspect the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read table `name` of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), name)
 
 
 def read_delivered_lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyloom.functions.dates import day_of, month_number
+from tallyloom.functions.dates import day_of
 from tallyloom.functions.numbers import finite, parse_whole, percent
 from tallyloom.operators.joins import stack
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
-from tallyloom.sources.partitioned import PartitionedTable, hash_bucket
-from tallyloom.streaming.folding import DEFAULT_BUCKETS, FoldedTable
+from tallyloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash, by_month
+from tallyloom.streaming.folding import FoldedTable
 
 # Counts are summed in a type that cannot overflow, so that the order of arrival never matters.
 _WIDE = "decimal(38,0)"
@@ -25,7 +25,7 @@ class ContinentDaily:
         )
         new_deaths = F.col("deaths").try_cast("bigint")
         self._days = FoldedTable(
-            PartitionedTable(spark, path, schema, month_number("report_day")),
+            PartitionedTable(spark, path, schema, by_month("report_day")),
             keys=["continent", "report_day"],
             aggregates={"n_reports": "sum", "new_cases": "sum", "deaths": "sum"},
             derived={"new_deaths": new_deaths, "death_pct": percent(new_deaths, "new_cases")},
@@ -63,7 +63,7 @@ class LatestCoverage:
         )
         paired_doses = F.col("n_reports") * F.col("doses")
         self._tallies = FoldedTable(
-            PartitionedTable(spark, f"{path}/tallies", tally_schema, month_number("report_date")),
+            PartitionedTable(spark, f"{path}/tallies", tally_schema, by_month("report_date")),
             keys=PLACE_AND_DATE,
             aggregates={
                 "n_reports": "sum",
@@ -81,7 +81,7 @@ class LatestCoverage:
         )
         total = F.col("doses").try_cast("bigint")
         self._locations = FoldedTable(
-            PartitionedTable(spark, f"{path}/locations", schema, hash_bucket(["location_name"], buckets)),
+            PartitionedTable(spark, f"{path}/locations", schema, by_hash("location_name", buckets)),
             keys=["location_name"],
             aggregates={"latest": "max", "doses": "sum"},
             derived={

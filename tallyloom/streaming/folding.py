@@ -14,9 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyloom.sources.partitioned import PartitionedTable
 from tallyloom.sources.tables import SCHEMAS
 
-# Hash partitions of a table without a natural partitioning. Choose more for a large table.
-DEFAULT_BUCKETS = 8
-
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in `path`, as a stream with the declared schema of `table`."""
@@ -52,7 +49,7 @@ class FoldedTable:
 
         The stream's progress is noted inside the table's folder, so that the two are never parted.
         """
-        writer = rows.writeStream.option("checkpointLocation", f"{self.table.root}/_progress")
+        writer = rows.writeStream.option("checkpointLocation", f"{self.table.output.root}/_progress")
         return writer.foreachBatch(fold or self.fold)
 
     def fold(self, batch: DataFrame, batch_id: int, partitions: Sequence[int] | None = None) -> None:
@@ -64,7 +61,7 @@ class FoldedTable:
         if batch_id == due:
             self.table.merge(batch, self._combine, partitions)
         elif batch_id != due - 1:
-            raise RuntimeError(f"{self.table.root} expects batch {due}, but its stream is at batch {batch_id}")
+            raise RuntimeError(f"{self.table.output.root} expects batch {due}, but its stream is at {batch_id}")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*self._aggregates).withColumns(self._derived)

@@ -1,11 +1,10 @@
 """A register of property sales that stays current as entries arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.plans.housing.cleaning import SALE_KEY, with_sale_day
-from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.sources.partitioned import PartitionedTable, by_year
 from tallyloom.streaming.folding import FoldedTable
 
 
@@ -21,7 +20,7 @@ class SalesRegister:
             "sale_date_converted date, legal_reference string, n_entries bigint"
         )
         self._sales = FoldedTable(
-            PartitionedTable(spark, path, schema, F.zeroifnull(F.year("sale_date_converted"))),
+            PartitionedTable(spark, path, schema, by_year("sale_date_converted")),
             keys=SALE_KEY,
             aggregates={"unique_id": "min", "n_entries": "sum"},
         )

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.plans.university.gpa import as_credits, course_weights, gpa, weighted_grades
 from tallyloom.scratch import store
-from tallyloom.sources.partitioned import PartitionedTable, hash_bucket
-from tallyloom.streaming.folding import DEFAULT_BUCKETS, FoldedTable
+from tallyloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
+from tallyloom.streaming.folding import FoldedTable
 
 
 class StudentGpas:
@@ -15,7 +15,7 @@ class StudentGpas:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         schema = "sid bigint, n_grades bigint, total_credits double, gpa double, units double, earned double"
         self._students = FoldedTable(
-            PartitionedTable(spark, path, schema, hash_bucket(["sid"], buckets)),
+            PartitionedTable(spark, path, schema, by_hash("sid", buckets)),
             keys=["sid"],
             aggregates={"n_grades": "sum", "units": "sum", "earned": "sum"},
             derived={"total_credits": as_credits("units"), "gpa": gpa()},

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyloom.session import build_session
 from tallyloom.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import settings
+from tests.support import settings, sql_rows
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +55,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session")
+def delivered_files(spark, sample_dir, tmp_path_factory) -> str:
+    """A folder with the sample's delivered lines as actual files."""
+    folder = tmp_path_factory.mktemp("delivered")
+    files = "SELECT file_name, list(line_text ORDER BY line_no) FROM csv_lines GROUP BY file_name"
+    for name, lines in sql_rows(files, sample_dir):
+        (folder / Path(name).name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keep even tiny shuffles spread over several partitions, as those of a large table are."""

@@ -1,7 +1,5 @@
 """The batch jobs write all their outputs, and a rerun replaces them."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from tallyloom.sources.catalog import attach_folder
 from tallyloom.sources.delimited import LOSSLESS, write_csv
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import read_delivered_lines, read_table
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -96,7 +94,7 @@ def test_housing_job_can_leave_duplicates_out(odd_dir, output, capsys):
     kept = f"FROM ({housing_sql.CLEAN}) SEMI JOIN ({housing_sql.DEDUPLICATE}) USING (unique_id)"
     assert_matches_sql(output.read("cleaned"), kept, odd_dir)
     capsys.readouterr()
-    cli.main(["show", "duplicates", "--output", output.root])
+    cli.main(["show", "--name", "duplicates", "--output", output.root])
     assert "row_num" in capsys.readouterr().out
 
 
@@ -106,11 +104,8 @@ def test_kept_and_removed_sales_hold_every_id_once(spark, odd_dir, output):
     assert_same_rows(output.read("kept").union(output.read("removed")).select("unique_id"), sales.select("unique_id"))
 
 
-def test_film_job_from_files(sample_dir, tmp_path, output):
-    files = "SELECT file_name, list(line_text ORDER BY line_no) FROM csv_lines WHERE dataset = 'movies' GROUP BY ALL"
-    for name, lines in sql_rows(files, sample_dir):
-        (tmp_path / Path(name).name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    cli.main(["films", "--files", f"{tmp_path}/*.csv", "--output", output.root])
+def test_film_job_from_files(sample_dir, delivered_files, output):
+    cli.main(["films", "--files", f"{delivered_files}/movies*", "--output", output.root])
     assert_matches_sql(output.read("top_companies"), films_sql.EXPLORATION_JOB, sample_dir)
 
     # Every later output follows from the stored clean films, just as the single queries follow from `movies`.

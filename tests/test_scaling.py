@@ -11,7 +11,7 @@ from tallyloom.operators.cohorts import members
 from tallyloom.operators.duplicates import find_duplicates, mark_duplicates
 from tallyloom.operators.encoding import encode_sorted, mean_ranks
 from tallyloom.operators.joins import attach
-from tallyloom.operators.ordering import number_rows, row_number, running_sum
+from tallyloom.operators.ordering import number_rows, row_number, running_sum, sort_rows
 from tallyloom.plans.epidemic import queries as epidemic
 from tallyloom.plans.epidemic.running import running_vaccinations
 from tallyloom.plans.films import queries as films
@@ -44,6 +44,7 @@ ON_A_HOT_KEY = {
     "mark_duplicates": lambda rows: mark_duplicates(rows, ["key"], "id"),
     "find_duplicates": lambda rows: find_duplicates(rows, ["key"], "id"),
     "row_number": lambda rows: row_number(rows, ["key"], ["id"]),
+    "sort_rows": lambda rows: sort_rows(rows.select("key"), ["key"]),
     "number_rows": lambda rows: number_rows(rows, ["key", "id"]),
     "running_sum over ties": lambda rows: running_sum(rows, "id", ["key"], ["rare"], "total"),
     "encode_sorted": encode_sorted,

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyloom import scratch
 from tallyloom.sources import catalog
 from tallyloom.sources.delimited import LOSSLESS, parse_records, read_csv, read_lines, split_records, write_csv
-from tallyloom.sources.inference import infer_types
-from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.sources.inference import infer_types, read_csv_inferred
+from tallyloom.sources.partitioned import PartitionedTable, Partitioning, by_hash
 from tallyloom.sources.releases import OutputFolder
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -83,6 +83,13 @@ def test_one_stray_value_decides_a_type(spark):
     assert types == ["bigint", "double", "double", "string", "string"]
 
 
+def test_files_without_a_schema_get_names_from_the_header_and_types_from_the_values(spark, tmp_path):
+    (tmp_path / "films.csv").write_text('the title,votes,avg.score\n"A ""B"", C",NA,1.5e0\nnull,7,2\n')
+    films = read_csv_inferred(spark, str(tmp_path))
+    assert films.dtypes == [("the title", "string"), ("votes", "bigint"), ("avg.score", "double")]
+    assert rows_of(films) == [('A "B", C', None, 1.5), (None, 7, 2.0)]
+
+
 def test_a_recreated_table_is_empty_and_converts_by_position(spark, tmp_path):
     table = f"{catalog.attach_folder(spark, str(tmp_path), [])}.staging"
     for _ in range(2):
@@ -120,6 +127,8 @@ def test_a_failed_run_leaves_the_previous_outputs_visible(spark, tmp_path):
     assert output.read("a").count() == 3
     with pytest.raises(KeyError, match="old"):
         output.read("old")
+    unused = output.unused_folders()
+    assert len(unused) == 2 and not any(folder in path for folder in unused for path in output.read("a").inputFiles())
 
 
 def test_the_later_of_two_overlapping_runs_fails(spark, tmp_path):
@@ -137,7 +146,7 @@ def test_a_split_with_an_empty_side_still_has_both_outputs(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "id bigint", F.expr("id div 10"))
+    table = PartitionedTable(spark, str(tmp_path), "id bigint", Partitioning("tens", F.expr("id div 10")))
     assert table.read().isEmpty()
     table.replace(spark.range(25))
     before = table.read()
@@ -145,13 +154,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(table.read(), spark.range(32))
     assert_same_rows(before, spark.range(25))
     kept = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert {Path(path).parent.name for path in kept} == {"part=0", "part=1"}
+    assert {Path(path).parent.name for path in kept} == {"tens=0", "tens=1"}
 
 
 def test_replacing_partitions_can_empty_them_but_not_spill_into_others(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "id bigint", F.expr("id div 10"))
+    table = PartitionedTable(spark, str(tmp_path), "id bigint", Partitioning("tens", F.expr("id div 10")))
     table.replace(spark.range(20))
     with pytest.raises(ValueError, match="not being replaced"):
         table.replace(spark.range(5, 15), [1])
     table.replace(spark.range(0), [1])
     assert_same_rows(table.read(), spark.range(10))
+
+
+def test_a_table_cannot_be_merged_under_another_partitioning(spark, tmp_path):
+    PartitionedTable(spark, str(tmp_path), "id bigint", by_hash("id", 2)).replace(spark.range(5))
+    reopened = PartitionedTable(spark, str(tmp_path), "id bigint", by_hash("id", 3))
+    with pytest.raises(ValueError, match="bucket_of_2"):
+        reopened.merge(spark.range(5), lambda rows: rows.distinct())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.sources.partitioned import PartitionedTable, by_hash
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.streaming.epidemic import ContinentDaily, LatestCoverage
@@ -113,6 +113,7 @@ def test_gpas_follow_the_posted_grades(spark, tmp_path, deliver, monkeypatch):
 
 
 def test_a_table_refuses_a_stream_that_is_out_of_step(spark, tmp_path):
-    table = FoldedTable(PartitionedTable(spark, str(tmp_path), "id bigint, n bigint", F.lit(0)), ["id"], {"n": "sum"})
+    stored = PartitionedTable(spark, str(tmp_path), "id bigint, n bigint", by_hash("id", 1))
+    table = FoldedTable(stored, ["id"], {"n": "sum"})
     with pytest.raises(RuntimeError, match="expects batch 0"):
         table.fold(spark.range(1).withColumn("n", F.lit(1)), batch_id=5)

@@ -6,7 +6,7 @@ Random groups are exchangeable just as rows are, and in a small table nearly eve
 So the cost of resampling does not grow with the table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.moments import pair_moments
@@ -44,24 +44,20 @@ def bootstrap_band(
     if not n_groups or low == high:
         return df.sparkSession.createDataFrame([], _BAND_SCHEMA).limit(0).withColumnRenamed("x", x)
 
-    draws = df.sparkSession.range((resamples + 1) * n_groups).selectExpr(
-        f"id div {n_groups} AS resample", f"if(id < {n_groups}, id, pmod(xxhash64(id, {seed}), {n_groups})) AS slot"
-    )
     centred = groups.withColumns({"dx": F.col("mean_x") - centre_x, "dy": F.col("mean_y") - centre_y})
-    lines = _refit(draws.join(F.broadcast(centred), "slot"))
-
-    along = F.col("point_no") / max(points - 1, 1)
+    lines = _refit(_draws(df.sparkSession, n_groups, resamples, seed).join(F.broadcast(centred), "slot"))
     grid = lines.select("*", F.explode(F.expr(f"sequence(0L, {points - 1})")).alias("point_no"))
+    along = F.col("point_no") / max(points - 1, 1)
     height = F.col("dy") + centre_y + F.col("slope") * (F.col("x") - centre_x - F.col("dx"))
     heights = grid.withColumn("x", (1 - along) * low + along * high).withColumn("height", height)
-    tail = (1 - confidence) / 2
-    band = heights.groupBy("point_no", "x").agg(
-        F.expr(f"max(height) FILTER (WHERE {_WHOLE_TABLE}) AS fitted"),
-        F.expr(f"percentile(height, array({tail}d, {1 - tail}d)) FILTER (WHERE NOT {_WHOLE_TABLE}) AS band"),
-    )
-    return band.selectExpr("point_no", "x", "fitted", "band[0] AS band_low", "band[1] AS band_high").withColumnRenamed(
-        "x", x
-    )
+    return _band(heights, confidence).withColumnRenamed("x", x)
+
+
+def _draws(spark: SparkSession, n_groups: int, resamples: int, seed: int) -> DataFrame:
+    """For each `resample`, the `slot` of as many groups as there are, drawn with replacement."""
+    drawn = f"pmod(xxhash64(id, {seed}), {n_groups})"
+    numbered = spark.range((resamples + 1) * n_groups).selectExpr("id", f"id div {n_groups} AS resample")
+    return numbered.selectExpr("resample", f"if({_WHOLE_TABLE}, id, {drawn}) AS slot")
 
 
 def _refit(drawn: DataFrame) -> DataFrame:
@@ -74,3 +70,13 @@ def _refit(drawn: DataFrame) -> DataFrame:
         F.expr("sum(n * dy) / sum(n) AS dy"),
     )
     return lines.where("slope IS NOT NULL")
+
+
+def _band(heights: DataFrame, confidence: float) -> DataFrame:
+    """The percentiles at each point, which has only one height per resample."""
+    tail = (1 - confidence) / 2
+    band = heights.groupBy("point_no", "x").agg(
+        F.expr(f"max(height) FILTER (WHERE {_WHOLE_TABLE}) AS fitted"),
+        F.expr(f"percentile(height, array({tail}d, {1 - tail}d)) FILTER (WHERE NOT {_WHOLE_TABLE}) AS band"),
+    )
+    return band.selectExpr("point_no", "x", "fitted", "band[0] AS band_low", "band[1] AS band_high")

@@ -1,7 +1,8 @@
 """Credit-weighted grade point averages, and how the first term's predicts graduation.
 
 A grade counts once per catalogue entry of its course, and retakes all count. A grade outside the scale
-earns no points but keeps its credits, so beside a known letter it weighs like an F.
+earns no points but keeps its credits, so beside a known letter it weighs like an F; `letters_only` leaves
+its credits out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from tallyloom.functions.numbers import parse_quantity, rounded_ratio
 from tallyloom.operators.joins import match, stack
 from tallyloom.operators.ordering import sort_rows
 from tallyloom.operators.regression import fit_logistic
-from tallyloom.operators.summaries import histogram
+from tallyloom.operators.summaries import histogram, weighted_mean
 from tallyloom.plans.university.records import Records
 from tallyloom.plans.university.students import graduation_rates
 from tallyloom.scratch import checkpoint
@@ -21,6 +22,7 @@ from tallyloom.scratch import checkpoint
 # Letter grades and the points they earn.
 LETTER_POINTS = {"A": 4, "B": 3, "C": 2, "D": 1, "F": 0}
 PERFECT_GPA = 4
+GPA_PLACES = 2
 
 # Edges of the GPA ranges for graduation rates, and of the histogram's bins.
 RANGE_EDGES = list(range(PERFECT_GPA + 1))
@@ -60,14 +62,9 @@ def weighted_grades(grades: DataFrame, weights: DataFrame) -> DataFrame:
     return match(grades.withColumn("points", look_up("grade", LETTER_POINTS)), weights, ["course"])
 
 
-def gpa_sums() -> list[Column]:
-    """Aggregates over `weighted_grades`: the `units` attempted and the point units `earned`."""
-    return [F.expr("sum(units) AS units"), F.expr("sum(units * points) AS earned")]
-
-
 def gpa(earned: ColumnOrName = "earned", units: ColumnOrName = "units") -> Column:
-    """The GPA from `gpa_sums`, to two places."""
-    return rounded_ratio(earned, units, 2)
+    """The rounded GPA from running sums: the `units` attempted, and those times their points, `earned`."""
+    return rounded_ratio(earned, units, GPA_PLACES)
 
 
 def as_credits(units: ColumnOrName) -> Column:
@@ -75,9 +72,10 @@ def as_credits(units: ColumnOrName) -> Column:
     return as_column(units) / 10**_UNIT_DIGITS
 
 
-def current_gpa(records: Records) -> DataFrame:
+def current_gpa(records: Records, letters_only: bool = False) -> DataFrame:
     """Each admission of a student with grades in listed courses who is on no exit list, with the `gpa`."""
-    students = _student_gpas(weighted_grades(records["grades"], course_weights(records["courses"])), records)
+    weighted = weighted_grades(records["grades"], course_weights(records["courses"]))
+    students = _student_gpas(weighted, records.exits(), letters_only)
     current = match(records["accepted"], students.where("graduated IS NULL"), ["sid"])
     return sort_rows(current.select("sid", "first_name", "last_name", "major", "gpa"), ["gpa", "sid"])
 
@@ -95,7 +93,7 @@ def gpa_histogram(current: DataFrame) -> DataFrame:
 def term_gpa_history(grades: DataFrame, courses: DataFrame) -> DataFrame:
     """Per student and term: credits and GPA of that term, and of all terms up to it."""
     known = weighted_grades(grades.where("sid IS NOT NULL AND term_id IS NOT NULL"), course_weights(courses))
-    terms = known.groupBy("sid", "term_id").agg(*gpa_sums())
+    terms = known.groupBy("sid", "term_id").agg(F.expr("sum(units) AS units"), F.expr("sum(units * points) AS earned"))
     # The window sees one row per term, however many grades a student has.
     to_date = Window.partitionBy("sid").orderBy("term_id")
     earned, units = F.sum("earned").over(to_date), F.sum("units").over(to_date)
@@ -109,13 +107,13 @@ def term_gpa_history(grades: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def first_term_outcomes(records: Records) -> DataFrame:
+def first_term_outcomes(records: Records, letters_only: bool = False) -> DataFrame:
     """Per student with grades in a term they were accepted for: `first_term_gpa`, and `graduated` if they left."""
     terms = records["accepted"].groupBy("sid", F.col("acc_term_id").alias("term_id"))
     first_grades = match(records["grades"], terms.agg(F.count("*").alias("admissions")), ["sid", "term_id"])
     weighted = weighted_grades(first_grades, course_weights(records["courses"]))
     per_admission = weighted.withColumn("units", F.col("units") * F.col("admissions"))
-    return _student_gpas(per_admission, records).withColumnRenamed("gpa", "first_term_gpa")
+    return _student_gpas(per_admission, records.exits(), letters_only).withColumnRenamed("gpa", "first_term_gpa")
 
 
 def gpa_range(value: ColumnOrName, legacy: bool = False) -> Column:
@@ -150,12 +148,13 @@ def graduation_probabilities(outcomes: DataFrame) -> DataFrame:
     return students.withColumn("probability", model.probability() if model else F.lit(None).cast("double"))
 
 
-def _student_gpas(weighted: DataFrame, records: Records) -> DataFrame:
+def _student_gpas(weighted: DataFrame, exits: DataFrame, letters_only: bool) -> DataFrame:
     """`sid`, `gpa` and `graduated`. The exit lists ride along in the grades' shuffle instead of being joined."""
-    sightings = stack([weighted.selectExpr("sid", "units", "points", "true AS graded"), records.exits()])
+    sightings = stack([weighted.selectExpr("sid", "units", "points", "true AS graded"), exits])
     flags = [F.expr("bool_or(graded) AS graded"), F.expr("bool_or(graduated) AS graduated")]
-    students = sightings.where("sid IS NOT NULL").groupBy("sid").agg(*gpa_sums(), *flags)
-    return students.where("graded").select("sid", gpa().alias("gpa"), "graduated")
+    average = F.round(weighted_mean("points", "units", skip_null_values=letters_only), GPA_PLACES)
+    students = sightings.where("sid IS NOT NULL").groupBy("sid").agg(average.alias("gpa"), *flags)
+    return students.where("graded").drop("graded")
 
 
 def _former(outcomes: DataFrame) -> DataFrame:

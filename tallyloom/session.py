@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join whose build side measures below this in every partition is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # By default a task that sketches more than 128 groups falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs, streams and iterative fits generate more code than the default cache of 100 classes holds.

@@ -34,8 +34,10 @@ def recreate_table(spark: SparkSession, name: str, schema: str, location: str |
     """Drop table `name` if it exists and create it empty, with the declared column types.
 
     `location` must be a new folder and defaults to one in the shared folder, so rows of an earlier table
-    of that name never show through.
+    of that name never show through. Its files are left alone.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, not a staging table; dropping it would delete its files")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     url = Folder(spark, location or fresh_folder(spark, "table")).url()
     spark.createDataFrame([], schema).limit(0).write.saveAsTable(name, format="parquet", path=url)

@@ -57,40 +57,8 @@ class LatestCoverage:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        tally_schema = (
-            "location_name string, report_date timestamp_ntz, n_reports bigint, population double, "
-            f"n_dose_rows bigint, doses {_WIDE}, paired_doses {_WIDE}, gain {_WIDE}"
-        )
-        paired_doses = F.col("n_reports") * F.col("doses")
-        self._tallies = FoldedTable(
-            PartitionedTable(spark, f"{path}/tallies", tally_schema, by_month("report_date")),
-            keys=PLACE_AND_DATE,
-            aggregates={
-                "n_reports": "sum",
-                "population": "max",
-                "n_dose_rows": "sum",
-                "doses": "sum",
-                "paired_doses": "sum",
-            },
-            # Only the stored row brings `paired_doses`, so `gain` is what the latest batch added to them.
-            derived={"paired_doses": paired_doses, "gain": paired_doses - F.zeroifnull("paired_doses")},
-        )
-        schema = (
-            "location_name string, last_date timestamp_ntz, population double, total_vaccinations bigint, "
-            f"vaccinated_pct double, latest struct<report_date: timestamp_ntz, population: double>, doses {_WIDE}"
-        )
-        total = F.col("doses").try_cast("bigint")
-        self._locations = FoldedTable(
-            PartitionedTable(spark, f"{path}/locations", schema, by_hash("location_name", buckets)),
-            keys=["location_name"],
-            aggregates={"latest": "max", "doses": "sum"},
-            derived={
-                "last_date": F.col("latest.report_date"),
-                "population": F.col("latest.population"),
-                "total_vaccinations": total,
-                "vaccinated_pct": percent(total, "latest.population"),
-            },
-        )
+        self._tallies = _tally_table(spark, f"{path}/tallies")
+        self._locations = _location_table(spark, f"{path}/locations", buckets)
 
     def follow(self, deaths: DataFrame, vaccinations: DataFrame) -> DataStreamWriter:
         """A writer that keeps the table current from streams of the two feeds."""
@@ -100,15 +68,63 @@ class LatestCoverage:
         doses = vaccinations.select(
             *PLACE_AND_DATE, F.lit(1).alias("n_dose_rows"), parse_whole("new_vaccinations").alias("doses")
         )
-        return self._tallies.follow(stack([reports, doses]).dropna(subset=PLACE_AND_DATE), self._fold)
+        arrivals = stack([reports, doses]).dropna(subset=PLACE_AND_DATE).withColumn("arrived", F.lit(True))
+        return self._tallies.follow(arrivals, self._fold)
 
     def read(self) -> DataFrame:
         """The coverage as of the latest batch."""
         return self._locations.table.read().drop("latest", "doses")
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
+        """Update the tallies and pass their gains on. Those are read from storage, so a stop between is safe."""
         months = self._tallies.table.partitions_of(batch)
         self._tallies.fold(batch, batch_id, months)
-        paired = self._tallies.table.read(months).where("n_reports > 0 AND n_dose_rows > 0")
+        paired = self._tallies.table.read(months).where("touched AND n_reports > 0 AND n_dose_rows > 0")
         gains = paired.selectExpr("location_name", "struct(report_date, population) AS latest", "gain AS doses")
         self._locations.fold(gains, batch_id)
+
+
+def _tally_table(spark: SparkSession, path: str) -> FoldedTable:
+    """Per location and timestamp: both feeds so far, whether the last batch `touched` them, and its `gain`."""
+    schema = (
+        "location_name string, report_date timestamp_ntz, n_reports bigint, population double, n_dose_rows bigint, "
+        f"doses {_WIDE}, paired_doses {_WIDE}, gain {_WIDE}, touched boolean"
+    )
+    paired_doses = F.col("n_reports") * F.col("doses")
+    return FoldedTable(
+        PartitionedTable(spark, path, schema, by_month("report_date")),
+        keys=PLACE_AND_DATE,
+        aggregates={
+            "n_reports": "sum",
+            "population": "max",
+            "n_dose_rows": "sum",
+            "doses": "sum",
+            # Only the stored row has `paired_doses`, and only the batch's rows have `arrived`.
+            "paired_doses": "max",
+            "arrived": "max",
+        },
+        derived={
+            "paired_doses": paired_doses,
+            "gain": paired_doses - F.zeroifnull("paired_doses"),
+            "touched": F.col("arrived"),
+        },
+    )
+
+
+def _location_table(spark: SparkSession, path: str, buckets: int) -> FoldedTable:
+    schema = (
+        "location_name string, last_date timestamp_ntz, population double, total_vaccinations bigint, "
+        f"vaccinated_pct double, latest struct<report_date: timestamp_ntz, population: double>, doses {_WIDE}"
+    )
+    total = F.col("doses").try_cast("bigint")
+    return FoldedTable(
+        PartitionedTable(spark, path, schema, by_hash("location_name", buckets)),
+        keys=["location_name"],
+        aggregates={"latest": "max", "doses": "sum"},
+        derived={
+            "last_date": F.col("latest.report_date"),
+            "population": F.col("latest.population"),
+            "total_vaccinations": total,
+            "vaccinated_pct": percent(total, "latest.population"),
+        },
+    )

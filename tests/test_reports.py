@@ -14,6 +14,7 @@ from tallyloom.plans.housing import queries as housing
 from tallyloom.plans.recipes import rows, statistics
 from tallyloom.plans.university import gpa
 from tallyloom.plans.university import queries as university
+from tallyloom.plans.university.records import Records
 from tallyloom.sources.catalog import attach_folder
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS, read_table
@@ -98,6 +99,18 @@ def test_a_gpa_exactly_halfway_is_rounded_up(spark, for_a, for_b, expected):
     assert gpa.term_gpa_history(grades, courses).first().term_gpa == expected
 
 
+@pytest.mark.parametrize(("letters_only", "expected"), [(False, 3.0), (True, 4.0)])
+def test_a_withdrawal_weighs_like_an_f_unless_left_out(spark, letters_only, expected):
+    tables = {
+        "accepted": [("2021A", 1, None, None, None)],
+        "courses": [(None, "BIO", None, "3"), (None, "ART", None, "1")],
+        "grades": [("2021A", "BIO", 1, None, "A"), ("2021A", "ART", 1, None, "W")],
+    }
+    records = Records(lambda name: frame(spark, tables.get(name, []), SCHEMAS[name]))
+    assert gpa.current_gpa(records, letters_only).first().gpa == expected
+    assert gpa.first_term_outcomes(records, letters_only).first().first_term_gpa == expected
+
+
 def test_grade_points_follow_the_callers_scale(spark):
     courses = frame(spark, [(None, "BIO", None, " 1.5")], SCHEMAS["courses"])
     grades = frame(spark, [("2021A", "BIO", 1, None, grade) for grade in ("P", "A")], SCHEMAS["grades"])

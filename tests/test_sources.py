@@ -101,10 +101,20 @@ def test_a_recreated_table_is_empty_and_converts_by_position(spark, tmp_path):
         catalog.insert_select(spark.range(1), table)
 
 
+def test_a_managed_table_is_never_dropped(spark, tmp_path):
+    table = f"{catalog.attach_folder(spark, str(tmp_path), [])}.precious"
+    spark.range(3).write.saveAsTable(table)
+    with pytest.raises(ValueError, match="managed"):
+        catalog.recreate_table(spark, table, "id bigint")
+    assert spark.table(table).count() == 3
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
-            assert all(str(tmp_path) in path for path in scratch.store(spark.range(3)).inputFiles())
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, changeable), settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+        assert all(str(tmp_path) in path for path in scratch.store(spark.range(3)).inputFiles())
+        scratch.checkpoint(spark.range(3))
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

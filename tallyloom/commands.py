@@ -19,6 +19,10 @@ from tallyloom.sources.delimited import read_lines
 from tallyloom.sources.partitioned import DEFAULT_BUCKETS
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import read_parquet
+from tallyloom.streaming.epidemic import ContinentDaily, LatestCoverage
+from tallyloom.streaming.folding import catch_up, read_feed
+from tallyloom.streaming.housing import SalesRegister
+from tallyloom.streaming.university import StudentGpas
 
 
 def epidemic(
@@ -91,6 +95,38 @@ def load_university(spark: SparkSession, *, files: str, output: str) -> DataFram
     return load_deliveries(with_dataset(read_lines(spark, files)), output)
 
 
+def follow_continents(spark: SparkSession, *, deaths: str, output: str) -> DataFrame:
+    """Bring the daily figures per continent up to date with the files that have arrived in the folder DEATHS."""
+    table = ContinentDaily(spark, output)
+    catch_up(table.follow(read_feed(spark, deaths, "epi_deaths")))
+    return table.read()
+
+
+def follow_coverage(
+    spark: SparkSession, *, deaths: str, vaccinations: str, output: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Bring each country's latest coverage up to date with the files in the folders DEATHS and VACCINATIONS."""
+    table = LatestCoverage(spark, output, buckets)
+    catch_up(table.follow(read_feed(spark, deaths, "epi_deaths"), read_feed(spark, vaccinations, "epi_vaccinations")))
+    return table.read()
+
+
+def follow_sales(spark: SparkSession, *, sales: str, output: str) -> DataFrame:
+    """Bring the register of sales up to date with the files that have arrived in the folder SALES."""
+    table = SalesRegister(spark, output)
+    catch_up(table.follow(read_feed(spark, sales, "housing")))
+    return table.read()
+
+
+def follow_grades(
+    spark: SparkSession, *, grades: str, courses: str, output: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Bring every GPA up to date with the files in the folder GRADES, against the Parquet table COURSES."""
+    table = StudentGpas(spark, output, buckets)
+    catch_up(table.follow(read_feed(spark, grades, "grades"), read_parquet(spark, courses, "courses")))
+    return table.read()
+
+
 def show(spark: SparkSession, *, output: str, name: str) -> DataFrame:
     """Show the output NAME of the latest run in the folder OUTPUT."""
     return OutputFolder(spark, output).read(name)
@@ -107,6 +143,10 @@ COMMANDS = (
     load_films,
     university,
     load_university,
+    follow_continents,
+    follow_coverage,
+    follow_sales,
+    follow_grades,
     show,
 )
 

@@ -42,7 +42,8 @@ WINDOW to_date AS (PARTITION BY location_name ORDER BY report_date)
 
 # The totals are worked out on one row per timestamp, within days and then over days, and joined to the
 # feeds. So no window holds a whole location, and the pairs are never shuffled. The two final joins have
-# different keys, which gives each a shuffle of its own in which a hot timestamp can be split.
+# different keys, which gives each a shuffle of its own in which a hot timestamp can be split. If the
+# reports are broadcast instead, the repartitioning shares out the pairs, which can far outnumber the rows.
 _BY_STEPS = f"""{_FEEDS}, steps AS (
   SELECT location_name, report_date, date(report_date) AS day,
          sum(reported) * sum(CAST(new_vaccinations AS decimal(28, 0))) AS added
@@ -62,7 +63,7 @@ _BY_STEPS = f"""{_FEEDS}, steps AS (
 )
 SELECT continent, location_name, report_date, population, new_vaccinations,
        try_cast(coalesce(before_day + within_day, before_day, within_day) AS bigint) AS running_vaccinations
-FROM (SELECT * FROM doses LEFT JOIN totals USING (location_name, report_date))
+FROM (SELECT /*+ REPARTITION({{tasks}}) */ * FROM doses LEFT JOIN totals USING (location_name, report_date))
 JOIN reports USING (pair, location_name, report_date)
 """
 
@@ -88,4 +89,5 @@ def _definition(deaths: DataFrame, vaccinations: DataFrame, crowded_rows: int) -
     names = stack(feed.select("location_name") for feed in (deaths, vaccinations)).dropna()
     crowded = crowded_keys(names, ["location_name"], crowded_rows)
     parts = {_BY_WINDOW: f"NOT {crowded}", _BY_STEPS: crowded} if crowded else {_BY_WINDOW: "true"}
-    return " UNION ALL ".join(f"({query.replace('{locations}', rows)})" for query, rows in parts.items())
+    query = " UNION ALL ".join(f"({part.replace('{locations}', rows)})" for part, rows in parts.items())
+    return query.replace("{tasks}", deaths.sparkSession.conf.get("spark.sql.shuffle.partitions"))

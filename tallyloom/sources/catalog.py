@@ -23,10 +23,10 @@ def attach_folder(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
     The tables are external: nothing is copied, and dropping them leaves the files alone.
     """
     database = unique_name("tallyloom")
-    location = fresh_folder(spark, "database")
+    location, data_url = (Folder(spark, path).url() for path in (fresh_folder(spark, "database"), data_dir))
     spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
     for table in tables:
-        spark.catalog.createTable(f"{database}.{table}", table_path(data_dir, table), "parquet")
+        spark.catalog.createTable(f"{database}.{table}", table_path(data_url, table), "parquet")
     return database
 
 

@@ -25,8 +25,8 @@ _UNBROKEN_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # RFC 4180 quoting, with all spaces kept.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Options under which every value survives a round trip: null differs from empty text, a row of one null
-# is no blank line, and text may hold line breaks.
+# Options under which values are read back as they were written: null differs from empty text, a row of one
+# null is no blank line, and text may hold line breaks. Pick another `nullValue` if text can equal this one.
 LOSSLESS = {"nullValue": r"\N", "multiLine": True, "lineSep": "\n"}
 
 

@@ -1,5 +1,7 @@
 """The commands reach their jobs with the options given."""
 
+import shutil
+
 import pytest
 
 from tallyloom import cli, commands
@@ -11,7 +13,7 @@ from tallyloom.plans.housing.sql import INCREMENTAL_CLEAN
 from tallyloom.plans.university.sql import CSV_LOAD
 from tallyloom.sources.catalog import attach_folder
 from tallyloom.sources.tables import table_path
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.mark.parametrize(
@@ -34,6 +36,40 @@ def test_epidemic_upkeep(spark, odd_dir, tmp_path):
     assert_matches_sql(coverage, epidemic_sql.COVERAGE_REFRESH, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "figure", "sql"),
+    [
+        (
+            commands.follow_continents,
+            {"deaths": "epi_deaths"},
+            "sum(n_reports)",
+            "SELECT count(report_date) FROM epi_deaths WHERE continent IS NOT NULL",
+        ),
+        (
+            commands.follow_coverage,
+            {"deaths": "epi_deaths", "vaccinations": "epi_vaccinations"},
+            "sum(total_vaccinations)",
+            f"SELECT sum(new_vaccinations) FROM ({epidemic_sql.RUNNING_VACCINATIONS})",
+        ),
+        (commands.follow_sales, {"sales": "housing"}, "sum(n_entries)", "SELECT count(*) FROM housing"),
+        (
+            commands.follow_grades,
+            {"grades": "grades", "courses": "courses"},
+            "sum(n_grades)",
+            "SELECT count(sid) FROM grades JOIN courses USING (course)",
+        ),
+    ],
+    ids=["continents", "coverage", "sales", "grades"],
+)
+def test_following_a_folder_twice_counts_each_row_once(spark, odd_dir, tmp_path, command, inputs, figure, sql):
+    for option, table in inputs.items():
+        (tmp_path / option).mkdir()
+        shutil.copy(table_path(odd_dir, table), tmp_path / option)
+    folders = {option: str(tmp_path / option) for option in [*inputs, "output"]}
+    command(spark, **folders)
+    assert rows_of(command(spark, **folders).selectExpr(figure)) == sql_rows(sql, odd_dir)
+
+
 def test_options_are_converted_to_their_types(spark, odd_dir, tmp_path):
     cli.main(["merge-sales", "--load", table_path(odd_dir, "housing"), "--output", str(tmp_path), "--buckets", "2"])
     assert_matches_sql(CleanedSales(spark, str(tmp_path), buckets=2).read(), INCREMENTAL_CLEAN, odd_dir)

@@ -11,8 +11,8 @@ from tallyloom.operators.joins import match
 
 FLOATING_TYPES = (DoubleType, FloatType)
 
-# How many ways the rows of one key are split in a join with their peers.
-_SALTS = 256
+# How many ways the rows of one key are split in a join with their peers: one per bit of a bigint.
+_SALTS = 64
 
 
 def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -62,14 +62,8 @@ def fill_from_peers(df: DataFrame, column: str, key: str, row_id: str) -> DataFr
     sent to just those salts under which the key has a gap.
     """
     missing = F.col(column).isNull()
-    salt = _salt(row_id)
-    donors = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(column).alias("_donor"), F.collect_set(F.when(missing, salt)).alias("_salts"))
-        .select(key, "_donor", F.explode("_salts").alias("_salt"))
-    )
-    gaps = df.where(missing).withColumn("_salt", salt).join(donors, [key, "_salt"], "left")
+    donors = _with_salts(df, key, F.when(missing, _salt(row_id)), F.min(column).alias("_donor"))
+    gaps = df.where(missing).withColumn("_salt", _salt(row_id)).join(donors, [key, "_salt"], "left")
     return df.where(~missing).unionByName(gaps.withColumn(column, F.col("_donor")).drop("_salt", "_donor"))
 
 
@@ -81,12 +75,7 @@ def peers_of_gaps(df: DataFrame, column: str, key: str, row_id: str) -> DataFram
     """
     keyed = df.where(F.col(key).isNotNull()).withColumn("_salt", _salt(row_id))
     missing = F.col(column).isNull()
-    salts = (
-        keyed.groupBy(key)
-        .agg(F.collect_set("_salt").alias("_salts"), F.bool_or(missing).alias("_has_gap"))
-        .where("_has_gap")
-        .select(key, F.explode("_salts").alias("_salt"))
-    )
+    salts = _with_salts(keyed, key, F.col("_salt"), F.bool_or(missing).alias("_has_gap")).where("_has_gap")
     gaps = match(keyed.where(missing).select(key, row_id), salts, [key])
     peers = keyed.select(key, "_salt", F.col(row_id).alias("peer_id"), F.col(column).alias("peer_value"))
     # An explicit count keeps adaptive execution from merging partitions whose output dwarfs their input.
@@ -99,6 +88,17 @@ def _salt(row_id: str) -> Column:
     return F.pmod(F.hash(row_id), F.lit(_SALTS))
 
 
+def _with_salts(df: DataFrame, key: str, salt: Column, aggregate: Column) -> DataFrame:
+    """`aggregate` per non-null key, repeated for each `_salt` that occurs among the key's rows."""
+    salted = df.where(F.col(key).isNotNull()).withColumn("_salt", salt)
+    # Aggregating text needs a sort, which is quicker when a hash leads the key.
+    per_key = salted.groupBy(F.xxhash64(key).alias("_hash"), key).agg(
+        aggregate, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+    )
+    each_salt = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1))")
+    return per_key.where("_salts IS NOT NULL").withColumn("_salt", each_salt).drop("_hash", "_salts")
+
+
 def _require_columns(df: DataFrame, names: Sequence[str]) -> None:
     if unknown := set(names) - set(df.columns):
         raise ValueError(f"No columns {sorted(unknown)} among {df.columns}")

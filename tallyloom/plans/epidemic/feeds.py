@@ -64,7 +64,9 @@ def _findings(feed: str) -> Column:
 
 def latest_revisions(reports: DataFrame) -> DataFrame:
     """One row per location and date: the revision that ranks highest by `PRECEDENCE`."""
-    winners = reports.groupBy(*PLACE_AND_DATE).agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
+    # Aggregating whole rows needs a sort, which is quicker when a hash leads the key.
+    revisions = reports.groupBy(F.xxhash64(*PLACE_AND_DATE), *PLACE_AND_DATE)
+    winners = revisions.agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
     return winners.select(*PLACE_AND_DATE, "winner.*").select(*reports.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.joins import match
+from tallyloom.session import shuffle_partitions
 
 FLOATING_TYPES = (DoubleType, FloatType)
 
@@ -79,7 +80,7 @@ def peers_of_gaps(df: DataFrame, column: str, key: str, row_id: str) -> DataFram
     gaps = match(keyed.where(missing).select(key, row_id), salts, [key])
     peers = keyed.select(key, "_salt", F.col(row_id).alias("peer_id"), F.col(column).alias("peer_value"))
     # An explicit count keeps adaptive execution from merging partitions whose output dwarfs their input.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(df.sparkSession)
     pairs = peers.repartition(tasks, key, "_salt").join(gaps.hint("merge"), [key, "_salt"])
     return pairs.where(F.col(row_id) != F.col("peer_id")).select(key, row_id, "peer_id", "peer_value")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import match
 from tallyloom.scratch import store
 
 
@@ -17,7 +18,7 @@ def reachable(df: DataFrame, source: str, target: str) -> DataFrame:
     depth = 1
     while not (frontier := paths.where(F.col("n_links") == depth)).isEmpty():
         onward = paths.selectExpr("start AS via", "end", f"n_links + {depth} AS n_links")
-        longer = frontier.selectExpr("start", "end AS via").join(onward, "via").drop("via")
+        longer = match(frontier.selectExpr("start", "end AS via"), onward, ["via"]).drop("via")
         paths = store(paths.unionByName(longer).groupBy("start", "end").agg(F.min("n_links").alias("n_links")))
         depth *= 2
     return paths.toDF(source, target, "n_links")

@@ -91,7 +91,7 @@ def substitute(
         entries = dictionary.where(f"_column = {position}").selectExpr(
             *map(quoted, by), f"{_slot(df, name)} AS {quoted(name)}", f"{entry} AS _entry"
         )
-        result = attach(result, entries, [*by, name]).withColumn(target, F.col("_entry")).drop("_entry")
+        result = attach(result, entries, [*by, name], keys_from=df).withColumn(target, F.col("_entry")).drop("_entry")
     return result
 
 

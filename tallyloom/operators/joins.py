@@ -7,30 +7,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
+from tallyloom.session import splits_hot_keys
 
+# Only this many of the largest keys count as crowded; any other holds a smaller share than one in as many.
 MAX_CROWDED = 2000
 
+# Where joins are salted, a key with more than HOT_ROWS rows is spread over SALTS tasks.
+HOT_ROWS = 1_000_000
+SALTS = 1024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to each row the columns of `summary`, which has one row per key. Null is a key like any other.
+def attach(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add to each row the columns of `summary`, which has few rows per key. Null is a key like any other.
 
-    A plain join would reuse the partitioning of the aggregate behind `summary`, and adaptive execution
-    cannot split a hot key in such a join. The null-safe condition gives both sides a shuffle of their
-    own, so a hot key is spread over many tasks, and `summary` is broadcast only if it proves small.
+    A hot key of `rows` is spread over many tasks: by adaptive execution where the session allows it, and
+    otherwise by counting the keys and salting the hot ones. `keys_from` may name a cheaper frame to count.
+    Spark broadcasts `summary` only if it proves small.
 
     Without keys, `summary` is a single row, which every row receives.
     """
     if not keys:
         single = summary.select(F.struct("*")).scalar()
         return rows.withColumn("_summary", single).select("*", "_summary.*").drop("_summary")
-    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(summary.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
+    if splits_hot_keys(rows.sparkSession):
+        return join_null_safe(rows, summary, keys, how)
+    # Hot keys are recognised by their hash, which both sides share only if they share their types.
+    same_types = all(rows.schema[key].dataType == summary.schema[key].dataType for key in keys)
+    is_hot = same_types and crowded_keys(rows if keys_from is None else keys_from, keys, HOT_ROWS)
+    if not is_hot:
+        return join_null_safe(rows, summary, keys, how)
+    # Salting by input partition also parts identical rows, and comes out the same when a task is rerun.
+    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {SALTS}, 0) AS _piece")
+    copies = summary.selectExpr("*", f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _piece")
+    return join_null_safe(salted, copies, [*keys, "_piece"], how).drop("_piece")
 
 
 def match(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,11 +55,21 @@ def match(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame
     return attach(rows.where(has_key), summary.where(has_key), keys, "inner")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on `keys` with null equal to null, keeping the left side's key columns.
+
+    This also gives both sides a shuffle of their own. A plain join would reuse the partitioning of an
+    aggregate behind `right`, and adaptive execution cannot split a hot key in such a join.
+    """
+    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
+
+
 def crowded_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> str | None:
-    """A SQL condition for the rows of keys that occur more than `min_rows` times, or None if none does.
+    """A SQL condition for the rows of the largest keys above `min_rows` rows, or None if there is none.
 
-    It names only the `MAX_CROWDED` largest, which leaves no other key with more than that fraction of the
-    rows. Callers use it to choose between two exact methods, so it never changes a result.
+    Callers use it to choose between two exact methods, so it never changes a result.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sizes = df.groupBy(F.expr(key_hash)).count().where(f"count > {min_rows}")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column, quoted
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import attach, join_null_safe
 from tallyloom.scratch import checkpoint, store
 
 # `monotonically_increasing_id` puts the partition number above a row counter of this many bits.
@@ -19,6 +19,15 @@ def sort_rows(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     return df.orderBy(*order_by, F.spark_partition_id())
 
 
+def first_rows(df: DataFrame, k: int, row_id: str) -> DataFrame:
+    """The `k` rows with the lowest `row_id`, which must not be null, in order.
+
+    The cut-off is found from that column alone, so the other columns are read only where those rows lie.
+    """
+    last_id = df.select(row_id).orderBy(row_id).limit(k).agg(F.max(row_id)).scalar()
+    return df.where(F.col(row_id) <= last_id).orderBy(row_id).limit(k)
+
+
 def top_k(df: DataFrame, k: int, order_by: Sequence[ColumnOrName], place: str = "place") -> DataFrame:
     """The first `k` rows in the given order, numbered from 1. Each task passes on only its own best `k`."""
     best = df.orderBy(*order_by).limit(k)
@@ -62,7 +71,7 @@ def running_totals(
     result = partial.drop(*terms)
     if carries is not None:
         completed = {name: add_present(name, term) for name, term in term_of.items()}
-        result = attach(result, F.broadcast(carries), ["_range", *partition_by]).withColumns(completed)
+        result = join_null_safe(result, F.broadcast(carries), ["_range", *partition_by], "left").withColumns(completed)
     return result.drop("_range", *terms)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.numbers import WHOLE_NUMBER, whole_text
 from tallyloom.operators.joins import crowded_keys, stack
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.catalog import publish_view
 
 # A location with more rows than this in the two feeds together is kept out of the plain window.
@@ -90,4 +91,4 @@ def _definition(deaths: DataFrame, vaccinations: DataFrame, crowded_rows: int) -
     crowded = crowded_keys(names, ["location_name"], crowded_rows)
     parts = {_BY_WINDOW: f"NOT {crowded}", _BY_STEPS: crowded} if crowded else {_BY_WINDOW: "true"}
     query = " UNION ALL ".join(f"({part.replace('{locations}', rows)})" for part, rows in parts.items())
-    return query.replace("{tasks}", deaths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return query.replace("{tasks}", str(shuffle_partitions(deaths.sparkSession)))

@@ -9,6 +9,7 @@ from tallyloom.operators.bootstrap import bootstrap_band
 from tallyloom.operators.cleaning import FLOATING_TYPES, map_columns
 from tallyloom.operators.duplicates import distinct_rows
 from tallyloom.operators.joins import stack
+from tallyloom.operators.ordering import first_rows
 from tallyloom.operators.quantiles import box_stats
 from tallyloom.operators.robust import least_absolute_fit
 from tallyloom.plans.films import cleaning, forecast, job, loading, reports
@@ -20,7 +21,7 @@ from tallyloom.sources.tables import read_delivered_lines, read_table
 
 def preview(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The first `k` rows of the film list."""
-    return _without_nan(_films(spark, data_dir).orderBy(ROW_ID).limit(k))
+    return _without_nan(first_rows(_films(spark, data_dir), k, ROW_ID))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import finite
 from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.operators.duplicates import find_duplicates
-from tallyloom.operators.ordering import row_number, running_sum, top_k
+from tallyloom.operators.ordering import first_rows, row_number, running_sum, top_k
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
 from tallyloom.plans.films.cleaning import ROW_ID, clean
 from tallyloom.sources.tables import read_table
@@ -77,7 +77,7 @@ def sales_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_sales(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The first `k` sales that were entered."""
-    return read_table(spark, data_dir, "housing").orderBy("unique_id").limit(k)
+    return first_rows(read_table(spark, data_dir, "housing"), k, "unique_id")
 
 
 def dearest_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -45,7 +45,7 @@ def grade_points(
     The scale stays callable in the session's SQL under the name `function`.
     """
     register_scale(grades.sparkSession, function, scale, points_type)
-    pairs = grades.join(courses.select("course", parse_quantity("credits").alias("credits")), "course")
+    pairs = match(grades, courses.select("course", parse_quantity("credits").alias("credits")), ["course"])
     points = F.call_function(function, F.col("grade")).alias("points")
     scored = pairs.select("term_id", "course", "sid", "grade", points, "credits")
     return scored.withColumn("grade_points", F.col("credits") * F.col("points"))

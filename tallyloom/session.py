@@ -36,6 +36,20 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution can see a hot key in a join, and will split it."""
+    setting = spark.conf.get
+    enabled = all(setting(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+    averaged = shuffle_partitions(spark) > int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    return enabled and (not averaged or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
     """Call `work` for each name concurrently, so that each Spark job fills the cores the others leave idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

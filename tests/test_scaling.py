@@ -54,19 +54,32 @@ ON_A_HOT_KEY = {
 }
 
 
-@pytest.mark.parametrize("operator", ON_A_HOT_KEY)
-def test_a_key_with_two_thirds_of_the_rows_is_spread_over_many_tasks(spark, operator):
-    with settings(spark, AS_IF_LARGE):
-        rows = spark.range(60_000, numPartitions=12).selectExpr(
+def outcome_on_a_hot_key(spark, operator: str, overrides: dict[str, str]) -> tuple[float, int]:
+    """The share of the result that the busiest task produces, and a checksum of the whole result."""
+    with settings(spark, AS_IF_LARGE | overrides):
+        rows = spark.range(60_000, numPartitions=24).selectExpr(
             "id",
             "if(id % 3 = 0, string(id), 'hot') AS key",
             "if(id = 1, 1, NULL) AS rare",
             "if(id < 5, NULL, 1) AS common",
         )
-        # Hashing every column keeps Spark from pruning the work under test.
         result = ON_A_HOT_KEY[operator](rows).select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
-        sizes = [size for _, size, _ in result.groupBy("task").agg(F.count("*"), F.sum("row")).collect()]
-    assert max(sizes) < 0.2 * sum(sizes)
+        _, sizes, checksums = zip(*result.groupBy("task").agg(F.count("*"), F.sum("row")).collect(), strict=True)
+    return max(sizes) / sum(sizes), sum(checksums)
+
+
+@pytest.mark.parametrize("operator", ON_A_HOT_KEY)
+def test_a_key_with_two_thirds_of_the_rows_is_spread_over_many_tasks(spark, operator):
+    busiest, _ = outcome_on_a_hot_key(spark, operator, {})
+    assert busiest < 0.2
+
+
+@pytest.mark.parametrize("operator", ["attach", "members", "running_sum over ties", "encode_sorted"])
+def test_without_adaptive_splitting_hot_keys_are_salted_to_the_same_result(spark, monkeypatch, operator):
+    monkeypatch.setattr("tallyloom.operators.joins.HOT_ROWS", 1000)
+    busiest, checksum = outcome_on_a_hot_key(spark, operator, {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    assert busiest < 0.2
+    assert checksum == outcome_on_a_hot_key(spark, operator, {})[1]
 
 
 def plan_of(df: DataFrame, capsys) -> str:

@@ -64,6 +64,8 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str, min_row
     if summary.n < max(min_rows, 1):
         return None
     scatter = np.array(summary.scatter)
+    if not np.isfinite(scatter).all():
+        return _fit_scaled_down(complete, inputs, target)
     means = np.array(summary.means) + np.array(list(origin.values()), dtype=float)
     # Solving in units of each input's spread keeps inputs of very different size from being cut off.
     spread = np.where(summary.varies, np.sqrt(np.abs(np.diag(scatter))), np.inf)[:-1]
@@ -90,6 +92,16 @@ def fit_logistic(df: DataFrame, predictor: str, outcome: str) -> LinearModel | N
     return LinearModel(float(intercept - slope * centre / spread), {predictor: float(slope / spread)})
 
 
+def _fit_scaled_down(complete: DataFrame, inputs: Sequence[str], target: str) -> LinearModel:
+    """The fit for values whose squares overflow, made in units of each column's largest value."""
+    largest = complete.selectExpr(*(f"greatest(1, max(abs(double({quoted(name)}))))" for name in complete.columns))
+    units = dict(zip(complete.columns, largest.first(), strict=True))
+    scaled = complete.withColumns({name: F.col(quoted(name)) / unit for name, unit in units.items()})
+    model = fit_least_squares(scaled, inputs, target)
+    weights = {name: weight * (units[target] / units[name]) for name, weight in model.weights.items()}
+    return LinearModel(model.intercept * units[target], weights)
+
+
 def _maximise_likelihood(design: np.ndarray, shares: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """Newton's method with step halving, on the weighted log loss."""
 

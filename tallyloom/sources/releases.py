@@ -53,7 +53,7 @@ class Draft:
 
     def write_split(self, df: DataFrame, condition: Column, matching: str, others: str) -> dict[str, DataFrame]:
         """Divide `df` between two outputs in a single pass, so that each row is in exactly one of them."""
-        folder = f"{self._folder}/{matching}+{others}"
+        folder = f"{self._folder}/{matching}_or_{others}"
         labelled = df.withColumn("output", F.when(condition, matching).otherwise(others))
         labelled.write.partitionBy("output").parquet(f"{self._root}/{folder}")
         filled = Folder(self._spark, f"{self._root}/{folder}").names()

@@ -150,6 +150,12 @@ def test_least_squares_with_constant_and_collinear_inputs(spark):
     assert fit_least_squares(table, inputs, "y", min_rows=31) is None
 
 
+def test_least_squares_with_values_whose_squares_overflow(spark):
+    table = spark.range(30).selectExpr("id * 1e300 AS huge", "id % 4 AS small", "2 * id + small + 5 AS y")
+    model = fit_least_squares(table, ["huge", "small"], "y")
+    assert_same_rows(table.select(model.predict()), table.selectExpr("double(y)"))
+
+
 def test_graduation_model_is_as_good_as_any_logistic_curve(spark, data_dir):
     result = university.graduation_model(spark, data_dir)
     outcome = f"CASE WHEN sid IN (FROM alumni) THEN true WHEN sid IN {EXITS} THEN false END"

@@ -107,8 +107,8 @@ def sale_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each spelling of a grade would earn under a Python rule that overlooks case, spaces and signs."""
 
-    def points(grade: str | None, scale: dict[str, int] = LETTER_POINTS) -> int | None:
-        return scale.get(grade.strip(" +-").upper()) if grade else None
+    def points(grade: str | None) -> int | None:
+        return LETTER_POINTS.get(grade.strip(" +-").upper()) if grade else None
 
     register_scale(spark, "lenient_points", points)
     query = "SELECT grade, lenient_points(grade) AS points, count(*) AS n FROM {grades} GROUP BY grade"

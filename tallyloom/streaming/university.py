@@ -25,7 +25,7 @@ class StudentGpas:
         """A writer that keeps the table current from a stream of grades, against the catalogue as it is now."""
         weights = store(course_weights(courses))
 
-        # Joining inside the batch, not the stream, lets adaptive execution split a hot course.
+        # Joining inside the batch, not the stream, lets a hot course be found and split.
         def fold(batch: DataFrame, batch_id: int) -> None:
             terms = ["sid", "n_entries AS n_grades", "units", "units * points AS earned"]
             buckets = self._students.table.partitions_of(batch)

@@ -1,22 +1,25 @@
-"""A bootstrap confidence band around a least-squares line, from one pass over the data.
+"""A bootstrap confidence band around a least-squares line.
 
-Rows are hashed into a fixed number of groups, each summed up by its moments, and the groups are then
-resampled in place of the rows (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012).
-Random groups are exchangeable just as rows are, and in a small table nearly every row is its own group.
-So the cost of resampling does not grow with the table.
+Every resample draws as many rows as there are, with replacement. The rows are cut into blocks of bounded size,
+each block works out its own share of every resample's draws, and only the moments of the drawn rows move on.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from statistics import median_low
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.moments import pair_moments
-from tallyloom.scratch import checkpoint
+from tallyloom.functions.columns import quoted
+from tallyloom.operators.cleaning import drop_incomplete
+from tallyloom.operators.moments import shift
+from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.resampling import BLOCK_SCHEMA, resample_block
 
-GROUPS = 4096
+BLOCK_ROWS = 16_384
 
 _BAND_SCHEMA = "point_no bigint, x double, fitted double, band_low double, band_high double"
 
-# Resample 0 takes every group once, and so gives the line of the whole table.
+# Resample 0 takes every row once, and so gives the line of the whole table.
 _WHOLE_TABLE = "resample = 0"
 
 
@@ -29,42 +32,39 @@ def bootstrap_band(
     resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """At `points` evenly spaced values of `x`: the `fitted` line and the band from `band_low` to `band_high`.
 
-    The draws depend only on `row_id` and `seed`. There are no rows if `x` is constant.
+    The draws depend on the order of the unique `row_id` and on the parameters, not on how the data is split.
+    There are no rows if `x` is constant.
     """
-    grouped = df.withColumn("_group", F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(GROUPS)))
-    # At most GROUPS rows remain, few enough to number in one task and to broadcast.
-    slot = F.row_number().over(Window.orderBy("_group")) - 1
-    groups = checkpoint(pair_moments(grouped, x, y, by=["_group"]).withColumn("slot", slot))
-    n_groups, low, high, centre_x, centre_y = groups.selectExpr(
-        "count(*)", "min(min_x)", "max(max_x)", "median(mean_x)", "median(mean_y)"
-    ).first()
-    if not n_groups or low == high:
+    pairs = drop_incomplete(df, [x, y]).select(*map(quoted, (row_id, x, y))).toDF("row_id", "x", "y")
+    numbered = number_rows(pairs, ["row_id"]).drop("row_id")
+    leading = "collect_list(struct(x, y)) FILTER (WHERE place <= 101)"
+    n, low, high, first_rows = numbered.selectExpr("count(*)", "min(x)", "max(x)", leading).first()
+    if low == high:
         return df.sparkSession.createDataFrame([], _BAND_SCHEMA).limit(0).withColumnRenamed("x", x)
 
-    centred = groups.withColumns({"dx": F.col("mean_x") - centre_x, "dy": F.col("mean_y") - centre_y})
-    lines = _refit(_draws(df.sparkSession, n_groups, resamples, seed).join(F.broadcast(centred), "slot"))
+    # Measuring from a typical point keeps a large common offset from swamping the deviations.
+    origin = {name: median_low(row[name] for row in first_rows) for name in ("x", "y")}
+    blocks = shift(numbered, origin).withColumn("block", F.expr(f"(place - 1) div {block_rows}")).groupBy("block")
+    lines = _refit(blocks.applyInArrow(lambda rows: resample_block(rows, block_rows, n, resamples, seed), BLOCK_SCHEMA))
     grid = lines.select("*", F.explode(F.expr(f"sequence(0L, {points - 1})")).alias("point_no"))
     along = F.col("point_no") / max(points - 1, 1)
-    height = F.col("dy") + centre_y + F.col("slope") * (F.col("x") - centre_x - F.col("dx"))
-    heights = grid.withColumn("x", (1 - along) * low + along * high).withColumn("height", height)
+    offset = (1 - along) * float(low - origin["x"]) + along * float(high - origin["x"])
+    height = F.col("dy") + F.col("slope") * (offset - F.col("dx")) + float(origin["y"])
+    heights = grid.withColumns({"x": (1 - along) * float(low) + along * float(high), "height": height})
     return _band(heights, confidence).withColumnRenamed("x", x)
 
 
-def _draws(spark: SparkSession, n_groups: int, resamples: int, seed: int) -> DataFrame:
-    """For each `resample`, the `slot` of as many groups as there are, drawn with replacement."""
-    drawn = f"pmod(xxhash64(id, {seed}), {n_groups})"
-    numbered = spark.range((resamples + 1) * n_groups).selectExpr("id", f"id div {n_groups} AS resample")
-    return numbered.selectExpr("resample", f"if({_WHOLE_TABLE}, id, {drawn}) AS slot")
-
-
-def _refit(drawn: DataFrame) -> DataFrame:
-    """Each resample's line, as its `slope` through its centre (`dx`, `dy`), from the moments of its groups."""
-    sxx = "sum(sxx + n * dx * dx) - sum(n * dx) * sum(n * dx) / sum(n)"
-    sxy = "sum(sxy + n * dx * dy) - sum(n * dx) * sum(n * dy) / sum(n)"
-    lines = drawn.groupBy("resample").agg(
+def _refit(blocks: DataFrame) -> DataFrame:
+    """Each resample's line, as its `slope` through its centre (`dx`, `dy`), from the moments of its blocks."""
+    sxx, sxy = (
+        f"sum(sx{axis}) + if(count(*) > 1, sum(n * dx * d{axis}) - sum(n * dx) * sum(n * d{axis}) / sum(n), 0)"
+        for axis in "xy"
+    )
+    lines = blocks.groupBy("resample").agg(
         F.expr(f"if(min(min_x) < max(max_x), try_divide({sxy}, {sxx}), NULL) AS slope"),
         F.expr("sum(n * dx) / sum(n) AS dx"),
         F.expr("sum(n * dy) / sum(n) AS dy"),

@@ -24,7 +24,7 @@ _MAX_PASSES = 60
 _CELLS_PER_OCTAVE = 2
 _OCTAVES = 64
 
-# Errors this small, relative to the size of y, are rounding noise.
+# Errors this small, relative to the terms of a residual, are rounding noise.
 _NOISE = 1e-13
 
 
@@ -71,9 +71,12 @@ def _search(points: DataFrame, tolerance: float) -> Line | None:
         tilt, lift, lower_bound = _best_correction(shares, offsets, residuals)
         best = min(errors, key=errors.get)
         line = Line(line.slope + tilt, line.intercept + lift - tilt * centre)
-        if errors[best] <= lower_bound * (1 + tolerance) + _NOISE * typical_y or line in errors:
+        noise = _NOISE * (typical_y + abs(best.intercept) + abs(best.slope * centre))
+        if errors[best] <= lower_bound * (1 + tolerance) + noise:
             return best
-    raise RuntimeError(f"No line came within {tolerance} of the least error in {_MAX_PASSES} passes")
+        if line in errors:
+            break
+    raise RuntimeError(f"None of {len(errors)} lines was proven to be within {tolerance} of the least error")
 
 
 def _cells(points: DataFrame, lines: list[Line], centre: float, span: float, reach: float) -> np.ndarray:

@@ -66,10 +66,15 @@ def truncate(number: ColumnOrName) -> Column:
 
 def parse_truncated(text: ColumnOrName) -> Column:
     """Read a decimal number and cut it toward zero, keeping every digit even where a double cannot."""
-    number = parse_decimal(text)
-    digit_for_digit = as_column(text).try_cast("decimal(38,18)").try_cast("bigint")
-    size = F.abs(number)
-    return F.when(size < 2.0**53, number.cast("bigint")).when(size <= 2.0**63, digit_for_digit)
+    number, size = parse_decimal(text), F.abs(parse_decimal(text))
+    # The leading zero leaves a digit even if the point moves in front of all others.
+    padded = F.regexp_replace(text, r"\A([+-]?)", "$10")
+    whole, decimals, exponent = (F.regexp_extract(padded, r"([^.eE]*)\.?([0-9]*)[eE]?(.*)", part) for part in (1, 2, 3))
+    before_point = F.length(whole) + F.zeroifnull(exponent.try_cast("int"))
+    digit_for_digit = F.rpad(F.concat(whole, decimals), before_point, "0").try_cast("bigint")
+    # A double tells apart all numbers of up to 15 digits.
+    exact = (size < 0.5) | ((F.length(text) <= 15) & (size < 2.0**53))
+    return F.when(exact, number.cast("bigint")).when(size <= 2.0**63, digit_for_digit)
 
 
 def wide_sum(number: ColumnOrName) -> Column:

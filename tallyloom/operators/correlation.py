@@ -13,7 +13,7 @@ from tallyloom.operators.cleaning import FLOATING_TYPES, drop_incomplete, map_co
 from tallyloom.operators.encoding import mean_ranks, stack_values, substitute, value_slots
 from tallyloom.operators.joins import stack
 from tallyloom.operators.kendall import binned_rank_triangle, kendall_triangle
-from tallyloom.operators.moments import CORRELATION, first_complete_row, pair_moments, scatter_matrix, shift
+from tallyloom.operators.moments import CORRELATION, first_complete_row, pair_moments, scale_free_scatter, shift
 from tallyloom.operators.ordering import running_totals
 
 METHODS = ("pearson", "spearman", "kendall")
@@ -41,10 +41,10 @@ def correlate(df: DataFrame, columns: Sequence[str] | None = None, method: str =
 
 
 def correlate_codes(codes: DataFrame) -> DataFrame:
-    """The Pearson matrix of a table without nulls or large offsets, such as codes or ranks, in one pass."""
+    """The Pearson matrix of a table without nulls or large offsets, such as codes or ranks."""
     names = F.lit(codes.columns)
     cells = (
-        scatter_matrix(codes)
+        scale_free_scatter(codes)
         .select("*", F.posexplode(names).alias("a", "col_a"))
         .select("*", F.posexplode(names).alias("b", "col_b"))
         .selectExpr("*", "least(a, b) AS low", "greatest(a, b) AS high")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import drop_incomplete
+from tallyloom.operators.joins import attach
+from tallyloom.scratch import checkpoint
 
 # Pearson's correlation from the columns of `pair_moments`, kept within [-1, 1] against rounding.
 CORRELATION = (
@@ -14,26 +16,55 @@ CORRELATION = (
     "THEN greatest(-1, least(1, sxy / sxx * sqrt(sxx / syy))) END"
 )
 
+# Sums of squared deviations outside this range have overflowed, or lost digits to underflow.
+_SAFE_SQUARES = "BETWEEN 1e-140 AND 1e140"
+
 
 def pair_moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, over the rows where both columns are finite: `n`, `min_x`, `max_x`, `mean_x`, `mean_y`
-    and the sums of deviation products `sxx`, `syy` and `sxy`, which are exactly 0 for a constant column.
+    """Per group, over the rows where both columns are finite: `n`, `mean_x`, `mean_y`, and the sums of deviation
+    products `sxx`, `syy` and `sxy` in units of `unit_x` and `unit_y`, which are exactly 0 for a constant column.
+
+    One pass usually does. If it shows that a large offset has swamped some group's deviations, or that squares
+    do not fit a double, a second measures each group from its least value, in units of its range.
     """
-    points = drop_incomplete(df, [x, y]).selectExpr(
-        *map(quoted, by), f"double({quoted(x)}) AS _x", f"double({quoted(y)}) AS _y"
-    )
-    x_varies, y_varies = "min(_x) < max(_x)", "min(_y) < max(_y)"
-    moments = [
-        "count(*) AS n",
-        "min(_x) AS min_x",
-        "max(_x) AS max_x",
-        "avg(_x) AS mean_x",
-        "avg(_y) AS mean_y",
-        f"if({x_varies}, var_pop(_x) * count(*), 0) AS sxx",
-        f"if({y_varies}, var_pop(_y) * count(*), 0) AS syy",
-        f"if({x_varies} AND {y_varies}, covar_pop(_x, _y) * count(*), 0) AS sxy",
-    ]
-    return points.groupBy(*by).agg(*map(F.expr, moments))
+    points = drop_incomplete(df, [x, y]).selectExpr(*map(quoted, by), f"{quoted(x)} AS _x", f"{quoted(y)} AS _y")
+    as_they_are = points.selectExpr("*", "0 AS origin_x", "0 AS origin_y", "1d AS unit_x", "1d AS unit_y")
+    rough = checkpoint(_moments(as_they_are, by))
+    sound = "(min_{0} = max_{0} OR s{0}{0} {1} AND abs(mean_{0}) < 1e5 * sqrt(s{0}{0} / n))"
+    if rough.where(" OR ".join("NOT " + sound.format(a, _SAFE_SQUARES) for a in "xy")).isEmpty():
+        return rough
+    origins = (f"min_{a} AS origin_{a}" for a in "xy")
+    units = (f"coalesce(nullif(least({_difference(f'max_{a}', f'min_{a}')}, 1e308), 0), 1) AS unit_{a}" for a in "xy")
+    return _moments(attach(points, rough.selectExpr(*map(quoted, by), *origins, *units), by), by)
+
+
+def _moments(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The moments of `_x` and `_y`, measured from the origins and in the units that come with each point."""
+    measures, moments = [], ["count(*) AS n"]
+    for a in "xy":
+        # Where even a difference could overflow, the values are divided first.
+        divided = f"_{a} / unit_{a} - origin_{a} / unit_{a}"
+        measures.append(f"if(unit_{a} < 1e308, {_difference(f'_{a}', f'origin_{a}')} / unit_{a}, {divided}) AS _d{a}")
+        moments += [
+            f"min(_{a}) AS min_{a}",
+            f"max(_{a}) AS max_{a}",
+            f"max(unit_{a}) AS unit_{a}",
+            f"max(origin_{a}) + max(unit_{a}) * avg(_d{a}) AS mean_{a}",
+            f"if(min(_{a}) < max(_{a}), var_pop(_d{a}) * count(*), 0) AS s{a}{a}",
+        ]
+    moments.append("if(min(_x) < max(_x) AND min(_y) < max(_y), covar_pop(_dx, _dy) * count(*), 0) AS sxy")
+    return points.selectExpr("*", *measures).groupBy(*by).agg(*map(F.expr, moments))
+
+
+def scale_free_scatter(df: DataFrame) -> DataFrame:
+    """`scatter_matrix`, of the columns in units of their largest values if their squares do not fit a double."""
+    summary = checkpoint(scatter_matrix(df))
+    fits = f"forall(transform(varies, (v, i) -> NOT v OR scatter[i][i] {_SAFE_SQUARES}), fit -> fit)"
+    if summary.selectExpr(fits).first()[0]:
+        return summary
+    largest = df.selectExpr(*(f"max(abs(double({quoted(name)})))" for name in df.columns)).first()
+    scaled = (F.col(quoted(name)) / (unit or 1.0) for name, unit in zip(df.columns, largest, strict=True))
+    return scatter_matrix(df.select(*scaled))
 
 
 def scatter_matrix(df: DataFrame) -> DataFrame:
@@ -77,5 +108,9 @@ def shift(df: DataFrame, origin: Mapping[str, float]) -> DataFrame:
     shifted = {}
     for name, offset in origin.items():
         column, literal = quoted(name), f"CAST('{offset}' AS {df.schema[name].dataType.simpleString()})"
-        shifted[name] = F.expr(f"coalesce(try_subtract({column}, {literal}), double({column}) - {literal})")
+        shifted[name] = F.expr(_difference(column, literal))
     return df.withColumns(shifted)
+
+
+def _difference(value: str, origin: str) -> str:
+    return f"coalesce(try_subtract({value}, {origin}), double({value}) - {origin})"

@@ -1,4 +1,4 @@
-"""Least-squares and logistic fits. Each needs one pass over the data."""
+"""Least-squares and logistic fits, from sums that Spark forms over all rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.operators.moments import CORRELATION, first_complete_row, pair_moments, scatter_matrix, shift
+from tallyloom.scratch import store
 
 # The least-squares line from the columns of `pair_moments`.
-SLOPE = "try_divide(sxy, sxx)"
+SLOPE = "(try_divide(sxy, sxx) * (unit_y / unit_x))"
 INTERCEPT = f"mean_y - {SLOPE} * mean_x"
 
-# A logistic fit collects one count per value of its predictor, and refuses more values than this.
-MAX_PREDICTOR_VALUES = 100_000
-
 # Just enough shrinkage to keep a logistic curve finite where the outcomes separate perfectly.
 _LOGISTIC_RIDGE = 1e-12
 _NEWTON_STEPS = 200
@@ -42,14 +40,14 @@ class LinearModel:
 
 def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the line that predicts `y` from `x`: `n`, `slope`, `intercept`, `r2` and `slope_stderr`."""
-    residual_squares = f"greatest(0, syy - {SLOPE} * sxy)"
+    residual_squares = "greatest(0, syy - try_divide(sxy, sxx) * sxy)"
     return pair_moments(df, x, y, by).selectExpr(
         *map(quoted, by),
         "n",
         f"{SLOPE} AS slope",
         f"{INTERCEPT} AS intercept",
         f"pow({CORRELATION}, 2) AS r2",
-        f"if(n > 2, sqrt(try_divide({residual_squares}, (n - 2) * sxx)), NULL) AS slope_stderr",
+        f"if(n > 2, sqrt(try_divide({residual_squares}, (n - 2) * sxx)) * (unit_y / unit_x), NULL) AS slope_stderr",
     )
 
 
@@ -75,20 +73,22 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str, min_row
 
 
 def fit_logistic(df: DataFrame, predictor: str, outcome: str) -> LinearModel | None:
-    """Fit the log odds of boolean `outcome` on a predictor with few different values, such as a rounded score.
+    """Fit the log odds of boolean `outcome` on one predictor; None unless both outcomes occur.
 
-    Spark reduces the rows to two counts per value. The result is None unless both outcomes occur.
+    The rows are reduced once to two counts per value, over which each Newton step is one aggregation.
     """
-    counts = drop_incomplete(df, [predictor, outcome]).groupBy(predictor).agg(F.count("*"), F.count_if(outcome))
-    levels = counts.take(MAX_PREDICTOR_VALUES + 1)
-    if len(levels) > MAX_PREDICTOR_VALUES:
-        raise ValueError(f"{predictor} has over {MAX_PREDICTOR_VALUES} values; round it first")
-    values, trials, successes = np.array(sorted(levels), dtype=float).reshape(-1, 3).T
-    if not 0 < successes.sum() < trials.sum():
+    per_value = drop_incomplete(df, [predictor, outcome]).groupBy(F.col(quoted(predictor)).cast("double").alias("value"))
+    counts = store(per_value.agg(F.count("*").alias("trials"), F.count_if(outcome).alias("successes")))
+    trials, successes, centre, spread = counts.selectExpr(
+        "sum(trials)", "sum(successes)", "sum(value * trials) / sum(trials)", "max(value) - min(value)"
+    ).first()
+    if not successes or successes == trials:
         return None
-    centre, spread = np.average(values, weights=trials), np.ptp(values) or 1.0
-    design = np.column_stack([np.ones_like(values), (values - centre) / spread])
-    intercept, slope = _maximise_likelihood(design, trials / trials.sum(), successes / trials)
+    spread = spread or 1.0
+    levels = counts.selectExpr(
+        f"(value - {centre!r}d) / {spread!r}d AS x", f"trials / {trials} AS share", "successes / trials AS rate"
+    )
+    intercept, slope = _maximise_likelihood(levels)
     return LinearModel(float(intercept - slope * centre / spread), {predictor: float(slope / spread)})
 
 
@@ -102,22 +102,30 @@ def _fit_scaled_down(complete: DataFrame, inputs: Sequence[str], target: str) ->
     return LinearModel(model.intercept * units[target], weights)
 
 
-def _maximise_likelihood(design: np.ndarray, shares: np.ndarray, rates: np.ndarray) -> np.ndarray:
-    """Newton's method with step halving, on the weighted log loss."""
-
-    def loss(weights: np.ndarray) -> float:
-        odds = design @ weights
-        return shares @ (np.logaddexp(0, odds) - rates * odds) + _LOGISTIC_RIDGE * weights @ weights / 2
-
-    weights = np.zeros(design.shape[1])
+def _maximise_likelihood(levels: DataFrame) -> np.ndarray:
+    """Newton's method with step halving, on the log loss of (x, share, rate)."""
+    weights = np.zeros(2)
+    loss, gradient, curvature = _log_loss(levels, weights)
     for _ in range(_NEWTON_STEPS):
-        fitted = np.exp(-np.logaddexp(0, -design @ weights))
-        gradient = design.T @ (shares * (fitted - rates)) + _LOGISTIC_RIDGE * weights
-        curvature = (design.T * shares * fitted * (1 - fitted)) @ design + _LOGISTIC_RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
+        while gradient @ step >= 1e-14 and (tried := _log_loss(levels, weights - step))[0] > loss:
+            step /= 2
         if gradient @ step < 1e-14:
             break
-        while loss(weights - step) > loss(weights):
-            step /= 2
         weights -= step
+        loss, gradient, curvature = tried
     return weights
+
+
+def _log_loss(levels: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss at an intercept and a slope, with its gradient and its curvature."""
+    intercept, slope = weights.tolist()
+    fitted = levels.selectExpr("*", f"{intercept!r}d + {slope!r}d * x AS odds", "1 / (1 + exp(-odds)) AS p")
+    terms = [
+        "greatest(odds, 0) + log1p(exp(-abs(odds))) - rate * odds",
+        *(f"(p - rate) * pow(x, {power})" for power in range(2)),
+        *(f"p * (1 - p) * pow(x, {power})" for power in range(3)),
+    ]
+    sums = np.array(fitted.selectExpr(*(f"sum(share * ({term}))" for term in terms)).first())
+    curvature = np.array([sums[3:5], sums[4:6]]) + _LOGISTIC_RIDGE * np.eye(2)
+    return sums[0] + _LOGISTIC_RIDGE * weights @ weights / 2, sums[1:3] + _LOGISTIC_RIDGE * weights, curvature

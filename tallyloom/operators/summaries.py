@@ -67,7 +67,7 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName, skip_null_values: b
 
     A row with a null value still adds its weight, and so counts like 0, unless `skip_null_values`.
     """
-    value, weight = as_column(value), as_column(weight)
+    value, weight = as_column(value), as_column(weight).cast("double")
     counted = F.when(value.isNotNull(), weight) if skip_null_values else weight
     return F.try_divide(F.sum(weight * value), F.sum(counted))
 

@@ -33,9 +33,9 @@ def budget_fit(films: DataFrame) -> DataFrame:
 def genre_fit(films: DataFrame) -> DataFrame:
     """Per genre: how closely budget follows gross, by value and by rank, and the least-squares line."""
     ranks = {"gross": "gross_rank", "budget": "budget_rank"}
-    points = mean_ranks(films.select("genre", *ranks), ranks, by=["genre"]).selectExpr(
-        "genre", "stack(2, false, double(gross), double(budget), true, gross_rank, budget_rank) AS (of_ranks, x, y)"
-    )
+    # Doubled ranks are whole, so they can share columns with the amounts, which a double would round.
+    both = "stack(2, false, gross, budget, true, bigint(2 * gross_rank), bigint(2 * budget_rank)) AS (of_ranks, x, y)"
+    points = mean_ranks(films.select("genre", *ranks), ranks, by=["genre"]).selectExpr("genre", both)
     figures = [
         "max(n) AS n",
         f"max({CORRELATION}) FILTER (WHERE NOT of_ranks) AS pearson",

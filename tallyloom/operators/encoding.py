@@ -1,8 +1,9 @@
 """Replacing values by codes or ranks.
 
 All columns of a table share one dictionary, built in a single pass over the stacked columns. The
-dictionary is a distributed table, because a column can have as many values as rows. Each column is then
-joined to its part of it, which Spark broadcasts only where that part proves small.
+dictionary is a distributed table, because a column can have as many values as rows. The parts of it that are
+measured to be small are broadcast. All other columns are looked up together, so the number of shuffles does
+not grow with the number of columns.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import FLOATING_TYPES
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import attach, join_null_safe
 from tallyloom.operators.ordering import running_totals
+from tallyloom.scratch import store
+from tallyloom.session import broadcast_limit
 
 MISSING_CODE = -1
 
+# What an entry of a dictionary takes besides its key.
+_ENTRY_BYTES = 16
+
 
 def encode_sorted(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Number the values of each column from 0 in ascending order; by default of every text column."""
@@ -86,13 +92,43 @@ def substitute(
 
     The keys of `targets` are the columns that `dictionary` was built from, in the same order.
     """
-    result = df
-    for position, (name, target) in enumerate(targets.items()):
+    columns = list(targets)
+    large = _large_parts(dictionary, [*by, *value_slots(df, columns)])
+    result, together = df, large if len(large) > 1 else []
+    if together:
+        result = _look_up_stacked(df, dictionary.withColumn("_entry", F.expr(entry)), columns, together, by)
+    for position, name in enumerate(columns):
+        if position in together:
+            continue
         entries = dictionary.where(f"_column = {position}").selectExpr(
-            *map(quoted, by), f"{_slot(df, name)} AS {quoted(name)}", f"{entry} AS _entry"
+            *map(quoted, by), f"{_slot(df, name)} AS {quoted(name)}", f"{entry} AS _entry_{position}"
         )
-        result = attach(result, entries, [*by, name], keys_from=df).withColumn(target, F.col("_entry")).drop("_entry")
-    return result
+        if position in large:
+            result = attach(result, entries, [*by, name], keys_from=df)
+        else:
+            result = join_null_safe(result, F.broadcast(entries), [*by, name], "left")
+    found = {target: f"_entry_{position}" for position, target in enumerate(targets.values())}
+    return result.withColumns({target: F.col(name) for target, name in found.items()}).drop(*found.values())
+
+
+def _large_parts(dictionary: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The positions of the columns whose entries exceed what the session broadcasts."""
+    key_bytes = " + ".join(f"coalesce(octet_length(string({quoted(key)})), 0)" for key in keys)
+    sizes = dictionary.groupBy("_column").agg(F.expr(f"sum({_ENTRY_BYTES} + {key_bytes})")).collect()
+    return sorted(position for position, size in sizes if size > broadcast_limit(dictionary.sparkSession))
+
+
+def _look_up_stacked(
+    df: DataFrame, dictionary: DataFrame, columns: Sequence[str], positions: Sequence[int], by: Sequence[str]
+) -> DataFrame:
+    """Add `_entry_<position>` for some of `columns`. Their cells, without the nulls, are joined once and regrouped."""
+    # Storing the rows pins their numbers, also when a task has to be run again.
+    rows = store(df.withColumn("_row", F.monotonically_increasing_id()))
+    wanted, keys = F.col("_column").isin(*positions), ["_column", *by, *value_slots(df, columns)]
+    cells = stack_values(rows, columns, beside=["_row", *by]).where(wanted)
+    found = attach(cells, dictionary.where(wanted).select(*map(quoted, keys), "_entry"), keys, "inner")
+    entries = (F.expr(f"max(_entry) FILTER (WHERE _column = {position}) AS _entry_{position}") for position in positions)
+    return rows.join(found.groupBy("_row").agg(*entries), "_row", "left").drop("_row")
 
 
 def _encode(df: DataFrame, columns: Sequence[str], values: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -1,18 +1,21 @@
 """Positions and running totals in a sort order, without ever sorting a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column, quoted
-from tallyloom.operators.joins import attach, join_null_safe
+from tallyloom.operators.joins import attach, crowded_keys, join_null_safe
 from tallyloom.scratch import checkpoint, store
 
 # `monotonically_increasing_id` puts the partition number above a row counter of this many bits.
 _ROW_BITS = 33
 
+# The largest groups with more rows than this are kept out of plain windows.
+WINDOW_ROWS = 10_000
+
 
 def sort_rows(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Sort rows of which very many may tie. A plain sort would hand all rows of one value to one task."""
@@ -84,15 +87,23 @@ def running_sum(
     value.
     """
     keys = [*partition_by, *order_by]
-    steps = df.groupBy(*keys).agg(F.sum(value).alias("_step"))
-    return attach(df, running_totals(steps, {name: "_step"}, partition_by, order_by).drop("_step"), keys)
+
+    def by_steps(rows: DataFrame) -> DataFrame:
+        steps = rows.groupBy(*keys).agg(F.sum(value).alias("_step"))
+        return attach(rows, running_totals(steps, {name: "_step"}, partition_by, order_by).drop("_step"), keys)
+
+    total = F.sum(value).over(Window.partitionBy(*partition_by).orderBy(*order_by))
+    return _window_unless_crowded(df, partition_by, {name: total}, by_steps)
 
 
 def row_number(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName], name: str = "row_num"
 ) -> DataFrame:
     """Number each group's rows from 1. `order_by` must tell the rows of a group apart."""
-    return running_totals(df, {name: F.lit(1)}, partition_by, order_by)
+    number = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by)).cast("bigint")
+    return _window_unless_crowded(
+        df, partition_by, {name: number}, lambda rows: running_totals(rows, {name: F.lit(1)}, partition_by, order_by)
+    )
 
 
 def add_present(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -100,6 +111,18 @@ def add_present(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.coalesce(as_column(first) + as_column(second), first, second)
 
 
+def _window_unless_crowded(
+    df: DataFrame, partition_by: Sequence[str], windowed: dict[str, Column], spread: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add `windowed` to small groups, in one shuffle. Those counted as crowded get the same from `spread`."""
+    if not partition_by:
+        return spread(df)
+    crowded = crowded_keys(df, partition_by, WINDOW_ROWS)
+    if not crowded:
+        return df.withColumns(windowed)
+    return df.where(f"NOT {crowded}").withColumns(windowed).unionByName(spread(df.where(crowded)))
+
+
 def _carries(partial: DataFrame, terms: Sequence[str], partition_by: Sequence[str]) -> DataFrame | None:
     """What each range's first group has summed in earlier ranges, or None if no group spans two.
 
@@ -107,6 +130,10 @@ def _carries(partial: DataFrame, terms: Sequence[str], partition_by: Sequence[st
     """
     if partial.where("_range > 0").isEmpty():
         return None
+    if partition_by:
+        # Only a range's last group can go on, so no other is summed again.
+        lasts = partial.groupBy("_range").agg(F.max(F.struct(*partition_by)).alias("_last")).select("_last.*")
+        partial = join_null_safe(partial, F.broadcast(lasts), partition_by, "semi")
     earlier = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = partial.groupBy("_range", *partition_by).agg(*(F.sum(term).alias(term) for term in terms))
     carried = subtotals.withColumns({term: F.sum(term).over(earlier) for term in terms})

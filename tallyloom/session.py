@@ -1,5 +1,6 @@
 """Starting a Spark session that suits these jobs, and keeping it busy. No result depends on its settings."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -42,6 +43,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgt]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgt".index(unit)
+
+
 def splits_hot_keys(spark: SparkSession) -> bool:
     """Whether adaptive execution can see a hot key in a join, and will split it."""
     setting = spark.conf.get

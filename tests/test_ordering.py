@@ -13,8 +13,9 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture
-def events(spark):
-    """One hot group, a null group, tied and null days, and a long run of null amounts."""
+def events(spark, monkeypatch):
+    """One hot group and a null group, which count as crowded, tied and null days, and a long run of null amounts."""
+    monkeypatch.setattr("tallyloom.operators.ordering.WINDOW_ROWS", 100)
     chance = random.Random(1)
     rows = []
     for row_id in chance.sample(range(10**12), 600):

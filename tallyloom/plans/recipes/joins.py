@@ -13,24 +13,26 @@ from tallyloom.sources.tables import read_table
 def grades_with_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grade beside each appointment of the instructor who gave it."""
     records = Records.from_parquet(spark, data_dir)
-    return records["grades"].join(records["faculty"].select("fid", "last_name", "dept"), "fid")
+    grades = records["grades"].select("fid", "term_id", "course", "sid", "grade")
+    return match(grades, records["faculty"].select("fid", "last_name", "dept"), ["fid"])
 
 
 def deaths_beside_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw daily deaths and doses of every location and date that both feeds report."""
     deaths = read_table(spark, data_dir, "epi_deaths").select(*PLACE_AND_DATE, "new_deaths")
-    return deaths.join(read_table(spark, data_dir, "epi_vaccinations").drop("loaded_at"), PLACE_AND_DATE)
+    return match(deaths, read_table(spark, data_dir, "epi_vaccinations").drop("loaded_at"), PLACE_AND_DATE)
 
 
 def resales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later sale of a parcel beside the parcel's first.
 
-    One side of the self-join is reduced to a row per parcel, so a busy parcel yields no flood of pairs.
+    The first is the one with the earliest date, then the lowest id; a sale without a date comes after all
+    dated ones. One side of the self-join is reduced to a row per parcel, so a busy parcel yields no flood of pairs.
     """
-    sales = read_table(spark, data_dir, "housing").select("parcel_id", "unique_id", "sale_price")
-    firsts = sales.groupBy("parcel_id").agg(
-        F.min("unique_id").alias("first_id"), F.min_by("sale_price", "unique_id").alias("first_price")
-    )
+    sales = read_table(spark, data_dir, "housing").select("parcel_id", "unique_id", "sale_date", "sale_price")
+    earliest = F.min(F.struct(F.isnull("sale_date"), "sale_date", "unique_id", "sale_price")).alias("sale")
+    described = ["sale.unique_id AS first_id", "sale.sale_date AS first_date", "sale.sale_price AS first_price"]
+    firsts = sales.groupBy("parcel_id").agg(earliest).selectExpr("parcel_id", *described)
     return match(sales, firsts, ["parcel_id"]).where("unique_id != first_id")
 
 
@@ -49,5 +51,6 @@ def admissions_without_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_term_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades from each student's acceptance term, with the student's major and the course's department."""
     records = Records.from_parquet(spark, data_dir)
-    first_grades = records["grades"].join(records["accepted"], "sid").where("term_id = acc_term_id")
-    return first_grades.join(records["courses"], "course").select("sid", "term_id", "major", "course", "dept", "grade")
+    admissions = records["accepted"].withColumnRenamed("acc_term_id", "term_id")
+    first_grades = match(match(records["grades"], admissions, ["sid", "term_id"]), records["courses"], ["course"])
+    return first_grades.select("sid", "term_id", "major", "course", "dept", "grade")

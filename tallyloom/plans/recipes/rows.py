@@ -49,7 +49,7 @@ def complete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def cases_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with the sum of its location's daily cases so far, as a check on the reported total."""
     deaths = read_table(spark, data_dir, "epi_deaths")
-    daily = deaths.select(*PLACE_AND_DATE, finite("new_cases").alias("new_cases"))
+    daily = deaths.select(*PLACE_AND_DATE, *(finite(name).alias(name) for name in ("new_cases", "total_cases")))
     return running_sum(daily, "new_cases", ["location_name"], ["report_date"], "cases_to_date")
 
 

@@ -59,7 +59,8 @@ COMPLETE_SALES = "SELECT * FROM housing WHERE COLUMNS(*) IS NOT NULL"
 
 CASES_TO_DATE = f"""
 SELECT *, sum(new_cases) OVER (PARTITION BY location_name ORDER BY report_date NULLS FIRST) AS cases_to_date
-FROM (SELECT location_name, report_date, {finite("new_cases")} AS new_cases FROM epi_deaths)
+FROM (SELECT location_name, report_date, {finite("new_cases")} AS new_cases, {finite("total_cases")} AS total_cases
+      FROM epi_deaths)
 """
 
 NUMBERED_PARCEL_SALES = """
@@ -96,10 +97,10 @@ FROM epi_deaths JOIN epi_vaccinations USING (location_name, report_date)
 """
 
 RESALES = """
-SELECT parcel_id, unique_id, sale_price, first_value(unique_id) OVER parcel AS first_id,
-       first_value(sale_price) OVER parcel AS first_price
+SELECT parcel_id, unique_id, sale_date, sale_price, first_value(unique_id) OVER parcel AS first_id,
+       first_value(sale_date) OVER parcel AS first_date, first_value(sale_price) OVER parcel AS first_price
 FROM housing WHERE parcel_id IS NOT NULL
-WINDOW parcel AS (PARTITION BY parcel_id ORDER BY unique_id)
+WINDOW parcel AS (PARTITION BY parcel_id ORDER BY sale_date NULLS LAST, unique_id)
 QUALIFY unique_id <> first_id
 """
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tallyloom.functions.columns import quoted
-from tallyloom.operators.joins import match
+from tallyloom.operators.joins import attach, match
+from tallyloom.scratch import store
 from tallyloom.session import shuffle_partitions
 
 FLOATING_TYPES = (DoubleType, FloatType)
 
-# How many ways the rows of one key are split in a join with their peers: one per bit of a bigint.
-_SALTS = 64
+# A key's gaps and peers are paired in tiles of about this many rows of each.
+_TILE_ROWS = 512
 
 
 def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -56,48 +57,41 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.where(" AND ".join(conditions))
 
 
-def fill_from_peers(df: DataFrame, column: str, key: str, row_id: str) -> DataFrame:
+def fill_from_peers(df: DataFrame, column: str, key: str, *, once: bool = False) -> DataFrame:
     """Fill each null in `column` with the smallest value among the rows of the same non-null `key`.
 
-    Only rows with a gap are shuffled, salted by `row_id` so that a hot key spreads out. A key's donor is
-    sent to just those salts under which the key has a gap.
+    Only the rows with a gap are joined. With `once`, they are stored, for a result that is read several times.
     """
     missing = F.col(column).isNull()
-    donors = _with_salts(df, key, F.when(missing, _salt(row_id)), F.min(column).alias("_donor"))
-    gaps = df.where(missing).withColumn("_salt", _salt(row_id)).join(donors, [key, "_salt"], "left")
-    return df.where(~missing).unionByName(gaps.withColumn(column, F.col("_donor")).drop("_salt", "_donor"))
+    # Aggregating text needs a sort, which is quicker when a hash leads the key.
+    known = df.where(~missing & F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_hash"), key)
+    donors = known.agg(F.min(column).alias("_donor")).drop("_hash")
+    gaps = attach(df.where(missing), donors, [key]).withColumn(column, F.col("_donor")).drop("_donor")
+    return df.where(~missing).unionByName(store(gaps) if once else gaps)
 
 
 def peers_of_gaps(df: DataFrame, column: str, key: str, row_id: str) -> DataFrame:
     """List each row whose `column` is null beside every other row of the same non-null `key`.
 
     Returns `key`, `row_id`, `peer_id` and `peer_value`. The list has gaps times peers rows per key, so it
-    is for review only; `fill_from_peers` does not need it. A key's peers are salted over many tasks.
+    is for review only; `fill_from_peers` does not need it. Both sides of a key are cut into blocks by their
+    counted size, so the larger a key, the more tasks share its pairs.
     """
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_salt", _salt(row_id))
     missing = F.col(column).isNull()
-    salts = _with_salts(keyed, key, F.col("_salt"), F.bool_or(missing).alias("_has_gap")).where("_has_gap")
-    gaps = match(keyed.where(missing).select(key, row_id), salts, [key])
-    peers = keyed.select(key, "_salt", F.col(row_id).alias("peer_id"), F.col(column).alias("peer_value"))
-    # An explicit count keeps adaptive execution from merging partitions whose output dwarfs their input.
-    tasks = shuffle_partitions(df.sparkSession)
-    pairs = peers.repartition(tasks, key, "_salt").join(gaps.hint("merge"), [key, "_salt"])
-    return pairs.where(F.col(row_id) != F.col("peer_id")).select(key, row_id, "peer_id", "peer_value")
-
+    blocks = {"_gap": F.count_if(missing), "_peer": F.count("*")}
+    sizes = df.groupBy(key).agg(*(F.ceil(count / _TILE_ROWS).alias(f"{side}s") for side, count in blocks.items()))
+    rows = store(match(df.select(key, row_id, column), sizes.where("_gaps > 0"), [key]))
 
-def _salt(row_id: str) -> Column:
-    return F.pmod(F.hash(row_id), F.lit(_SALTS))
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(row_id), F.col(f"{own}s")).alias(own)
+        return side.select("*", own_block, F.expr(f"explode(sequence(0L, {other}s - 1)) AS {other}"))
 
-
-def _with_salts(df: DataFrame, key: str, salt: Column, aggregate: Column) -> DataFrame:
-    """`aggregate` per non-null key, repeated for each `_salt` that occurs among the key's rows."""
-    salted = df.where(F.col(key).isNotNull()).withColumn("_salt", salt)
-    # Aggregating text needs a sort, which is quicker when a hash leads the key.
-    per_key = salted.groupBy(F.xxhash64(key).alias("_hash"), key).agg(
-        aggregate, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
-    )
-    each_salt = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1))")
-    return per_key.where("_salts IS NOT NULL").withColumn("_salt", each_salt).drop("_hash", "_salts")
+    tile = [key, *blocks]
+    gaps = tiled(rows.where(missing), "_gap", "_peer").select(*tile, row_id)
+    peers = tiled(rows, "_peer", "_gap").select(*tile, F.col(row_id).alias("peer_id"), F.col(column).alias("peer_value"))
+    # An explicit count keeps adaptive execution from merging partitions whose output dwarfs their input.
+    pairs = peers.repartition(shuffle_partitions(df.sparkSession), *tile).join(gaps.hint("merge"), tile)
+    return pairs.where(F.col(row_id) != F.col("peer_id")).select(key, row_id, "peer_id", "peer_value")
 
 
 def _require_columns(df: DataFrame, names: Sequence[str]) -> None:

@@ -12,6 +12,7 @@ def reachable(df: DataFrame, source: str, target: str) -> DataFrame:
 
     Each pass doubles the depth covered, so chains of depth d take about log2(d) passes. A shortest path
     beyond the depth covered starts with a shortest path of exactly that depth, so only those are extended.
+    A pass stores just the pairs that it finds first.
     """
     links = df.select(F.col(source).alias("start"), F.col(target).alias("end")).dropna().distinct()
     paths = store(links.withColumn("n_links", F.lit(1).cast("bigint")))
@@ -19,6 +20,7 @@ def reachable(df: DataFrame, source: str, target: str) -> DataFrame:
     while not (frontier := paths.where(F.col("n_links") == depth)).isEmpty():
         onward = paths.selectExpr("start AS via", "end", f"n_links + {depth} AS n_links")
         longer = match(frontier.selectExpr("start", "end AS via"), onward, ["via"]).drop("via")
-        paths = store(paths.unionByName(longer).groupBy("start", "end").agg(F.min("n_links").alias("n_links")))
+        shortest = longer.groupBy("start", "end").agg(F.min("n_links").alias("n_links"))
+        paths = paths.unionByName(store(shortest.join(paths, ["start", "end"], "left_anti")))
         depth *= 2
     return paths.toDF(source, target, "n_links")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
+from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import row_number
-from tallyloom.scratch import checkpoint
+from tallyloom.scratch import checkpoint, store
 
 
 def first_entries(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -24,14 +25,20 @@ def distinct_rows(df: DataFrame, row_id: str) -> DataFrame:
 def mark_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Add `is_duplicate`, false only on each key's first row, and on that row `n_entries`.
 
-    The marks travel back by `row_id` instead of by key, so a huge group of copies causes no skew.
+    Only the keys that occur more than once, usually few, are joined back.
     """
-    firsts = first_entries(df, keys, row_id).select(row_id, "n_entries")
-    return df.join(firsts, row_id, "left").withColumn("is_duplicate", F.col("n_entries").isNull())
+    repeated = store(first_entries(df, keys, row_id).where("n_entries > 1").withColumnRenamed(row_id, "_first"))
+    is_duplicate = F.coalesce(F.col(row_id) != F.col("_first"), F.lit(False))
+    marks = {"n_entries": F.when(~is_duplicate, F.coalesce("n_entries", F.lit(1))), "is_duplicate": is_duplicate}
+    return attach(df, repeated, keys).withColumns(marks).drop("_first")
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Every row but the first of each key, with `row_num`, its position among the key's rows."""
-    # Usually few rows are left. The checkpoint spares the join a rerun when their ranges are chosen.
-    later = checkpoint(df.join(first_entries(df, keys, row_id).select(row_id), row_id, "left_anti"))
-    return row_number(later, keys, [row_id]).withColumn("row_num", F.col("row_num") + 1)
+    """Every row but the first of each key, with `row_num`, its position among the key's rows.
+
+    Only hashes of the keys are counted. The rows whose hash repeats, usually few, are then compared exactly.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*map(quoted, keys)))
+    repeated = store(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    suspects = checkpoint(attach(hashed, repeated, ["_hash"], "semi").drop("_hash"))
+    return row_number(suspects, keys, [row_id]).where("row_num > 1")

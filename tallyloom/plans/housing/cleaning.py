@@ -34,9 +34,9 @@ def standardise_dates(sales: DataFrame) -> DataFrame:
     return update_columns(with_sale_day(sales), {"sale_date": F.col("sale_date_converted")})
 
 
-def fill_addresses(sales: DataFrame) -> DataFrame:
-    """Give each sale without an address the smallest one recorded for its parcel."""
-    return fill_from_peers(sales, "property_address", key="parcel_id", row_id="unique_id")
+def fill_addresses(sales: DataFrame, once: bool = False) -> DataFrame:
+    """Give each sale without an address the smallest one recorded for its parcel; `once` stores those sales."""
+    return fill_from_peers(sales, "property_address", key="parcel_id", once=once)
 
 
 def split_property_address(sales: DataFrame, trim: bool = False) -> DataFrame:
@@ -60,14 +60,18 @@ def recode_vacancy(sales: DataFrame) -> DataFrame:
     return update_columns(sales, {"sold_as_vacant": recode("sold_as_vacant", VACANCY_FLAGS)})
 
 
-def comparable(sales: DataFrame) -> DataFrame:
-    """The sales with every column of `SALE_KEY` ready for comparison."""
-    return with_sale_day(fill_addresses(sales))
+def comparable(sales: DataFrame, once: bool = False) -> DataFrame:
+    """The sales with every column of `SALE_KEY` ready for comparison. Ask for `once` to read them repeatedly."""
+    return with_sale_day(fill_addresses(sales, once))
 
 
 def clean(sales: DataFrame, deduplicate: bool = False) -> DataFrame:
     """All steps together. Repeated entries of a sale stay unless `deduplicate`."""
-    sales = comparable(sales)
+    return finish(comparable(sales, once=deduplicate), deduplicate)
+
+
+def finish(sales: DataFrame, deduplicate: bool = False) -> DataFrame:
+    """The steps that follow `comparable`."""
     if deduplicate:
         sales = mark_duplicates(sales, SALE_KEY, "unique_id").where("NOT is_duplicate").select(*sales.columns)
     return drop_columns(recode_vacancy(split_owner_address(split_property_address(sales))), RAW_COLUMNS)

@@ -15,11 +15,12 @@ def run_cleaning(spark: SparkSession, table: str, output_dir: str, deduplicate:
     Returns the stored cleaned table.
     """
     sales = scan_table(spark, table)
+    filled = cleaning.comparable(sales, once=True)
     with OutputFolder(spark, output_dir).replacing() as draft:
         stored = draft.write_all(
             {
-                "duplicates": lambda: reports.duplicates(sales),
-                "cleaned": lambda: cleaning.clean(sales, deduplicate),
+                "duplicates": lambda: reports.duplicates(filled),
+                "cleaned": lambda: cleaning.finish(filled, deduplicate),
                 "vacancy_counts": lambda: reports.vacancy_counts(sales),
             }
         )
@@ -31,7 +32,7 @@ def remove_duplicates(sales: DataFrame, output_dir: str) -> DataFrame:
 
     The first entry of each sale is kept, with `n_entries`, the number of times it was entered.
     """
-    marked = mark_duplicates(cleaning.comparable(sales), cleaning.SALE_KEY, "unique_id")
+    marked = mark_duplicates(cleaning.comparable(sales, once=True), cleaning.SALE_KEY, "unique_id")
     entries = marked.select(*sales.columns, "n_entries")
     with OutputFolder(sales.sparkSession, output_dir).replacing() as draft:
         stored = draft.write_split(entries, F.col("n_entries").isNotNull(), "kept", "removed")

@@ -59,7 +59,7 @@ def recode_vacancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each sale after its first."""
-    return reports.duplicates(_sales(spark, data_dir))
+    return reports.duplicates(cleaning.comparable(_sales(spark, data_dir), once=True))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

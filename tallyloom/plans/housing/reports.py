@@ -24,9 +24,9 @@ def address_candidates(sales: DataFrame) -> DataFrame:
     return pairs.selectExpr("unique_id", "peer_id AS peer_unique_id", "parcel_id", "peer_value AS filled_address")
 
 
-def duplicates(sales: DataFrame) -> DataFrame:
+def duplicates(comparable_sales: DataFrame) -> DataFrame:
     """All entries of a sale after its first, by address."""
-    entries = comparable(sales).select("unique_id", *SALE_KEY)
+    entries = comparable_sales.select("unique_id", *SALE_KEY)
     return find_duplicates(entries, SALE_KEY, "unique_id").orderBy("property_address", "unique_id")
 
 

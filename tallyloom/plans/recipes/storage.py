@@ -77,7 +77,7 @@ def sales_with_tidy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def filled_tax_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's tax district, taken from another sale of the parcel where it is missing."""
     sales = read_table(spark, data_dir, "housing").select("unique_id", "parcel_id", "tax_district")
-    return fill_from_peers(sales, "tax_district", key="parcel_id", row_id="unique_id")
+    return fill_from_peers(sales, "tax_district", key="parcel_id")
 
 
 def sales_without_owners(spark: SparkSession, data_dir: str) -> DataFrame:

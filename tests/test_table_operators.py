@@ -37,9 +37,9 @@ def test_drop_incomplete_keeps_zero_and_empty_text(spark):
 
 
 def test_fill_takes_the_smallest_peer_value_and_never_pools_null_keys(parcels):
-    once = cleaning.fill_from_peers(parcels, "address", "parcel", "id")
+    once = cleaning.fill_from_peers(parcels, "address", "parcel")
     assert [row.address for row in once.orderBy("id").collect()] == ["A", "B", "A", None, "C", None]
-    assert_same_rows(cleaning.fill_from_peers(once, "address", "parcel", "id"), once)
+    assert_same_rows(cleaning.fill_from_peers(once, "address", "parcel", once=True), once)
 
 
 def test_peers_of_gaps(parcels):

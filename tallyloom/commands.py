@@ -16,7 +16,6 @@ from tallyloom.plans.university.loading import load_deliveries, with_dataset
 from tallyloom.plans.university.teaching import DEFAULT_TERM
 from tallyloom.sources.catalog import attach_folder, scan_table
 from tallyloom.sources.delimited import read_lines
-from tallyloom.sources.partitioned import DEFAULT_BUCKETS
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import read_parquet
 from tallyloom.streaming.epidemic import ContinentDaily, LatestCoverage
@@ -68,9 +67,9 @@ def housing(
     return run_cleaning(spark, table or f"{attach_folder(spark, data, ['housing'])}.housing", output, deduplicate)
 
 
-def merge_sales(spark: SparkSession, *, load: str, output: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge the sales in the Parquet files LOAD into a cleaned table of BUCKETS partitions."""
-    table = CleanedSales(spark, output, buckets)
+def merge_sales(spark: SparkSession, *, load: str, output: str) -> DataFrame:
+    """Merge the sales in the Parquet files LOAD into the cleaned table."""
+    table = CleanedSales(spark, output)
     table.merge(read_parquet(spark, load, "housing"))
     return table.read()
 
@@ -102,11 +101,9 @@ def follow_continents(spark: SparkSession, *, deaths: str, output: str) -> DataF
     return table.read()
 
 
-def follow_coverage(
-    spark: SparkSession, *, deaths: str, vaccinations: str, output: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def follow_coverage(spark: SparkSession, *, deaths: str, vaccinations: str, output: str) -> DataFrame:
     """Bring each country's latest coverage up to date with the files in the folders DEATHS and VACCINATIONS."""
-    table = LatestCoverage(spark, output, buckets)
+    table = LatestCoverage(spark, output)
     catch_up(table.follow(read_feed(spark, deaths, "epi_deaths"), read_feed(spark, vaccinations, "epi_vaccinations")))
     return table.read()
 
@@ -118,11 +115,9 @@ def follow_sales(spark: SparkSession, *, sales: str, output: str) -> DataFrame:
     return table.read()
 
 
-def follow_grades(
-    spark: SparkSession, *, grades: str, courses: str, output: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def follow_grades(spark: SparkSession, *, grades: str, courses: str, output: str) -> DataFrame:
     """Bring every GPA up to date with the files in the folder GRADES, against the Parquet table COURSES."""
-    table = StudentGpas(spark, output, buckets)
+    table = StudentGpas(spark, output)
     catch_up(table.follow(read_feed(spark, grades, "grades"), read_parquet(spark, courses, "courses")))
     return table.read()
 

@@ -10,7 +10,7 @@ from tallyloom.operators.summaries import count_conditions
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE
 from tallyloom.scratch import store
 from tallyloom.session import side_by_side
-from tallyloom.sources.partitioned import PartitionedTable, by_month
+from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.releases import Draft, OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 
@@ -70,9 +70,9 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
     return winners.select(*PLACE_AND_DATE, "winner.*").select(*reports.columns)
 
 
-def reports_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """The table that `merge_load` maintains, partitioned by month of report."""
-    return PartitionedTable(spark, f"{output_dir}/reports", SCHEMAS["epi_deaths"], by_month("report_date"))
+def reports_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The table that `merge_load` maintains."""
+    return MergedTable(spark, f"{output_dir}/reports", SCHEMAS["epi_deaths"], latest_revisions)
 
 
 def keyless_rows(spark: SparkSession, output_dir: str, load_name: str) -> OutputFolder:
@@ -81,7 +81,7 @@ def keyless_rows(spark: SparkSession, output_dir: str, load_name: str) -> Output
 
 
 def merge_load(load: DataFrame, load_name: str, output_dir: str) -> None:
-    """Merge one load of the deaths feed into the table, rewriting only the months that it reports on.
+    """Merge one load of the deaths feed into the table, writing only the reports that it holds.
 
     Loads may come in any order, and merging one again under the same name changes nothing.
     """
@@ -89,4 +89,4 @@ def merge_load(load: DataFrame, load_name: str, output_dir: str) -> None:
     with keyless_rows(spark, output_dir, load_name).replacing() as draft:
         draft.write("rows", load.where(f"NOT ({_HAS_KEY})"))
     keyed = map_columns(load.where(_HAS_KEY), finite, FLOATING_TYPES)
-    reports_table(spark, output_dir).merge(keyed, latest_revisions)
+    reports_table(spark, output_dir).merge(keyed)

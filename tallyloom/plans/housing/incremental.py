@@ -8,32 +8,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.duplicates import mark_duplicates
-from tallyloom.operators.joins import attach, stack
+from tallyloom.operators.joins import attach
 from tallyloom.plans.housing.cleaning import SALE_KEY, fill_addresses, recode_vacancy, with_sale_day
 from tallyloom.scratch import store
-from tallyloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
+from tallyloom.sources.merged import MergedTable
 
 # `had_address` tells a recorded address from a borrowed one, which a later sale may still replace.
 _SCHEMA = (
     "unique_id bigint, parcel_id string, property_address string, sale_date_converted date, sale_price bigint, "
-    "legal_reference string, sold_as_vacant string, is_duplicate boolean, had_address boolean"
+    "legal_reference string, sold_as_vacant string, is_duplicate boolean, had_address boolean, revision bigint"
 )
 _ENTRY_COLUMNS = ["unique_id", *SALE_KEY, "sold_as_vacant"]
 
 
 class CleanedSales:
-    """The stored table. `buckets` is fixed for its lifetime; more of them make a small merge cheaper."""
+    """The stored table. A merge writes only the rows of the parcels that it cleans again."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = PartitionedTable(spark, path, _SCHEMA, by_hash(_circle(), buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergedTable(spark, path, _SCHEMA, _latest_revisions)
 
     def read(self) -> DataFrame:
         """One row per entry, with its filled address, day, spelt-out flag and `is_duplicate`."""
-        return self._table.read().drop("had_address")
+        return self._table.read().drop("had_address", "revision")
 
     def rebuild(self, sales: DataFrame) -> None:
         """Replace the table by the cleaned `sales`."""
-        self._table.replace(_cleaned(_entries(sales)))
+        self._table.replace(_cleaned(_entries(sales), revision=0))
 
     def merge(self, sales: DataFrame) -> None:
         """Insert newly recorded `sales` and revise the rows they affect.
@@ -41,14 +41,12 @@ class CleanedSales:
         Merging the same sales again changes nothing. An id must not come back with different content.
         """
         arrivals = _entries(sales)
-        buckets = self._table.partitions_of(arrivals)
-        circles = arrivals.select(_circle().alias("circle"), F.lit(True).alias("affected")).distinct()
-        stored = attach(self._table.read(buckets).withColumn("circle", _circle()), circles, ["circle"])
+        circles = store(arrivals.select(_circle().alias("circle")).distinct())
+        affected = attach(self._table.versions().withColumn("circle", _circle()), circles, ["circle"], "semi")
         recorded_address = F.when(F.col("had_address"), F.col("property_address"))
-        reopened = stored.where("affected").withColumn("property_address", recorded_address)
+        reopened = _latest_revisions(affected).withColumn("property_address", recorded_address)
         earlier = reopened.select(*_ENTRY_COLUMNS).join(arrivals, "unique_id", "left_anti")
-        revised = _cleaned(store(earlier.unionByName(arrivals)))
-        self._table.replace(stack([stored.where("affected IS NULL"), revised]), buckets)
+        self._table.merge(_cleaned(store(earlier.unionByName(arrivals)), revision=self._table.changes() + 1))
 
 
 def _circle() -> Column:
@@ -63,6 +61,10 @@ def _entries(sales: DataFrame) -> DataFrame:
     return recode_vacancy(with_sale_day(sales)).select(*_ENTRY_COLUMNS)
 
 
-def _cleaned(entries: DataFrame) -> DataFrame:
-    noted = entries.withColumn("had_address", F.col("property_address").isNotNull())
-    return mark_duplicates(fill_addresses(noted), SALE_KEY, "unique_id")
+def _cleaned(entries: DataFrame, revision: int) -> DataFrame:
+    noted = entries.withColumns({"had_address": F.col("property_address").isNotNull(), "revision": F.lit(revision)})
+    return mark_duplicates(fill_addresses(noted, once=True), SALE_KEY, "unique_id")
+
+
+def _latest_revisions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("unique_id").agg(F.max_by(F.struct("*"), "revision").alias("row")).select("row.*")

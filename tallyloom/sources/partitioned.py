@@ -1,21 +1,17 @@
 """A Parquet table that is kept up to date by rewriting only the partitions that change."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.columns import ColumnOrName
 from tallyloom.functions.dates import month_number
 from tallyloom.scratch import unique_name
 from tallyloom.sources.files import Folder
 from tallyloom.sources.releases import RUN, OutputFolder, Release
 
-# Choose more buckets for a large table; a small change then rewrites less of it.
-DEFAULT_BUCKETS = 8
-
 
 class Partitioning(NamedTuple):
     """A name for the partition folders, and each row's partition: a non-null number from a small range."""
@@ -29,16 +25,6 @@ def by_month(moment: str) -> Partitioning:
     return Partitioning("month", F.zeroifnull(month_number(moment)))
 
 
-def by_year(moment: str) -> Partitioning:
-    """A partition per calendar year, and partition 0 for null."""
-    return Partitioning("year", F.zeroifnull(F.year(moment)))
-
-
-def by_hash(key: ColumnOrName, buckets: int) -> Partitioning:
-    """Evenly filled partitions, for a table without natural ones."""
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
-
-
 class PartitionedTable:
     """A table in an `OutputFolder`, with one part per partition; every change is one release."""
 
@@ -56,10 +42,6 @@ class PartitionedTable:
         """The partitions that hold rows."""
         return sorted(map(self._number, self.output.latest().parts))
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that `rows` belong to."""
-        return [number for (number,) in rows.select(self._partitioning.number).distinct().collect()]
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Later changes do not affect the result."""
         parts = self.output.latest().parts
@@ -78,16 +60,6 @@ class PartitionedTable:
             raise ValueError(f"Rows fall into partitions {sorted(strays)}, which are not being replaced")
         self.output.publish(Release(before.number + 1, kept | written))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
-    ) -> None:
-        """Add `rows` and let `combine` reduce them together with the stored rows of their partitions.
-
-        Naming `partitions` that cover the rows saves the pass that finds them.
-        """
-        touched = self.partitions_of(rows) if partitions is None else partitions
-        self.replace(combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), touched)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         column, number = self._partitioning
         run = unique_name(RUN)

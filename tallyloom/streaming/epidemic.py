@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyloom.functions.dates import day_of
+from tallyloom.functions.dates import day_of, wall_clock
 from tallyloom.functions.numbers import finite, parse_whole, percent
 from tallyloom.operators.joins import stack
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
-from tallyloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash, by_month
+from tallyloom.scratch import store
 from tallyloom.streaming.folding import FoldedTable
 
 # Counts are summed in a type that cannot overflow, so that the order of arrival never matters.
@@ -16,7 +16,7 @@ _WIDE = "decimal(38,0)"
 
 
 class ContinentDaily:
-    """Cases, deaths and death percentage per continent and day, partitioned by month."""
+    """Cases, deaths and death percentage per continent and day."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
@@ -25,7 +25,9 @@ class ContinentDaily:
         )
         new_deaths = F.col("deaths").try_cast("bigint")
         self._days = FoldedTable(
-            PartitionedTable(spark, path, schema, by_month("report_day")),
+            spark,
+            path,
+            schema,
             keys=["continent", "report_day"],
             aggregates={"n_reports": "sum", "new_cases": "sum", "deaths": "sum"},
             derived={"new_deaths": new_deaths, "death_pct": percent(new_deaths, "new_cases")},
@@ -56,9 +58,9 @@ class LatestCoverage:
     a tally per location and timestamp is kept: the pairs there add up to reports times doses.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self._tallies = _tally_table(spark, f"{path}/tallies")
-        self._locations = _location_table(spark, f"{path}/locations", buckets)
+        self._locations = _location_table(spark, f"{path}/locations")
 
     def follow(self, deaths: DataFrame, vaccinations: DataFrame) -> DataStreamWriter:
         """A writer that keeps the table current from streams of the two feeds."""
@@ -68,7 +70,7 @@ class LatestCoverage:
         doses = vaccinations.select(
             *PLACE_AND_DATE, F.lit(1).alias("n_dose_rows"), parse_whole("new_vaccinations").alias("doses")
         )
-        arrivals = stack([reports, doses]).dropna(subset=PLACE_AND_DATE).withColumn("arrived", F.lit(True))
+        arrivals = stack([reports, doses]).dropna(subset=PLACE_AND_DATE)
         return self._tallies.follow(arrivals, self._fold)
 
     def read(self) -> DataFrame:
@@ -76,49 +78,48 @@ class LatestCoverage:
         return self._locations.table.read().drop("latest", "doses")
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
-        """Update the tallies and pass their gains on. Those are read from storage, so a stop between is safe."""
-        months = self._tallies.table.partitions_of(batch)
-        self._tallies.fold(batch, batch_id, months)
-        paired = self._tallies.table.read(months).where("touched AND n_reports > 0 AND n_dose_rows > 0")
-        gains = paired.selectExpr("location_name", "struct(report_date, population) AS latest", "gain AS doses")
-        self._locations.fold(gains, batch_id)
+        """The tallies change last, so after a stop in between the gains are not needed again."""
+        arrivals = store(self._tallies.table.combine(batch))
+        if self._locations.lacks(batch_id):
+            self._locations.fold(_gains(self._tallies.table.versions(), arrivals), batch_id)
+        self._tallies.fold(arrivals, batch_id)
+
+
+def _gains(tallies: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What the pairs of each location and timestamp gain when `arrivals` join the `tallies`."""
+    earliest = arrivals.agg(F.min("report_date")).first()[0]
+    recent = tallies.where(F.col("report_date") >= wall_clock(earliest)) if earliest else tallies.limit(0)
+    touched = recent.join(arrivals, PLACE_AND_DATE, "semi").withColumn("stored", F.lit(True))
+    before = "sum(n_reports) FILTER (WHERE stored) * sum(doses) FILTER (WHERE stored)"
+    figures = [
+        "sum(n_reports) > 0 AND sum(n_dose_rows) > 0 AS paired",
+        "max(population) AS population",
+        f"sum(n_reports) * sum(doses) - coalesce({before}, 0) AS doses",
+    ]
+    gains = stack([touched, arrivals]).groupBy(*PLACE_AND_DATE).agg(*map(F.expr, figures)).where("paired")
+    return gains.selectExpr("location_name", "struct(report_date, population) AS latest", "doses")
 
 
 def _tally_table(spark: SparkSession, path: str) -> FoldedTable:
-    """Per location and timestamp: both feeds so far, whether the last batch `touched` them, and its `gain`."""
+    """Both feeds so far, per location and timestamp."""
     schema = (
         "location_name string, report_date timestamp_ntz, n_reports bigint, population double, n_dose_rows bigint, "
-        f"doses {_WIDE}, paired_doses {_WIDE}, gain {_WIDE}, touched boolean"
-    )
-    paired_doses = F.col("n_reports") * F.col("doses")
-    return FoldedTable(
-        PartitionedTable(spark, path, schema, by_month("report_date")),
-        keys=PLACE_AND_DATE,
-        aggregates={
-            "n_reports": "sum",
-            "population": "max",
-            "n_dose_rows": "sum",
-            "doses": "sum",
-            # Only the stored row has `paired_doses`, and only the batch's rows have `arrived`.
-            "paired_doses": "max",
-            "arrived": "max",
-        },
-        derived={
-            "paired_doses": paired_doses,
-            "gain": paired_doses - F.zeroifnull("paired_doses"),
-            "touched": F.col("arrived"),
-        },
+        f"doses {_WIDE}"
     )
+    aggregates = {"n_reports": "sum", "population": "max", "n_dose_rows": "sum", "doses": "sum"}
+    return FoldedTable(spark, path, schema, PLACE_AND_DATE, aggregates)
 
 
-def _location_table(spark: SparkSession, path: str, buckets: int) -> FoldedTable:
+def _location_table(spark: SparkSession, path: str) -> FoldedTable:
     schema = (
         "location_name string, last_date timestamp_ntz, population double, total_vaccinations bigint, "
         f"vaccinated_pct double, latest struct<report_date: timestamp_ntz, population: double>, doses {_WIDE}"
     )
     total = F.col("doses").try_cast("bigint")
     return FoldedTable(
-        PartitionedTable(spark, path, schema, by_hash("location_name", buckets)),
+        spark,
+        path,
+        schema,
         keys=["location_name"],
         aggregates={"latest": "max", "doses": "sum"},
         derived={

@@ -1,8 +1,8 @@
 """Folding a stream into a stored table, exactly once.
 
 Rows may be any amount late, so no watermark could ever release state, and Spark's state store would grow
-without bound on the executors. The stored table holds the state instead: each batch is aggregated together
-with the partitions that it touches.
+without bound on the executors. The stored table holds the state instead: each batch adds the aggregates of
+its own keys to it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyloom.sources.partitioned import PartitionedTable
+from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.tables import SCHEMAS
 
 
@@ -29,17 +29,19 @@ class FoldedTable:
     """One row per key, aggregated over all batches so far.
 
     `aggregates` maps columns to 'sum', 'min' or 'max', which can be applied again to their own results.
-    `derived` columns are computed from those after each batch and stored with them.
+    `derived` columns are computed from those.
     """
 
     def __init__(
         self,
-        table: PartitionedTable,
+        spark: SparkSession,
+        path: str,
+        schema: str,
         keys: Sequence[str],
         aggregates: Mapping[str, str],
         derived: Mapping[str, Column] | None = None,
     ):
-        self.table = table
+        self.table = MergedTable(spark, path, schema, self._combine)
         self._keys = keys
         self._aggregates = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
         self._derived = dict(derived or {})
@@ -52,16 +54,17 @@ class FoldedTable:
         writer = rows.writeStream.option("checkpointLocation", f"{self.table.output.root}/_progress")
         return writer.foreachBatch(fold or self.fold)
 
-    def fold(self, batch: DataFrame, batch_id: int, partitions: Sequence[int] | None = None) -> None:
-        """Merge a batch in, unless that happened just before a stop and Spark is now repeating it.
+    def fold(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch in, unless that happened just before a stop and Spark is now repeating it."""
+        if self.lacks(batch_id):
+            self.table.merge(batch)
 
-        Each batch makes exactly one atomic change, so the number of changes is the id of the batch due next.
-        """
+    def lacks(self, batch_id: int) -> bool:
+        """Whether a batch is still to be merged. Each makes one atomic change, so their number is the next id."""
         due = self.table.changes()
-        if batch_id == due:
-            self.table.merge(batch, self._combine, partitions)
-        elif batch_id != due - 1:
+        if batch_id not in (due, due - 1):
             raise RuntimeError(f"{self.table.output.root} expects batch {due}, but its stream is at {batch_id}")
+        return batch_id == due
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*self._aggregates).withColumns(self._derived)

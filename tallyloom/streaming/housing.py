@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.plans.housing.cleaning import SALE_KEY, with_sale_day
-from tallyloom.sources.partitioned import PartitionedTable, by_year
 from tallyloom.streaming.folding import FoldedTable
 
 
 class SalesRegister:
-    """One row per sale, with its lowest `unique_id` and its number of entries. Addresses are not filled.
-
-    The register is partitioned by year of sale, so a batch of recent sales leaves the earlier years alone.
-    """
+    """One row per sale, with its lowest `unique_id` and its number of entries. Addresses are not filled."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
@@ -20,7 +16,9 @@ class SalesRegister:
             "sale_date_converted date, legal_reference string, n_entries bigint"
         )
         self._sales = FoldedTable(
-            PartitionedTable(spark, path, schema, by_year("sale_date_converted")),
+            spark,
+            path,
+            schema,
             keys=SALE_KEY,
             aggregates={"unique_id": "min", "n_entries": "sum"},
         )

@@ -5,17 +5,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.plans.university.gpa import as_credits, course_weights, gpa, weighted_grades
 from tallyloom.scratch import store
-from tallyloom.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, by_hash
 from tallyloom.streaming.folding import FoldedTable
 
 
 class StudentGpas:
     """Every student's number of grades, total credits and GPA."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         schema = "sid bigint, n_grades bigint, total_credits double, gpa double, units double, earned double"
         self._students = FoldedTable(
-            PartitionedTable(spark, path, schema, by_hash("sid", buckets)),
+            spark,
+            path,
+            schema,
             keys=["sid"],
             aggregates={"n_grades": "sum", "units": "sum", "earned": "sum"},
             derived={"total_credits": as_credits("units"), "gpa": gpa()},
@@ -28,8 +29,7 @@ class StudentGpas:
         # Joining inside the batch, not the stream, lets a hot course be found and split.
         def fold(batch: DataFrame, batch_id: int) -> None:
             terms = ["sid", "n_entries AS n_grades", "units", "units * points AS earned"]
-            buckets = self._students.table.partitions_of(batch)
-            self._students.fold(weighted_grades(batch, weights).selectExpr(*terms), batch_id, buckets)
+            self._students.fold(weighted_grades(batch, weights).selectExpr(*terms), batch_id)
 
         return self._students.follow(grades.where("sid IS NOT NULL").select("sid", "course", "grade"), fold)
 

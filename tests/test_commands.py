@@ -71,8 +71,8 @@ def test_following_a_folder_twice_counts_each_row_once(spark, odd_dir, tmp_path,
 
 
 def test_options_are_converted_to_their_types(spark, odd_dir, tmp_path):
-    cli.main(["merge-sales", "--load", table_path(odd_dir, "housing"), "--output", str(tmp_path), "--buckets", "2"])
-    assert_matches_sql(CleanedSales(spark, str(tmp_path), buckets=2).read(), INCREMENTAL_CLEAN, odd_dir)
+    cli.main(["merge-sales", "--load", table_path(odd_dir, "housing"), "--output", str(tmp_path)])
+    assert_matches_sql(CleanedSales(spark, str(tmp_path)).read(), INCREMENTAL_CLEAN, odd_dir)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyloom.sources.partitioned import PartitionedTable, by_hash
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.streaming.epidemic import ContinentDaily, LatestCoverage
@@ -80,7 +79,7 @@ def test_coverage_pairs_rows_from_different_batches(spark, tmp_path, deliver, mo
         [("A", JAN_2, "20", MAR_1), ("B", JAN_1, "", MAR_1)],
         [("A", JAN_1, "5", MAR_1), ("A", JAN_1, "5", MAR_1), (None, JAN_1, "7", MAR_1)],
     )
-    table = LatestCoverage(spark, str(tmp_path / "table"), buckets=2)
+    table = LatestCoverage(spark, str(tmp_path / "table"))
     run_with_a_stop(monkeypatch, lambda: table.follow(deaths, vaccinations), at_change, published=True)
     assert_same_rows(table.read(), [("A", JAN_2, 200.0, 50, 25.0), ("B", JAN_1, 0.0, None, None)])
 
@@ -113,7 +112,16 @@ def test_gpas_follow_the_posted_grades(spark, tmp_path, deliver, monkeypatch):
 
 
 def test_a_table_refuses_a_stream_that_is_out_of_step(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), "id bigint, n bigint", by_hash("id", 1))
-    table = FoldedTable(stored, ["id"], {"n": "sum"})
+    table = FoldedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], {"n": "sum"})
     with pytest.raises(RuntimeError, match="expects batch 0"):
         table.fold(spark.range(1).withColumn("n", F.lit(1)), batch_id=5)
+
+
+def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], {"n": "sum"})
+    table.fold(spark.range(20_000).withColumn("n", F.lit(1)), batch_id=0)
+    before = set(table.table.read().inputFiles())
+    table.fold(spark.range(50).selectExpr("id % 25 * 777 AS id", "1 AS n"), batch_id=1)
+    after = set(table.table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 25
+    assert_same_rows(table.table.read().groupBy("n").count(), [(1, 19_975), (3, 25)])

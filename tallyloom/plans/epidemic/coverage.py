@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_number, wall_clock
-from tallyloom.functions.numbers import percent
+from tallyloom.functions.numbers import percent, wide_sum
 from tallyloom.operators.joins import attach, stack
 from tallyloom.operators.ordering import add_present
 from tallyloom.plans.epidemic.reports import PLACE_AND_DATE, countries
-from tallyloom.plans.epidemic.running import running_vaccinations
+from tallyloom.plans.epidemic.running import narrow_totals, running_vaccinations, wide_totals
 from tallyloom.scratch import store
 from tallyloom.sources.catalog import insert_select, recreate_table
 from tallyloom.sources.partitioned import PartitionedTable, by_month
@@ -52,7 +52,7 @@ def build_coverage(table: PartitionedTable, deaths: DataFrame, vaccinations: Dat
 def refresh_coverage(table: PartitionedTable, deaths: DataFrame, vaccinations: DataFrame, since: date) -> None:
     """Bring `table`, which is right for the rows loaded before `since`, up to date with the whole feeds.
 
-    Each location is recomputed from its earliest newly loaded date onward, starting from the stored total
+    Each location is recomputed from its earliest newly loaded date onward, starting from the stored doses
     before that date, and earlier months are not rewritten. Repeating a refresh changes nothing.
     """
     loads = stack(feed.select(*PLACE_AND_DATE, "loaded_at") for feed in (countries(deaths), vaccinations))
@@ -69,10 +69,10 @@ def refresh_coverage(table: PartitionedTable, deaths: DataFrame, vaccinations: D
     def before_restart(stored: DataFrame) -> DataFrame:
         return attach(stored, restarts, ["location_name"]).where("restart IS NULL OR report_date < restart")
 
-    opening = F.max_by("running_vaccinations", "report_date").alias("opening")
+    # The stored total is null where it overflowed, so the opening is summed from the doses.
+    opening = wide_sum("new_vaccinations").alias("opening")
     openings = before_restart(table.read()).where("restart IS NOT NULL").groupBy("location_name").agg(opening)
-    recomputed = attach(
-        running_vaccinations(from_restart(deaths), from_restart(vaccinations)), openings, ["location_name"]
-    ).withColumn("running_vaccinations", add_present("opening", "running_vaccinations"))
+    resumed = attach(wide_totals(from_restart(deaths), from_restart(vaccinations)), openings, ["location_name"])
+    recomputed = narrow_totals(resumed.withColumn("total", add_present("opening", "total")))
     months = [month for month in table.partitions() if month >= first_month]
     table.replace(stack([before_restart(table.read(months)), with_percentage(recomputed)]), months)

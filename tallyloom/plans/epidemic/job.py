@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import stack
 from tallyloom.plans.epidemic import coverage, reports
-from tallyloom.plans.epidemic.running import publish_running_view
+from tallyloom.plans.epidemic.running import publish_running_view, running_vaccinations
+from tallyloom.session import side_by_side
 from tallyloom.sources.catalog import scan_table
 from tallyloom.sources.releases import OutputFolder
 
@@ -31,26 +32,30 @@ def run_reporting(
     recreated in `database`.
     """
     feed_names = [f"{database}.{feed}" for feed in FEEDS]
-    deaths = scan_table(spark, feed_names[0])
-    running = publish_running_view(spark, f"{database}.{COVERAGE_VIEW}", *feed_names)
+    deaths, vaccinations = (scan_table(spark, name) for name in feed_names)
     with OutputFolder(spark, output_dir).replacing() as draft:
-        stored = draft.write_all(
-            {
-                "vaccination_coverage": lambda: coverage.with_percentage(running),
-                "daily_series": lambda: reports.daily_series(deaths),
-                "fatality_rate": lambda: reports.fatality_rate(deaths, name_part),
-                "infection_rate": lambda: reports.infection_rate(deaths, name_part),
-                "peak_infection": lambda: reports.peak_infection(deaths),
-                "country_deaths": lambda: reports.deaths_by_country(deaths),
-                "region_deaths": lambda: reports.deaths_by_region(deaths),
-                "global": lambda: reports.global_totals(deaths),
-            }
-        )
-        coverage.stage_coverage(
-            stored["vaccination_coverage"].drop("vaccinated_pct"),
-            f"{database}.{COVERAGE_TABLE}",
-            draft.reserve("typed_coverage"),
-        )
+
+        def write_coverage() -> None:
+            covered = coverage.with_percentage(running_vaccinations(deaths, vaccinations))
+            running = draft.write("vaccination_coverage", covered).drop("vaccinated_pct")
+            coverage.stage_coverage(running, f"{database}.{COVERAGE_TABLE}", draft.reserve("typed_coverage"))
+
+        def write_summaries() -> dict[str, DataFrame]:
+            summaries = reports.summaries(deaths)
+            return side_by_side(spark, lambda name: draft.write(name, summaries[name]), summaries)
+
+        series = {
+            "daily_series": lambda: reports.daily_series(deaths),
+            "fatality_rate": lambda: reports.fatality_rate(deaths, name_part),
+            "infection_rate": lambda: reports.infection_rate(deaths, name_part),
+        }
+        strands = {
+            "coverage": write_coverage,
+            "summaries": write_summaries,
+            "series": lambda: draft.write_all(series),
+            "view": lambda: publish_running_view(spark, f"{database}.{COVERAGE_VIEW}", *feed_names),
+        }
+        stored = side_by_side(spark, lambda name: strands[name](), strands)["summaries"]
     overview = stack(
         stored[report].withColumnsRenamed(names).withColumn("report", F.lit(report))
         for report, names in _OVERVIEW.items()

@@ -7,10 +7,12 @@ add up. Death counts arrive as text, and text that is not a whole number counts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import ColumnOrName
 from tallyloom.functions.dates import day_of
-from tallyloom.functions.numbers import finite, parse_whole, percent, whole_sum
+from tallyloom.functions.numbers import finite, parse_whole, percent, whole_sum, wide_sum
 from tallyloom.functions.text import contains_any_case
 from tallyloom.operators.ordering import sort_rows
+from tallyloom.scratch import checkpoint
 
 PLACE_AND_DATE = ["location_name", "report_date"]
 DEFAULT_NAME_PART = "states"
@@ -45,33 +47,41 @@ def infection_rate(deaths: DataFrame, name_part: str = DEFAULT_NAME_PART) -> Dat
 
 def peak_infection(deaths: DataFrame) -> DataFrame:
     """Countries by the highest share ever reported infected; a changed population starts a new row."""
-    figures = countries(deaths).select("location_name", _finite("population"), _finite("total_cases"))
-    peaks = figures.groupBy("location_name", "population").agg(
-        F.max("total_cases").alias("peak_cases"), F.max(percent("total_cases", "population")).alias("peak_pct")
-    )
-    return peaks.orderBy(F.desc_nulls_last("peak_pct"))
+    return _peak_ranking(_per_place(countries(deaths), "location_name", _finite("population")))
 
 
 def deaths_by_country(deaths: DataFrame) -> DataFrame:
     """Countries by their highest cumulative death count."""
-    return _death_ranking(countries(deaths))
+    return _death_ranking(_per_place(countries(deaths), "location_name"))
 
 
 def deaths_by_region(deaths: DataFrame) -> DataFrame:
     """Roll-ups by their highest cumulative death count, as reported rather than summed from countries."""
-    return _death_ranking(deaths.where("continent IS NULL"))
+    return _death_ranking(_per_place(_roll_ups(deaths), "location_name"))
 
 
 def global_totals(deaths: DataFrame) -> DataFrame:
     """Worldwide cases, deaths and death percentage, from the countries' daily new counts."""
-    totals = countries(deaths).agg(*_new_counts("total_cases", "total_deaths"))
-    return totals.withColumn("death_pct", percent("total_deaths", "total_cases"))
+    return _worldwide(_per_place(countries(deaths)))
+
+
+def summaries(deaths: DataFrame) -> dict[str, DataFrame]:
+    """The four reports above from a single pass over the feed."""
+    places = checkpoint(_per_place(deaths, "continent", "location_name", _finite("population")))
+    return {
+        "peak_infection": _peak_ranking(countries(places)),
+        "country_deaths": _death_ranking(countries(places)),
+        "region_deaths": _death_ranking(_roll_ups(places)),
+        "global": _worldwide(countries(places)),
+    }
 
 
 def global_daily(deaths: DataFrame) -> DataFrame:
     """`global_totals` for each calendar day."""
     days = countries(deaths).groupBy(day_of("report_date").alias("report_day"))
-    totals = days.agg(*_new_counts("new_cases", "new_deaths"))
+    totals = days.agg(
+        F.sum(finite("new_cases")).alias("new_cases"), whole_sum(parse_whole("new_deaths")).alias("new_deaths")
+    )
     return totals.withColumn("death_pct", percent("new_deaths", "new_cases"))
 
 
@@ -79,13 +89,34 @@ def _named(deaths: DataFrame, name_part: str) -> DataFrame:
     return countries(deaths).where(contains_any_case("location_name", name_part))
 
 
-def _death_ranking(reports: DataFrame) -> DataFrame:
-    highest = reports.groupBy("location_name").agg(F.max(parse_whole("total_deaths")).alias("death_count"))
+def _roll_ups(deaths: DataFrame) -> DataFrame:
+    return deaths.where("continent IS NULL")
+
+
+def _per_place(reports: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The maxima and sums behind the summaries. Those that a report does not use are never computed."""
+    return reports.groupBy(*by).agg(
+        F.max(finite("total_cases")).alias("peak_cases"),
+        F.max(percent(finite("total_cases"), finite("population"))).alias("peak_pct"),
+        F.max(parse_whole("total_deaths")).alias("death_count"),
+        F.sum(finite("new_cases")).alias("cases"),
+        wide_sum(parse_whole("new_deaths")).alias("deaths"),
+    )
+
+
+def _peak_ranking(places: DataFrame) -> DataFrame:
+    peaks = places.groupBy("location_name", "population").agg(*(F.max(c).alias(c) for c in ("peak_cases", "peak_pct")))
+    return peaks.orderBy(F.desc_nulls_last("peak_pct"))
+
+
+def _death_ranking(places: DataFrame) -> DataFrame:
+    highest = places.groupBy("location_name").agg(F.max("death_count").alias("death_count"))
     return highest.orderBy(F.desc_nulls_last("death_count"))
 
 
-def _new_counts(cases: str, deaths: str) -> list[Column]:
-    return [F.sum(finite("new_cases")).alias(cases), whole_sum(parse_whole("new_deaths")).alias(deaths)]
+def _worldwide(places: DataFrame) -> DataFrame:
+    totals = places.agg(F.sum("cases").alias("total_cases"), F.sum("deaths").try_cast("bigint").alias("total_deaths"))
+    return totals.withColumn("death_pct", percent("total_deaths", "total_cases"))
 
 
 def _finite(name: str) -> Column:

@@ -9,7 +9,7 @@ A catalog view needs SQL text, so one SQL definition serves the view and the tab
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.numbers import WHOLE_NUMBER, whole_text
-from tallyloom.operators.joins import crowded_keys, stack
+from tallyloom.operators.joins import MAX_CROWDED, crowded_keys, stack
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.catalog import publish_view
 
@@ -36,59 +36,84 @@ WITH reports AS (
 
 _BY_WINDOW = f"""{_FEEDS}
 SELECT continent, location_name, report_date, population, new_vaccinations,
-       try_cast(sum(CAST(new_vaccinations AS decimal(28, 0))) OVER to_date AS bigint) AS running_vaccinations
+       sum(CAST(new_vaccinations AS decimal(28, 0))) OVER to_date AS total
 FROM reports JOIN doses USING (pair, location_name, report_date)
 WINDOW to_date AS (PARTITION BY location_name ORDER BY report_date)
 """
 
-# The totals are worked out on one row per timestamp, within days and then over days, and joined to the
-# feeds. So no window holds a whole location, and the pairs are never shuffled. The two final joins have
-# different keys, which gives each a shuffle of its own in which a hot timestamp can be split. If the
-# reports are broadcast instead, the repartitioning shares out the pairs, which can far outnumber the rows.
+# The totals are worked out on one row per timestamp and joined to the feeds, so the pairs are never shuffled.
+# Time is cut into nested periods, 4,096 to the next longer one. What precedes a timestamp is the sum of the
+# earlier siblings of its five periods, so no window holds more than 4,096 rows, however the timestamps lie.
+# The two final joins have different keys, which gives each a shuffle of its own in which a hot timestamp can be
+# split. If the reports are broadcast instead, the repartitioning shares out the pairs.
 _BY_STEPS = f"""{_FEEDS}, steps AS (
-  SELECT location_name, report_date, date(report_date) AS day,
-         sum(reported) * sum(CAST(new_vaccinations AS decimal(28, 0))) AS added
+  SELECT location_name, report_date, sum(reported) * sum(CAST(new_vaccinations AS decimal(28, 0))) AS added,
+         (report_date - timestamp_ntz'1970-01-01') div INTERVAL 1 MICROSECOND AS tick
   FROM (SELECT location_name, report_date, 1 AS reported, NULL AS new_vaccinations FROM reports
         UNION ALL
         SELECT location_name, report_date, NULL, new_vaccinations FROM doses)
   WHERE location_name IS NOT NULL AND report_date IS NOT NULL
   GROUP BY location_name, report_date
-), days AS (
-  SELECT location_name, day, sum(sum(added)) OVER earlier AS before_day
-  FROM steps GROUP BY location_name, day
-  WINDOW earlier AS (PARTITION BY location_name ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), nested AS (
+  SELECT location_name, report_date, added, bits, shiftright(tick, bits) AS period
+  FROM steps LATERAL VIEW explode(array(0, 12, 24, 36, 48)) AS bits
+), periods AS (
+  SELECT location_name, bits, period, sum(sum(added)) OVER earlier AS before
+  FROM nested GROUP BY location_name, bits, period
+  WINDOW earlier AS (PARTITION BY location_name, bits, shiftright(period, 12) ORDER BY period
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), totals AS (
-  SELECT location_name, report_date, before_day, sum(added) OVER today AS within_day
-  FROM steps JOIN days USING (location_name, day)
-  WINDOW today AS (PARTITION BY location_name, day ORDER BY report_date)
+  SELECT location_name, report_date, coalesce(sum(before) + max(added), sum(before), max(added)) AS total
+  FROM nested JOIN periods USING (location_name, bits, period)
+  GROUP BY location_name, report_date
 )
-SELECT continent, location_name, report_date, population, new_vaccinations,
-       try_cast(coalesce(before_day + within_day, before_day, within_day) AS bigint) AS running_vaccinations
-FROM (SELECT /*+ REPARTITION({{tasks}}) */ * FROM doses LEFT JOIN totals USING (location_name, report_date))
+SELECT continent, location_name, report_date, population, new_vaccinations, total
+FROM (SELECT /*+ REPARTITION({{tasks}}) */ doses.*, total FROM doses LEFT JOIN totals
+      ON doses.location_name <=> totals.location_name AND doses.report_date <=> totals.report_date)
 JOIN reports USING (pair, location_name, report_date)
 """
 
+_CROWDED_NOW = f"""
+WITH crowded AS (
+  SELECT location_name AS name, count(*) AS n
+  FROM (SELECT location_name FROM {{deaths}} UNION ALL SELECT location_name FROM {{vaccinations}})
+  GROUP BY location_name HAVING n > {CROWDED_ROWS}
+  ORDER BY n DESC, name LIMIT {MAX_CROWDED}
+)
+"""
+
+_NARROWED = ["* EXCEPT (total)", "try_cast(total AS bigint) AS running_vaccinations"]
+
 
 def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Every pair of a report and a vaccination row, with the location's doses up to that date."""
-    query = _definition(deaths, vaccinations, crowded_rows)
+    return narrow_totals(wide_totals(deaths, vaccinations, crowded_rows))
+
+
+def wide_totals(deaths: DataFrame, vaccinations: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The pairs with their running `total` as a decimal, which cannot overflow."""
+    names = stack(feed.select("location_name") for feed in (deaths, vaccinations)).dropna()
+    query = _definition(deaths.sparkSession, crowded_keys(names, ["location_name"], crowded_rows))
     return deaths.sparkSession.sql(query, deaths=deaths, vaccinations=vaccinations)
 
 
+def narrow_totals(pairs: DataFrame) -> DataFrame:
+    """Turn `total` into `running_vaccinations`, which is null where it does not fit 64 bits."""
+    return pairs.selectExpr(*_NARROWED)
+
+
 def publish_running_view(spark: SparkSession, view: str, deaths: str, vaccinations: str) -> DataFrame:
     """Publish `running_vaccinations` as a view that always shows the two catalog tables as they are.
 
-    Which locations are crowded is measured now. If that changes, the view stays right, and publishing it
-    again restores its speed.
+    The view counts the locations whenever it is read, so one that grows crowded later is spread too.
     """
-    query = _definition(spark.table(deaths), spark.table(vaccinations), CROWDED_ROWS)
+    pairs = _definition(spark, "EXISTS (SELECT /*+ BROADCAST(crowded) */ 1 FROM crowded WHERE name = location_name)")
+    query = f"{_CROWDED_NOW} SELECT {', '.join(_NARROWED)} FROM ({pairs})"
     return publish_view(spark, view, query.format(deaths=deaths, vaccinations=vaccinations))
 
 
-def _definition(deaths: DataFrame, vaccinations: DataFrame, crowded_rows: int) -> str:
-    """The query, with the placeholders {deaths} and {vaccinations}."""
-    names = stack(feed.select("location_name") for feed in (deaths, vaccinations)).dropna()
-    crowded = crowded_keys(names, ["location_name"], crowded_rows)
+def _definition(spark: SparkSession, crowded: str | None) -> str:
+    """The query for a condition on crowded locations, with the placeholders {deaths} and {vaccinations}."""
     parts = {_BY_WINDOW: f"NOT {crowded}", _BY_STEPS: crowded} if crowded else {_BY_WINDOW: "true"}
     query = " UNION ALL ".join(f"({part.replace('{locations}', rows)})" for part, rows in parts.items())
-    return query.replace("{tasks}", str(shuffle_partitions(deaths.sparkSession)))
+    return query.replace("{tasks}", str(shuffle_partitions(spark)))

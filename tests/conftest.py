@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyloom.session import build_session
 from tallyloom.sources.tables import SCHEMAS
+from tests.event_log import PLAN_EVENTS
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import settings, sql_rows
 
@@ -25,6 +26,12 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # This zone skipped midnight on 2018-11-04, which exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

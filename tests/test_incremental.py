@@ -50,7 +50,7 @@ def test_a_late_partner_corrects_later_totals_and_leaves_earlier_months_alone(sp
 
 def test_sales_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
     sales = read_table(spark, odd_dir, "housing")
-    table = CleanedSales(spark, str(tmp_path), buckets=3)
+    table = CleanedSales(spark, str(tmp_path))
     for number in (2, 0, 1, 0):
         table.merge(sales.where(f"pmod(unique_id, 3) = {number}"))
     assert_matches_sql(table.read(), INCREMENTAL_CLEAN, odd_dir)
@@ -66,3 +66,28 @@ def test_a_later_sale_replaces_a_borrowed_address_and_undoes_a_duplicate(spark,
     assert_same_rows(table.read().select(shown), [(1, "B", False), (2, "B", True)])
     table.merge(sales((3, "A")))
     assert_same_rows(table.read().select(shown), [(1, "B", False), (2, "A", False), (3, "A", True)])
+
+
+def test_a_refresh_resumes_from_a_total_beyond_64_bits(spark, tmp_path):
+    days, late = [datetime(2021, 1, day) for day in (1, 2, 3, 4)], datetime(2021, 4, 2)
+    deaths = frame(spark, [("East", "A", day, 100.0, *[None] * 4, day) for day in days], SCHEMAS["epi_deaths"])
+    doses = zip("AAAA", days, [str(2**63 - 1), "5", "7", "-20"], [*days[:2], late, late], strict=True)
+    vaccinations = frame(spark, doses, SCHEMAS["epi_vaccinations"])
+    table = coverage.coverage_table(spark, str(tmp_path))
+    coverage.build_coverage(table, deaths, vaccinations, until=date(2021, 4, 1))
+    coverage.refresh_coverage(table, deaths, vaccinations, since=date(2021, 4, 1))
+    expected = zip(days, [2**63 - 1, None, None, 2**63 - 9], strict=True)
+    assert_same_rows(table.read().select("report_date", "running_vaccinations"), expected)
+
+
+def test_merging_a_few_sales_writes_only_their_parcels(spark, tmp_path):
+    def sales(numbers):
+        return frame(spark, [(n, f"P{n % 1000}", f"{n} Elm St", *[None] * 6) for n in numbers], SCHEMAS["housing"])
+
+    table = CleanedSales(spark, str(tmp_path))
+    table.rebuild(sales(range(2000)))
+    before = set(table.read().inputFiles())
+    table.merge(sales(range(2000, 2030)))
+    after = set(table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 90
+    assert table.read().count() == 2030

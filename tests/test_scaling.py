@@ -13,22 +13,13 @@ from tallyloom.operators.encoding import encode_sorted, mean_ranks
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import number_rows, row_number, running_sum, sort_rows
 from tallyloom.plans.epidemic import queries as epidemic
-from tallyloom.plans.epidemic.running import running_vaccinations
+from tallyloom.plans.epidemic.running import publish_running_view, running_vaccinations
 from tallyloom.plans.films import queries as films
 from tallyloom.plans.housing import queries as housing
 from tallyloom.plans.university import queries as university
+from tests.event_log import AS_IF_LARGE, watch_tasks
 from tests.support import settings
 
-# Thresholds scaled down until a few thousand rows count as large: nothing is small enough to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.files.minPartitionNum": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-}
-
 
 def as_feeds(rows: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
     keys = rows.selectExpr("key AS location_name", f"timestamp_ntz'2021-01-01' + {moment} AS report_date", "id")
@@ -39,7 +30,7 @@ def as_feeds(rows: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
 ON_A_HOT_KEY = {
     "attach": lambda rows: attach(rows, rows.groupBy("key").count(), ["key"]),
     "members": lambda rows: members(rows, "key", within=[rows]),
-    "fill_from_peers": lambda rows: fill_from_peers(rows, "rare", "key", "id"),
+    "fill_from_peers": lambda rows: fill_from_peers(rows, "rare", "key"),
     "peers_of_gaps": lambda rows: peers_of_gaps(rows, "common", "key", "id"),
     "mark_duplicates": lambda rows: mark_duplicates(rows, ["key"], "id"),
     "find_duplicates": lambda rows: find_duplicates(rows, ["key"], "id"),
@@ -50,6 +41,8 @@ ON_A_HOT_KEY = {
     "encode_sorted": encode_sorted,
     "mean_ranks": lambda rows: mean_ranks(rows, {"id": "rank"}, by=["key"]),
     "running totals of a location": lambda rows: running_vaccinations(*as_feeds(rows, "id * INTERVAL 5 MINUTES")),
+    "running totals of a day": lambda rows: running_vaccinations(*as_feeds(rows, "id * INTERVAL 1 SECOND")),
+    "running totals of a second": lambda rows: running_vaccinations(*as_feeds(rows, "id * INTERVAL 1 MICROSECOND")),
     "running totals of a timestamp": lambda rows: running_vaccinations(*as_feeds(rows, "INTERVAL 0 DAYS")),
 }
 
@@ -70,8 +63,38 @@ def outcome_on_a_hot_key(spark, operator: str, overrides: dict[str, str]) -> tup
 
 @pytest.mark.parametrize("operator", ON_A_HOT_KEY)
 def test_a_key_with_two_thirds_of_the_rows_is_spread_over_many_tasks(spark, operator):
-    busiest, _ = outcome_on_a_hot_key(spark, operator, {})
+    with watch_tasks(spark) as work:
+        busiest, _ = outcome_on_a_hot_key(spark, operator, {})
     assert busiest < 0.2
+    assert work.most_rows_read < 25_000
+
+
+def test_a_location_that_grows_after_the_view_is_published_is_spread(spark, tmp_path):
+    rows = spark.range(60_000, numPartitions=24).selectExpr("id", "if(id % 3 = 0, string(id), 'hot') AS key")
+    feeds = dict(zip(("growing_deaths", "growing_doses"), as_feeds(rows, "id * INTERVAL 1 SECOND"), strict=True))
+    for name, feed in feeds.items():
+        feed.limit(0).write.saveAsTable(name, path=str(tmp_path / name))
+    with settings(spark, AS_IF_LARGE):
+        publish_running_view(spark, "growing_totals", *feeds)
+        for name, feed in feeds.items():
+            feed.write.insertInto(name)
+        with watch_tasks(spark) as work:
+            count, highest = spark.table("growing_totals").agg(F.count("*"), F.max("running_vaccinations")).first()
+    assert (count, highest) == (60_000, sum(number for number in range(60_000) if number % 3))
+    assert work.most_rows_read < 25_000
+
+
+def test_encoding_more_columns_takes_no_more_shuffles(spark):
+    def encoded(columns: int, overrides: dict[str, str]) -> tuple[int, list[tuple]]:
+        texts = spark.range(300).selectExpr(*(f"string(nullif(id % {n + 3}, 1)) AS c{n}" for n in range(columns)))
+        with settings(spark, overrides), watch_tasks(spark) as work:
+            codes = sorted(encode_sorted(texts).collect())
+        return work.shuffles, codes
+
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    shuffles, codes = encoded(8, no_broadcasts)
+    assert shuffles == encoded(2, no_broadcasts)[0]
+    assert codes == encoded(8, {})[1]
 
 
 @pytest.mark.parametrize("operator", ["attach", "members", "running_sum over ties", "encode_sorted"])
@@ -117,3 +140,7 @@ def test_plans_stay_in_the_jvm_and_have_no_cross_join(spark, sample_dir, capsys,
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys, query, pushed, read):
     plan = plan_of(query(spark, sample_dir), capsys)
     assert pushed in plan and f"ReadSchema: struct<{read}>" in plan
+
+
+def test_students_are_not_sorted_to_count_their_gpas(spark, sample_dir, capsys):
+    assert "rangepartitioning(gpa" not in plan_of(university.gpa_histogram(spark, sample_dir), capsys)

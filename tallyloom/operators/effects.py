@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import quoted
 from tallyloom.operators.cleaning import drop_incomplete
 from tallyloom.operators.joins import attach
-from tallyloom.scratch import store
+from tallyloom.scratch import store, store_bucketed
 
-# A vector of up to this many entries, about 100 MB, is broadcast; a longer one is joined by shuffling.
+# A vector of up to this many entries, about 100 MB, is broadcast; a longer one is sent to bucketed pairs.
 BROADCAST_ENTRIES = 2_000_000
 
+# Into how many buckets the pairs of one key go, so that a hot key fills none of them.
+_PIECES = "ceil(count(*) / 10000) AS pieces"
+
 _MAX_PASSES = 500
 
 
@@ -25,7 +28,8 @@ def rater_effects(
 ) -> DataFrame:
     """Per rater: `n` scores, their `mean_score`, and an `effect` proven to be within `tolerance` of exact.
 
-    Three columns of `df` are scanned twice per pass, so store it first if it is costly to compute.
+    `df` is reduced once to a row per rater and subject. Those rows stay in place; a pass moves only the vectors
+    and partial sums.
     """
     if penalty <= 0:
         raise ValueError("The effects are only unique with a positive penalty")
@@ -40,19 +44,19 @@ class _RaterSystem:
     """The linear system. `equations` holds each rater's `diagonal`, `row_sum` and right side `target`."""
 
     def __init__(self, scores: DataFrame, penalty: float):
-        self._scores = scores
+        tallies = [F.count("*").alias("times"), F.sum("score").alias("score")]
+        self._pairs = store(scores.groupBy("rater", "subject").agg(*tallies))
+        self._bucketed: dict[str, DataFrame] = {}
         self._penalty = f"{float(penalty)!r}d"
-        subjects = store(
-            scores.groupBy("subject").agg(
-                F.expr(f"1 / (count(*) + {self._penalty}) AS share"), F.expr("sum(score) AS subject_total")
-            )
-        )
+        per_subject = [f"1 / (sum(times) + {self._penalty}) AS share", "sum(score) AS subject_total", _PIECES]
+        subjects = store(self._pairs.groupBy("subject").agg(*map(F.expr, per_subject)))
         self._entries = {"subject": subjects.count()}
         per_rater = [
-            "count(*) AS n",
+            "sum(times) AS n",
             "sum(score) AS total",
-            "sum(share) AS shares",
-            "sum(score - share * subject_total) AS excess",
+            "sum(times * share) AS shares",
+            "sum(score - times * share * subject_total) AS excess",
+            _PIECES,
         ]
         raters = store(self._spread(subjects, "subject").groupBy("rater").agg(*map(F.expr, per_rater)))
         self._entries["rater"], mean = raters.selectExpr("count(*)", "coalesce(sum(total) / sum(n), 0)").first()
@@ -60,6 +64,7 @@ class _RaterSystem:
             "rater",
             "n",
             "total",
+            "pieces",
             f"{self._penalty} + n - shares AS diagonal",
             f"{self._penalty} * (1 + shares) AS row_sum",
             f"excess - {mean!r}d * {self._penalty} * shares AS target",
@@ -67,16 +72,23 @@ class _RaterSystem:
 
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add `image`, the system's matrix times `direction`, by passing that to the subjects and back."""
-        absorbed = F.expr(f"sum(direction) / (count(*) + {self._penalty}) AS absorbed")
-        subjects = self._spread(state.select("rater", "direction"), "rater").groupBy("subject").agg(absorbed)
-        echoes = self._spread(subjects, "subject").groupBy("rater").agg(F.sum("absorbed").alias("echo"))
+        absorbed = F.expr(f"sum(times * direction) / (sum(times) + {self._penalty}) AS absorbed")
+        sent = self._spread(state.select("rater", "pieces", "direction"), "rater")
+        subjects = sent.groupBy("subject").agg(absorbed, F.expr(_PIECES))
+        echoes = self._spread(subjects, "subject").groupBy("rater").agg(F.expr("sum(times * absorbed) AS echo"))
         image = F.expr(f"(n + {self._penalty}) * direction - echo")
         return echoes.join(state, "rater").withColumn("image", image).drop("echo")
 
     def _spread(self, vector: DataFrame, key: str) -> DataFrame:
+        """The pairs, each with the entry of `vector` for its `key`."""
         if self._entries[key] <= BROADCAST_ENTRIES:
-            return self._scores.join(F.broadcast(vector), key)
-        return attach(self._scores, vector, [key])
+            return self._pairs.join(F.broadcast(vector), key)
+        if key not in self._bucketed:
+            sized = attach(self._pairs, vector.select(key, "pieces"), [key])
+            cut = sized.selectExpr("* EXCEPT (pieces)", "pmod(xxhash64(rater, subject), pieces) AS piece")
+            self._bucketed[key] = store_bucketed(cut, [key, "piece"])
+        copies = vector.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
+        return self._bucketed[key].join(copies.hint("shuffle_hash"), [key, "piece"])
 
 
 def _conjugate_gradients(system: _RaterSystem, tolerance: float) -> DataFrame:

@@ -73,20 +73,25 @@ def as_credits(units: ColumnOrName) -> Column:
 
 
 def current_gpa(records: Records, letters_only: bool = False) -> DataFrame:
+    """`current_students`, the lowest GPA first."""
+    return sort_rows(current_students(records, letters_only), ["gpa", "sid"])
+
+
+def current_students(records: Records, letters_only: bool = False) -> DataFrame:
     """Each admission of a student with grades in listed courses who is on no exit list, with the `gpa`."""
     weighted = weighted_grades(records["grades"], course_weights(records["courses"]))
     students = _student_gpas(weighted, records.exits(), letters_only)
     current = match(records["accepted"], students.where("graduated IS NULL"), ["sid"])
-    return sort_rows(current.select("sid", "first_name", "last_name", "major", "gpa"), ["gpa", "sid"])
+    return current.select("sid", "first_name", "last_name", "major", "gpa")
 
 
 def perfect_gpa_count(current: DataFrame) -> DataFrame:
-    """How many rows of `current_gpa` reach the top of the scale."""
+    """How many rows of `current_students` reach the top of the scale."""
     return current.agg(F.count_if(F.col("gpa") == PERFECT_GPA).alias("n"))
 
 
 def gpa_histogram(current: DataFrame) -> DataFrame:
-    """The rows of `current_gpa` in bins a quarter point wide."""
+    """The rows of `current_students` in bins a quarter point wide."""
     return histogram(current, "gpa", HISTOGRAM_EDGES)
 
 

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.university import gpa, students, teaching
 from tallyloom.plans.university.records import TABLES, Records, table_counts
-from tallyloom.sources.delimited import read_csv
+from tallyloom.sources.delimited import import_table
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 
 
-def run_outcomes(
-    spark: SparkSession, csv_dir: str, output_dir: str, term: str = teaching.DEFAULT_TERM, **csv_options: str | bool
-) -> DataFrame:
+def run_outcomes(spark: SparkSession, csv_dir: str, output_dir: str, term: str = teaching.DEFAULT_TERM) -> DataFrame:
     """Study the files `<table>.csv` in `csv_dir` and return the graduation rate per first-term GPA range.
 
     The files are parsed once, into typed outputs. The per-student and per-instructor tables are built from
     those, and the summaries from these in turn. All of them replace the outputs in `output_dir` together.
+    A damaged line stops the run; `load_deliveries` gives an account of such lines.
     """
-    files = {name: partial(read_csv, spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], **csv_options) for name in TABLES}
+    files = {name: partial(import_table, spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in TABLES}
     with OutputFolder(spark, output_dir).replacing() as draft:
         records = Records(draft.write_all(files).__getitem__)
         stored = draft.write_all(

@@ -1,13 +1,15 @@
 """Loading raw university files under their declared schemas, with an account of every damaged line."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import stack
 from tallyloom.plans.university.records import TABLES
-from tallyloom.session import side_by_side
-from tallyloom.sources.delimited import parse_records
+from tallyloom.scratch import store
+from tallyloom.sources.delimited import convert_field, parse_records, split_records
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS
 
@@ -27,27 +29,36 @@ def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
 
     Returns per dataset the rows loaded, how many of them were malformed, and their null cells.
     """
-    spark = lines.sparkSession
-
-    def parse(table: str) -> DataFrame:
-        return parse_records(lines.where(F.col("dataset") == table), SCHEMAS[table])
-
-    parsed = side_by_side(spark, parse, TABLES)
-    outputs = {table: rows.select(*_columns(table)) for table, rows in parsed.items()}
-    outputs["malformed"] = stack(rows.where("is_malformed").select(*lines.columns) for rows in parsed.values())
-    with OutputFolder(spark, output_dir).replacing() as draft:
-        stored = side_by_side(spark, lambda name: draft.write(name, outputs[name]), outputs)
-    return _account(stored)
-
-
-def _account(stored: dict[str, DataFrame]) -> DataFrame:
-    tallies = [stored["malformed"].selectExpr("dataset", "1 AS n_malformed")]
-    for table in TABLES:
-        nulls = " + ".join(f"count_if({column} IS NULL)" for column in stored[table].columns)
-        counts = ["count(*) AS n_rows", "0 AS n_malformed", f"{nulls} AS n_null_values"]
-        tallies.append(stored[table].selectExpr(f"'{table}' AS dataset", *counts))
-    totals = (F.sum(name).alias(name) for name in ("n_rows", "n_malformed", "n_null_values"))
-    return stack(tallies).groupBy("dataset").agg(*totals)
+    parsed = store(_parse_all(lines), partition_by=["dataset", "is_malformed"])
+    outputs = {table: partial(_table_of, parsed, table) for table in TABLES}
+    outputs["malformed"] = lambda: parsed.where("is_malformed").select("line.*")
+    with OutputFolder(lines.sparkSession, output_dir).replacing() as draft:
+        draft.write_all(outputs)
+    every_table = lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(TABLES))).alias("dataset"))
+    totals = ["count(n_nulls) AS n_rows", "count_if(is_malformed) AS n_malformed", "sum(n_nulls) AS n_null_values"]
+    return stack([parsed, every_table]).groupBy("dataset").agg(*map(F.expr, totals)).fillna(0)
+
+
+def _parse_all(lines: DataFrame) -> DataFrame:
+    """Cut up the lines of all datasets in one pass: `fields`, null where unreadable, and the malformed `line`."""
+    schemas = {table: StructType.fromDDL(SCHEMAS[table]) for table in TABLES}
+    names = [f"_field_{position}" for position in range(max(map(len, schemas.values())))]
+    fields = F.lit(None)
+    for table, schema in schemas.items():
+        converted = (convert_field(F.col(name), field.dataType) for name, field in zip(names, schema, strict=False))
+        fields = F.when(F.col("dataset") == table, F.array(*(x.cast("string") for x in converted))).otherwise(fields)
+    records = split_records(lines.where(F.col("dataset").isin(*TABLES)), names).withColumn("fields", fields)
+    values, texts = (F.size(F.array_compact(array)) for array in ("fields", F.array(*names)))
+    malformed = ~F.col("n_fields").eqNullSafe(F.size("fields")) | (values < texts)
+    judged = records.withColumns({"is_malformed": malformed, "n_nulls": F.size("fields") - values})
+    line = F.when(F.col("is_malformed"), F.struct(*lines.columns)).alias("line")
+    return judged.select("fields", "n_nulls", line, "dataset", "is_malformed")
+
+
+def _table_of(parsed: DataFrame, table: str) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS[table])
+    typed = (F.col("fields")[position].cast(field.dataType).alias(field.name) for position, field in enumerate(schema))
+    return parsed.where(F.col("dataset") == table).select(*typed)
 
 
 def _columns(table: str) -> list[str]:

@@ -86,12 +86,12 @@ def current_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perfect_gpa_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of current students with a 4.0."""
-    return gpa.perfect_gpa_count(current_gpa(spark, data_dir))
+    return gpa.perfect_gpa_count(gpa.current_students(Records.from_parquet(spark, data_dir)))
 
 
 def gpa_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current students' GPAs in 16 bins."""
-    return gpa.gpa_histogram(current_gpa(spark, data_dir))
+    return gpa.gpa_histogram(gpa.current_students(Records.from_parquet(spark, data_dir)))
 
 
 def term_gpa_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.session import shuffle_partitions
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,12 +46,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
+def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a new Parquet table, by default in the shared folder, and read it back.
 
     Unlike a checkpoint, the result has a measured size for choosing joins and supports column pruning
     and filter pushdown, so it suits results that several queries read in different ways.
     """
     path = path or fresh_folder(df.sparkSession, "stored")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_bucketed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `store`, but in hash buckets, so that any number of joins on exactly `keys` leave the rows in place."""
+    spark, name = df.sparkSession, unique_name("bucketed")
+    buckets = shuffle_partitions(spark)
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, format="parquet", path=fresh_folder(spark, "bucketed"))
+    table = spark.table(name)
+    # The catalog was needed only to describe the buckets. The table is external, so its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table

@@ -6,6 +6,7 @@ cut up by the strict rules here: a field may be wholly double-quoted, with inner
 with any other double quote is broken.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 
 from tallyloom.functions.columns import ColumnOrName, as_column, quoted
 from tallyloom.functions.numbers import parse_decimal, parse_whole
+from tallyloom.operators.cleaning import map_columns
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_totals
 from tallyloom.scratch import store
@@ -25,9 +27,9 @@ _UNBROKEN_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # RFC 4180 quoting, with all spaces kept.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Options under which values are read back as they were written: null differs from empty text, a row of one
-# null is no blank line, and text may hold line breaks. Pick another `nullValue` if text can equal this one.
-LOSSLESS = {"nullValue": r"\N", "multiLine": True, "lineSep": "\n"}
+# How a table's files spell null, and what stands for a backslash and for line breaks in their text.
+NULL_FIELD = r"\N"
+_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str | bool) -> DataFrame:
@@ -40,6 +42,37 @@ def write_csv(df: DataFrame, path: str, **options: str | bool) -> None:
     df.write.options(**_DIALECT | options).csv(path)
 
 
+def export_table(df: DataFrame, path: str) -> None:
+    """Write files from which `import_table` gets every value back. Line breaks are escaped, so a row is a line."""
+
+    def escaped(text: Column) -> Column:
+        for plain, escape in _ESCAPES.items():
+            text = F.replace(text, F.lit(plain), F.lit(escape))
+        return text
+
+    write_csv(map_columns(df, escaped, StringType), path, nullValue=NULL_FIELD)
+
+
+def import_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files with one row per line, which many tasks can share, undoing the escapes of `export_table`.
+
+    A line with a wrong number of fields or a value that does not fit its type fails the query.
+    """
+
+    def unescaped(text: Column) -> Column:
+        (backslash, doubled), *breaks = _ESCAPES.items()
+
+        def with_breaks(piece: Column) -> Column:
+            for plain, escape in breaks:
+                piece = F.replace(piece, F.lit(escape), F.lit(plain))
+            return piece
+
+        restored = F.array_join(F.transform(F.split(text, re.escape(doubled)), with_breaks), backslash)
+        return F.when(text.contains(backslash), restored).otherwise(text)
+
+    return map_columns(read_csv(spark, path, schema, nullValue=NULL_FIELD, mode="FAILFAST"), unescaped, StringType)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files as raw lines: `line_id` (rising over all files), `file_name`, `line_no` and `line_text`.
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom import cli
+from tallyloom import cli, commands
 from tallyloom.plans.epidemic import job as epidemic_job
 from tallyloom.plans.epidemic import sql as epidemic_sql
 from tallyloom.plans.epidemic.feeds import validate_feeds
@@ -15,13 +15,13 @@ from tallyloom.plans.housing import sql as housing_sql
 from tallyloom.plans.housing.job import remove_duplicates, run_cleaning
 from tallyloom.plans.sql_parts import records
 from tallyloom.plans.university import sql as university_sql
-from tallyloom.plans.university.job import run_outcomes
 from tallyloom.plans.university.loading import load_deliveries
 from tallyloom.plans.university.records import TABLES
 from tallyloom.sources.catalog import attach_folder
-from tallyloom.sources.delimited import LOSSLESS, write_csv
+from tallyloom.sources.delimited import export_table
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import read_delivered_lines, read_table
+from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -123,9 +123,11 @@ def test_film_job_from_files(sample_dir, delivered_files, output):
     }
     on_stored = {name: sql.replace(films_sql.CLEAN, f"FROM '{stored}'") for name, sql in statements.items()}
     assert_outputs(output, on_stored, sample_dir)
-    n_numeric = output.read("missing_report").where("data_type != 'string'").count()
-    for method in ("pearson", "spearman", "kendall"):
-        assert output.read(f"{method}_corr").dropna().count() == n_numeric**2
+    numeric = [row[0] for row in output.read("missing_report").where("data_type != 'string'").collect()]
+    films = output.read("clean_films").select(numeric).toPandas()
+    for method in (brute_force.pearson, brute_force.spearman, brute_force.kendall):
+        expected = [(a, b, method(films[a], films[b])) for a in numeric for b in numeric]
+        assert_same_rows(output.read(f"{method.__name__}_corr"), expected)
     assert output.read("encoded_corr").where("is_strong").count() == output.read("encoded_strong_pairs").count()
 
 
@@ -145,8 +147,8 @@ def test_university_load_can_be_rerun(spark, odd_dir, output):
 
 def test_university_job_from_files(spark, odd_dir, tmp_path, output):
     for name in TABLES:
-        write_csv(read_table(spark, odd_dir, name), f"{tmp_path}/{name}.csv", **LOSSLESS)
-    closing = run_outcomes(spark, str(tmp_path), output.root, **LOSSLESS)
+        export_table(read_table(spark, odd_dir, name), f"{tmp_path}/{name}.csv")
+    closing = commands.university(spark, files=str(tmp_path), output=output.root)
     labelled = f"SELECT * EXCLUDE (binning) FROM ({university_sql.GRAD_RATE_BY_GPA_BIN}) WHERE binning = 'labelled'"
     assert_matches_sql(closing, labelled, odd_dir)
     reports = [

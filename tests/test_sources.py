@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyloom import scratch
 from tallyloom.sources import catalog
-from tallyloom.sources.delimited import LOSSLESS, parse_records, read_csv, read_lines, split_records, write_csv
+from tallyloom.sources.delimited import export_table, import_table, parse_records, read_lines, split_records
 from tallyloom.sources.inference import infer_types, read_csv_inferred
-from tallyloom.sources.partitioned import PartitionedTable, Partitioning, by_hash
+from tallyloom.sources.merged import MergedTable
+from tallyloom.sources.partitioned import PartitionedTable, Partitioning
 from tallyloom.sources.releases import OutputFolder
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -67,12 +68,28 @@ def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path, many
     [
         ("sid bigint", [(1,), (None,), (-(2**63),)]),
         ("a string, b string", [(None, None), ("", " "), (' "x", ', "back\\"), ("#1", "a\nb"), ("a\r\nb", "c\r")]),
+        ("a string", [(r"\N",), (r"\n",), ("\\\n",), (r"\\r",), ("\\" * 3,)]),
     ],
 )
 def test_lossless_round_trip(spark, tmp_path, schema, rows):
     path = str(tmp_path / "table.csv")
-    write_csv(frame(spark, rows, schema), path, **LOSSLESS)
-    assert_same_rows(read_csv(spark, path, schema, **LOSSLESS), rows)
+    export_table(frame(spark, rows, schema), path)
+    assert_same_rows(import_table(spark, path, schema), rows)
+
+
+def test_one_exported_file_is_read_by_many_tasks(spark, tmp_path):
+    rows, path = spark.range(5000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note"), str(tmp_path / "notes")
+    export_table(rows, path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        imported = import_table(spark, path, "id bigint, note string")
+        assert imported.select(F.spark_partition_id()).distinct().count() > 5
+        assert_same_rows(imported, rows)
+
+
+def test_a_damaged_value_is_not_imported_as_null(spark, tmp_path):
+    (tmp_path / "alumni.csv").write_text("sid\n1\nx2\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        import_table(spark, str(tmp_path / "alumni.csv"), "sid bigint").collect()
 
 
 def test_one_stray_value_decides_a_type(spark):
@@ -155,12 +172,12 @@ def test_a_split_with_an_empty_side_still_has_both_outputs(spark, tmp_path):
     assert (output.read("large").count(), rows_of(output.read("small").orderBy("id"))) == (0, [(0,), (1,), (2,)])
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint", Partitioning("tens", F.expr("id div 10")))
     assert table.read().isEmpty()
     table.replace(spark.range(25))
     before = table.read()
-    table.merge(spark.range(24, 32), lambda rows: rows.distinct())
+    table.replace(spark.range(20, 32), [2, 3])
     assert_same_rows(table.read(), spark.range(32))
     assert_same_rows(before, spark.range(25))
     kept = set(before.inputFiles()) & set(table.read().inputFiles())
@@ -176,8 +193,23 @@ def test_replacing_partitions_can_empty_them_but_not_spill_into_others(spark, tm
     assert_same_rows(table.read(), spark.range(10))
 
 
-def test_a_table_cannot_be_merged_under_another_partitioning(spark, tmp_path):
-    PartitionedTable(spark, str(tmp_path), "id bigint", by_hash("id", 2)).replace(spark.range(5))
-    reopened = PartitionedTable(spark, str(tmp_path), "id bigint", by_hash("id", 3))
-    with pytest.raises(ValueError, match="bucket_of_2"):
-        reopened.merge(spark.range(5), lambda rows: rows.distinct())
+def test_a_table_cannot_be_changed_under_another_partitioning(spark, tmp_path):
+    PartitionedTable(spark, str(tmp_path), "id bigint", Partitioning("twos", F.expr("id % 2"))).replace(spark.range(5))
+    reopened = PartitionedTable(spark, str(tmp_path), "id bigint", Partitioning("threes", F.expr("id % 3")))
+    with pytest.raises(ValueError, match="partitioned by twos"):
+        reopened.replace(spark.range(1), [0])
+
+
+def test_small_layers_are_combined_and_the_large_one_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.merged.MAX_LAYERS", 2)
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    assert table.read().isEmpty()
+    table.replace(spark.range(1000))
+    before = table.read()
+    for first in (990, 995, 1000, 1005):
+        table.merge(spark.range(first, first + 10))
+    table.merge(spark.range(0))
+    assert_same_rows(table.read(), spark.range(1015))
+    assert_same_rows(before, spark.range(1000))
+    assert (table.changes(), table.versions().count()) == (6, 1025)
+    assert set(before.inputFiles()) < set(table.read().inputFiles())

@@ -154,6 +154,23 @@ def factorized_corr(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _store_with_strong_pairs(reports.factorized_correlations(clean(spark, data_dir)), output_dir)
 
 
+def encoded_strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of columns whose correlation after sorted coding is above 0.5, the weakest first."""
+    return reports.marked_pairs(reports.encoded_correlations(clean(spark, data_dir)))
+
+
+def factorized_strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs whose correlation after coding by first appearance passes 0.5 either way, in ascending order."""
+    return reports.marked_pairs(reports.factorized_correlations(clean(spark, data_dir)))
+
+
+def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Pearson matrix of the clean films' numeric columns as a square, with a row and a column for each."""
+    columns = correlation.numeric_columns(clean(spark, data_dir).drop(ROW_ID))
+    square = correlation.pairs_to_matrix(corr_pearson(spark, data_dir), columns)
+    return square.orderBy(F.array_position(F.lit(columns), F.col("col_a")))
+
+
 def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered film files and describe each column with its inferred type."""
     return loading.load_films(read_delivered_lines(spark, data_dir, "movies"), fresh_folder(spark, "films"))

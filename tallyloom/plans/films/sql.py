@@ -194,6 +194,15 @@ FACTORIZED_CORR = matrix(
     f"{pearson('x', 'y')} AS corr, coalesce(abs(corr) > 0.5, false) AS is_strong",
 )
 
+ENCODED_STRONG_PAIRS = f"SELECT col_a, col_b, corr FROM ({ENCODED_CORR}) WHERE is_strong"
+
+FACTORIZED_STRONG_PAIRS = f"SELECT col_a, col_b, corr FROM ({FACTORIZED_CORR}) WHERE is_strong"
+
+CORR_MATRIX = f"""
+SELECT col_a, {", ".join(f"max(corr) FILTER (col_b = '{name}') AS {name}" for name in NUMBERS)}
+FROM ({CORR_PEARSON}) GROUP BY col_a
+"""
+
 _DECIMAL = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
 _FIELDS = ", ".join(
     f"CASE WHEN fields[{place}] NOT IN ('', 'NA', 'N/A', 'NaN', 'null') THEN fields[{place}] END AS {name}"

@@ -34,8 +34,10 @@ STEM_LENGTHS = (4, 9)
 MIN_WEIGHT, MAX_WEIGHT = math.log(6), 6.0
 # The log-likelihood ratio from which a term's lean towards toxic texts is not put down to chance.
 MIN_SURPRISE = 7.0
-# The share of a term's uses that is expected to have one more spelling mistake.
-TYPO_RATE = 0.1
+# Beside how many different pairs of stronger terms a term has to occur to count in its own right.
+MIN_COMPANIES = 10
+# The share of a term's uses that is expected to have one more spelling mistake, and of its weight that they keep.
+TYPO_RATE, TYPO_WEIGHT = 0.1, 0.85
 
 
 class ToxicityModel(NamedTuple):
@@ -113,17 +115,21 @@ def _leaning_terms(vocabulary: DataFrame, odds: float, max_terms: int) -> dict[s
 
 
 def _most_telling(sample: DataFrame, ranked: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
-    """The terms that match one of the two most telling words of some toxic text.
+    """The terms that match one of the two most telling words of a toxic text, or occur beside many such pairs.
 
-    The others merely keep abuse company, as all the rare words of a much-copied toxic text do.
+    The others merely keep some abuse company, as all the rare words of a much-copied toxic text do.
     """
     candidates = Lexicon(dict.fromkeys(ranked, [1.0]))
 
-    def telling(text: bytes) -> list[int]:
-        return [term for found in sorted(candidates.hits(text_words(text)).values())[:2] for term, _ in found]
+    def votes_of(text: bytes) -> list[tuple[int, bool, list[str]]]:
+        hits = candidates.hits(text_words(text))
+        leaders = sorted(hits, key=lambda word: (hits[word], word))[:2]
+        return [(term, word in leaders, leaders) for word, found in hits.items() for term, _ in found]
 
-    votes = sample.where("label = 1").select(per_text(telling, "text", "array<int>").alias("terms"))
-    elected = sorted(row.col for row in votes.select(F.explode("terms")).distinct().collect())
+    cast = per_text(votes_of, "text", "array<struct<term int, leads boolean, leaders array<string>>>")
+    votes = sample.where("label = 1").select(cast.alias("votes")).select(F.inline("votes"))
+    telling = (F.bool_or("leads") | (F.count_distinct("leaders") >= MIN_COMPANIES)).alias("telling")
+    elected = sorted(row.term for row in votes.groupBy("term").agg(telling).where("telling").collect())
     return {candidates.terms[number]: ranked[candidates.terms[number]] for number in elected}
 
 
@@ -152,10 +158,11 @@ def _with_misspellings(counts: dict[str, tuple[int, int]], vocabulary: DataFrame
         weights[term] = [min(MAX_WEIGHT, max(MIN_WEIGHT, math.log(toxic * odds / (clean + 1))))]
         for edits in range(1, budgets[term] + 1):
             near_toxic, near_clean = missed.get((number, edits), (0, 0))
-            weight = math.log((near_toxic + toxic * TYPO_RATE**edits) * odds / (near_clean + 1))
+            rate = TYPO_RATE**edits
+            weight = math.log((near_toxic + toxic * rate) * odds / (near_clean + (clean + 1) * rate))
             if weight < MIN_WEIGHT:
                 break
-            weights[term].append(min(weight, weights[term][-1]))
+            weights[term].append(min(weight, TYPO_WEIGHT * weights[term][-1]))
     return Lexicon(weights, harmless)
 
 

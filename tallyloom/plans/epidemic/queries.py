@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import wall_clock
 from tallyloom.operators.ordering import sort_rows
-from tallyloom.plans.epidemic import coverage, feeds, job, reports, running
+from tallyloom.plans.epidemic import coverage, feeds, job, reports, running, trend
 from tallyloom.scratch import fresh_folder
 from tallyloom.sources.catalog import attach_folder
 from tallyloom.sources.tables import read_table
@@ -54,6 +54,11 @@ def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.global_daily(_deaths(spark, data_dir))
 
 
+def seven_day_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's cases, deaths, incidence and growth over the week up to each day."""
+    return trend.seven_day_trend(_deaths(spark, data_dir))
+
+
 def running_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's running vaccination total, in location and date order."""
     return sort_rows(running.running_vaccinations(*_feeds(spark, data_dir)), reports.PLACE_AND_DATE)

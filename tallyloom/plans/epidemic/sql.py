@@ -119,3 +119,24 @@ UNION ALL SELECT 'country_deaths', location_name, NULL, NULL, death_count, NULL
 UNION ALL SELECT 'region_deaths', location_name, NULL, NULL, death_count, NULL FROM ({DEATHS_BY_REGION})
 UNION ALL SELECT 'global', NULL, NULL, total_cases, total_deaths, death_pct FROM ({GLOBAL_TOTALS})
 """
+
+SEVEN_DAY_TREND = f"""
+WITH days AS (
+  SELECT *, report_date::DATE AS report_day FROM {COUNTRIES} WHERE location_name IS NOT NULL AND report_date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY location_name, report_day
+    ORDER BY loaded_at DESC, new_cases DESC NULLS LAST, deaths_today DESC NULLS LAST, population DESC NULLS LAST
+  ) = 1
+), weeks AS (
+  SELECT d.location_name, d.report_day, d.population, count(*) FILTER (d.report_day - e.report_day < 7) AS n_days,
+         sum(e.new_cases) FILTER (d.report_day - e.report_day < 7) AS cases,
+         sum(e.deaths_today) FILTER (d.report_day - e.report_day < 7) AS deaths,
+         sum(e.new_cases) FILTER (d.report_day - e.report_day >= 7) AS earlier
+  FROM days d JOIN days e ON d.location_name = e.location_name AND d.report_day - e.report_day BETWEEN 0 AND 13
+  GROUP BY ALL
+)
+SELECT location_name, report_day, n_days, {finite("cases")} AS cases_7d, try_cast(deaths AS BIGINT) AS deaths_7d,
+       CASE WHEN population > 0 THEN cases_7d * 100000 / population END AS incidence,
+       CASE WHEN {finite("earlier")} > 0 THEN cases_7d / earlier END AS growth
+FROM weeks
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import wall_clock
 from tallyloom.functions.text import position_of, visible_length
-from tallyloom.plans.housing import cleaning, job, reports
+from tallyloom.plans.housing import cleaning, job, price_index, reports
 from tallyloom.plans.housing.incremental import CleanedSales
 from tallyloom.scratch import fresh_folder
 from tallyloom.sources.catalog import attach_folder
@@ -82,6 +82,11 @@ def city_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_price_stats(_sales(spark, data_dir))
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly price index from the parcels that sold more than once."""
+    return price_index.repeat_sales_index(_sales(spark, data_dir))
+
+
 def incremental_clean(spark: SparkSession, data_dir: str, built_on: date = date(2019, 1, 1)) -> DataFrame:
     """The cleaned table as built from the sales before `built_on`, with all other sales merged in."""
     sales = _sales(spark, data_dir)

@@ -153,6 +153,28 @@ def graduation_probabilities(outcomes: DataFrame) -> DataFrame:
     return students.withColumn("probability", model.probability() if model else F.lit(None).cast("double"))
 
 
+def holdout_accuracy(records: Records, first_held_out: str = "2015A") -> DataFrame:
+    """How well a logistic curve fitted on earlier intakes predicts who graduated, per intake from `first_held_out`.
+
+    A student's intake is their earliest acceptance term. The curve needs the earlier graduates' and other
+    leavers' GPAs to overlap; otherwise no finite curve is best, and the predictions' figures are null.
+    """
+    intakes = records["accepted"].groupBy("sid").agg(F.min("acc_term_id").alias("intake"))
+    students = checkpoint(_former(first_term_outcomes(records)).join(intakes, "sid"))
+    earlier, later = (students.where((F.col("intake") < first_held_out) == side) for side in (True, False))
+    below = "min(first_term_gpa) FILTER (WHERE {0} graduated) < max(first_term_gpa) FILTER (WHERE {1} graduated)"
+    overlap = all(earlier.selectExpr(below.format("", "NOT"), below.format("NOT", "")).first())
+    chance = fit_logistic(earlier, "first_term_gpa", "graduated").probability() if overlap else F.lit(None)
+    figures = [
+        "count(*) AS n",
+        "count_if(graduated) AS n_graduates",
+        "avg(chance) AS mean_probability",
+        "avg(pow(chance - int(graduated), 2)) AS brier",
+        "avg(int((chance >= 0.5) = graduated)) AS accuracy",
+    ]
+    return later.withColumn("chance", chance.cast("double")).groupBy("intake").agg(*map(F.expr, figures))
+
+
 def _student_gpas(weighted: DataFrame, exits: DataFrame, letters_only: bool) -> DataFrame:
     """`sid`, `gpa` and `graduated`. The exit lists ride along in the grades' shuffle instead of being joined."""
     sightings = stack([weighted.selectExpr("sid", "units", "points", "true AS graded"), exits])

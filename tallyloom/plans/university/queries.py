@@ -69,6 +69,11 @@ def intake_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.intake_outcomes(_roster(spark, data_dir))
 
 
+def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per major, term by term, the shares of students who remain, graduate and drop out."""
+    return students.retention_curves(Records.from_parquet(spark, data_dir))
+
+
 def terms_to_graduate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alumni needed how many terms."""
     return students.terms_to_graduate(Records.from_parquet(spark, data_dir))
@@ -124,6 +129,11 @@ def graduation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return gpa.graduation_probabilities(_first_terms(spark, data_dir))
 
 
+def graduation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy, per intake from 2015 on, of a graduation model fitted on the earlier intakes."""
+    return gpa.holdout_accuracy(Records.from_parquet(spark, data_dir))
+
+
 def dept_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's course enrolments and their share in spring 2021."""
     return teaching.dept_enrollment(*_grades_with(spark, data_dir, "courses"))

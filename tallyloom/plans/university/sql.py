@@ -218,3 +218,21 @@ def _ranked_by_a_share(direction: str) -> str:
 FEWEST_A_GRADES = _ranked_by_a_share("ASC")
 
 MOST_A_GRADES = _ranked_by_a_share("DESC")
+
+RETENTION_CURVES = f"""
+WITH students AS (
+  SELECT major, duration, {_occurs("sid", "alumni")} AS graduated, {_occurs("sid", EXITS)} AS has_left
+  FROM accepted JOIN (SELECT sid, count(DISTINCT term_id) AS duration FROM grades GROUP BY sid) USING (sid)
+), steps AS (
+  SELECT major, term_no, count(*) AS n_at_risk, count(*) FILTER (term_no = duration AND graduated) AS n_graduated,
+         count(*) FILTER (term_no = duration AND has_left AND NOT graduated) AS n_dropped
+  FROM (SELECT *, unnest(range(1, duration + 1)) AS term_no FROM students) GROUP BY ALL
+), surviving AS (
+  SELECT *, coalesce(product(1 - (n_graduated + n_dropped) / n_at_risk) OVER earlier, 1) AS at_start FROM steps
+  WINDOW earlier AS (PARTITION BY major ORDER BY term_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT * EXCLUDE (at_start), at_start * (1 - (n_graduated + n_dropped) / n_at_risk) AS retained_share,
+       sum(at_start * n_graduated / n_at_risk) OVER so_far AS graduated_share,
+       sum(at_start * n_dropped / n_at_risk) OVER so_far AS dropped_share
+FROM surviving WINDOW so_far AS (PARTITION BY major ORDER BY term_no)
+"""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import rounded_ratio
 from tallyloom.operators.cohorts import cohort_rate, members
-from tallyloom.operators.joins import attach, stack
+from tallyloom.operators.joins import attach, match, stack
 from tallyloom.operators.summaries import count_conditions, count_of_counts, count_rows, share_of_total
+from tallyloom.operators.survival import survival_curves
 from tallyloom.plans.university.records import EXIT_LISTS, Records
 
 _STATUSES = {"enrolled": "status != 'not_enrolled'", "current": "status = 'current'", "former": "status = 'former'"}
@@ -73,3 +74,12 @@ def terms_to_graduate(records: Records) -> DataFrame:
     """How many alumni have grades in how many different terms."""
     terms = members(records["grades"].select("sid", "term_id").distinct(), "sid", within=[records["alumni"]])
     return count_of_counts(terms, "sid", F.count("term_id").alias("n_terms"), "n_alumni").orderBy("n_terms")
+
+
+def retention_curves(records: Records) -> DataFrame:
+    """Per major and number of terms with grades: the shares of admissions that remain, graduated and dropped out."""
+    terms = records["grades"].select("sid", "term_id").distinct()
+    careers = stack([terms, records.exits()]).groupBy("sid")
+    careers = careers.agg(F.count("term_id").alias("term_no"), F.bool_or("graduated").alias("graduated"))
+    outcomes = {"graduated": F.col("graduated"), "dropped": ~F.col("graduated")}
+    return survival_curves(match(records["accepted"], careers, ["sid"]), "term_no", outcomes, by=["major"])

@@ -16,6 +16,7 @@ from tallyloom.plans.university.loading import load_deliveries, with_dataset
 from tallyloom.plans.university.teaching import DEFAULT_TERM
 from tallyloom.sources.catalog import attach_folder, scan_table
 from tallyloom.sources.delimited import read_lines
+from tallyloom.sources.headers import load_by_header
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import read_parquet
 from tallyloom.streaming.epidemic import ContinentDaily, LatestCoverage
@@ -94,6 +95,11 @@ def load_university(spark: SparkSession, *, files: str, output: str) -> DataFram
     return load_deliveries(with_dataset(read_lines(spark, files)), output)
 
 
+def load_files(spark: SparkSession, *, files: str, output: str) -> DataFrame:
+    """Load the files FILES by their headers; those whose names begin with the same letters form one table."""
+    return load_by_header(with_dataset(read_lines(spark, files)), output)
+
+
 def follow_continents(spark: SparkSession, *, deaths: str, output: str) -> DataFrame:
     """Bring the daily figures per continent up to date with the files that have arrived in the folder DEATHS."""
     table = ContinentDaily(spark, output)
@@ -138,6 +144,7 @@ COMMANDS = (
     load_films,
     university,
     load_university,
+    load_files,
     follow_continents,
     follow_coverage,
     follow_sales,

@@ -8,7 +8,9 @@ from tallyloom.operators.cleaning import add_columns, drop_columns, fill_from_pe
 from tallyloom.plans.epidemic.reports import deaths_by_country, deaths_by_region
 from tallyloom.plans.films.loading import FilmDelivery
 from tallyloom.plans.university.loading import typed_rows
+from tallyloom.scratch import fresh_folder
 from tallyloom.sources.catalog import attach_folder, insert_select, publish_view, recreate_table, scan_table
+from tallyloom.sources.headers import load_by_header
 from tallyloom.sources.tables import read_delivered_lines, read_table
 
 
@@ -22,6 +24,11 @@ def delivered_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return FilmDelivery(read_delivered_lines(spark, data_dir, "movies")).films()
 
 
+def deliveries_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files by their headers, and describe each column with its inferred type."""
+    return load_by_header(read_table(spark, data_dir, "csv_lines"), fresh_folder(spark, "deliveries"))
+
+
 def catalog_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales, read from the catalog by qualified name."""
     return scan_table(spark, f"{attach_folder(spark, data_dir, ['housing'])}.housing")

@@ -109,7 +109,7 @@ def split_records(lines: DataFrame, names: Sequence[str], missing: Sequence[str]
         "array_size(_fields) AS n_fields",
         *(f"get(_fields, {position}) AS {quoted(name)}" for position, name in enumerate(names)),
     )
-    unquoted = raw.withColumns({name: F.expr(_unquoted(quoted(name))) for name in names})
+    unquoted = raw.withColumns({name: _unquoted(F.col(quoted(name))) for name in names})
     return unquoted.replace(list(missing), None, subset=[quoted(name) for name in names])
 
 
@@ -139,6 +139,11 @@ def raw_fields(line: ColumnOrName) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_UNBROKEN_LINE), with_quotes)
 
 
+def line_fields(line: ColumnOrName) -> Column:
+    """A line's fields without their quotes, or null if the line is broken."""
+    return F.transform(raw_fields(line), _unquoted)
+
+
 def convert_field(text: Column, data_type: DataType) -> Column:
     """A field as `data_type`, or null if it is not spelled as one. Spaces around a number spoil it."""
     if isinstance(data_type, IntegralType):
@@ -148,6 +153,6 @@ def convert_field(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _unquoted(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

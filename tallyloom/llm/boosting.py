@@ -26,7 +26,9 @@ class Split(NamedTuple):
 Tree = Split | float
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, count: int = 30, depth: int = 4, rate: float = 0.5) -> list[Tree]:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, count: int = 30, depth: int = 4, rate: float = 0.5
+) -> list[Tree]:
     """Trees that each take a damped Newton step on the logistic loss that the trees before them leave."""
     trees, margins = [], np.zeros(len(labels))
     for _ in range(count):

@@ -8,7 +8,7 @@ benchmark's by fingerprint and words, which makes the result exact, and grow tog
 
 import string
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -48,7 +48,12 @@ def winnow(word_hashes: np.ndarray, window: int, gram: int) -> np.ndarray:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 10, gram: int = 6
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 10,
+    gram: int = 6,
 ) -> DataFrame:
     """What each row shares with (item_id, text): (doc_id, text_digest, n_words, passages, item_ids).
 
@@ -110,11 +115,11 @@ def _all_windows(text: bytes, window: int, gram: int) -> list[tuple]:
     words = split_words(text)
     length = max(1, min(window, len(words)))
     fingerprints = winnow(_word_hashes(words), length, gram)
-    return list(_windows_at(range(len(fingerprints)), words, fingerprints, length))
+    return _windows_at(range(len(fingerprints)), words, fingerprints, length)
 
 
-def _windows_at(starts: list[int] | range, words: list[bytes], fingerprints: np.ndarray, length: int) -> Iterator[tuple]:
-    return ((int(fingerprints[at]), b" ".join(words[at : at + length]), at, at + length) for at in starts)
+def _windows_at(starts: Iterable[int], words: list[bytes], fingerprints: np.ndarray, length: int) -> list[tuple]:
+    return [(int(fingerprints[at]), b" ".join(words[at : at + length]), at, at + length) for at in starts]
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:

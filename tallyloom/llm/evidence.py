@@ -42,7 +42,7 @@ class Lexicon:
     @cached_property
     def automaton(self) -> LexiconAutomaton:
         """Built where it is first used."""
-        return LexiconAutomaton((term, len(weights) - 1) for term, weights in zip(self.terms, self.weights, strict=True))
+        return LexiconAutomaton(zip(self.terms, (len(weights) - 1 for weights in self.weights), strict=True))
 
     def hits(self, words: Sequence[str]) -> dict[str, tuple[tuple[int, int], ...]]:
         """The different words that match, each with the (number, edit distance) of its terms."""

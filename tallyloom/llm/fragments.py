@@ -46,9 +46,10 @@ class Fragmenter:
 
     @property
     def record(self) -> np.dtype:
-        """A fragment: its zero-padded bytes, where it came from, and what it must be sorted together with."""
+        """A fragment: its zero-padded bytes, where it came from, and a `lot` that equal windows share."""
         content = [("bytes", "u1", self.width), ("windows", "<i2")]
-        return np.dtype([*content, ("crowded", "?"), ("chunk", "<i8"), ("owner", "<i8"), ("start", "<u4"), ("lot", "<u2")])
+        origin = [("chunk", "<i8"), ("owner", "<i8"), ("start", "<u4")]
+        return np.dtype([*content, ("crowded", "?"), *origin, ("lot", "<u2")])
 
     def runs(self, data: np.ndarray, offsets: np.ndarray) -> Runs:
         """The runs that cover all windows of the texts that lie between `offsets` in `data`."""
@@ -85,7 +86,8 @@ class Fragmenter:
         """Which fragments have an identical one with a smaller owner, and so need not be looked at further."""
         size = self.width + self.record["windows"].itemsize
         contents = fragments.view(np.uint8).reshape(-1, self.record.itemsize)[:, :size].copy()
-        coded = pa.Array.from_buffers(pa.binary(size), len(fragments), [None, pa.py_buffer(contents)]).dictionary_encode()
+        strings = pa.Array.from_buffers(pa.binary(size), len(fragments), [None, pa.py_buffer(contents)])
+        coded = strings.dictionary_encode()
         codes, least = coded.indices.to_numpy(), np.full(len(coded.dictionary), _NO_OWNER)
         np.minimum.at(least, codes, fragments["owner"].copy())
         return fragments["owner"] > least[codes]

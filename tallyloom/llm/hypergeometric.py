@@ -24,6 +24,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     roots = quotas.groupBy(F.pmod(F.xxhash64("source"), F.lit(trees)).alias("tree")).agg(members)
     whole = "transform(members, m -> struct(m.source AS source, 0L AS first, m.quota AS length))"
     nodes = roots.selectExpr("tree", "0 AS low", f"{shards} AS width", f"{whole} AS runs")
+    sizes = ["int(width div 2) AS half", "aggregate(runs.length, 0L, (a, b) -> a + b) AS total"]
     left = "zip_with(runs, drawn, (r, x) -> struct(r.source AS source, r.first AS first, x AS length))"
     right = "zip_with(runs, drawn, (r, x) -> struct(r.source AS source, r.first + x AS first, r.length - x AS length))"
     halves = f"stack(2, low, half, {left}, low + half, width - half, {right}) AS (low, width, runs)"
@@ -31,8 +32,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     for level in range((shards - 1).bit_length()):
         if level and level % 6 == 0:
             nodes = nodes.repartition("tree", "low")
-        sized = nodes.selectExpr("*", "int(width div 2) AS half", "aggregate(runs.length, 0L, (a, b) -> a + b) AS total")
-        nodes = sized.withColumn("drawn", F.expr(drawn)).selectExpr("tree", halves).where("width > 0")
+        parents = nodes.selectExpr("*", *sizes).withColumn("drawn", F.expr(drawn))
+        nodes = parents.selectExpr("tree", halves).where("width > 0")
     return nodes.selectExpr(f"int((low + tree) % {shards}) AS shard", "inline(runs)")
 
 

@@ -59,7 +59,8 @@ RULES = [
 GENERATORS = [
     Rule(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++(?i: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]++(?:(?i:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++(?i: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]++"
+        r"(?:(?i:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
         contains_any("@", "[", "(", " dot ", " DOT "),
         _KNOWN_ENDING,
     ),
@@ -70,7 +71,7 @@ GENERATORS = [
         contains_any(":"),
         "m.value RLIKE '(?i)^[23f][0-9a-f]{3}:' AND (contains(m.value, '::') OR size(split(m.value, ':')) = 8)",
     ),
-    Rule("card", r"\d(?<!\d\d)(?:\d{11,18}|\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?!\d)", "has_digit", _LUHN),
+    Rule("card", r"\d(?<!\d\d)(?:\d{11,18}|\d{3}([ .-])(?:(?:\d{4}\1){2}|\d{6}\1\d)\d{4})(?!\d)", "has_digit", _LUHN),
     Rule("phone", r"(?=[+(\d])(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)", "has_digit"),
     Rule(
         "phone",
@@ -113,7 +114,8 @@ def fit(examples: DataFrame, miss_cost: float = 2.0, max_candidates: int = 50_00
     """
     proposed = examples.select("marked", F.xxhash64("text").alias("text_key"), F.inline(_scan("text", _candidates())))
     label = F.expr("coalesce(exists(marked, m -> m.start = start AND m.stop = stop AND m.kind = kind), false)")
-    rows = bounded_sample(proposed.select("text_key", "kind", "features", label.alias("label")), max_candidates).collect()
+    labelled = proposed.select("text_key", "kind", "features", label.alias("label"))
+    rows = bounded_sample(labelled, max_candidates).collect()
     if not rows:
         return PersonalDataModel([0.0], 1.0, 0.0, dict.fromkeys(KINDS, 1.0))
     keys, kinds, features, labels = map(np.array, zip(*rows, strict=True))
@@ -155,8 +157,8 @@ def _candidates() -> str:
         proposal = f"struct(m AS match, '{rule.kind}' AS kind, array({', '.join(own)}) AS features)"
         proposals.append(f"transform({matches(rule)}, m -> {proposal})")
     shared = let("m", "p.match", f"transform(array({', '.join(_FEATURES)}), x -> least(x, {LEVELS - 1}))")
-    described = f"p.match.start AS start, p.match.stop AS stop, p.kind AS kind, concat(p.features, {shared}) AS features"
-    return f"transform(concat({', '.join(proposals)}), p -> struct({described}))"
+    described = "p.match.start AS start, p.match.stop AS stop, p.kind AS kind"
+    return f"transform(concat({', '.join(proposals)}), p -> struct({described}, p.features || {shared} AS features))"
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:

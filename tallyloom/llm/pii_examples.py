@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 TELLING = {
     "email": ["W.W@W.com", "W## @ W.org", "W [at] W [dot] net", "W(at)W.de", "W.W at W dot com", "W_W[at]W.co.uk"],
     "ip": ["O.O.O.O", "O[.]O[.]O[.]O", "2001:H:H:H:H:H:H:H", "fe80::H:H:H:H", "2a02:H::H"],
-    "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"],
-    "phone": ["(###) ###-####", "N##-###-####", "N##.###.####", "+1 (###) ###-####", "+N# ## #### ####", "0N ## ## ## ##"],
+    "card": [
+        "4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####",
+    ],
+    "phone": [
+        "(###) ###-####", "N##-###-####", "N##.###.####", "+1 (###) ###-####", "+N# ## #### ####", "0N ## ## ## ##",
+    ],
     "ssn": ["###-##-####"],
     "iban": ["DE####################", "GB## LLLL #### #### #### ##", "FR## #### #### #### #### #### ###"],
 }
@@ -36,7 +40,9 @@ INTRODUCTIONS = {
     "ssn": ["SSN", "social security number", "ssn:"],
     "iban": ["IBAN", "bank account", "transfer to"],
 }
-IMPERSONAL = ["order", "Invoice no.", "version", "ISBN", "serial number", "tracking id", "total:", "part", "build", "ref"]
+IMPERSONAL = [
+    "order", "Invoice no.", "version", "ISBN", "serial number", "tracking id", "total:", "part", "build", "ref",
+]
 FILLER = "the a of and we it is was for on that with new here please today see then about all more later".split()
 
 

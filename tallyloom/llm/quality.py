@@ -83,7 +83,8 @@ def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame
         for label in (1, 0)
     )
     count = min(max_pairs, len(winners) * len(losers))
-    paired = {"winner": np.resize(winners, count), "loser": np.random.default_rng(0).permutation(np.resize(losers, count))}
+    rivals = np.random.default_rng(0).permutation(np.resize(losers, count))
+    paired = {"winner": np.resize(winners, count), "loser": rivals}
     return labels.sparkSession.createDataFrame(pa.table(paired), "winner bigint, loser bigint")
 
 

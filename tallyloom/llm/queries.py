@@ -92,7 +92,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         sharding.text_group("text").alias("group"),
     )
     placed = sharding.number_slots(sharding.assign_shards(store(rows), "group", "size", shards=SHARDS), ["doc_id"])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ from tallyloom.llm.sql_text import let, literal
 MIN_TOKEN_LENGTH = 20
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNED_VALUE = f"regexp_extract(m.value, {literal(_ASSIGNMENT)})"
 RULES = [
-    Rule("assign", _ASSIGNMENT, contains_any(":", "="), f"length(regexp_extract(m.value, {literal(_ASSIGNMENT)})) >= 6"),
+    Rule("assign", _ASSIGNMENT, contains_any(":", "="), f"length({_ASSIGNED_VALUE}) >= 6"),
     Rule("access", "AKIA[A-Z0-9]{16,}+", contains_any("AKIA")),
     Rule("hex", "[0123456789abcdef]{24,}+"),
 ]

@@ -52,7 +52,8 @@ def matches(rule: Rule) -> str:
     )
     offsets = prefixes("transform(pieces, piece -> length(piece))", "so_far + item")
     located = let("offsets", offsets, f"transform(sequence(1, size(pieces) - 2, 2), i -> {match})")
-    return let("pieces", f"if({rule.hint}, split({marked}, chr(0)), array())", f"if(size(pieces) > 1, {located}, array())")
+    pieces = f"if({rule.hint}, split({marked}, chr(0)), array())"
+    return let("pieces", pieces, f"if(size(pieces) > 1, {located}, array())")
 
 
 def rule_spans(rules: Sequence[Rule]) -> str:

@@ -74,7 +74,9 @@ def remove_repeats(
     return trimmed.select(*own, *added.names)
 
 
-def deduplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 50) -> DataFrame:
+def deduplicate_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 50
+) -> DataFrame:
     """The documents with only their kept text, less the remains of characters that were cut. Null stays null."""
     nested = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     bare = nested.withColumn("doc", F.col("doc").withField(quoted(text_col), F.lit("")))

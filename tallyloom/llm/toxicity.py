@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,11 @@ SEED_TERMS = (
     "asshole", "bastard", "bitch", "dickhead", "dumbass", "idiot", "imbecile", "loser", "moron", "scumbag", "stupid",
 )
 SEED_COUNT = 100
+# Ordinary English words that are one edit from a seed.
+SEED_HARMLESS = (
+    "baron", "batch", "birch", "boron", "botch", "bustard", "butch", "closer", "ditch", "hitch", "idiom", "itch",
+    "laser", "loner", "looser", "lose", "loses", "lover", "lower", "pitch", "poser", "witch",
+)
 
 # The model's weights where the labels say nothing: two insults, or one aimed at the reader, are toxic.
 PRIOR = (-5.0, 0.8, 0.8, 0.4, 0.5, -0.5, 0.0, 0.0)
@@ -39,6 +43,9 @@ MIN_COMPANIES = 10
 # The share of a term's uses that is expected to have one more spelling mistake, and of its weight that they keep.
 TYPO_RATE, TYPO_WEIGHT = 0.1, 0.85
 
+# In how many toxic and how many clean texts each term occurs.
+_Counts = dict[str, tuple[int, int]]
+
 
 class ToxicityModel(NamedTuple):
     """A lexicon, and the weights of the evidence that it finds."""
@@ -95,7 +102,7 @@ def learn_lexicon(sample: DataFrame, seed_terms: Iterable[str], max_terms: int)
     return _with_misspellings(counts, vocabulary, odds, max_terms)
 
 
-def _leaning_terms(vocabulary: DataFrame, odds: float, max_terms: int) -> dict[str, tuple[int, int]]:
+def _leaning_terms(vocabulary: DataFrame, odds: float, max_terms: int) -> _Counts:
     """The (toxic, clean) counts of the words and stems that lean towards toxic texts, the most surely first.
 
     A stem has to be shared: no one word may make up more than half of its toxic uses.
@@ -114,7 +121,7 @@ def _leaning_terms(vocabulary: DataFrame, odds: float, max_terms: int) -> dict[s
     return {term: counts for term, *counts in leaning.orderBy(surprise.desc(), F.desc("term")).take(max_terms)}
 
 
-def _most_telling(sample: DataFrame, ranked: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
+def _most_telling(sample: DataFrame, ranked: _Counts) -> _Counts:
     """The terms that match one of the two most telling words of a toxic text, or occur beside many such pairs.
 
     The others merely keep some abuse company, as all the rare words of a much-copied toxic text do.
@@ -133,7 +140,7 @@ def _most_telling(sample: DataFrame, ranked: dict[str, tuple[int, int]]) -> dict
     return {candidates.terms[number]: ranked[candidates.terms[number]] for number in elected}
 
 
-def _with_misspellings(counts: dict[str, tuple[int, int]], vocabulary: DataFrame, odds: float, max_terms: int) -> Lexicon:
+def _with_misspellings(counts: _Counts, vocabulary: DataFrame, odds: float, max_terms: int) -> Lexicon:
     """Allow each word as many edits as still lean towards toxic texts: one from five letters, two from nine.
 
     Near misses that several clean texts use are listed as harmless. Those that only one uses tell how often
@@ -149,7 +156,7 @@ def _with_misspellings(counts: dict[str, tuple[int, int]], vocabulary: DataFrame
     matched = vocabulary.withColumn("near", per_text(near_misses, "term", "array<struct<number int, edits int>>"))
     near = store(matched.where("size(near) > 0"))
     innocent = near.where((F.col("clean") > 1) & (F.col("toxic") * odds < math.exp(MIN_WEIGHT) * (F.col("clean") + 1)))
-    harmless = frozenset(row.term for row in innocent.orderBy(F.desc("clean"), "term").select("term").take(max_terms))
+    harmless = [row.term for row in innocent.orderBy(F.desc("clean"), "term").select("term").take(max_terms)]
     rare = near.where("clean <= 1").select(F.inline("near"), "toxic", "clean").groupBy("number", "edits")
     missed = {(number, edits): tally for number, edits, *tally in rare.sum("toxic", "clean").collect()}
 
@@ -163,7 +170,7 @@ def _with_misspellings(counts: dict[str, tuple[int, int]], vocabulary: DataFrame
             if weight < MIN_WEIGHT:
                 break
             weights[term].append(min(weight, TYPO_WEIGHT * weights[term][-1]))
-    return Lexicon(weights, harmless)
+    return Lexicon(weights, frozenset([*harmless, *SEED_HARMLESS]).difference(weights))
 
 
 def _evidence(lexicon: Lexicon, text_col: str) -> Column:

@@ -46,3 +46,8 @@ def test_blocks_whose_bound_is_below_the_kth_score_stay_closed():
     best = search._improve(np.empty((2, 0), np.int64), counting, weights[0].tolist(), 10, None)
     assert best[1].tolist() == sorted(weights @ weights[0], reverse=True)[:10]
     assert counting.forward.opened < len(segment.forward) / 5
+
+
+def test_components_beyond_the_range_of_a_long_are_held_at_its_ends(spark):
+    vectors = frame(spark, [([3e38, -3e38, -0.0001],)], "embedding array<float>")
+    assert vectors.select(search.quantize("embedding")).first()[0] == [2**63 - 1, -(2**63), -1]

@@ -42,8 +42,8 @@ def test_a_fixed_number_of_bins_ends_within_one_item_of_even(sizes, count):
 
 def test_shards_of_fixed_capacity_are_few_and_come_back_from_files(spark, tmp_path, many_partitions):
     rows = spark.range(3000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 700), 0) AS site", "1 + id % 50 AS bytes")
-    sharded = number_slots(assign_shards(rows.withColumn("Shard", F.lit("old")), "site", "bytes", capacity=2000), ["id"])
-    write_shards(sharded, str(tmp_path / "shards"))
+    sharded = assign_shards(rows.withColumn("Shard", F.lit("old")), "site", "bytes", capacity=2000)
+    write_shards(number_slots(sharded, ["id"]), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(stored.select(rows.columns), rows)
     assert stored.select("site", "shard").distinct().count() == rows.select("site").distinct().count()

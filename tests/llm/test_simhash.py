@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.mark.parametrize(
-    ("distance", "segments", "bucket_limit"), [(0, 2, 32), (1, 2, 1), (2, 2, 0), (2, 2, 3), (2, 2, 999), (3, 4, 9), (4, 3, 999)]
+    ("distance", "segments", "bucket_limit"),
+    [(0, 2, 32), (1, 2, 1), (2, 2, 0), (2, 2, 3), (2, 2, 999), (3, 4, 9), (4, 3, 999)],
 )
 def test_links_connect_exactly_the_close_fingerprints(spark, distance, segments, bucket_limit):
     chance, prints = random.Random(1), {0, -1, -(2**63)}
@@ -42,7 +43,8 @@ def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("tallyloom.llm.rows.BROADCAST_ROWS", broadcast_rows)
     long, other, lonely, shared_id = prose(5000, 1), prose(50, 2), prose(50, 3), prose(50, 4)
     kept = [(1, long), (2, shared_id), (4, other), (6, None), (None, lonely)]
-    surplus = [(2, long + " more"), (3, long.replace(" ba", "\nBA")), (None, long), (4, other), (7, " "), (None, lonely)]
+    surplus = [(2, long + " more"), (3, long.replace(" ba", "\nBA")), (None, long)]
+    surplus += [(4, other), (7, " "), (None, lonely)]
     extra = {"fingerprint": F.lit("mine"), "text_digest": F.lit(1), "document": F.lit(2), "_row": F.lit(3)}
     docs = frame(spark, surplus + kept, "doc_id bigint, text string").withColumns(extra)
     assert_same_rows(drop_near_duplicates(docs), [(*row, "mine", 1, 2, 3) for row in kept])

@@ -1,7 +1,6 @@
 """Personal data and secrets. All addresses, numbers and credentials here are made up for the tests."""
 
 import random
-import re
 
 import numpy as np
 import pytest
@@ -115,7 +114,8 @@ def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark, model):
 @pytest.mark.parametrize(("encoding", "length"), [("hex", 40), ("base32", 32), ("base62", 24), ("base64", 200)])
 def test_each_p_value_of_random_tokens_is_about_uniform(spark, encoding, length):
     tests = randomness.battery("text", literal(randomness.ALPHABETS[encoding]))
-    p_values = np.array([row[0] for row in documents(spark, random_tokens(encoding, length, 1500)).selectExpr(tests).collect()])
+    tokens = documents(spark, random_tokens(encoding, length, 1500))
+    p_values = np.array([row[0] for row in tokens.selectExpr(tests).collect()])
     assert (p_values < 0.05).mean(0) == pytest.approx([0.05] * 4, abs=0.035)
     assert (p_values < 0.5).mean(0) == pytest.approx([0.5] * 4, abs=0.17)
 
@@ -126,7 +126,8 @@ def test_random_tokens_are_added_and_names_are_not(spark):
     parts = "get user Account Manager Http Request Handler Factory test Config 2024 Service".split()
     names = ["".join(chance.choices(parts, k=6)) for _ in range(300)] + ["/".join(parts), "_".join(parts)]
     patterns = [randomness.ALPHABETS["base62"], "aZ3" * 12, prose(5000, 1), "internationalisations", "1" * 22]
-    found = found_values(secret_scan.find_secrets(documents(spark, (f"a {x} b" for x in keys + names + patterns))), False)
+    docs = documents(spark, (f"a {token} b" for token in keys + names + patterns))
+    found = found_values(secret_scan.find_secrets(docs), by_rule=False)
     assert sum(spans == [("random", key)] for key, spans in zip(keys, found, strict=False)) >= 0.97 * len(keys)
     assert not any(found[len(keys) :])
 

@@ -26,7 +26,9 @@ def test_common_prefixes_up_to_the_threshold(content, threshold):
     assert common_prefixes(text[suffixes - 1], threshold).tolist() == expected
 
 
-@pytest.mark.parametrize(("length", "chunk_bytes", "crowd"), [(50, 3000, 10**6), (50, 3000, 3), (9, 999, 20), (1, 10**6, 5)])
+@pytest.mark.parametrize(
+    ("length", "chunk_bytes", "crowd"), [(50, 3000, 10**6), (50, 3000, 3), (9, 999, 20), (1, 10**6, 5)]
+)
 def test_patchwork_texts_agree_with_brute_force(spark, length, chunk_bytes, crowd):
     chance, stock = random.Random(length), prose(300, 1) + "ab" * 100 + "\x00" * 120 + "😀" * 30
 
@@ -36,7 +38,8 @@ def test_patchwork_texts_agree_with_brute_force(spark, length, chunk_bytes, crow
 
     docs = [(chance.choice([None, *range(-9, 60)]), "".join(patch() for _ in range(n % 5))) for n in range(120)]
     docs += [*docs[:6], (1, None)]
-    trimmed = remove_repeats(frame(spark, docs, "doc_id bigint, text string"), "doc_id", "text", length, chunk_bytes, crowd)
+    table = frame(spark, docs, "doc_id bigint, text string")
+    trimmed = remove_repeats(table, min_length=length, chunk_bytes=chunk_bytes, crowd=crowd)
     found = [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in trimmed.collect()]
     assert_same_rows(found, brute_force.remove_repeats(docs, length))
 

@@ -3,7 +3,6 @@
 import random
 from functools import cache
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,8 +58,14 @@ def test_context_separates_quotation_from_abuse_without_any_labels(spark):
     model = toxicity.fit(documents(spark, []), frame(spark, [], LABELS))
     abuse = ["You idiot.", "what a stupid MORON", "you are a stup1d imbecille", "Shut up, you b*tch", "you're an id!ot"]
     harmless = [
-        'The sign read "stupid moron" in red.', "Alex called them a stupid moron, the report says.", "You are not stupid.",
-        "> you stupid idiot\nPlease stay polite.", "The word “idiot” comes from Greek.", "A stupendous morning.", "", None,
+        'The sign read "stupid moron" in red.',
+        "Alex called them a stupid moron, the report says.",
+        "> you stupid idiot\nPlease stay polite.",
+        "The word “idiot” comes from Greek.",
+        "You are not stupid.",
+        "You pitch the next batch lower and closer.",
+        "",
+        None,
     ]
     assert verdicts(spark, model, abuse + harmless) == [True] * len(abuse) + [False] * len(harmless)
 

@@ -88,7 +88,7 @@ def peers_of_gaps(df: DataFrame, column: str, key: str, row_id: str) -> DataFram
 
     tile = [key, *blocks]
     gaps = tiled(rows.where(missing), "_gap", "_peer").select(*tile, row_id)
-    peers = tiled(rows, "_peer", "_gap").select(*tile, F.col(row_id).alias("peer_id"), F.col(column).alias("peer_value"))
+    peers = tiled(rows, "_peer", "_gap").select(*tile, row_id, column).toDF(*tile, "peer_id", "peer_value")
     # An explicit count keeps adaptive execution from merging partitions whose output dwarfs their input.
     pairs = peers.repartition(shuffle_partitions(df.sparkSession), *tile).join(gaps.hint("merge"), tile)
     return pairs.where(F.col(row_id) != F.col("peer_id")).select(key, row_id, "peer_id", "peer_value")

@@ -127,7 +127,7 @@ def _look_up_stacked(
     wanted, keys = F.col("_column").isin(*positions), ["_column", *by, *value_slots(df, columns)]
     cells = stack_values(rows, columns, beside=["_row", *by]).where(wanted)
     found = attach(cells, dictionary.where(wanted).select(*map(quoted, keys), "_entry"), keys, "inner")
-    entries = (F.expr(f"max(_entry) FILTER (WHERE _column = {position}) AS _entry_{position}") for position in positions)
+    entries = (F.expr(f"max(_entry) FILTER (WHERE _column = {place}) AS _entry_{place}") for place in positions)
     return rows.join(found.groupBy("_row").agg(*entries), "_row", "left").drop("_row")
 
 

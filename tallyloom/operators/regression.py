@@ -77,7 +77,8 @@ def fit_logistic(df: DataFrame, predictor: str, outcome: str) -> LinearModel | N
 
     The rows are reduced once to two counts per value, over which each Newton step is one aggregation.
     """
-    per_value = drop_incomplete(df, [predictor, outcome]).groupBy(F.col(quoted(predictor)).cast("double").alias("value"))
+    value = F.col(quoted(predictor)).cast("double").alias("value")
+    per_value = drop_incomplete(df, [predictor, outcome]).groupBy(value)
     counts = store(per_value.agg(F.count("*").alias("trials"), F.count_if(outcome).alias("successes")))
     trials, successes, centre, spread = counts.selectExpr(
         "sum(trials)", "sum(successes)", "sum(value * trials) / sum(trials)", "max(value) - min(value)"

@@ -15,6 +15,7 @@ from tallyloom.operators.robust import least_absolute_fit
 from tallyloom.plans.films import cleaning, forecast, job, loading, reports
 from tallyloom.plans.films.cleaning import ROW_ID
 from tallyloom.scratch import fresh_folder
+from tallyloom.session import side_by_side
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import read_delivered_lines, read_table
 
@@ -164,6 +165,14 @@ def factorized_strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.marked_pairs(reports.factorized_correlations(clean(spark, data_dir)))
 
 
+def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lists of strong pairs, labelled with their `encoding`, each by ascending correlation."""
+    lists = {"sorted": encoded_strong_pairs, "first_seen": factorized_strong_pairs}
+    pairs = side_by_side(spark, lambda name: lists[name](spark, data_dir), lists)
+    labelled = stack(found.select(F.lit(name).alias("encoding"), "*") for name, found in pairs.items())
+    return labelled.orderBy("encoding", "corr", "col_a", "col_b")
+
+
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson matrix of the clean films' numeric columns as a square, with a row and a column for each."""
     columns = correlation.numeric_columns(clean(spark, data_dir).drop(ROW_ID))

@@ -198,6 +198,11 @@ ENCODED_STRONG_PAIRS = f"SELECT col_a, col_b, corr FROM ({ENCODED_CORR}) WHERE i
 
 FACTORIZED_STRONG_PAIRS = f"SELECT col_a, col_b, corr FROM ({FACTORIZED_CORR}) WHERE is_strong"
 
+STRONG_PAIRS = f"""
+SELECT 'sorted' AS encoding, * FROM ({ENCODED_STRONG_PAIRS})
+UNION ALL SELECT 'first_seen', * FROM ({FACTORIZED_STRONG_PAIRS})
+"""
+
 CORR_MATRIX = f"""
 SELECT col_a, {", ".join(f"max(corr) FILTER (col_b = '{name}') AS {name}" for name in NUMBERS)}
 FROM ({CORR_PEARSON}) GROUP BY col_a

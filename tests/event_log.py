@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # These events hold whole plans, and would make up most of the log.
 PLAN_EVENTS = [
-    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}" for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
 
 # Thresholds scaled down until a few thousand rows count as large: nothing is small enough to broadcast.
@@ -48,4 +49,4 @@ def watch_tasks(spark: SparkSession) -> Iterator[Work]:
 
 def _flushed_log(spark: SparkSession) -> Path:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    return next(Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress"))
+    return next(Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("*.inprogress"))

@@ -14,7 +14,6 @@ from tallyloom.operators.resampling import block_draws
 from tallyloom.operators.summaries import weighted_mean
 from tallyloom.plans.films.reports import genre_fit
 from tallyloom.plans.recipes.joins import resales
-from tests import brute_force
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, frame
 

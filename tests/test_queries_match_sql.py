@@ -31,16 +31,19 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# These have no exact answer or no fixed schema; test_estimates.py checks them against brute force.
+# These have no exact answer or no fixed schema; other tests check them against brute force.
 WITHOUT_SQL = {
     "films.box_stats_approx",
     "films.budget_fit_band",
     "films.gross_model",
     "films.rank_corr_approx",
     "films.robust_budget_fit",
+    "housing.repeat_sales_index",
     "recipes.delivered_films",
+    "recipes.deliveries_by_header",
     "recipes.epidemic_kendall",
     "university.dept_headcount_approx",
+    "university.graduation_holdout",
     "university.graduation_model",
     "university.instructor_leniency",
 }

@@ -23,12 +23,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+    always_count: bool = False,
 ) -> DataFrame:
     """Add to each row the columns of `summary`, which has few rows per key. Null is a key like any other.
 
     A hot key of `rows` is spread over many tasks: by adaptive execution where the session allows it, and
     otherwise by counting the keys and salting the hot ones. `keys_from` may name a cheaper frame to count.
+    Adaptive execution goes by compressed size, so ask to `always_count` if a key's rows may be near identical.
     Spark broadcasts `summary` only if it proves small.
 
     Without keys, `summary` is a single row, which every row receives.
@@ -36,7 +42,7 @@ def attach(
     if not keys:
         single = summary.select(F.struct("*")).scalar()
         return rows.withColumn("_summary", single).select("*", "_summary.*").drop("_summary")
-    if splits_hot_keys(rows.sparkSession):
+    if splits_hot_keys(rows.sparkSession) and not always_count:
         return join_null_safe(rows, summary, keys, how)
     # Hot keys are recognised by their hash, which both sides share only if they share their types.
     same_types = all(rows.schema[key].dataType == summary.schema[key].dataType for key in keys)

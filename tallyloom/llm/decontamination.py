@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.rows import annotate, per_text, text_digest
+from tallyloom.llm.rows import annotate, join_stored, per_text, text_digest
 from tallyloom.llm.spans import union_of
-from tallyloom.operators.joins import attach
 from tallyloom.scratch import store
 
 # The bitmap that screens the documents' fingerprints has at most this many bits (32 MB). A benchmark that fills
@@ -70,13 +69,13 @@ def find_contamination(
     scanned = store(keyed.select("doc_id", "text_digest", "s.*"))
 
     suspects = scanned.where("size(windows) > 0").dropDuplicates(["text_digest"])
-    hits = attach(suspects.select("text_digest", F.inline("windows")), tests, ["fingerprint", "words"], "inner")
+    hits = join_stored(suspects.select("text_digest", F.inline("windows")), tests, ["fingerprint", "words"], "inner")
     found = hits.groupBy("text_digest").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("passages"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    extended = found.withColumn("passages", F.expr(union_of("passages")))
-    report = attach(scanned.drop("windows"), extended, ["text_digest"])
+    extended = store(found.withColumn("passages", F.expr(union_of("passages"))))
+    report = join_stored(scanned.drop("windows"), extended, ["text_digest"])
     return report.withColumns({name: F.coalesce(name, F.array()) for name in ("passages", "item_ids")})
 
 

@@ -1,6 +1,6 @@
 """Deriving narrow tables from documents, and bringing decisions made on them back to the documents."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import attach, join_null_safe
 
 # A table of decisions is broadcast if it is counted to have at most this many rows, some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -36,16 +36,24 @@ def per_text(function: Callable[[bytes], object], text: ColumnOrName, return_typ
     return F.arrow_udf(apply, return_type).asNondeterministic()(text_bytes(text))
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow, stored table to rows of which very many may be copies. Null matches null.
+
+    A table of few rows is broadcast, so that `rows` stay where they are. A larger one is joined by a shuffle,
+    with hot keys counted and salted, because copies compress too well to be told by their size.
+    """
+    if stored.count() <= BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(stored), keys, how)
+    return attach(rows, stored, keys, how, always_count=True)
+
+
 def join_documents(docs: DataFrame, keys: Mapping[str, Column], decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join narrow, stored `decisions` to the documents, each packed into `document` so that no names can clash.
+    """Join stored `decisions` to the documents, each packed into `document` so that no names can clash.
 
-    `keys` gives each key column of `decisions` as an expression over `docs`; null matches null. Few decisions
-    are broadcast, so that the texts stay where they are. Many are joined by a shuffle that splits hot keys.
+    `keys` gives each key column of `decisions` as an expression over `docs`.
     """
-    if decisions.count() <= BROADCAST_ROWS:
-        decisions = F.broadcast(decisions)
     packed = docs.select(F.struct("*").alias("document"), *(key.alias(name) for name, key in keys.items()))
-    return attach(packed, decisions, list(keys), how)
+    return join_stored(packed, decisions, list(keys), how)
 
 
 def annotate(docs: DataFrame, keys: Mapping[str, Column], decisions: DataFrame, how: str = "inner") -> DataFrame:

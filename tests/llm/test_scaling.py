@@ -26,12 +26,13 @@ ON_A_HOT_GROUP = {
 @pytest.mark.parametrize("operator", ON_A_HOT_GROUP)
 def test_a_text_and_source_with_two_thirds_of_the_rows_meet_in_no_task(spark, monkeypatch, operator):
     monkeypatch.setattr("tallyloom.llm.rows.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tallyloom.operators.joins.HOT_ROWS", 5000)
     docs = spark.range(30_000, numPartitions=12).selectExpr(
         "id AS doc_id", "if(id % 3 = 0, string(id), 'a much copied text') AS text", "string(id % 3 = 0) AS source"
     )
-    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "12"}), watch_tasks(spark) as work:
+    with settings(spark, AS_IF_LARGE), watch_tasks(spark) as work:
         ON_A_HOT_GROUP[operator](docs).write.format("noop").mode("append").save()
-    assert work.most_rows_read < 15_000
+    assert work.most_rows_read < 12_000
 
 
 @pytest.mark.parametrize("query", [queries.personal_data, queries.source_mix, queries.secrets])

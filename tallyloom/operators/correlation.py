@@ -13,7 +13,14 @@ from tallyloom.operators.cleaning import FLOATING_TYPES, drop_incomplete, map_co
 from tallyloom.operators.encoding import mean_ranks, stack_values, substitute, value_slots
 from tallyloom.operators.joins import stack
 from tallyloom.operators.kendall import binned_rank_triangle, kendall_triangle
-from tallyloom.operators.moments import CORRELATION, first_complete_row, pair_moments, scale_free_scatter, shift
+from tallyloom.operators.moments import (
+    CORRELATION,
+    first_complete_row,
+    pair_moments,
+    scale_free_scatter,
+    scatter_matrix,
+    shift,
+)
 from tallyloom.operators.ordering import running_totals
 
 METHODS = ("pearson", "spearman", "kendall")
@@ -32,7 +39,7 @@ def correlate(df: DataFrame, columns: Sequence[str] | None = None, method: str =
     columns = list(columns or numeric_columns(df))
     complete = drop_incomplete(_by_position(df, columns))
     if method == "pearson":
-        return correlate_codes(shift(complete, first_complete_row(complete)).toDF(*columns))
+        return correlate_centred(shift(complete, first_complete_row(complete)).toDF(*columns))
     if method == "spearman":
         return correlate_codes(mean_ranks(complete, {name: name for name in complete.columns}).toDF(*columns))
     if method == "kendall":
@@ -41,22 +48,13 @@ def correlate(df: DataFrame, columns: Sequence[str] | None = None, method: str =
 
 
 def correlate_codes(codes: DataFrame) -> DataFrame:
-    """The Pearson matrix of a table without nulls or large offsets, such as codes or ranks."""
-    names = F.lit(codes.columns)
-    cells = (
-        scale_free_scatter(codes)
-        .select("*", F.posexplode(names).alias("a", "col_a"))
-        .select("*", F.posexplode(names).alias("b", "col_b"))
-        .selectExpr("*", "least(a, b) AS low", "greatest(a, b) AS high")
-    )
-    moments = cells.selectExpr(
-        "col_a",
-        "col_b",
-        "if(get(varies, low), scatter[low][low], 0) AS sxx",
-        "if(get(varies, high), scatter[high][high], 0) AS syy",
-        "get(scatter, high)[low] AS sxy",
-    )
-    return moments.selectExpr("col_a", "col_b", f"{CORRELATION} AS corr")
+    """The Pearson matrix of a table of codes or ranks, in one pass."""
+    return _from_scatter(scatter_matrix(codes), codes.columns)
+
+
+def correlate_centred(values: DataFrame) -> DataFrame:
+    """The Pearson matrix of a table without nulls or large offsets, whose values may be of any size."""
+    return _from_scatter(scale_free_scatter(values), values.columns)
 
 
 def correlate_pairwise(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -123,6 +121,23 @@ def matrix_to_pairs(matrix: DataFrame) -> DataFrame:
     return matrix.unpivot("col_a", None, "col_b", "corr")
 
 
+def _from_scatter(summary: DataFrame, columns: list[str]) -> DataFrame:
+    names = F.lit(columns)
+    cells = (
+        summary.select("*", F.posexplode(names).alias("a", "col_a"))
+        .select("*", F.posexplode(names).alias("b", "col_b"))
+        .selectExpr("*", "least(a, b) AS low", "greatest(a, b) AS high")
+    )
+    moments = cells.selectExpr(
+        "col_a",
+        "col_b",
+        "if(get(varies, low), scatter[low][low], 0) AS sxx",
+        "if(get(varies, high), scatter[high][high], 0) AS syy",
+        "get(scatter, high)[low] AS sxy",
+    )
+    return moments.selectExpr("col_a", "col_b", f"{CORRELATION} AS corr")
+
+
 def _by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         raise ValueError("There are no columns to correlate")

@@ -72,7 +72,7 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str, min_row
     return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(inputs, weights.tolist(), strict=True)))
 
 
-def fit_logistic(df: DataFrame, predictor: str, outcome: str) -> LinearModel | None:
+def fit_logistic(df: DataFrame, predictor: str, outcome: str, ridge: float = _LOGISTIC_RIDGE) -> LinearModel | None:
     """Fit the log odds of boolean `outcome` on one predictor; None unless both outcomes occur.
 
     The rows are reduced once to two counts per value, over which each Newton step is one aggregation.
@@ -89,7 +89,7 @@ def fit_logistic(df: DataFrame, predictor: str, outcome: str) -> LinearModel | N
     levels = counts.selectExpr(
         f"(value - {centre!r}d) / {spread!r}d AS x", f"trials / {trials} AS share", "successes / trials AS rate"
     )
-    intercept, slope = _maximise_likelihood(levels)
+    intercept, slope = _maximise_likelihood(levels, ridge)
     return LinearModel(float(intercept - slope * centre / spread), {predictor: float(slope / spread)})
 
 
@@ -103,13 +103,13 @@ def _fit_scaled_down(complete: DataFrame, inputs: Sequence[str], target: str) ->
     return LinearModel(model.intercept * units[target], weights)
 
 
-def _maximise_likelihood(levels: DataFrame) -> np.ndarray:
+def _maximise_likelihood(levels: DataFrame, ridge: float) -> np.ndarray:
     """Newton's method with step halving, on the log loss of (x, share, rate)."""
     weights = np.zeros(2)
-    loss, gradient, curvature = _log_loss(levels, weights)
+    loss, gradient, curvature = _log_loss(levels, weights, ridge)
     for _ in range(_NEWTON_STEPS):
         step = np.linalg.solve(curvature, gradient)
-        while gradient @ step >= 1e-14 and (tried := _log_loss(levels, weights - step))[0] > loss:
+        while gradient @ step >= 1e-14 and (tried := _log_loss(levels, weights - step, ridge))[0] > loss:
             step /= 2
         if gradient @ step < 1e-14:
             break
@@ -118,7 +118,7 @@ def _maximise_likelihood(levels: DataFrame) -> np.ndarray:
     return weights
 
 
-def _log_loss(levels: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _log_loss(levels: DataFrame, weights: np.ndarray, ridge: float) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss at an intercept and a slope, with its gradient and its curvature."""
     intercept, slope = weights.tolist()
     fitted = levels.selectExpr("*", f"{intercept!r}d + {slope!r}d * x AS odds", "1 / (1 + exp(-odds)) AS p")
@@ -128,5 +128,5 @@ def _log_loss(levels: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray
         *(f"p * (1 - p) * pow(x, {power})" for power in range(3)),
     ]
     sums = np.array(fitted.selectExpr(*(f"sum(share * ({term}))" for term in terms)).first())
-    curvature = np.array([sums[3:5], sums[4:6]]) + _LOGISTIC_RIDGE * np.eye(2)
-    return sums[0] + _LOGISTIC_RIDGE * weights @ weights / 2, sums[1:3] + _LOGISTIC_RIDGE * weights, curvature
+    curvature = np.array([sums[3:5], sums[4:6]]) + ridge * np.eye(2)
+    return sums[0] + ridge * weights @ weights / 2, sums[1:3] + ridge * weights, curvature

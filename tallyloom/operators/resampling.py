@@ -23,7 +23,7 @@ def block_draws(block: int, block_rows: int, n: int, resamples: int, seed: int)
     while high - low > 1:
         middle = (low + high) // 2
         share = (middle - low) * block_rows / (min(n, high * block_rows) - low * block_rows)
-        left = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        left = np.random.default_rng([seed % 2**64, low, high]).binomial(draws, share)
         low, high, draws = (low, middle, left) if block < middle else (middle, high, draws - left)
     return draws
 
@@ -32,7 +32,7 @@ def resample_block(rows: pa.Table, block_rows: int, n: int, resamples: int, seed
     """The moments of what each resample draws from rows (block, place, x, y). Resample 0 takes each row once."""
     rows, block = rows.sort_by("place"), rows["block"][0].as_py()
     xs, ys = rows["x"].to_numpy(), rows["y"].to_numpy()
-    chance = np.random.default_rng([seed, block, block + 1])
+    chance = np.random.default_rng([seed % 2**64, block, block + 1])
     moments = [(0, *_moments(xs, ys))]
     for resample, count in enumerate(block_draws(block, block_rows, n, resamples, seed), start=1):
         if count:

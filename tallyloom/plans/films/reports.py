@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import whole_sum
-from tallyloom.operators.correlation import correlate, correlate_codes, is_strong
+from tallyloom.operators.correlation import correlate, correlate_centred, correlate_codes, is_strong
 from tallyloom.operators.encoding import encode_first_seen, encode_sorted, mean_ranks
 from tallyloom.operators.moments import CORRELATION, first_complete_row, pair_moments, shift
 from tallyloom.operators.ordering import number_rows, top_k
@@ -55,7 +55,7 @@ def encoded_correlations(films: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The Pearson matrix of all features, with text coded in sorted order; marks strongly positive pairs."""
     features = films.drop(ROW_ID)
     numbers = features.select(*(name for name, data_type in features.dtypes if data_type != "string"))
-    pairs = correlate_codes(shift(encode_sorted(features), first_complete_row(numbers)))
+    pairs = correlate_centred(shift(encode_sorted(features), first_complete_row(numbers)))
     return pairs.withColumn("is_strong", is_strong(threshold))
 
 

@@ -164,13 +164,13 @@ def holdout_accuracy(records: Records, first_held_out: str = "2015A") -> DataFra
     earlier, later = (students.where((F.col("intake") < first_held_out) == side) for side in (True, False))
     below = "min(first_term_gpa) FILTER (WHERE {0} graduated) < max(first_term_gpa) FILTER (WHERE {1} graduated)"
     overlap = all(earlier.selectExpr(below.format("", "NOT"), below.format("NOT", "")).first())
-    chance = fit_logistic(earlier, "first_term_gpa", "graduated").probability() if overlap else F.lit(None)
+    chance = fit_logistic(earlier, "first_term_gpa", "graduated", ridge=1e-20).probability() if overlap else F.lit(None)
     figures = [
         "count(*) AS n",
         "count_if(graduated) AS n_graduates",
         "avg(chance) AS mean_probability",
         "avg(pow(chance - int(graduated), 2)) AS brier",
-        "avg(int((chance >= 0.5) = graduated)) AS accuracy",
+        "avg(int((round(chance, 6) >= 0.5) = graduated)) AS accuracy",
     ]
     return later.withColumn("chance", chance.cast("double")).groupBy("intake").agg(*map(F.expr, figures))
 

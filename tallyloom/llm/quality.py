@@ -52,6 +52,7 @@ def text_features(text: bytes) -> list[float] | None:
     if not words:
         return None
     n, kinds, lines = len(words), text.translate(_KIND_OF_BYTE), list(filter(None, text.splitlines()))
+    triples = np.sort(np.fromiter(map(hash, zip(words, words[1:], words[2:], strict=False)), np.int64))
     shares = [
         kinds.count(b"A") / len(text),
         kinds.count(b"9") / len(text),
@@ -59,7 +60,7 @@ def text_features(text: bytes) -> list[float] | None:
         min(1, len(lines) / n),
         sum(map(operator.eq, words, words[1:])) / n,
         1 - len(set(words)) / n,
-        (max(0, n - 2) - len(set(zip(words, words[1:], words[2:], strict=False)))) / n,
+        np.count_nonzero(triples[1:] == triples[:-1]) / n,
         1 - len(set(lines)) / len(lines),
     ]
     return [math.log(n) / 10, math.log(len(text) / n) / 3, *shares, *map(math.sqrt, shares)]

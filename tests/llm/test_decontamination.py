@@ -40,3 +40,4 @@ def test_hits_grow_into_whole_passages_and_only_their_documents_go(spark):
     hit = find_contamination(docs, benchmark).where("doc_id = 0").first()
     assert (hit.passages, hit.item_ids) == ([(2, 32), (33, 43)], [5, 7])
     assert_same_rows(drop_contaminated(docs.union(docs), benchmark), docs.union(docs).where("doc_id > 0"))
+    assert_same_rows(drop_contaminated(docs, benchmark.limit(0)), docs)

@@ -10,47 +10,47 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import attach
 from tallyloom.scratch import store
 
-_EDGES = "node bigint, root bigint"
+_ENDS = ["node", "root"]
 
 
 def connected_components(links: DataFrame, batch_edges: int = 500_000) -> DataFrame:
-    """(node, root) for links (a, b) between longs, where root is the least node of the component.
+    """(node, root) for every long that links (a, b) join to another; root is the least node of its component.
 
-    Roots themselves get no row. Two steps alternate until every component is a star: each task contracts the
-    edges that it holds, `batch_edges` at a time, and each edge jumps from its root to that root's own root.
-    Edges are dealt by their larger end, so the many edges of one root never meet in a task. Every pass is
-    stored, which cuts the lineage and survives the loss of executors.
+    Each task first contracts its own links into stars, `batch_edges` at a time. Edges then point from a node to
+    a smaller one, and the least that a node points to is its parent. Each pass hangs every node on its
+    grandparent and moves all other edges to their ends' parents, until only stars are left (Liu and Tarjan,
+    2019). Every pass is stored, which cuts the lineage and survives the loss of executors.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
         for batch in batches:
-            held.append(np.array([column.to_numpy() for column in batch.columns]))
-            count += len(batch)
-            if count >= batch_edges:
-                stars = _stars(np.hstack(held))
-                # The last node's edges may go on in the next batch, and have to meet there.
-                continues = stars[0] == held[-1][0, -1]
-                yield pa.record_batch(list(stars[:, ~continues]), names=["node", "root"])
-                held, count = [stars[:, continues]], 0
-        if held:
-            yield pa.record_batch(list(_stars(np.hstack(held))), names=["node", "root"])
+            held = [batch]
+            while sum(map(len, held)) < batch_edges and (more := next(batches, None)) is not None:
+                held.append(more)
+            edges = np.array([ends.to_numpy() for ends in pa.Table.from_batches(held).columns])
+            yield pa.record_batch(list(_stars(edges)), names=_ENDS)
 
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = edges.mapInArrow(contract, _EDGES)
+    edges = _downward(links).mapInArrow(contract, "node bigint, root bigint")
     while True:
-        edges = store(edges.repartition("node").sortWithinPartitions("node").mapInArrow(contract, _EDGES))
-        jumps = store(_unsettled(edges))
-        if jumps.isEmpty():
-            return edges
-        edges = attach(edges, jumps, ["root"]).selectExpr("node", "coalesce(target, root) AS root")
+        edges = store(edges.distinct())
+        parents = store(_unsettled(edges))
+        if not parents.count():
+            return edges.union(edges.select("root", "root").distinct())
+        for end in _ENDS:
+            edges = attach(edges, parents.toDF(end, f"{end}_parent"), [end])
+        moved = "if(root != node_parent, node_parent, node) AS a", "coalesce(root_parent, root) AS b"
+        edges = _downward(edges.selectExpr(*moved))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
 
 
 def _unsettled(edges: DataFrame) -> DataFrame:
-    """(root, target) for nodes that have several roots, or both have one and are one; target is their least."""
-    roles = edges.selectExpr("stack(2, node, root, root, bigint(NULL)) AS (root, target)")
-    tallies = roles.groupBy("root").agg(F.min("target").alias("target"), F.count("*").alias("edges"))
-    return tallies.where("target IS NOT NULL AND edges > 1").drop("edges")
+    """(node, parent) for the nodes that point to several others, or both point to one and are pointed to."""
+    roles = edges.selectExpr("stack(2, node, root, root, bigint(NULL)) AS (node, parent)")
+    tallies = roles.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("edges"))
+    return tallies.where("parent IS NOT NULL AND edges > 1").drop("edges")
 
 
 def _stars(edges: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.rows import annotate, per_text, text_digest
+from tallyloom.llm.rows import annotate, join_stored, per_text, text_digest
 from tallyloom.operators.joins import attach
 from tallyloom.scratch import store
 
@@ -41,7 +41,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Each row's class: (doc_id, text_digest, fingerprint, class_key, component_id).
+    """Each row's class: (doc_id, text_digest, fingerprint, class_key, component_id, class_size).
 
     A class is what can be reached in steps of at most `max_distance` bits, and `component_id` is its least
     doc_id. Null and blank texts have fingerprint zero and link like any other. Repeated rows stay. A row with a
@@ -49,11 +49,17 @@ def near_duplicates(
     """
     printed = per_text(lambda text: fingerprint(text, shingle_words), text_col, "bigint").alias("fingerprint")
     prints = store(docs.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("text_digest"), printed))
-    distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    tallies = [F.min("doc_id").alias("first_id"), F.count("*").alias("rows")]
+    distinct = store(prints.groupBy("fingerprint").agg(*tallies))
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    keyed = distinct.join(roots, "fingerprint", "left").withColumn("class_key", F.coalesce("root", "fingerprint"))
-    firsts = keyed.groupBy("class_key").agg(F.min("first_id").alias("component_id"))
-    return attach(prints, attach(keyed.select("fingerprint", "class_key"), firsts, ["class_key"]), ["fingerprint"])
+    # Most documents are alone in their class, and need not be looked up.
+    shared = store(distinct.join(roots, "fingerprint", "left").where("rows > 1 OR root IS NOT NULL"))
+    keyed = shared.withColumn("class_key", F.coalesce("root", "fingerprint"))
+    classes = keyed.groupBy("class_key").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("class_size"))
+    of_prints = store(attach(keyed.select("fingerprint", "class_key"), classes, ["class_key"]))
+    alone = {"class_key": F.col("fingerprint"), "component_id": F.col("doc_id"), "class_size": F.lit(1)}
+    found = join_stored(prints, of_prints, ["fingerprint"])
+    return found.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
 
 
 def drop_near_duplicates(
@@ -65,10 +71,10 @@ def drop_near_duplicates(
     """
     keys = {"doc_id": F.col(id_col), "text_digest": text_digest(text_col)}
     classes = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    members = store(classes.groupBy("class_key", *keys).count())
+    members = store(classes.where("class_size > 1").groupBy("class_key", *keys).count())
     precedence = F.struct(F.isnull("doc_id"), *keys)
-    shared = members.groupBy("class_key").agg(F.min(precedence).alias("first"), F.sum("count").alias("rows"))
-    copies = attach(members, shared.where("rows > 1"), ["class_key"], "inner")
+    firsts = store(members.groupBy("class_key").agg(F.min(precedence).alias("first")))
+    copies = join_stored(members, firsts, ["class_key"])
     surplus = store(copies.withColumn("stays", precedence == F.col("first")).where("NOT stays OR count > 1"))
     kept = annotate(docs, keys, surplus.select(*keys), "anti")
     repeated = surplus.where("stays").select(*keys)

@@ -33,9 +33,9 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, many_partitio
     path = chance.sample(range(400), 400)
     links = [*zip(path, path[1:], strict=False), *((-1, -n) for n in range(1, 200))]
     links += [(chance.randrange(1000, 1500), chance.randrange(1000, 1500)) for _ in range(250)]
-    least = brute_force.components({node for link in links for node in link}, links)
+    least = brute_force.components({node for a, b in links if a != b for node in (a, b)}, links)
     found = connected_components(frame(spark, links, "a bigint, b bigint"), batch_edges=20)
-    assert_same_rows(found, [(node, root) for node, root in least.items() if node != root])
+    assert_same_rows(found, least.items())
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])

@@ -14,7 +14,7 @@ by window. So neither a passage in every document nor a phrase in every context
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,12 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import quoted
 from tallyloom.llm.fragments import Fragmenter, Runs
+from tallyloom.llm.parcels import PARCEL_SCHEMA, Parcels
 from tallyloom.llm.rows import per_text
 from tallyloom.scratch import store
 
-# Arrays travel between chunks and buckets as compressed parcels.
-_PARCELS = "address bigint, kind tinyint, size bigint, content binary"
-_PARCEL_FIELDS = pa.schema({"address": pa.int64(), "kind": pa.int8(), "size": pa.int64(), "content": pa.binary()})
-_COUNTS, _FRAGMENTS, _RANGES = range(3)
+# Chunks and buckets exchange (chunk, anchor key, count), (chunk, start, stop), and fragments.
+_COUNTS, _RANGES = (Parcels(kind, np.dtype((np.int64, 3))) for kind in (1, 2))
 
 # A transform is built for about this many fragments at a time.
 _SORTED_TOGETHER = 2048
@@ -64,8 +63,8 @@ def remove_repeats(
     buckets = max(1, math.ceil((chunks.agg(F.sum("text_bytes")).first()[0] or 0) / chunk_bytes))
     steps = _Steps(Fragmenter(min_length), text_col, buckets, crowd)
 
-    repeated = _at_buckets(chunks.mapInArrow(steps.count_anchors, _PARCELS), steps.total_anchors)
-    searched = _at_buckets(_at_chunks(chunks, repeated, steps.deal, _PARCELS), steps.search)
+    repeated = _at_buckets(chunks.mapInArrow(steps.count_anchors, PARCEL_SCHEMA), steps.total_anchors)
+    searched = _at_buckets(_at_chunks(chunks, repeated, steps.deal, PARCEL_SCHEMA), steps.search)
     ranges = _at_buckets(searched, steps.search)
 
     added = StructType.fromDDL("removed array<struct<start bigint, stop bigint>>, kept binary")
@@ -100,21 +99,20 @@ class _Steps:
             for chunk, stored in zip(batch["address"].to_pylist(), batch["rows"], strict=True):
                 runs = self.fragmenter.runs(*_flat_texts(_unpack(stored), self.text_col))
                 keys, counts = np.unique(self._keys(runs.anchor), return_counts=True)
-                tallies = np.array([np.full(len(keys), chunk), keys, counts])
-                yield from _table(_numbers_to(keys >> 32, _COUNTS, tallies)).to_batches()
+                tallies = np.column_stack([np.full(len(keys), chunk), keys, counts])
+                yield from _COUNTS.pack(keys >> 32, tallies).to_batches()
 
     def total_anchors(self, parcels: pa.Table) -> pa.Table:
         """Tell each chunk the total count of those of its anchors that occur more than once."""
-        chunks, keys, counts = _numbers(parcels, _COUNTS)
+        chunks, keys, counts = _COUNTS.unpack(parcels).T
         anchors = np.unique(keys, return_inverse=True)[1]
         totals = np.bincount(anchors, counts).astype(np.int64)[anchors]
-        repeated = totals > 1
-        tallies = np.array([chunks[repeated], keys[repeated], totals[repeated]])
-        return _table(_numbers_to(tallies[0], _COUNTS, tallies))
+        repeated = np.column_stack([chunks, keys, totals])[totals > 1]
+        return _COUNTS.pack(repeated[:, 0], repeated)
 
     def deal(self, stored: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send a chunk's fragments with repeated anchors to their buckets."""
-        _, repeated, totals = _numbers(parcels, _COUNTS)
+        _, repeated, totals = _COUNTS.unpack(parcels).T
         chunk, rows = stored["address"][0].as_py(), _unpack(stored["rows"][0])
         data, offsets = _flat_texts(rows, self.text_col)
         runs = self.fragmenter.runs(data, offsets)
@@ -127,18 +125,18 @@ class _Steps:
         # What folding has settled only has to get back to this chunk, so any bucket can pass it on.
         settled = _joined(self.fragmenter.extents(fragments.compress(folded)))
         relay = np.full(settled.shape[1], (chunk + (chunk >> 33)) % self.buckets)
-        return _table([*dealt, *_numbers_to(relay, _RANGES, settled)])
+        return pa.concat_tables([dealt, _RANGES.pack(relay, settled.T)])
 
     def search(self, parcels: pa.Table) -> pa.Table:
         """Send repeated ranges to their chunks, and the windows of crowded anchors to a second search."""
-        fragments = np.frombuffer(b"".join(_contents(parcels, _FRAGMENTS)), self.fragmenter.record)
+        fragments = self._fragment_parcels.unpack(parcels)
         folded = self.fragmenter.fold(fragments)
-        found, onward = [_numbers(parcels, _RANGES), self.fragmenter.extents(fragments.compress(folded))], []
+        found, onward = [_RANGES.unpack(parcels).T, self.fragmenter.extents(fragments.compress(folded))], []
 
         crowded = np.flatnonzero(fragments["crowded"] & ~folded)
         for first in range(0, len(crowded), 8 * _SORTED_TOGETHER):
             windows = self.fragmenter.single_windows(fragments.take(crowded[first : first + 8 * _SORTED_TOGETHER]))
-            onward += self._fragments_to(self.fragmenter.content_hashes(windows), windows)
+            onward.append(self._fragments_to(self.fragmenter.content_hashes(windows), windows))
 
         others = np.flatnonzero(~fragments["crowded"] & ~folded)
         others = others[np.argsort(fragments["lot"][others], kind="stable")]
@@ -147,11 +145,11 @@ class _Steps:
             if len(together):
                 found.append(self.fragmenter.repeated(fragments.take(together)))
         ranges = _joined(np.hstack(found))
-        return _table([*onward, *_numbers_to(ranges[0], _RANGES, ranges)])
+        return pa.concat_tables([*onward, _RANGES.pack(ranges[0], ranges.T)])
 
     def trim(self, stored: pa.Table, parcels: pa.Table) -> pa.Table:
         """A chunk's rows with their removed ranges and kept bytes."""
-        rows, gapped = _unpack(stored["rows"][0]), _joined(_numbers(parcels, _RANGES))[1:]
+        rows, gapped = _unpack(stored["rows"][0]), _joined(_RANGES.unpack(parcels).T)[1:]
         data, offsets = _flat_texts(rows, self.text_col)
         row = np.searchsorted(offsets + np.arange(len(offsets)), gapped[0], "right") - 1
         starts, stops = gapped - row
@@ -167,13 +165,17 @@ class _Steps:
         """A bucket number above 32 more bits. Anchors that share a key merely count as repeated."""
         return (hashes % np.uint64(self.buckets << 32)).astype(np.int64)
 
-    def _fragments_to(self, hashes: np.ndarray, fragments: np.ndarray) -> list[tuple]:
-        return [_parcel(to, _FRAGMENTS, fragments.take(own)) for to, own in _by_address(self._keys(hashes) >> 32)]
+    def _fragments_to(self, hashes: np.ndarray, fragments: np.ndarray) -> pa.Table:
+        return self._fragment_parcels.pack(self._keys(hashes) >> 32, fragments)
+
+    @property
+    def _fragment_parcels(self) -> Parcels:
+        return Parcels(0, self.fragmenter.record, self.fragmenter.width)
 
 
 def _at_buckets(parcels: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Deliver parcels to their buckets, and apply `step` to those of each."""
-    return parcels.groupBy("address").applyInArrow(lambda delivered: step(delivered), _PARCELS)
+    return parcels.groupBy("address").applyInArrow(lambda delivered: step(delivered), PARCEL_SCHEMA)
 
 
 def _at_chunks(
@@ -186,13 +188,15 @@ def _at_chunks(
 
 def _pack(batches: Iterator[pa.RecordBatch], text_col: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches of rows into compressed chunks."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
     for batch in batches:
         sizes = pc.binary_length(batch["row"].field(text_col)).fill_null(0).to_numpy().astype(np.int64)
-        for _, own in _by_address((sizes.cumsum() - sizes) // chunk_bytes):
+        _, firsts, counts = np.unique((sizes.cumsum() - sizes) // chunk_bytes, return_index=True, return_counts=True)
+        for first, count, size in zip(firsts, counts, np.add.reduceat(sizes, firsts), strict=True):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(batch.slice(own[0], len(own)))
-            yield pa.record_batch({"text_bytes": [sizes[own].sum()], "rows": [sink.getvalue().to_pybytes()]})
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch.slice(first, count))
+            yield pa.record_batch({"text_bytes": [size], "rows": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(stored: pa.Scalar) -> pa.RecordBatch:
@@ -215,36 +219,3 @@ def _joined(ranges: np.ndarray) -> np.ndarray:
     apart[1:] = starts[1:] > stops[:-1]
     starts, stops = starts[apart], stops[np.roll(apart, -1)]
     return np.array([names[starts >> 32], starts & 0xFFFFFFFF, stops & 0xFFFFFFFF])
-
-
-def _by_address(addresses: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
-    """Each address with the rising indices at which it occurs."""
-    order = np.argsort(addresses, kind="stable")
-    firsts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
-    return zip(addresses[order[firsts]].tolist(), np.split(order, firsts)[1:], strict=True)
-
-
-def _parcel(address: int, kind: int, values: np.ndarray) -> tuple:
-    return address, kind, values.nbytes, pa.compress(values.tobytes(), "zstd", asbytes=True)
-
-
-def _numbers_to(addresses: np.ndarray, kind: int, numbers: np.ndarray) -> list[tuple]:
-    """Parcels of the columns of three rows of longs. Bytes of equal significance lie together, to compress well."""
-    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(3, -1, 8)
-    return [_parcel(to, kind, planes.take(own, 1).transpose(0, 2, 1)) for to, own in _by_address(addresses)]
-
-
-def _numbers(parcels: pa.Table, kind: int) -> np.ndarray:
-    """The three rows of longs of all parcels of one kind."""
-    planes = [np.frombuffer(content, np.uint8).reshape(3, 8, -1) for content in [b"", *_contents(parcels, kind)]]
-    return np.concatenate(planes, 2).transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-
-
-def _contents(parcels: pa.Table, kind: int) -> list[bytes]:
-    own = parcels.filter(pc.equal(parcels["kind"], kind))
-    sized = zip(own["content"].to_pylist(), own["size"].to_pylist(), strict=True)
-    return [pa.decompress(content, size, "zstd", asbytes=True) for content, size in sized]
-
-
-def _table(parcels: list[tuple]) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(parcels, pa.struct(_PARCEL_FIELDS)))

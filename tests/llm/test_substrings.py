@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bwt import common_prefixes, suffix_array
+from tallyloom.llm.parcels import Parcels
 from tallyloom.llm.substrings import deduplicate_texts, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
@@ -49,3 +50,14 @@ def test_texts_lose_their_repeats_and_keep_their_other_columns(spark):
     docs = documents(spark, texts).withColumns({"kept": F.lit("mine"), "owner": F.array(F.lit(1))})
     expected = ["one passage é", "two!", "", None, texts[4]]
     assert_same_rows(deduplicate_texts(docs, min_length=7), [(n, text, "mine", [1]) for n, text in enumerate(expected)])
+
+
+@pytest.mark.parametrize(("count", "addresses"), [(0, 1), (500, 3), (500, 10**9)], ids=["none", "large", "tiny"])
+def test_records_come_out_of_the_parcel_of_their_address(count, addresses):
+    chance, parcels = np.random.default_rng(1), Parcels(7, np.dtype([("text", "S5"), ("number", "<i8")]), text_bytes=5)
+    records, to = np.frombuffer(chance.bytes(13 * count), parcels.record), chance.integers(addresses, size=count)
+    packed = parcels.pack(to, records)
+    assert packed["address"].to_pylist() == sorted(set(to))
+    for row, address in enumerate(sorted(set(to))):
+        assert parcels.unpack(packed.slice(row, 1)).tobytes() == records[to == address].tobytes()
+    assert not len(parcels._replace(kind=8).unpack(packed))

@@ -5,26 +5,22 @@ term's highest and lowest weight per block, so a query can bound every score in
 It scores the blocks in order of their bounds and stops when they fall below its k-th best score.
 """
 
-import io
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
+from tallyloom.llm.blocks import Ranking, read_segment, write_segment
 from tallyloom.scratch import store
 from tallyloom.session import shuffle_partitions
 
 # A task searches one tile at a time: about this many index segments, for one batch of queries.
 SEGMENTS_PER_TILE = 8
 
-_LONG = np.iinfo(np.int64)
-
 
 def quantize(vector: ColumnOrName, scale: int = 1024) -> Column:
     """floor(scale * x) of each component; null if the vector is null or has a null or non-finite component."""
@@ -34,7 +30,7 @@ def quantize(vector: ColumnOrName, scale: int = 1024) -> Column:
 
 
 def build_index(
-    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "vector", block_rows: int = 8, segment_rows: int = 5000
+    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "vector", block_rows: int = 32, segment_rows: int = 5000
 ) -> DataFrame:
     """Index integer vectors, without a shuffle, as a stored table of segments of at most `segment_rows` rows.
 
@@ -49,7 +45,7 @@ def build_index(
                 for first in range(0, len(alike), segment_rows):
                     part = alike.slice(first, segment_rows)
                     weights = part["vector"].flatten().to_numpy().reshape(len(part), width)
-                    yield pa.record_batch({"segment": [_write_segment(part["id"].to_numpy(), weights, block_rows)]})
+                    yield pa.record_batch({"segment": [write_segment(part["id"].to_numpy(), weights, block_rows)]})
 
     built = _usable(rows, id_col, vector_col).mapInArrow(segments, "segment binary")
     return store(built.withColumn("segment_id", F.monotonically_increasing_id()))
@@ -82,14 +78,10 @@ def search(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def search_tile(stored: pa.Table, batch: pa.Table) -> pa.Table:
-        segments = [_read_segment(value.as_py()) for value in stored["segment"]]
-        found = [np.empty((3, 0), np.int64)]
-        for query_id, vector in zip(batch["id"].to_pylist(), batch["vector"].to_pylist(), strict=True):
-            best = np.empty((2, 0), np.int64)
-            for segment in segments:
-                best = _improve(best, segment, vector, k, query_id if skip_own_id else None)
-            found.append(np.vstack([np.full(best.shape[1], query_id), best]))
-        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+        ranking = Ranking(batch["id"].to_numpy(), batch["vector"].combine_chunks(), k, skip_own_id)
+        for segment in stored["segment"]:
+            ranking.search(read_segment(segment.as_py()))
+        return ranking.table()
 
     index_tiles = index.select("segment", one_of("segment_id", lanes).alias("lane"), each_of(batches).alias("batch"))
     query_tiles = asked.select("*", each_of(lanes).alias("lane"), one_of("id", batches).alias("batch"))
@@ -102,65 +94,3 @@ def search(
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
     return named.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-
-
-class _Segment(NamedTuple):
-    """Arrays with one entry per block. `filled` tells rows from the padding of the last block."""
-
-    ids: np.ndarray
-    filled: np.ndarray
-    forward: np.ndarray
-    highest: np.ndarray
-    lowest: np.ndarray
-    largest_weight: int
-
-
-def _write_segment(ids: np.ndarray, weights: np.ndarray, block_rows: int) -> bytes:
-    order = _similar_rows_together(weights.astype(float), np.argsort(ids), block_rows)
-    blocks = np.pad(order, (0, -len(order) % block_rows), "edge").reshape(-1, block_rows)
-    filled = np.arange(blocks.size).reshape(blocks.shape) < len(order)
-    forward, buffer = weights[blocks], io.BytesIO()
-    np.savez(buffer, ids=ids[blocks], filled=filled, forward=forward, highest=forward.max(1), lowest=forward.min(1))
-    return buffer.getvalue()
-
-
-def _read_segment(stored: bytes) -> _Segment:
-    arrays = dict(np.load(io.BytesIO(stored)))
-    largest = max(int(arrays["highest"].max(initial=0)), -int(arrays["lowest"].min(initial=0)))
-    return _Segment(**arrays, largest_weight=largest)
-
-
-def _similar_rows_together(points: np.ndarray, rows: np.ndarray, block_rows: int) -> np.ndarray:
-    """Order `rows` by halving them again and again between two distant points, which tightens the bounds."""
-    if len(rows) <= block_rows:
-        return rows
-    own = points[rows]
-    one_end = own[((own - own[0]) ** 2).sum(1).argmax()]
-    other_end = own[((own - one_end) ** 2).sum(1).argmax()]
-    along = rows[np.argsort(own @ (other_end - one_end), kind="stable")]
-    halves = np.split(along, [math.ceil(len(rows) / block_rows / 2) * block_rows])
-    return np.concatenate([_similar_rows_together(points, half, block_rows) for half in halves])
-
-
-def _improve(best: np.ndarray, segment: _Segment, vector: list[int], k: int, own_id: int | None) -> np.ndarray:
-    """The best `k` of a segment and of `best`, which holds a row of ids above a row of falling scores."""
-    width = segment.forward.shape[2]
-    terms = vector[:width] + [0] * (width - len(vector))
-    fits = sum(map(abs, terms)) * segment.largest_weight <= _LONG.max
-    query = np.array(terms, np.int64 if fits else object)
-
-    def as_long(sums: np.ndarray) -> np.ndarray:
-        return sums if fits else sums.clip(_LONG.min, _LONG.max).astype(np.int64)
-
-    bounds = as_long(segment.highest @ np.maximum(query, 0) + segment.lowest @ np.minimum(query, 0))
-    waiting, stride = np.argsort(bounds)[::-1], 4
-    while True:
-        kth = best[1, -1] if best.shape[1] == k else _LONG.min
-        waiting = waiting[bounds[waiting] >= kth]
-        if not len(waiting):
-            return best
-        blocks, waiting, stride = waiting[:stride], waiting[stride:], stride * 4
-        ids, scores = segment.ids[blocks], as_long(segment.forward[blocks] @ query)
-        entering = segment.filled[blocks] & (scores >= kth) & (ids != own_id)
-        merged = np.hstack([best, [ids[entering], scores[entering]]])
-        best = merged[:, np.lexsort((merged[0], ~merged[1]))[:k]]

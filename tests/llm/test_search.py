@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm import search
+from tallyloom.llm.blocks import Ranking, read_segment, write_segment
 from tests.llm import brute_force
 from tests.support import assert_same_rows, frame
 
@@ -25,27 +27,19 @@ def test_tiles_agree_with_brute_force(spark, many_partitions, spread):
 
 def test_few_rows_are_all_returned_and_a_query_may_find_itself(spark):
     rows = frame(spark, [(1, [2]), (2, [-1]), (3, None), (4, [None]), (None, [5])], VECTORS)
-    found = search.search(search.build_index(rows), rows, skip_own_id=False)
+    index = search.build_index(rows)
+    found = search.search(index, rows, skip_own_id=False)
     assert_same_rows(found, [(1, 1, 1, 4), (1, 2, 2, -2), (2, 1, 2, 1), (2, 2, 1, -2)])
+    assert search.search(index, rows.limit(0)).collect() == search.search(index.limit(0), rows).collect() == []
 
 
 def test_blocks_whose_bound_is_below_the_kth_score_stay_closed():
-    class CountingBlocks:
-        def __init__(self, blocks):
-            self.blocks, self.shape, self.opened = blocks, blocks.shape, 0
-
-        def __getitem__(self, numbers):
-            self.opened += len(numbers)
-            return self.blocks[numbers]
-
     chance = np.random.default_rng(1)
     weights = chance.integers(-1000, 1000, (40, 16)).repeat(100, 0) + chance.integers(-20, 20, (4000, 16))
-    ids = chance.permutation(4000)
-    segment = search._read_segment(search._write_segment(ids, weights, 8))
-    counting = segment._replace(forward=CountingBlocks(segment.forward))
-    best = search._improve(np.empty((2, 0), np.int64), counting, weights[0].tolist(), 10, None)
-    assert best[1].tolist() == sorted(weights @ weights[0], reverse=True)[:10]
-    assert counting.forward.opened < len(segment.forward) / 5
+    ranking = Ranking(np.array([-1]), pa.array([weights[0]]), k=10, skip_own_id=True)
+    opened = ranking.search(read_segment(write_segment(chance.permutation(4000), weights, block_rows=8)))
+    assert ranking.table()["score"].to_pylist() == sorted(weights @ weights[0], reverse=True)[:10]
+    assert opened < 500 / 5
 
 
 def test_components_beyond_the_range_of_a_long_are_held_at_its_ends(spark):

@@ -111,9 +111,9 @@ def strong_pairs(
     return (strong.where("col_a < col_b") if unique else strong).orderBy("corr", "col_a", "col_b")
 
 
-def pairs_to_matrix(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The square layout that a heat map needs: one row per `col_a` and one column per name in `columns`."""
-    return pairs.groupBy("col_a").pivot("col_b", list(columns)).max("corr")
+def pairs_to_matrix(pairs: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The square layout that a heat map needs: per group, one row per `col_a` and one column per name in `columns`."""
+    return pairs.groupBy(*by, "col_a").pivot("col_b", list(columns)).max("corr")
 
 
 def matrix_to_pairs(matrix: DataFrame) -> DataFrame:

@@ -174,10 +174,11 @@ def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson matrix of the clean films' numeric columns as a square, with a row and a column for each."""
+    """The three correlation matrices as squares for a heat map: a row per `method` and `column_name`."""
     columns = correlation.numeric_columns(clean(spark, data_dir).drop(ROW_ID))
-    square = correlation.pairs_to_matrix(corr_pearson(spark, data_dir), columns)
-    return square.orderBy(F.array_position(F.lit(columns), F.col("col_a")))
+    squares = correlation.pairs_to_matrix(numeric_corr(spark, data_dir), columns, by=["method"])
+    in_order = squares.orderBy("method", F.array_position(F.lit(columns), F.col("col_a")))
+    return in_order.withColumnRenamed("col_a", "column_name")
 
 
 def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,8 @@ UNION ALL SELECT 'first_seen', * FROM ({FACTORIZED_STRONG_PAIRS})
 """
 
 CORR_MATRIX = f"""
-SELECT col_a, {", ".join(f"max(corr) FILTER (col_b = '{name}') AS {name}" for name in NUMBERS)}
-FROM ({CORR_PEARSON}) GROUP BY col_a
+SELECT method, col_a AS column_name, {", ".join(f"max(corr) FILTER (col_b = '{name}') AS {name}" for name in NUMBERS)}
+FROM ({NUMERIC_CORR}) GROUP BY method, col_a
 """
 
 _DECIMAL = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"

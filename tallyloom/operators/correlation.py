@@ -86,8 +86,8 @@ def correlate_pairwise(df: DataFrame, columns: Sequence[str] | None = None) -> D
 def estimate_rank_correlations(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 200) -> DataFrame:
     """Per pair of different columns: `n`, the complete rows, and estimates of `spearman` and `kendall`.
 
-    Values are put into `bins` quantile bins instead of being ranked, so nothing that grows with the table
-    is shuffled. The error is of the order of `2 / bins` at worst.
+    Values are put into `bins` quantile bins instead of being ranked, so each task shuffles only a table of
+    bounded size. The error is of the order of `2 / bins` at worst.
     """
     columns = list(columns or numeric_columns(df))
     if len(columns) < 2:

@@ -22,7 +22,7 @@ from tallyloom.operators.concordance import STRIP_SCHEMA, TABLE_SCHEMA, correlat
 from tallyloom.operators.encoding import rank_dictionary, substitute
 from tallyloom.operators.joins import stack
 from tallyloom.operators.moments import shift
-from tallyloom.operators.profile import MAX_SKETCHES
+from tallyloom.operators.sketches import sketch_quantiles
 from tallyloom.scratch import store
 
 # Strips hold at most three times this many rows; beyond 270 million rows they grow with the square root.
@@ -52,7 +52,7 @@ def binned_rank_triangle(df: DataFrame, bins: int) -> DataFrame:
     pairs = list(combinations(range(len(df.columns)), 2))
     cells = ", ".join(f"{a}, {b}, int(bin_{a}), int(bin_{b})" for a, b in pairs)
     return (
-        _quantile_bins(df.coalesce(MAX_SKETCHES), bins)
+        _quantile_bins(df, bins)
         .selectExpr(f"stack({len(pairs)}, {cells}) AS (a, b, x, y)")
         .groupBy("a", "b", "x", "y")
         .agg(F.count("*").alias("weight"))
@@ -117,12 +117,11 @@ def _quantile_bins(df: DataFrame, bins: int) -> DataFrame:
 
     A frequent value therefore never shares its bin, and its ties stay exact.
     """
-    levels = ", ".join(f"{step / bins}d" for step in range(bins))
-    sketches = [f"approx_percentile({name}, array({levels}), {10 * bins})" for name in df.columns]
-    cuts = {name: found or [0] for name, found in zip(df.columns, df.selectExpr(*sketches).first(), strict=True)}
+    sketched = {row.position: [row.low, *row.cuts] for row in sketch_quantiles(df, bins, 10 * bins).collect()}
+    cuts = {name: sketched.get(position, [0]) for position, name in enumerate(df.columns)}
     # Moving the median to 0 keeps large integers apart when they become doubles.
     origin = {
-        name: found[len(found) // 2] if isinstance(df.schema[name].dataType, LongType) else 0
+        name: min(int(found[len(found) // 2]), 2**63 - 1) if isinstance(df.schema[name].dataType, LongType) else 0
         for name, found in cuts.items()
     }
     splits = []

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import quoted
 from tallyloom.functions.numbers import finite, nan_to_null, whole_percent
 from tallyloom.operators.cleaning import FLOATING_TYPES, map_columns
-
-# Every task leaves a sketch and one task merges them all, so the scan is packed into at most this many.
-MAX_SKETCHES = 4096
+from tallyloom.operators.sketches import sketch_quantiles
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -33,18 +31,14 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int =
     Each quartile is a value of the column whose position is off by at most `n / accuracy`.
     """
     values = df.select(*(finite(F.col(quoted(name)).cast("double")).alias(name) for name in columns))
-    summaries = ", ".join(
-        f"struct(count({name}) AS n, min({name}) AS low, max({name}) AS high, "
-        f"approx_percentile({name}, array(0.25, 0.5, 0.75), {accuracy}) AS q)"
-        for name in map(quoted, columns)
-    )
-    per_column = values.coalesce(MAX_SKETCHES).selectExpr(f"posexplode(array({summaries})) AS (position, s)")
-    return per_column.withColumn("column_name", F.get(F.lit(list(columns)), "position")).selectExpr(
+    names = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(columns))))
+    per_column = names.toDF("position", "column_name").join(sketch_quantiles(values, 4, accuracy), "position", "left")
+    return per_column.orderBy("position").selectExpr(
         "column_name",
-        "s.n",
-        "s.low AS min_value",
-        "s.q[0] AS q1",
-        "s.q[1] AS median",
-        "s.q[2] AS q3",
-        "s.high AS max_value",
+        "coalesce(n, 0) AS n",
+        "low AS min_value",
+        "cuts[0] AS q1",
+        "cuts[1] AS median",
+        "cuts[2] AS q3",
+        "high AS max_value",
     )

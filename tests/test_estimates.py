@@ -11,6 +11,7 @@ from tallyloom.operators.correlation import estimate_rank_correlations
 from tallyloom.operators.profile import approximate_quartiles
 from tallyloom.operators.regression import fit_least_squares, fit_logistic
 from tallyloom.operators.robust import least_absolute_fit
+from tallyloom.operators.sketches import sketch_quantiles
 from tallyloom.plans.films import queries as films
 from tallyloom.plans.films.forecast import INPUTS
 from tallyloom.plans.films.sql import CLEAN, DELIVERED_FILMS, NUMBERS
@@ -47,6 +48,19 @@ def test_sketched_quartiles_of_more_values_than_the_sketch_holds(spark):
     assert quartiles == pytest.approx([250_000, 500_000, 750_000], abs=1000)
 
 
+def test_lanes_of_unequal_size_and_range_keep_the_error_bound(spark):
+    # Each of the 300 tasks holds its own range of values, and later tasks hold ever fewer.
+    table = spark.range(300_000, numPartitions=300).where("id % 1000 < 1000 - id div 320")
+    table = table.selectExpr("id", "double(NULL) AS absent", "if(id % 3 = 0, 7, -id) AS tied")
+    summaries = sorted(sketch_quantiles(table, parts=20, accuracy=200).collect())
+    assert [summary.position for summary in summaries] == [0, 2]
+    for position, n, low, high, cuts in summaries:
+        values = np.sort(table.toArrow()[position].to_numpy())
+        assert (n, low, high, len(cuts)) == (len(values), values[0], values[-1], 19)
+        for part, cut in enumerate(cuts, 1):
+            assert np.abs(np.flatnonzero(values == cut) + 1 - part * n / 20).min() <= n / 200
+
+
 def test_estimated_rank_correlations_of_the_films(spark, data_dir):
     result = films.rank_corr_approx(spark, data_dir).collect()
     assert len(result) == 15

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.rows import annotate, join_stored, per_text, text_digest
 from tallyloom.llm.spans import union_of
+from tallyloom.operators.joins import attach
 from tallyloom.scratch import store
 
 # The bitmap that screens the documents' fingerprints has at most this many bits (32 MB). A benchmark that fills
@@ -26,6 +27,7 @@ _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(128, 256
 _FOLDED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS = "array<struct<fingerprint bigint, words binary, start int, stop int>>"
+_WINDOW_KEY = ["fingerprint", "words"]
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -61,33 +63,65 @@ def find_contamination(
     has no repeats; an item with a null id marks passages but is not listed. Null texts have no words, and
     repeated rows stay. Copies of a text are matched only once.
     """
-    item_windows = per_text(lambda text: _all_windows(text, window, gram), "text", _WINDOWS)
-    items = benchmark.select("item_id", item_windows.alias("windows")).select("item_id", F.inline("windows"))
-    tests = store(items.selectExpr("fingerprint", "words", "stop - start AS length", "item_id").distinct())
-    screened = per_text(_screener(tests, gram), text_col, f"struct<n_words bigint, windows {_WINDOWS}>")
-    keyed = docs.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("text_digest"), screened.alias("s"))
-    scanned = store(keyed.select("doc_id", "text_digest", "s.*"))
-
-    suspects = scanned.where("size(windows) > 0").dropDuplicates(["text_digest"])
-    hits = join_stored(suspects.select("text_digest", F.inline("windows")), tests, ["fingerprint", "words"], "inner")
-    found = hits.groupBy("text_digest").agg(
-        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("passages"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    item_windows = _item_windows(benchmark, window, gram)
+    tests = _distinct_windows(item_windows)
+    scanned = _scan(docs, id_col, text_col, tests, gram)
+    passages = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("passages")
+    found = _hits(scanned, tests).groupBy("text_digest").agg(passages, F.collect_set("item_set").alias("item_sets"))
     extended = store(found.withColumn("passages", F.expr(union_of("passages"))))
-    report = join_stored(scanned.drop("windows"), extended, ["text_digest"])
+
+    members = store(attach(item_windows, tests, _WINDOW_KEY).select("item_set", "item_id").distinct())
+    touched = extended.select("text_digest", F.explode("item_sets").alias("item_set"))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    named = join_stored(touched, members, ["item_set"]).groupBy("text_digest").agg(item_ids)
+    findings = store(extended.drop("item_sets").join(named, "text_digest"))
+    report = join_stored(scanned.drop("windows"), findings, ["text_digest"])
     return report.withColumns({name: F.coalesce(name, F.array()) for name in ("passages", "item_ids")})
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 10
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 10,
+    gram: int = 6,
 ) -> DataFrame:
-    """The rows that share no window with any item of the benchmark, unchanged."""
-    report = find_contamination(docs, benchmark, id_col, text_col, window)
-    contaminated = store(report.where("size(passages) > 0").select("text_digest").distinct())
+    """The rows that share no window with any item of the benchmark, unchanged. Null and empty texts stay."""
+    tests = _distinct_windows(_item_windows(benchmark, window, gram))
+    contaminated = store(_hits(_scan(docs, id_col, text_col, tests, gram), tests).select("text_digest").distinct())
     return annotate(docs, {"text_digest": text_digest(text_col)}, contaminated, "anti")
 
 
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """A stored (fingerprint, words, length, item_id) for each different window of each item."""
+    windows = per_text(lambda text: _all_windows(text, window, gram), "text", _WINDOWS)
+    items = benchmark.select("item_id", windows.alias("windows")).select("item_id", F.inline("windows"))
+    return store(items.selectExpr(*_WINDOW_KEY, "stop - start AS length", "item_id").distinct())
+
+
+def _distinct_windows(item_windows: DataFrame) -> DataFrame:
+    """Each window once, stored, with `item_set`: 128 bits that stand for the items that have it.
+
+    A hit on a template that thousands of items share is thus one row, and all its windows name the same set.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    return store(item_windows.groupBy(*_WINDOW_KEY, "length").agg(F.struct(*halves).alias("item_set")))
+
+
+def _scan(docs: DataFrame, id_col: str, text_col: str, tests: DataFrame, gram: int) -> DataFrame:
+    """A stored (doc_id, text_digest, n_words, windows) for every row, with the windows that pass the screen."""
+    screened = per_text(_screener(tests, gram), text_col, f"struct<n_words bigint, windows {_WINDOWS}>")
+    keyed = docs.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("text_digest"), screened.alias("s"))
+    return store(keyed.select("doc_id", "text_digest", "s.*"))
+
+
+def _hits(scanned: DataFrame, tests: DataFrame) -> DataFrame:
+    """One row for each occurrence of a benchmark window in each different text."""
+    suspects = scanned.where("size(windows) > 0").dropDuplicates(["text_digest"])
+    return join_stored(suspects.select("text_digest", F.inline("windows")), tests, _WINDOW_KEY, "inner")
+
+
 def _screener(tests: DataFrame, gram: int) -> Callable[[bytes], tuple[int, list[tuple]]]:
     """A function for a text's number of words, and its windows whose fingerprint may be one of `tests`."""
     per_length = dict(tests.groupBy("length").count().collect())

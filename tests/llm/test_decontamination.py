@@ -41,3 +41,12 @@ def test_hits_grow_into_whole_passages_and_only_their_documents_go(spark):
     assert (hit.passages, hit.item_ids) == ([(2, 32), (33, 43)], [5, 7])
     assert_same_rows(drop_contaminated(docs.union(docs), benchmark), docs.union(docs).where("doc_id > 0"))
     assert_same_rows(drop_contaminated(docs, benchmark.limit(0)), docs)
+
+
+def test_a_template_of_all_items_is_not_paired_with_each_of_its_occurrences(spark):
+    # Pairing the template's 21 windows, 3,000 occurrences and 20,000 items would make over a billion rows.
+    template = prose(30, 1)
+    benchmark = spark.range(20_000).select(F.col("id").alias("item_id"), F.expr(f"'{template} ' || id AS text"))
+    docs = documents(spark, [f"{template} and " * 3000, " ".join([*template.split()[-9:], "7"]), prose(40, 2)])
+    found = sorted(find_contamination(docs, benchmark).select("doc_id", F.size("passages"), "item_ids").collect())
+    assert found == [(0, 3000, list(range(20_000))), (1, 1, [7]), (2, 0, [])]

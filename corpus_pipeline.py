@@ -10,6 +10,7 @@ executor costs at most part of one stage. Extra columns are carried along, and n
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.llm import decontamination, mixing, quality, sharding, simhash
 from tallyloom.llm.queries import SHARDS, read, standard_targets, training_labels
@@ -65,4 +66,6 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds the input tables")
     parser.add_argument("output", help="a new folder for the shards")
     arguments = parser.parse_args()
-    sharding.write_shards(run(build_session("corpus-pipeline"), arguments.data), arguments.output)
+    corpus = run(build_session("corpus-pipeline"), arguments.data)
+    # Sharding brings the repeats of a document together, and a model should not read them back to back.
+    sharding.write_shards(corpus, arguments.output, order_by=[F.rand(0)])

@@ -4,6 +4,8 @@ Spark sizes the groups and counts them per size. The packing is worked out on th
 equally large groups per shard, and each group finds its run by its position among those of its size.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +76,10 @@ def number_slots(sharded: DataFrame, order_by: list[str]) -> DataFrame:
     return attach(numbered, starts, ["shard"]).select(slotted.alias("row")).select("row.*")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet table with a folder per shard. Several tasks share the writing of a large shard."""
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -> None:
+    """Write a new Parquet table with a folder per shard, and each file's rows in the order of `order_by`.
+
+    Several tasks share the writing of a large shard.
+    """
+    ordered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", *order_by)
+    ordered.write.partitionBy("shard").parquet(path)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -52,6 +54,17 @@ def test_shards_of_fixed_capacity_are_few_and_come_back_from_files(spark, tmp_pa
     assert all(slots) and loads[0] > 2000 >= max(loads[1:]) and len(loads[1:]) <= sum(loads[1:]) // 2000 + 2
 
 
+def test_files_keep_the_order_that_was_asked_for(spark, tmp_path):
+    repeats = spark.range(2000).selectExpr("id div 2 AS doc_id", "int(id div 1000) AS shard")
+    steps = {}
+    for name, order in {"falling": F.desc("doc_id"), "shuffled": F.rand(0)}.items():
+        write_shards(repeats, str(tmp_path / name), [order])
+        files = (tmp_path / name).glob("shard=*/*.parquet")
+        steps[name] = np.concatenate([np.diff(pq.ParquetFile(file).read()["doc_id"]) for file in files])
+    assert set(steps["falling"]) == {0, -1}
+    assert len(steps["shuffled"]) == 1998 and np.mean(steps["shuffled"] == 0) < 0.01
+
+
 def test_null_sizes_count_as_nothing_and_one_limit_is_required(spark):
     rows = frame(spark, [("a", None), ("b", 0), ("c", 8)], "name string, size bigint")
     assert {row.shard for row in assign_shards(rows, "name", "size", capacity=10).collect()} == {0}

@@ -3,8 +3,8 @@
 Rules find assignments to telling names, access key ids and long hex strings, and what they find always stands.
 Beside them, every long token that is no plain word or number is tested for randomness in its own encoding.
 The p-values of generated keys are uniform, while those of names and paths pile up near zero, the more so the
-longer they are. So the whole corpus's p-values set a bar for each encoding and length, above which few of the
-tokens can be anything but random.
+longer they are. So the p-values of the whole corpus's distinct tokens set a bar for each encoding and length, above
+which few of them can be anything but random.
 
     clean = find_secrets(docs).withColumn("text", redact())
 """
@@ -39,10 +39,11 @@ _BARS = [0.25 / 2**halvings for halvings in range(16)]
 
 
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add `spans` in its undecided form: the spans of the rules, and the tokens with their stratum and p-value."""
+    """Add `spans` in its undecided form: the spans of the rules, and the tokens with hash, stratum and p-value."""
     stratum = "concat(encoding.name, '/', int(2 * log2(length(token))))"
     p_value = combine(battery("token", "encoding.alphabet"))
-    tested = f"struct(m.start AS start, m.stop AS stop, {stratum} AS stratum, {p_value} AS p_value)"
+    described = "m.start AS start, m.stop AS stop, xxhash64(token) AS token_hash"
+    tested = f"struct({described}, {stratum} AS stratum, {p_value} AS p_value)"
     token = let("token", "replace(m.value, '=')", let("encoding", infer_encoding("token"), tested))
     tokens = f"filter(transform(found.tokens, m -> {token}), t -> t.stratum IS NOT NULL)"
     found = over_text(text_col, f"struct({rule_spans(RULES)} AS certain, {matches(_TOKENS)} AS tokens)")
@@ -56,8 +57,10 @@ def discovery_bars(scanned: DataFrame, false_share: float = 0.05) -> dict[str, f
     The tokens above the highest bar tell how many random ones there are, with two standard errors to spare, and
     hence how many must lie above any lower bar. Whatever else lies there is a false discovery. Lengths are
     taken in half octaves, so there are fewer than 500 strata.
+
+    A token counts once however often it occurs: its copies share one p-value, and would pass for a pile of names.
     """
-    tokens = scanned.select(F.inline("spans.tokens"))
+    tokens = scanned.select(F.inline("spans.tokens")).drop("start", "stop").distinct()
     above = F.array(*(F.count_if(F.col("p_value") >= bar) for bar in _BARS))
     bars = {}
     for stratum, counts in tokens.groupBy("stratum").agg(above).collect():
@@ -84,7 +87,7 @@ def select(scanned: DataFrame, bars: Mapping[str, float], significance: float =
 def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.05) -> DataFrame:
     """Add `spans`. The texts are read twice, to set the bars and to apply them, and are never shuffled.
 
-    A null or empty text has no spans. Repeated rows stay, get the same spans and each count towards the bars.
+    A null or empty text has no spans. Repeated rows stay, get the same spans and do not move the bars.
     An assignment's span runs from the name to the end of the value.
     """
     scanned = scan(docs, text_col)

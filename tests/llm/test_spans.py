@@ -141,3 +141,16 @@ def test_the_bar_rises_only_in_a_stratum_where_low_p_values_pile_up(spark):
     bars = secret_scan.discovery_bars(scanned)
     false, true = (sum(p >= bars["short"] for stratum, p in rows if stratum == "short") for rows in (piled, uniform))
     assert bars["long"] < 1e-4 and false <= 0.05 * (false + true) and true > 4900
+
+
+def test_copying_a_document_into_a_third_of_the_rows_changes_no_spans(spark):
+    # The keys are made up for the test.
+    texts = [f"a {key} b" for key in random_tokens("base62", 40, 1000)]
+    docs = documents(spark, texts)
+    copied = secret_scan.scan(docs).where("spans.tokens[0].p_value BETWEEN 0.15 AND 0.2").orderBy("doc_id").first()
+    alone = found_values(secret_scan.find_secrets(docs), by_rule=False)
+    assert alone[copied.doc_id] and sum(map(len, alone)) >= 990
+    for copies in ([copied.text] * 500, [" " * indent + copied.text for indent in range(500)]):
+        together = found_values(secret_scan.find_secrets(documents(spark, texts + copies)), by_rule=False)
+        assert sum(map(len, together)) == sum(map(len, alone)) + 500
+        assert together == alone + [alone[copied.doc_id]] * 500

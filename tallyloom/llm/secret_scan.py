@@ -30,9 +30,18 @@ RULES = [
 ]
 KINDS = [*(rule.kind for rule in RULES), "random"]
 
-_SYMBOL = f"[{string.ascii_letters}{string.digits}+/_-]"
-_WORD_OR_NUMBER = f"(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{_SYMBOL})"
-_TOKENS = Rule("random", f"(?<!{_SYMBOL})(?={_SYMBOL}{{{MIN_TOKEN_LENGTH}}})(?!{_WORD_OR_NUMBER}){_SYMBOL}++={{0,2}}")
+
+def _runs_with(separators: str) -> Rule:
+    """The long maximal runs of letters, digits and `separators` that are no plain word or number."""
+    symbol = f"[{string.ascii_letters}{string.digits}{separators}]"
+    word_or_number = f"(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{symbol})"
+    return Rule("random", f"(?<!{symbol})(?={symbol}{{{MIN_TOKEN_LENGTH}}})(?!{word_or_number}){symbol}++={{0,2}}")
+
+
+_TOKENS = _runs_with("+/_-")
+_PIECES = [_runs_with(separators) for separators in ("", "+/", "_-")]
+_WORD = "(?<![A-Za-z0-9])[a-z]{3,}+(?![A-Za-z0-9])"
+_LEADING_WORDS = f"^(?:[+/_-]?{_WORD}[+/_-])*+"
 
 # The p-values at which a bar can be set. Above the highest, all tokens are taken to be random.
 _BARS = [0.25 / 2**halvings for halvings in range(16)]
@@ -45,7 +54,7 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     described = "m.start AS start, m.stop AS stop, xxhash64(token) AS token_hash"
     tested = f"struct({described}, {stratum} AS stratum, {p_value} AS p_value)"
     token = let("token", "replace(m.value, '=')", let("encoding", infer_encoding("token"), tested))
-    tokens = f"filter(transform(found.tokens, m -> {token}), t -> t.stratum IS NOT NULL)"
+    tokens = f"transform(flatten(transform(found.tokens, run -> {_tokens_in_run()})), m -> {token})"
     found = over_text(text_col, f"struct({rule_spans(RULES)} AS certain, {matches(_TOKENS)} AS tokens)")
     judged = let("found", "spans", f"struct(found.certain AS certain, {tokens} AS tokens)")
     return docs.withColumn("spans", found).withColumn("spans", F.expr(judged))
@@ -92,3 +101,27 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     """
     scanned = scan(docs, text_col)
     return select(scanned, discovery_bars(scanned, false_share))
+
+
+def _tokens_in_run() -> str:
+    """SQL for the (start, stop, value) of the match `run`, or of its long pieces if it cannot be one key.
+
+    It cannot if it has both one of + / and one of _ -, as no alphabet does, or far more lower-case words than
+    chance gives. Either pair may be part of a key, so it is split in three ways: at the one pair, at the other,
+    and at both. Words at the ends of a piece are taken for the path or name around the key and left out, as they
+    would make it look less random. If the rest has separators too, they may be part of the key, so the piece is
+    also tested with them. A run that fits an alphabet and has no long piece stays whole.
+    """
+    head, tail = (f"length(regexp_extract({end}, '{_LEADING_WORDS}', 0))" for end in ("m.value", "reverse(m.value)"))
+    inner = "substr(m.value, words.head + 1, length(m.value) - words.head - words.tail)"
+    offsets = "run.start + m.start + words.head AS start, run.start + m.stop - words.tail AS stop"
+    piece = let("words", f"struct({head} AS head, {tail} AS tail)", f"struct({offsets}, {inner} AS value)")
+    with_words = "struct(run.start + m.start AS start, run.start + m.stop AS stop, m.value AS value)"
+    readings = let("p", piece, f"if(p.value != m.value AND p.value RLIKE '[+/_-]', array(p, {with_words}), array(p))")
+    splits = let("text", "run.value", f"concat({', '.join(map(matches, _PIECES))})")
+    pieces = f"filter(flatten(transform({splits}, m -> {readings})), p -> p.value RLIKE {literal(_TOKENS.pattern)})"
+    whole = "array(struct(run.start AS start, run.stop AS stop, run.value AS value))"
+    mixed = "(run.value RLIKE '[+/]' AND run.value RLIKE '[_-]')"
+    wordy = f"regexp_count(run.value, '{_WORD}') >= 2 + length(run.value) div 100"
+    chosen = f"if({mixed} OR size(parts) > 0, parts, {whole})"
+    return let("parts", f"if({mixed} OR {wordy}, {pieces}, array())", chosen)

@@ -154,3 +154,30 @@ def test_copying_a_document_into_a_third_of_the_rows_changes_no_spans(spark):
         together = found_values(secret_scan.find_secrets(documents(spark, texts + copies)), by_rule=False)
         assert sum(map(len, together)) == sum(map(len, alone)) + 500
         assert together == alone + [alone[copied.doc_id]] * 500
+
+
+def test_a_key_in_a_link_keeps_an_end_that_looks_like_a_word(spark):
+    # The key and the link are made up for the test.
+    text = "example.com/reset-link/qzv-Tu2Izg8MuS1v8fdTzBc7z9Wru6KmE9AJ_vDR/confirm"
+    masked = secret_scan.find_secrets(documents(spark, [text])).select(redact(mask="#"))
+    assert masked.first()[0] == "example.com/reset-link/#/confirm"
+
+
+@pytest.mark.parametrize(
+    ("encoding", "place"),
+    [
+        ("base62", "😀 example.com/v1/api-keys/{} b"),
+        ("base62", "/srv/my_app/backup-{}/latest/"),
+        ("base62", "https://example.com/account/settings/keys/{}/rotate"),
+        ("base64url", "https://example.com/reset-link/{}/confirm"),
+        ("base64", "stored as signing_key_{} here"),
+    ],
+)
+def test_keys_are_found_whole_in_links_paths_and_names(spark, encoding, place):
+    # The keys, links and paths are made up for the test.
+    keys = random_tokens(encoding, 40, 200)
+    names = ["example.com/blog/how-to-bake-bread-in-10-steps", "src/main/my_app/AccountManagerFactoryTest"]
+    docs = documents(spark, (place.format(token) for token in [*keys, *names, "8302957461039485726104"]))
+    found = found_values(secret_scan.find_secrets(docs), by_rule=False)
+    assert sum(spans == [("random", key)] for key, spans in zip(keys, found, strict=False)) >= 0.97 * len(keys)
+    assert not any(found[len(keys) :])

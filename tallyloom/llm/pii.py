@@ -61,7 +61,7 @@ GENERATORS = [
         "email",
         rf"(?<!{_MAILBOX}){_MAILBOX}++(?i: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]++"
         r"(?:(?i:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
-        contains_any("@", "[", "(", " dot ", " DOT "),
+        contains_any("@", "[", "(", " at ", " At ", " aT ", " AT "),
         _KNOWN_ENDING,
     ),
     Rule("ip", r"\d(?<!\d\d)\d{0,2}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)", "has_digit", _OCTETS),

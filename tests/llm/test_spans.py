@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import boosting, pii, randomness, secret_scan
 from tallyloom.llm.pii_examples import training_examples
-from tallyloom.llm.spans import redact
+from tallyloom.llm.spans import matches, redact
 from tallyloom.llm.sql_text import literal, prefixes
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
@@ -181,3 +181,21 @@ def test_keys_are_found_whole_in_links_paths_and_names(spark, encoding, place):
     found = found_values(secret_scan.find_secrets(docs), by_rule=False)
     assert sum(spans == [("random", key)] for key, spans in zip(keys, found, strict=False)) >= 0.97 * len(keys)
     assert not any(found[len(keys) :])
+
+
+def test_the_email_hint_lets_through_whatever_the_pattern_matches(spark):
+    # The addresses are made up for the test.
+    ats = ["@", " @ ", "[at]", " (AT) ", " at ", " At ", " aT ", " AT "]
+    dots = [".", "[dot]", " (Dot) ", " dot ", " Dot ", " DOT "]
+    texts = [f"jane{at}example{dot}com" for at in ats for dot in dots]
+    (rule,) = (rule for rule in pii.GENERATORS if rule.kind == "email")
+    proposed = documents(spark, texts).selectExpr("text", f"{matches(rule)}.value").collect()
+    assert [text for text, values in proposed if values != [text]] == []
+
+
+def test_spelled_out_addresses_are_found_whatever_else_the_text_holds(spark, model):
+    # The addresses are made up for the test.
+    cases = [("contact {}", "jane at example.com"), ("{}", "Jane At Example Dot Com")]
+    for rest in ("", f" {prose(30, 1)} (aside)"):
+        found = pii.find_personal_data(documents(spark, (text.format(value) + rest for text, value in cases)), model)
+        assert found_values(found, by_rule=False) == [[("email", value)] for _, value in cases]

@@ -49,7 +49,7 @@ class Fragmenter:
         """A fragment: its zero-padded bytes, where it came from, and a `lot` that equal windows share."""
         content = [("bytes", "u1", self.width), ("windows", "<i2")]
         origin = [("chunk", "<i8"), ("owner", "<i8"), ("start", "<u4")]
-        return np.dtype([*content, ("crowded", "?"), *origin, ("lot", "<u2")])
+        return np.dtype([*content, ("crowded", "?"), *origin, ("lot", "<u4")])
 
     def runs(self, data: np.ndarray, offsets: np.ndarray) -> Runs:
         """The runs that cover all windows of the texts that lie between `offsets` in `data`."""

@@ -7,7 +7,8 @@ transform (see `bwt`). Hashes only decide where bytes go; whether they repeat is
 1. The rows are stored as compressed chunks.
 2. Anchors are counted. Text whose anchor occurs once cannot repeat, and goes no further.
 3. The other fragments go to their buckets. Identical ones are folded before and after the shuffle.
-4. Buckets find the windows that a smaller id has too, and send the ranges back to the chunks.
+4. Buckets find the windows that a smaller id has too, and send the ranges back to the chunks. An anchor whose
+   remaining fragments all have one id holds no such window, so those are not sorted.
 
 Fragments of a crowded anchor are dealt by their content instead, and after folding they are dealt again window
 by window. So neither a passage in every document nor a phrase in every context overfills a bucket.
@@ -139,7 +140,7 @@ class _Steps:
             onward.append(self._fragments_to(self.fragmenter.content_hashes(windows), windows))
 
         others = np.flatnonzero(~fragments["crowded"] & ~folded)
-        others = others[np.argsort(fragments["lot"][others], kind="stable")]
+        others = others[_contested(fragments["lot"][others], fragments["owner"][others])]
         lots = fragments["lot"][others]
         for together in np.split(others, np.searchsorted(lots, lots[::_SORTED_TOGETHER])):
             if len(together):
@@ -211,6 +212,14 @@ def _flat_texts(rows: pa.RecordBatch, text_col: str) -> tuple[np.ndarray, np.nda
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _contested(lots: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places of the fragments whose lot has more than one owner, in the order of their lots."""
+    order = np.argsort(lots)
+    lots, owners = lots[order], owners[order]
+    rivals = (lots[1:] == lots[:-1]) & (owners[1:] != owners[:-1])
+    return order[np.isin(lots, lots[1:][rivals])]
+
+
 def _joined(ranges: np.ndarray) -> np.ndarray:
     """Rows of groups, starts and stops, sorted, with the ranges of a group that touch or overlap made one."""
     names, groups = np.unique(ranges[0], return_inverse=True)

@@ -4,14 +4,16 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bwt import common_prefixes, suffix_array
+from tallyloom.llm.fragments import Fragmenter
 from tallyloom.llm.parcels import Parcels
-from tallyloom.llm.substrings import deduplicate_texts, remove_repeats
+from tallyloom.llm.substrings import _pack, _Steps, deduplicate_texts, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, frame
@@ -45,6 +47,27 @@ def test_patchwork_texts_agree_with_brute_force(spark, length, chunk_bytes, crow
     assert_same_rows(found, brute_force.remove_repeats(docs, length))
 
 
+def test_only_text_that_different_documents_may_still_share_is_sorted(monkeypatch):
+    sorted_bytes = []
+
+    def counting(text: np.ndarray, depth: int) -> np.ndarray:
+        sorted_bytes.append(len(text))
+        return suffix_array(text, depth)
+
+    monkeypatch.setattr("tallyloom.llm.bwt.suffix_array", counting)
+    copied, repeating_themselves = [prose(500, n) for n in range(20)] * 2, [prose(200, n) * 3 for n in range(20, 40)]
+    quoting = [f"{prose(50, n)} {prose(12, 99)} {prose(50, n + 10)}" for n in range(40, 44)]
+    docs = list(enumerate(copied + repeating_themselves + quoting))
+    rows = pa.RecordBatch.from_pylist([{"owner": doc_id, "row": {"text": text}} for doc_id, text in docs])
+    chunk = pa.Table.from_batches(_pack([rows], "text", 10**6)).append_column("address", [[0]])
+    steps = _Steps(Fragmenter(50), "text", buckets=1, crowd=10**6)
+
+    repeated = steps.total_anchors(pa.Table.from_batches(steps.count_anchors(chunk.to_batches())))
+    trimmed = steps.trim(chunk, steps.search(steps.deal(chunk, repeated)))
+    assert trimmed["kept"].to_pylist() == [kept for _, _, kept in brute_force.remove_repeats(docs, 50)]
+    assert 0 < sum(sorted_bytes) < len("".join(quoting).encode())
+
+
 def test_texts_lose_their_repeats_and_keep_their_other_columns(spark):
     texts = ["one passage é", "two passage è!", "passage passage", None, "again again again again"]
     docs = documents(spark, texts).withColumns({"kept": F.lit("mine"), "owner": F.array(F.lit(1))})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
-from tallyloom.session import splits_hot_keys
+from tallyloom.session import broadcast_limit, splits_hot_keys
 
 # Only this many of the largest keys count as crowded; any other holds a smaller share than one in as many.
 MAX_CROWDED = 2000
@@ -61,6 +61,15 @@ def match(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame
     return attach(rows.where(has_key), summary.where(has_key), keys, "inner")
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Have a join hash `summary`, which has one row per key, so that the rows on its other side are not sorted.
+
+    Spark still broadcasts it if it is estimated to be small. Otherwise a task holds only its own partition of it.
+    """
+    estimate = summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return summary if estimate <= broadcast_limit(summary.sparkSession) else summary.hint("shuffle_hash")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null equal to null, keeping the left side's key columns.
 

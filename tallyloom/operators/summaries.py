@@ -17,10 +17,16 @@ def melt_counts(counts: DataFrame, label: str, count: str = "n") -> DataFrame:
     return counts.unpivot([], [quoted(name) for name in counts.columns], label, count)
 
 
-def count_rows(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per table with its size `n`, empty tables included."""
-    tagged = stack(df.selectExpr(f"{tag} AS _table") for tag, df in enumerate(tables.values()))
-    counts = [f"count_if(_table = {tag}) AS {quoted(name)}" for tag, name in enumerate(tables)]
+def count_rows(tables: Mapping[str, DataFrame], label: str, tallies: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per table with its size `n`, empty tables included.
+
+    A summary can stand in for a table: `tallies` then names its column that counts the rows behind each of its own.
+    """
+    sizes = dict.fromkeys(tables, "1") | {name: quoted(column) for name, column in (tallies or {}).items()}
+    tagged = stack(
+        df.selectExpr(f"{tag} AS _table", f"{sizes[name]} AS _n") for tag, (name, df) in enumerate(tables.items())
+    )
+    counts = [f"coalesce(sum(if(_table = {tag}, _n, 0)), 0) AS {quoted(name)}" for tag, name in enumerate(tables)]
     return melt_counts(tagged.selectExpr(*counts), label)
 
 
@@ -62,14 +68,17 @@ def category_shares(
     return df.groupBy(*by).agg(size.alias("n"), *shares)
 
 
-def weighted_mean(value: ColumnOrName, weight: ColumnOrName, skip_null_values: bool = False) -> Column:
+def weighted_mean(
+    value: ColumnOrName, weight: ColumnOrName, skip_null_values: bool = False, subtotals: bool = False
+) -> Column:
     """Aggregate: the sum of weight times value over the sum of weights.
 
     A row with a null value still adds its weight, and so counts like 0, unless `skip_null_values`.
+    Rows that are `subtotals` of smaller groups hold the sum of weight times value in `value` already.
     """
     value, weight = as_column(value), as_column(weight).cast("double")
     counted = F.when(value.isNotNull(), weight) if skip_null_values else weight
-    return F.try_divide(F.sum(weight * value), F.sum(counted))
+    return F.try_divide(F.sum(value if subtotals else weight * value), F.sum(counted))
 
 
 def histogram(df: DataFrame, column: ColumnOrName, edges: Sequence[float]) -> DataFrame:

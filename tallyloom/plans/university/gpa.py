@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnOrName, as_column
 from tallyloom.functions.mapping import Scale, label_bins, look_up, register_scale
 from tallyloom.functions.numbers import parse_quantity, rounded_ratio
-from tallyloom.operators.joins import match, stack
+from tallyloom.operators.joins import as_lookup, attach, match, stack
 from tallyloom.operators.ordering import sort_rows
 from tallyloom.operators.regression import fit_logistic
 from tallyloom.operators.summaries import histogram, weighted_mean
@@ -57,9 +57,29 @@ def course_weights(courses: DataFrame) -> DataFrame:
     return courses.groupBy("course").agg(F.count("*").alias("n_entries"), F.sum(units).alias("units"))
 
 
-def weighted_grades(grades: DataFrame, weights: DataFrame) -> DataFrame:
-    """The grades in listed courses, with their `points` and the `course_weights`. No row is multiplied."""
-    return match(grades.withColumn("points", look_up("grade", LETTER_POINTS)), weights, ["course"])
+def weighted_grades(grades: DataFrame, weights: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+    """The grades in listed courses, with their `points` and the `course_weights`. No row is multiplied.
+
+    With `keep_unlisted` the other grades stay too, and their weights are null.
+    """
+    scored = grades.withColumn("points", look_up("grade", LETTER_POINTS))
+    if keep_unlisted:
+        return attach(scored, as_lookup(weights.where("course IS NOT NULL")), ["course"])
+    return match(scored, weights, ["course"])
+
+
+def term_totals(records: Records, letters_only: bool = False) -> DataFrame:
+    """All that the reports on students need of the grades, in one row per `sid` and `term_id`, nulls included.
+
+    A row has its `n_grades`, whether any is in a `listed` course, and the credit `units` attempted and `earned`.
+    """
+    weighted = weighted_grades(records["grades"], course_weights(records["courses"]), keep_unlisted=True)
+    return weighted.groupBy("sid", "term_id").agg(
+        F.count("*").alias("n_grades"),
+        F.bool_or(F.col("n_entries").isNotNull()).alias("listed"),
+        F.sum(F.when(F.col("points").isNotNull(), F.col("units")) if letters_only else "units").alias("units"),
+        F.expr("sum(units * points) AS earned"),
+    )
 
 
 def gpa(earned: ColumnOrName = "earned", units: ColumnOrName = "units") -> Column:
@@ -72,14 +92,17 @@ def as_credits(units: ColumnOrName) -> Column:
     return as_column(units) / 10**_UNIT_DIGITS
 
 
-def current_gpa(records: Records, letters_only: bool = False) -> DataFrame:
+def current_gpa(records: Records, letters_only: bool = False, terms: DataFrame | None = None) -> DataFrame:
     """`current_students`, the lowest GPA first."""
-    return sort_rows(current_students(records, letters_only), ["gpa", "sid"])
+    return sort_rows(current_students(records, letters_only, terms), ["gpa", "sid"])
 
 
-def current_students(records: Records, letters_only: bool = False) -> DataFrame:
-    """Each admission of a student with grades in listed courses who is on no exit list, with the `gpa`."""
-    weighted = weighted_grades(records["grades"], course_weights(records["courses"]))
+def current_students(records: Records, letters_only: bool = False, terms: DataFrame | None = None) -> DataFrame:
+    """Each admission of a student with grades in listed courses who is on no exit list, with the `gpa`.
+
+    Given `terms`, the `term_totals` for the same arguments, the grades are not read.
+    """
+    weighted = _earned(records["grades"], records["courses"]) if terms is None else terms.where("listed")
     students = _student_gpas(weighted, records.exits(), letters_only)
     current = match(records["accepted"], students.where("graduated IS NULL"), ["sid"])
     return current.select("sid", "first_name", "last_name", "major", "gpa")
@@ -112,12 +135,18 @@ def term_gpa_history(grades: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def first_term_outcomes(records: Records, letters_only: bool = False) -> DataFrame:
-    """Per student with grades in a term they were accepted for: `first_term_gpa`, and `graduated` if they left."""
-    terms = records["accepted"].groupBy("sid", F.col("acc_term_id").alias("term_id"))
-    first_grades = match(records["grades"], terms.agg(F.count("*").alias("admissions")), ["sid", "term_id"])
-    weighted = weighted_grades(first_grades, course_weights(records["courses"]))
-    per_admission = weighted.withColumn("units", F.col("units") * F.col("admissions"))
+def first_term_outcomes(records: Records, letters_only: bool = False, terms: DataFrame | None = None) -> DataFrame:
+    """Per student with grades in a term they were accepted for: `first_term_gpa`, and `graduated` if they left.
+
+    Given `terms`, the `term_totals` for the same arguments, the grades are not read.
+    """
+    accepted = records["accepted"].groupBy("sid", F.col("acc_term_id").alias("term_id"))
+    first_terms = accepted.agg(F.count("*").alias("admissions"))
+    if terms is None:
+        weighted = _earned(match(records["grades"], first_terms, ["sid", "term_id"]), records["courses"])
+    else:
+        weighted = match(terms.where("listed"), first_terms, ["sid", "term_id"])
+    per_admission = weighted.withColumns({name: F.col(name) * F.col("admissions") for name in ("units", "earned")})
     return _student_gpas(per_admission, records.exits(), letters_only).withColumnRenamed("gpa", "first_term_gpa")
 
 
@@ -175,11 +204,15 @@ def holdout_accuracy(records: Records, first_held_out: str = "2015A") -> DataFra
     return later.withColumn("chance", chance.cast("double")).groupBy("intake").agg(*map(F.expr, figures))
 
 
+def _earned(grades: DataFrame, courses: DataFrame) -> DataFrame:
+    return weighted_grades(grades, course_weights(courses)).withColumn("earned", F.col("units") * F.col("points"))
+
+
 def _student_gpas(weighted: DataFrame, exits: DataFrame, letters_only: bool) -> DataFrame:
     """`sid`, `gpa` and `graduated`. The exit lists ride along in the grades' shuffle instead of being joined."""
-    sightings = stack([weighted.selectExpr("sid", "units", "points", "true AS graded"), exits])
+    sightings = stack([weighted.selectExpr("sid", "units", "earned", "true AS graded"), exits])
     flags = [F.expr("bool_or(graded) AS graded"), F.expr("bool_or(graduated) AS graduated")]
-    average = F.round(weighted_mean("points", "units", skip_null_values=letters_only), GPA_PLACES)
+    average = F.round(weighted_mean("earned", "units", skip_null_values=letters_only, subtotals=True), GPA_PLACES)
     students = sightings.where("sid IS NOT NULL").groupBy("sid").agg(average.alias("gpa"), *flags)
     return students.where("graded").drop("graded")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.university import gpa, students, teaching
 from tallyloom.plans.university.records import TABLES, Records, table_counts
+from tallyloom.scratch import store
 from tallyloom.sources.delimited import import_table
 from tallyloom.sources.releases import OutputFolder
 from tallyloom.sources.tables import SCHEMAS
@@ -14,27 +15,29 @@ from tallyloom.sources.tables import SCHEMAS
 def run_outcomes(spark: SparkSession, csv_dir: str, output_dir: str, term: str = teaching.DEFAULT_TERM) -> DataFrame:
     """Study the files `<table>.csv` in `csv_dir` and return the graduation rate per first-term GPA range.
 
-    The files are parsed once, into typed outputs. The per-student and per-instructor tables are built from
-    those, and the summaries from these in turn. All of them replace the outputs in `output_dir` together.
+    The files are parsed once, into typed outputs, and the grades are totalled once per student and term. The
+    per-student and per-instructor tables are built from those, and the summaries from these in turn. All of
+    them replace the outputs in `output_dir` together.
     A damaged line stops the run; `load_deliveries` gives an account of such lines.
     """
     files = {name: partial(import_table, spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in TABLES}
     with OutputFolder(spark, output_dir).replacing() as draft:
         records = Records(draft.write_all(files).__getitem__)
+        terms = store(gpa.term_totals(records))
         stored = draft.write_all(
             {
-                "current_gpa": lambda: gpa.current_gpa(records),
-                "first_term_gpa": lambda: gpa.first_term_outcomes(records),
-                "roster": lambda: students.build_roster(records),
-                "terms_to_graduate": lambda: students.terms_to_graduate(records),
+                "current_gpa": lambda: gpa.current_gpa(records, terms=terms),
+                "first_term_gpa": lambda: gpa.first_term_outcomes(records, terms=terms),
+                "roster": lambda: students.build_roster(records, terms),
+                "terms_to_graduate": lambda: students.terms_to_graduate(records, terms),
                 "dept_enrollment": lambda: teaching.dept_enrollment(records["grades"], records["courses"], term),
                 "grade_shares": lambda: teaching.grade_shares(records["grades"], records["faculty"]),
-                "table_counts": lambda: table_counts(records),
+                "table_counts": lambda: table_counts(records, terms),
             }
         )
         summaries = draft.write_all(
             {
-                "status_counts": lambda: students.status_counts(records, stored["roster"]),
+                "status_counts": lambda: students.status_counts(records, stored["roster"], stored["table_counts"]),
                 "major_distribution": lambda: students.major_distribution(stored["roster"]),
                 "leavers_by_major": lambda: students.leavers_by_major(stored["roster"]),
                 "grad_rate_by_major": lambda: students.grad_rate_by_major(stored["roster"]),

@@ -33,9 +33,12 @@ class Records:
         return stack(self[name].selectExpr("sid", f"{name == 'alumni'} AS graduated") for name in EXIT_LISTS)
 
 
-def table_counts(records: Records) -> DataFrame:
-    """The number of rows in each table."""
-    return count_rows({name: records[name] for name in TABLES}, "table_name")
+def table_counts(records: Records, terms: DataFrame | None = None) -> DataFrame:
+    """The number of rows in each table. Given `terms`, the records' `term_totals`, the grades are not read."""
+    tables = {name: records[name] for name in TABLES}
+    if terms is None:
+        return count_rows(tables, "table_name")
+    return count_rows(tables | {"grades": terms}, "table_name", tallies={"grades": "n_grades"})
 
 
 def integrity_report(records: Records) -> DataFrame:

@@ -17,9 +17,13 @@ from tallyloom.plans.university.records import EXIT_LISTS, Records
 _STATUSES = {"enrolled": "status != 'not_enrolled'", "current": "status = 'current'", "former": "status = 'former'"}
 
 
-def build_roster(records: Records) -> DataFrame:
-    """Each admission with its `status` and, for former students, whether they `graduated`."""
-    sightings = stack([records["grades"].selectExpr("sid", "true AS enrolled"), records.exits()])
+def build_roster(records: Records, terms: DataFrame | None = None) -> DataFrame:
+    """Each admission with its `status` and, for former students, whether they `graduated`.
+
+    Given `terms`, the records' `term_totals`, the grades are not read.
+    """
+    graded = records["grades"] if terms is None else terms
+    sightings = stack([graded.selectExpr("sid", "true AS enrolled"), records.exits()])
     enrolled = (
         sightings.where("sid IS NOT NULL")
         .groupBy("sid")
@@ -31,9 +35,16 @@ def build_roster(records: Records) -> DataFrame:
     return attach(accepted, enrolled, ["sid"]).selectExpr(*accepted.columns, f"{status} AS status", "graduated")
 
 
-def status_counts(records: Records, roster: DataFrame) -> DataFrame:
-    """The enrolled, current and former admissions, beside the raw sizes of the admission and exit lists."""
-    listed = count_rows({name: records[name] for name in ("accepted", *EXIT_LISTS)}, "status")
+def status_counts(records: Records, roster: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The enrolled, current and former admissions, beside the raw sizes of the admission and exit lists.
+
+    Given `sizes`, the records' `table_counts`, the lists are not counted again.
+    """
+    lists = ("accepted", *EXIT_LISTS)
+    if sizes is None:
+        listed = count_rows({name: records[name] for name in lists}, "status")
+    else:
+        listed = sizes.where(F.col("table_name").isin(*lists)).withColumnRenamed("table_name", "status")
     conditions = {status: F.expr(condition) for status, condition in _STATUSES.items()}
     return stack([listed, count_conditions(roster, conditions, "status")])
 
@@ -70,10 +81,12 @@ def intake_outcomes(roster: DataFrame) -> DataFrame:
     return intakes.withColumn("grad_rate", rounded_ratio("n_alumni", "n_former", 4))
 
 
-def terms_to_graduate(records: Records) -> DataFrame:
-    """How many alumni have grades in how many different terms."""
-    terms = members(records["grades"].select("sid", "term_id").distinct(), "sid", within=[records["alumni"]])
-    return count_of_counts(terms, "sid", F.count("term_id").alias("n_terms"), "n_alumni").orderBy("n_terms")
+def terms_to_graduate(records: Records, terms: DataFrame | None = None) -> DataFrame:
+    """How many alumni have grades in how many different terms, from the `term_totals` if `terms` gives them."""
+    if terms is None:
+        terms = records["grades"].select("sid", "term_id").distinct()
+    of_alumni = members(terms, "sid", within=[records["alumni"]])
+    return count_of_counts(of_alumni, "sid", F.count("term_id").alias("n_terms"), "n_alumni").orderBy("n_terms")
 
 
 def retention_curves(records: Records) -> DataFrame:

@@ -27,10 +27,11 @@ AS_IF_LARGE = {
 
 @dataclass
 class Work:
-    """The most shuffled rows that any one task read, and the number of stages that wrote a shuffle."""
+    """The most shuffled rows that any one task read, the number of stages that wrote a shuffle, and row totals."""
 
     most_rows_read: int = 0
     shuffles: int = 0
+    rows_scanned: int = 0
 
 
 @contextmanager
@@ -45,6 +46,7 @@ def watch_tasks(spark: SparkSession) -> Iterator[Work]:
     tasks = [(end["Stage ID"], end["Task Metrics"]) for end in ends if "Task Metrics" in end]
     work.most_rows_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for _, task in tasks)
     work.shuffles = len({stage for stage, task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"]})
+    work.rows_scanned = sum(task["Input Metrics"]["Records Read"] for _, task in tasks)
 
 
 def _flushed_log(spark: SparkSession) -> Path:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
@@ -92,13 +92,36 @@ def crowded_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> str | Non
     return f"{key_hash} IN ({', '.join(hashes)})" if hashes else None
 
 
-def key_census(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+def key_census(tables: Mapping[str, DataFrame], keys: Sequence[str], daily: str | None = None) -> DataFrame:
     """One row per key found in any table, null included, with a count column named after each table.
 
     This answers any number of semi and anti joins in one shuffle, and a hot key is reduced to a single
     row per task before it moves.
+
+    In a daily series nearly every row has a key of its own, which leaves nothing to reduce. Name its
+    timestamp_ntz key as `daily`, and the counts of a whole week move as one row. The result is the same.
     """
     key_columns = [quoted(key) for key in keys]
     tagged = stack(df.selectExpr(*key_columns, f"{tag} AS _table") for tag, df in enumerate(tables.values()))
+    # With a time zone, going back some days and forth again can end on another moment.
+    if daily and dict(tagged.dtypes)[daily] == "timestamp_ntz":
+        return _census_by_week(tagged, list(tables), keys, daily)
     counts = [F.expr(f"count_if(_table = {tag}) AS {quoted(name)}") for tag, name in enumerate(tables)]
     return tagged.groupBy(*key_columns).agg(*counts)
+
+
+def _census_by_week(tagged: DataFrame, tables: Sequence[str], keys: Sequence[str], daily: str) -> DataFrame:
+    """Group under the same time of day on the week's Monday, with a count per weekday and table, and unpivot."""
+    moment, key_columns, names = quoted(daily), [quoted(key) for key in keys], [quoted(name) for name in tables]
+
+    def counts_on(day: int) -> Column:
+        counts = (F.expr(f"count_if(_day = {day} AND _table = {tag}) AS {name}") for tag, name in enumerate(names))
+        return F.struct(F.lit(day).alias("_day"), *counts)
+
+    # Null, and a moment so early that its Monday may be out of range, stand for themselves.
+    dated = tagged.selectExpr("*", f"if({moment} > timestamp_ntz'0001-01-01', weekday({moment}), 0) AS _day")
+    mondays = dated.withColumn(daily, F.expr(f"{moment} - _day * INTERVAL 1 DAY"))
+    weeks = mondays.groupBy(*key_columns).agg(F.array(*map(counts_on, range(7))).alias("_week"))
+    days = weeks.select(*key_columns, F.inline("_week")).where(f"{' + '.join(names)} > 0")
+    # A caller's filter may be tried on the empty days too, and those can lie beyond the last timestamp.
+    return days.withColumn(daily, F.expr(f"try_add({moment}, _day * INTERVAL 1 DAY)")).drop("_day")

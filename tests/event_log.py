@@ -32,6 +32,7 @@ class Work:
     most_rows_read: int = 0
     shuffles: int = 0
     rows_scanned: int = 0
+    rows_shuffled: int = 0
 
 
 @contextmanager
@@ -47,6 +48,7 @@ def watch_tasks(spark: SparkSession) -> Iterator[Work]:
     work.most_rows_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for _, task in tasks)
     work.shuffles = len({stage for stage, task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"]})
     work.rows_scanned = sum(task["Input Metrics"]["Records Read"] for _, task in tasks)
+    work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for _, task in tasks)
 
 
 def _flushed_log(spark: SparkSession) -> Path:

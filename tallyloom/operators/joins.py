epi_coverage_refresh: pair and total the feeds in one shuffle

Symptom: Building and refreshing the coverage table shuffled about nine times the size of the feeds.
Evidence: At ten times sf0.1, the feeds moved by location and date for the join (74 of 153 MB); the pairs then moved by location for the running total (41 MB) and again for the opening totals (7 MB).
Fix: Both feeds go to one partition per location, where the join and the running total share a sort. Opening totals travel with the reports, and crowded locations are counted without a join and stay spread over tasks. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 365 -> 350 s, shuffle 1.48 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1338 -> 1035 s, shuffle 9.44 -> 3.81 GB, spill 0.11 -> 0.11 GB, read 2.85 -> 2.87 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 458 -> 435 s, shuffle 1.37 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import quoted
-from tallyloom.session import broadcast_limit, splits_hot_keys
+from tallyloom.session import broadcast_limit, shuffle_partitions, splits_hot_keys
 
 # Only this many of the largest keys count as crowded; any other holds a smaller share than one in as many.
 MAX_CROWDED = 2000
@@ -70,6 +70,16 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return summary if estimate <= broadcast_limit(summary.sparkSession) else summary.hint("shuffle_hash")
 
 
+def in_lanes(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle `df` by `key`, and add the number of each row's partition as `lane`.
+
+    Joins and windows that have `lane` among their keys then leave the rows in place; after a plain `repartition`,
+    a join on further keys would shuffle them again. All rows of a key meet in one task, so leave crowded keys out.
+    """
+    lanes = shuffle_partitions(df.sparkSession)
+    return df.withColumn("lane", F.pmod(F.hash(quoted(key)), lanes)).repartitionById(lanes, "lane")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null equal to null, keeping the left side's key columns.
 

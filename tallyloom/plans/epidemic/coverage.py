@@ -62,17 +62,20 @@ def refresh_coverage(table: PartitionedTable, deaths: DataFrame, vaccinations: D
     if earliest is None:
         return
 
-    def from_restart(feed: DataFrame) -> DataFrame:
-        recent = feed.where(F.col("report_date") >= wall_clock(earliest))
-        return attach(recent, restarts, ["location_name"]).where("report_date >= restart")
-
     def before_restart(stored: DataFrame) -> DataFrame:
         return attach(stored, restarts, ["location_name"]).where("restart IS NULL OR report_date < restart")
 
     # The stored total is null where it overflowed, so the opening is summed from the doses.
     opening = wide_sum("new_vaccinations").alias("opening")
     openings = before_restart(table.read()).where("restart IS NOT NULL").groupBy("location_name").agg(opening)
-    resumed = attach(wide_totals(from_restart(deaths), from_restart(vaccinations)), openings, ["location_name"])
+    # The openings reach the pairs through their reports, so the pairs need no join of their own.
+    starts = store(attach(restarts, openings, ["location_name"]))
+
+    def from_restart(feed: DataFrame) -> DataFrame:
+        return attach(feed, starts, ["location_name"]).where("report_date >= restart")
+
+    recent = [feed.where(F.col("report_date") >= wall_clock(earliest)) for feed in (deaths, vaccinations)]
+    resumed = wide_totals(*map(from_restart, recent), carried=["opening"], names_from=recent)
     recomputed = narrow_totals(resumed.withColumn("total", add_present("opening", "total")))
     months = [month for month in table.partitions() if month >= first_month]
     table.replace(stack([before_restart(table.read(months)), with_percentage(recomputed)]), months)

@@ -3,13 +3,15 @@
 A country's report pairs up with every vaccination row of exactly the same location and timestamp. Repeats
 therefore multiply, and all pairs of one timestamp share one total.
 
-A catalog view needs SQL text, so one SQL definition serves the view and the tables alike.
+A catalog view needs SQL text. The tables share it, except where they save a shuffle in a way that SQL cannot ask for.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from tallyloom.functions.numbers import WHOLE_NUMBER, whole_text
-from tallyloom.operators.joins import MAX_CROWDED, crowded_keys, stack
+from pyspark.sql import DataFrame, SparkSession, Window
+
+from tallyloom.functions.numbers import WHOLE_NUMBER, whole_text, wide_sum
+from tallyloom.operators.joins import MAX_CROWDED, crowded_keys, in_lanes, stack
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.catalog import publish_view
 
@@ -19,21 +21,23 @@ CROWDED_ROWS = 4000
 # Leading the join with a hash of its keys lets the sorts compare numbers instead of names.
 _PAIR = "xxhash64(location_name, CAST(report_date AS timestamp_ntz))"
 
-_FEEDS = f"""
-WITH reports AS (
-  SELECT {_PAIR} AS pair, continent, location_name, report_date,
-         if(abs(population) < double('inf'), population, NULL) AS population
-  FROM {{deaths}}
-  WHERE continent IS NOT NULL AND {{locations}}
-), doses AS (
-  SELECT {_PAIR} AS pair, location_name, report_date,
-         if(new_vaccinations RLIKE r'{whole_text(WHOLE_NUMBER, padded=True)}',
-            try_cast(new_vaccinations AS bigint), NULL) AS new_vaccinations
-  FROM {{vaccinations}}
-  WHERE {{locations}}
-)
+_REPORTS = f"""
+SELECT {_PAIR} AS pair, continent, location_name, report_date,
+       if(abs(population) < double('inf'), population, NULL) AS population{{carried}}
+FROM {{deaths}}
+WHERE continent IS NOT NULL AND {{locations}}
+"""
+
+_DOSES = f"""
+SELECT {_PAIR} AS pair, location_name, report_date,
+       if(new_vaccinations RLIKE r'{whole_text(WHOLE_NUMBER, padded=True)}',
+          try_cast(new_vaccinations AS bigint), NULL) AS new_vaccinations
+FROM {{vaccinations}}
+WHERE {{locations}}
 """
 
+_FEEDS = f"WITH reports AS ({_REPORTS}), doses AS ({_DOSES})"
+
 _BY_WINDOW = f"""{_FEEDS}
 SELECT continent, location_name, report_date, population, new_vaccinations,
        sum(CAST(new_vaccinations AS decimal(28, 0))) OVER to_date AS total
@@ -67,7 +71,7 @@ _BY_STEPS = f"""{_FEEDS}, steps AS (
   FROM nested JOIN periods USING (location_name, bits, period)
   GROUP BY location_name, report_date
 )
-SELECT continent, location_name, report_date, population, new_vaccinations, total
+SELECT continent, location_name, report_date, population, new_vaccinations, total{{carried}}
 FROM (SELECT /*+ REPARTITION({{tasks}}) */ doses.*, total FROM doses LEFT JOIN totals
       ON doses.location_name <=> totals.location_name AND doses.report_date <=> totals.report_date)
 JOIN reports USING (pair, location_name, report_date)
@@ -90,11 +94,28 @@ def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame, crowded_row
     return narrow_totals(wide_totals(deaths, vaccinations, crowded_rows))
 
 
-def wide_totals(deaths: DataFrame, vaccinations: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """The pairs with their running `total` as a decimal, which cannot overflow."""
-    names = stack(feed.select("location_name") for feed in (deaths, vaccinations)).dropna()
-    query = _definition(deaths.sparkSession, crowded_keys(names, ["location_name"], crowded_rows))
-    return deaths.sparkSession.sql(query, deaths=deaths, vaccinations=vaccinations)
+def wide_totals(
+    deaths: DataFrame,
+    vaccinations: DataFrame,
+    crowded_rows: int = CROWDED_ROWS,
+    carried: Sequence[str] = (),
+    names_from: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """The pairs with their running `total` as a decimal, which cannot overflow.
+
+    Each pair also keeps the `carried` columns of its row in `deaths`. To find the crowded locations, `names_from`
+    may give frames that are cheaper to count and hold at least the two feeds' rows.
+    """
+    spark = deaths.sparkSession
+    names = stack(feed.select("location_name") for feed in names_from or (deaths, vaccinations)).dropna()
+    crowded = crowded_keys(names, ["location_name"], crowded_rows)
+
+    def select(part: str, locations: str) -> DataFrame:
+        return spark.sql(_definition(spark, {part: locations}, carried), deaths=deaths, vaccinations=vaccinations)
+
+    others = f"NOT {crowded}" if crowded else "true"
+    pairs = _by_lanes(select(_REPORTS, others), select(_DOSES, others), carried)
+    return pairs.unionByName(select(_BY_STEPS, crowded)) if crowded else pairs
 
 
 def narrow_totals(pairs: DataFrame) -> DataFrame:
@@ -107,13 +128,22 @@ def publish_running_view(spark: SparkSession, view: str, deaths: str, vaccinatio
 
     The view counts the locations whenever it is read, so one that grows crowded later is spread too.
     """
-    pairs = _definition(spark, "EXISTS (SELECT /*+ BROADCAST(crowded) */ 1 FROM crowded WHERE name = location_name)")
+    crowded = "EXISTS (SELECT /*+ BROADCAST(crowded) */ 1 FROM crowded WHERE name = location_name)"
+    pairs = _definition(spark, {_BY_WINDOW: f"NOT {crowded}", _BY_STEPS: crowded})
     query = f"{_CROWDED_NOW} SELECT {', '.join(_NARROWED)} FROM ({pairs})"
     return publish_view(spark, view, query.format(deaths=deaths, vaccinations=vaccinations))
 
 
-def _definition(spark: SparkSession, crowded: str | None) -> str:
-    """The query for a condition on crowded locations, with the placeholders {deaths} and {vaccinations}."""
-    parts = {_BY_WINDOW: f"NOT {crowded}", _BY_STEPS: crowded} if crowded else {_BY_WINDOW: "true"}
+def _by_lanes(reports: DataFrame, doses: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The rows of `_BY_WINDOW`, with one shuffle and sort by location for the join and the window together."""
+    place = ["location_name", "lane"]
+    pairs = in_lanes(reports, "location_name").join(in_lanes(doses, "location_name"), [*place, "report_date"])
+    total = wide_sum("new_vaccinations").over(Window.partitionBy(place).orderBy("report_date")).alias("total")
+    return pairs.select("continent", "location_name", "report_date", "population", "new_vaccinations", total, *carried)
+
+
+def _definition(spark: SparkSession, parts: dict[str, str], carried: Sequence[str] = ()) -> str:
+    """The union of `parts`, each for its condition on locations, with the placeholders {deaths} and {vaccinations}."""
     query = " UNION ALL ".join(f"({part.replace('{locations}', rows)})" for part, rows in parts.items())
+    query = query.replace("{carried}", "".join(f", {name}" for name in carried))
     return query.replace("{tasks}", str(shuffle_partitions(spark)))

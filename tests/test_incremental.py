@@ -2,15 +2,17 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import wall_clock
-from tallyloom.plans.epidemic import coverage, feeds
+from tallyloom.plans.epidemic import coverage, feeds, queries
 from tallyloom.plans.epidemic.sql import COVERAGE_REFRESH, REPORTS_UPSERT
 from tallyloom.plans.housing.incremental import CleanedSales
 from tallyloom.plans.housing.sql import INCREMENTAL_CLEAN
 from tallyloom.sources.tables import SCHEMAS, read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.event_log import AS_IF_LARGE, watch_tasks
+from tests.support import assert_matches_sql, assert_same_rows, frame, settings
 
 
 def test_loads_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
@@ -48,6 +50,50 @@ def test_a_late_partner_corrects_later_totals_and_leaves_earlier_months_alone(sp
     assert table.read([202101]).inputFiles() == january
 
 
+def test_a_refresh_without_broadcasts_keeps_nulls_and_repeats_as_a_full_build_does(spark, odd_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(queries.coverage_refresh(spark, odd_dir), COVERAGE_REFRESH, odd_dir)
+
+
+def made_up_feeds(spark, size: int, location: str):
+    """A report and a dose a minute, of which the second half is loaded on 1 April 2021."""
+    keys = spark.range(size, numPartitions=8).selectExpr(
+        "id",
+        f"{location} AS location_name",
+        "timestamp_ntz'2021-03-01' + id * INTERVAL 1 MINUTE AS report_date",
+        f"if(id < {size // 2}, timestamp_ntz'2021-03-31', timestamp_ntz'2021-04-01') AS loaded_at",
+    )
+    reports = keys.selectExpr("*", "'East' AS continent", "double(id) AS population")
+    return reports, keys.selectExpr("*", "'1' AS new_vaccinations")
+
+
+def test_pairs_are_shuffled_only_to_be_written(spark, tmp_path):
+    size, day = 20_000, date(2021, 4, 1)
+    table, both = coverage.coverage_table(spark, str(tmp_path)), made_up_feeds(spark, size, "string(id % 20)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with watch_tasks(spark) as build:
+            coverage.build_coverage(table, *both, until=day)
+        with watch_tasks(spark) as refresh:
+            coverage.refresh_coverage(table, *both, since=day)
+    # Either step moves its half of both feeds and of the pairs. A refresh also takes both feeds, and the stored
+    # rows twice, to their locations' restart dates, and writes the stored rows of the month again.
+    assert build.rows_shuffled < 3.1 * size / 2
+    assert refresh.rows_shuffled < 8.1 * size / 2
+
+
+@pytest.mark.parametrize(("hot", "lengths"), [("'Hot'", [12_000]), ("NULL", [])])
+def test_a_refresh_spreads_a_location_with_most_of_the_rows(spark, tmp_path, hot, lengths):
+    both = made_up_feeds(spark, 18_000, f"if(id % 3 = 0, string(id % 300), {hot})")
+    table, day = coverage.coverage_table(spark, str(tmp_path)), date(2021, 4, 1)
+    with settings(spark, AS_IF_LARGE):
+        coverage.build_coverage(table, *both, until=day)
+        with watch_tasks(spark) as work:
+            coverage.refresh_coverage(table, *both, since=day)
+    totals = [(total + 1,) for length in [*lengths, *[60] * 100] for total in range(length)]
+    assert_same_rows(table.read().select("running_vaccinations"), totals)
+    assert work.most_rows_read < 4000
+
+
 def test_sales_can_be_merged_in_any_order_and_twice(spark, odd_dir, tmp_path):
     sales = read_table(spark, odd_dir, "housing")
     table = CleanedSales(spark, str(tmp_path))
